@@ -303,3 +303,94 @@ def land_next(lines: DataFrame, store: LandingStore, window_hours: int = 24) ->
     ).scalar()
     store.land(pending.where(F.col("landed_at") < cutoff), store.next_batch())
     return True
+
+
+# Reference SQL (DuckDB) for landing, over the view payment_file_lines.
+def _typed_field_sql(i: int, name: str) -> str:
+    f = f"fields[{i + 1}]"
+    if name in INTEGER_FIELDS:
+        conv = f"case when regexp_full_match({f}, ' *[+-]?[0-9]+ *') then try_cast(trim({f}) as bigint) end"
+    elif name in MONEY_FIELDS:
+        conv = (
+            f"case when regexp_full_match({f}, ' *[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)? *')"
+            f" then try_cast(trim({f}) as double) end"
+        )
+    else:
+        conv = f
+    return f"case when {f} <> '' then {conv} end"
+
+
+def _field_ok_sql(i: int, name: str) -> str:
+    f = f"fields[{i + 1}]"
+    return f"({f} = '' or ({_typed_field_sql(i, name)}) is not null)"
+
+
+_NUMERIC_CHECKS = " and ".join(
+    _field_ok_sql(i, fld.name)
+    for i, fld in enumerate(RAW_SCHEMA.fields)
+    if fld.name in INTEGER_FIELDS or fld.name in MONEY_FIELDS
+)
+
+PARSED_LINES_SQL = f"""
+with d as (
+  select distinct delivery_id, line_number, file_name, landed_at, line from payment_file_lines
+), t as (
+  select *, regexp_replace(line, '\\r$', '') as text from d
+), f as (
+  select *,
+         case when regexp_full_match(',' || text, '(,("([^"]|"")*"|[^,"]*))+')
+              then list_transform(regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,"]*)', 1),
+                                  lambda x: case when starts_with(x, '"')
+                                                 then replace(substring(x, 2, length(x) - 2), '""', '"')
+                                                 else x end)
+         end as fields
+  from t where line_number <> 1 and text <> ''
+)
+select delivery_id, file_name, landed_at, line_number, line,
+       {", ".join(f"{_typed_field_sql(i, fld.name)} as {fld.name}" for i, fld in enumerate(RAW_SCHEMA.fields))},
+       fields is not null and len(fields) = 11 and {_NUMERIC_CHECKS} as parses
+from f
+"""
+
+LAND_PAYMENT_FILES_SQL = f"""
+select {", ".join(LANDED_COLUMNS)} from ({PARSED_LINES_SQL}) p where parses
+"""
+
+APPLY_FILE_REDELIVERIES_SQL = f"""
+with cur as (
+  select delivery_id from (
+    select delivery_id, row_number() over (partition by file_name order by landed_at desc, delivery_id desc) as rn
+    from (select distinct delivery_id, file_name, landed_at from payment_file_lines) x) y
+  where rn = 1)
+select {", ".join(LANDED_COLUMNS)} from ({PARSED_LINES_SQL}) p
+where parses and delivery_id in (select delivery_id from cur)
+"""
+
+DELIVERY_AUDIT_SQL = f"""
+with cur as (
+  select file_name, delivery_id as current_id from (
+    select file_name, delivery_id,
+           row_number() over (partition by file_name order by landed_at desc, delivery_id desc) as rn
+    from (select distinct delivery_id, file_name, landed_at from payment_file_lines) x) y
+  where rn = 1),
+dl as (select delivery_id, any_value(file_name) as file_name, any_value(landed_at) as landed_at,
+              count(*) > count(distinct line_number) as stored_twice
+       from payment_file_lines group by delivery_id),
+pl as (select delivery_id, count(*) as data_lines, count_if(parses) as parsed_lines,
+              count_if(not parses) as rejected_lines
+       from ({PARSED_LINES_SQL}) p group by delivery_id)
+select dl.delivery_id, dl.file_name, dl.landed_at,
+       coalesce(pl.data_lines, 0)::bigint as data_lines, coalesce(pl.parsed_lines, 0)::bigint as parsed_lines,
+       coalesce(pl.rejected_lines, 0)::bigint as rejected_lines, dl.stored_twice,
+       cur.current_id <> dl.delivery_id as superseded
+from dl left join pl on dl.delivery_id = pl.delivery_id join cur on dl.file_name = cur.file_name
+"""
+
+STEP_TEXT_CAST_SQL = """
+with d as (select distinct delivery_id, line_number, line from payment_file_lines),
+t as (select delivery_id, line_number, regexp_replace(line, '\\r$', '') as text from d)
+select delivery_id, line_number, split_part(text, ',', 1) as step_text,
+       case when regexp_full_match(split_part(text, ',', 1), ' *[+-]?[0-9]+ *')
+            then try_cast(trim(split_part(text, ',', 1)) as bigint) end as step
+from t where line_number <> 1 and text <> ''
+"""
