@@ -5,8 +5,9 @@ large share of all rows, so nothing here sorts an account's raw rows in a
 single task:
 
 * per-account maxima are aggregates (``max`` of a struct), merged map-side;
-* running counts are built from per-(account, hour) counts, whose window holds
-  at most one row per hour, and rows are numbered inside each input partition;
+* running counts are built from counts per (account, hour, amount), with
+  windows over bounded sets (hours of an account, hash buckets of an hour),
+  then expanded back to rows in bounded chunks;
 * the trailing-24-hour count is a range window over those hourly counts,
   joined back to the rows.
 """
@@ -60,40 +61,70 @@ def _null_safe_keys(df: DataFrame, *cols: str) -> tuple[DataFrame, list[str]]:
     return df.withColumns(exprs), names
 
 
-def running_count(stg: DataFrame) -> DataFrame:
+# Rows of one account and hour are spread over this many hash buckets of their
+# amount, so a very busy (account, hour) is numbered by many tasks.
+AMOUNT_BUCKETS = 256
+# Copies of one row are expanded back in chunks of at most this many rows.
+EXPAND_CHUNK = 100000
+
+
+def expand_counts(df: DataFrame, count: str, first: str, out: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """One row per unit of ``count``, numbered ``first`` .. ``first + count - 1`` in ``out``.
+
+    Large counts are first cut into chunks that are spread over tasks, so one
+    heavily repeated row never expands inside a single task.
+    """
+    chunked = df.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(count) - 1) / F.lit(chunk)).cast("long")))
+    )
+    lo = F.col(first) + F.col("_chunk") * F.lit(chunk)
+    hi = F.least(F.col(first) + F.col(count), lo + F.lit(chunk)) - F.lit(1)
+    spread = chunked.repartition(*[F.col(c) for c in df.columns if c not in (count, first)], "_chunk")
+    return spread.withColumn(out, F.explode(F.sequence(lo, hi))).drop("_chunk", count, first)
+
+
+def running_count(stg: DataFrame, buckets: int = AMOUNT_BUCKETS) -> DataFrame:
     """Every staged row with ``txn_number``, its 1-based position in its account by hour.
 
     Rows of one account and hour take the consecutive numbers of their group.
-    Work per task is bounded by an input partition, an account's hours, or a
-    group's input partitions, never by an account's raw rows.
+    Equal (account, hour, amount) rows are indistinguishable in the output, so
+    the rows are first counted per such triple (map-side, however many copies
+    there are). A triple's first number is the sum of three prefixes, each a
+    window over a bounded set: earlier hours of the account (one row per hour),
+    earlier amount buckets of the hour (at most ``buckets`` rows), and smaller
+    amounts within the bucket. The counts are then expanded back to rows.
+    The result does not depend on how the input is partitioned.
     """
-    base = stg.select("origin_account", "step_hour", "amount").withColumn(
-        "_part", F.spark_partition_id()
-    )
-    rows, keys = _null_safe_keys(base, "origin_account", "step_hour")
+    base, keys = _null_safe_keys(stg.select("origin_account", "step_hour", "amount"), "origin_account", "step_hour")
     acct_keys = keys[:2]
     step_order = [F.col("_step_hour_null").desc(), F.col("_step_hour_key").asc()]
+    triples = base.groupBy("origin_account", "step_hour", "amount", *keys).agg(F.count(F.lit(1)).alias("c"))
+    triples = triples.withColumn("_bucket", F.pmod(F.xxhash64("amount"), F.lit(buckets)))
 
-    per_part = rows.groupBy(*keys, "_part").agg(F.count(F.lit(1)).alias("n"))
-    per_step = per_part.groupBy(*keys).agg(F.sum("n").alias("g"))
-    before_step = Window.partitionBy(*acct_keys).orderBy(*step_order).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    per_step = per_step.withColumn("before_step", F.coalesce(F.sum("g").over(before_step), F.lit(0)))
-    before_part = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    per_part = per_part.withColumn("before_part", F.coalesce(F.sum("n").over(before_part), F.lit(0)))
-    offsets = per_part.join(per_step.select(*keys, "before_step"), keys).select(
-        *keys, "_part", (F.col("before_step") + F.col("before_part")).alias("offset")
-    )
+    earlier = Window.unboundedPreceding
+    within_bucket = Window.partitionBy(*keys, "_bucket").orderBy(F.asc_nulls_first("amount")).rowsBetween(earlier, -1)
+    triples = triples.withColumn("_in_bucket", F.coalesce(F.sum("c").over(within_bucket), F.lit(0)))
 
-    within = Window.partitionBy(*keys, "_part").orderBy(F.asc_nulls_first("amount"))
-    numbered = rows.withColumn("rn", F.row_number().over(within))
-    return numbered.join(offsets, [*keys, "_part"]).select(
-        "origin_account",
-        "step_hour",
-        "amount",
-        (F.col("offset") + F.col("rn")).cast("long").alias("txn_number"),
+    per_bucket = triples.groupBy(*keys, "_bucket").agg(F.sum("c").alias("b"))
+    before_bucket = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(earlier, -1)
+    per_bucket = per_bucket.select(*keys, "_bucket", F.coalesce(F.sum("b").over(before_bucket), F.lit(0)).alias("_in_hour"))
+
+    per_step = triples.groupBy(*keys).agg(F.sum("c").alias("g"))
+    before_step = Window.partitionBy(*acct_keys).orderBy(*step_order).rowsBetween(earlier, -1)
+    per_step = per_step.select(*keys, F.coalesce(F.sum("g").over(before_step), F.lit(0)).alias("_in_account"))
+
+    located = (
+        triples.join(per_bucket, [*keys, "_bucket"])
+        .join(per_step, keys)
+        .select(
+            "origin_account",
+            "step_hour",
+            "amount",
+            F.col("c").cast("long").alias("c"),
+            (F.col("_in_account") + F.col("_in_hour") + F.col("_in_bucket") + F.lit(1)).cast("long").alias("first"),
+        )
     )
+    return expand_counts(located, "c", "first", "txn_number")
 
 
 def account_velocity(stg: DataFrame, k: int = 50) -> DataFrame:
