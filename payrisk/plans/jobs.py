@@ -122,10 +122,9 @@ def apply_file_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One incremental run: land every delivery not committed yet, then read the stored table."""
     store = landing_ops.LandingStore(spark, _store(spark, data_dir, "raw_payments_incremental"))
-    lines = _lines(spark, data_dir)
-    while landing_ops.land_next(lines, store, window_hours=24 * 7):
-        pass
+    landing_ops.land_next(_lines(spark, data_dir), store)
     return store.current_rows()
 
 

@@ -287,24 +287,26 @@ def pending_deliveries(lines: DataFrame, store: LandingStore) -> DataFrame:
     return lines.join(store.committed_deliveries(), "delivery_id", "left_anti")
 
 
-def land_next(lines: DataFrame, store: LandingStore, window_hours: int = 24) -> bool:
-    """Land the next slice of pending deliveries in ``landed_at`` order; False when none is left.
-
-    A slice is every pending delivery that landed within ``window_hours`` of
-    the earliest pending one. A run stopped before its commit leaves the same
-    deliveries pending, so the next run lands the same slice under the same
-    batch key, replacing the partial write.
+def land_next(lines: DataFrame, store: LandingStore, window_hours: int | None = None) -> bool:
+    """Land pending deliveries in ``landed_at`` order as one batch; False when none is pending.
+
+    With ``window_hours`` the batch holds only the deliveries that landed
+    within that many hours of the earliest pending one, so a backlog is worked
+    off in several bounded runs. A run stopped before its commit leaves the
+    same deliveries pending, so the next run lands them under the same batch
+    key, replacing the partial write.
     """
     pending = pending_deliveries(lines, store)
     if pending.select("delivery_id").limit(1).count() == 0:
         return False
-    cutoff = pending.agg(
-        (F.min("landed_at") + F.expr(f"INTERVAL {int(window_hours)} HOURS")).alias("cutoff")
-    ).scalar()
-    store.land(pending.where(F.col("landed_at") < cutoff), store.next_batch())
+    if window_hours is not None:
+        cutoff = pending.agg(
+            (F.min("landed_at") + F.expr(f"INTERVAL {int(window_hours)} HOURS")).alias("cutoff")
+        ).scalar()
+        pending = pending.where(F.col("landed_at") < cutoff)
+    store.land(pending, store.next_batch())
     return True
 
-
 # Reference SQL (DuckDB) for landing, over the view payment_file_lines.
 def _typed_field_sql(i: int, name: str) -> str:
     f = f"fields[{i + 1}]"
