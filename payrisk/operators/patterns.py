@@ -5,9 +5,9 @@ large share of all rows, so nothing here sorts an account's raw rows in a
 single task:
 
 * per-account maxima are aggregates (``max`` of a struct), merged map-side;
-* running counts are built from counts per (account, hour, amount), with
-  windows over bounded sets (hours of an account, hash buckets of an hour),
-  then expanded back to rows in bounded chunks;
+* running counts are built from counts per (account, hour, amount), cut into
+  bounded items, with windows over bounded sets (hours of an account, hash
+  buckets of an hour), then expanded back to rows;
 * the trailing-24-hour count is a range window over those hourly counts,
   joined back to the rows.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from payrisk.functions.columns import count_where, day_number, ratio
 from payrisk.operators.staging import STAGED_TRANSACTIONS_SQL, TRANSACTION_FEATURES_SQL
 from payrisk.schema import STRUCTURING_HIGH, STRUCTURING_LOW, STRUCTURING_MIN_COUNT
+from payrisk.sources.sinks import checkpoint_dir
 
 APPROX_RSD = 0.01
 PERCENTILE_ACCURACY = 10000
@@ -61,68 +62,76 @@ def _null_safe_keys(df: DataFrame, *cols: str) -> tuple[DataFrame, list[str]]:
     return df.withColumns(exprs), names
 
 
-# Rows of one account and hour are spread over this many hash buckets of their
-# amount, so a very busy (account, hour) is numbered by many tasks.
-AMOUNT_BUCKETS = 256
-# Copies of one row are expanded back in chunks of at most this many rows.
+# Items of one account and hour are spread over this many hash buckets, so a
+# very busy (account, hour) is numbered by many tasks.
+AMOUNT_BUCKETS = 1024
+# A count of equal rows larger than this is cut into items of at most this many
+# rows, which land in different buckets and expand in different tasks.
 EXPAND_CHUNK = 100000
 
 
-def expand_counts(df: DataFrame, count: str, first: str, out: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
-    """One row per unit of ``count``, numbered ``first`` .. ``first + count - 1`` in ``out``.
+def split_counts(df: DataFrame, count: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """Cut each count into items of at most ``chunk``: adds ``_chunk`` and replaces ``count``."""
+    pieces = F.sequence(F.lit(0).cast("long"), F.floor((F.col(count) - 1) / F.lit(chunk)).cast("long"))
+    items = df.withColumn("_chunk", F.explode(pieces))
+    size = F.least(F.lit(chunk).cast("long"), F.col(count) - F.col("_chunk") * F.lit(chunk))
+    return items.withColumn(count, size)
 
-    Large counts are first cut into chunks that are spread over tasks, so one
-    heavily repeated row never expands inside a single task.
-    """
-    chunked = df.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(count) - 1) / F.lit(chunk)).cast("long")))
-    )
-    lo = F.col(first) + F.col("_chunk") * F.lit(chunk)
-    hi = F.least(F.col(first) + F.col(count), lo + F.lit(chunk)) - F.lit(1)
-    spread = chunked.repartition(*[F.col(c) for c in df.columns if c not in (count, first)], "_chunk")
-    return spread.withColumn(out, F.explode(F.sequence(lo, hi))).drop("_chunk", count, first)
 
+def expand_counts(df: DataFrame, count: str, first: str, out: str) -> DataFrame:
+    """One row per unit of ``count``, numbered ``first`` .. ``first + count - 1`` in ``out``."""
+    numbers = F.sequence(F.col(first), F.col(first) + F.col(count) - F.lit(1))
+    return df.withColumn(out, F.explode(numbers)).drop(count, first)
 
-def running_count(stg: DataFrame, buckets: int = AMOUNT_BUCKETS) -> DataFrame:
+
+def running_count(stg: DataFrame, buckets: int = AMOUNT_BUCKETS, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Every staged row with ``txn_number``, its 1-based position in its account by hour.
 
     Rows of one account and hour take the consecutive numbers of their group.
     Equal (account, hour, amount) rows are indistinguishable in the output, so
-    the rows are first counted per such triple (map-side, however many copies
-    there are). A triple's first number is the sum of three prefixes, each a
-    window over a bounded set: earlier hours of the account (one row per hour),
-    earlier amount buckets of the hour (at most ``buckets`` rows), and smaller
-    amounts within the bucket. The counts are then expanded back to rows.
-    The result does not depend on how the input is partitioned.
+    rows are first counted per such triple, map-side, however many copies
+    there are; counts above ``chunk`` become several items. An item's first
+    number is the sum of three prefixes, each a window over a bounded set:
+    earlier hours of the account (one row per hour), earlier buckets of the
+    hour (at most ``buckets`` rows) and earlier items of the bucket. Items then
+    expand back to rows where they are. The item table is checkpointed once,
+    so the windows and the offsets read it instead of recomputing the scan and
+    the aggregation. The result does not depend on how the input is
+    partitioned.
     """
-    base, keys = _null_safe_keys(stg.select("origin_account", "step_hour", "amount"), "origin_account", "step_hour")
+    counted = stg.groupBy("origin_account", "step_hour", "amount").agg(F.count(F.lit(1)).alias("c"))
+    items = split_counts(counted, "c", chunk).withColumn(
+        "_bucket", F.pmod(F.xxhash64("amount", "_chunk"), F.lit(buckets))
+    )
+    checkpoint_dir(stg.sparkSession)
+    items = items.checkpoint(eager=True)
+    items, keys = _null_safe_keys(items, "origin_account", "step_hour")
     acct_keys = keys[:2]
     step_order = [F.col("_step_hour_null").desc(), F.col("_step_hour_key").asc()]
-    triples = base.groupBy("origin_account", "step_hour", "amount", *keys).agg(F.count(F.lit(1)).alias("c"))
-    triples = triples.withColumn("_bucket", F.pmod(F.xxhash64("amount"), F.lit(buckets)))
-
     earlier = Window.unboundedPreceding
-    within_bucket = Window.partitionBy(*keys, "_bucket").orderBy(F.asc_nulls_first("amount")).rowsBetween(earlier, -1)
-    triples = triples.withColumn("_in_bucket", F.coalesce(F.sum("c").over(within_bucket), F.lit(0)))
 
-    per_bucket = triples.groupBy(*keys, "_bucket").agg(F.sum("c").alias("b"))
-    before_bucket = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(earlier, -1)
-    per_bucket = per_bucket.select(*keys, "_bucket", F.coalesce(F.sum("b").over(before_bucket), F.lit(0)).alias("_in_hour"))
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy(F.asc_nulls_first("amount"), "_chunk")
+    placed = items.withColumn("_in_bucket", F.coalesce(F.sum("c").over(in_bucket.rowsBetween(earlier, -1)), F.lit(0)))
 
-    per_step = triples.groupBy(*keys).agg(F.sum("c").alias("g"))
+    # Bucket and hour offsets live in a table of one row per (account, hour,
+    # bucket); the items meet it once, on the partitioning the bucket window
+    # already gave them.
+    per_bucket = items.groupBy(*keys, "_bucket").agg(F.sum("c").alias("b"))
+    before_bucket = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(earlier, -1)
+    per_bucket = per_bucket.withColumn("_in_hour", F.coalesce(F.sum("b").over(before_bucket), F.lit(0)))
+    per_step = per_bucket.groupBy(*keys).agg(F.sum("b").alias("g"))
     before_step = Window.partitionBy(*acct_keys).orderBy(*step_order).rowsBetween(earlier, -1)
     per_step = per_step.select(*keys, F.coalesce(F.sum("g").over(before_step), F.lit(0)).alias("_in_account"))
+    offsets = per_bucket.join(per_step, keys).select(
+        *keys, "_bucket", (F.col("_in_account") + F.col("_in_hour")).alias("_before_bucket")
+    )
 
-    located = (
-        triples.join(per_bucket, [*keys, "_bucket"])
-        .join(per_step, keys)
-        .select(
-            "origin_account",
-            "step_hour",
-            "amount",
-            F.col("c").cast("long").alias("c"),
-            (F.col("_in_account") + F.col("_in_hour") + F.col("_in_bucket") + F.lit(1)).cast("long").alias("first"),
-        )
+    located = placed.join(offsets, [*keys, "_bucket"]).select(
+        "origin_account",
+        "step_hour",
+        "amount",
+        F.col("c").cast("long").alias("c"),
+        (F.col("_before_bucket") + F.col("_in_bucket") + F.lit(1)).cast("long").alias("first"),
     )
     return expand_counts(located, "c", "first", "txn_number")
 

@@ -210,12 +210,14 @@ def test_fraud_classifier_ranks_at_least_as_well_as_rules(spark, sf001):
     assert 0.5 <= r.auc_rules <= 1 and r.auc_model >= r.auc_rules
 
 
-def test_expand_counts_in_small_chunks(spark):
-    from payrisk.operators.patterns import expand_counts
+def test_split_and_expand_counts(spark):
+    from payrisk.operators.patterns import expand_counts, split_counts
 
-    df = spark.createDataFrame([("a", 1, 1), ("b", 5, 10), ("c", 7, 100)], "k string, c long, first long")
-    got = sorted((r.k, r.n) for r in expand_counts(df, "c", "first", "n", chunk=2).collect())
-    assert got == [("a", 1)] + [("b", n) for n in range(10, 15)] + [("c", n) for n in range(100, 107)]
+    df = spark.createDataFrame([("a", 1), ("b", 5), ("c", 7)], "k string, c long")
+    items = split_counts(df, "c", chunk=2).collect()
+    assert sorted((r.k, r._chunk, r.c) for r in items if r.k == "c") == [("c", 0, 2), ("c", 1, 2), ("c", 2, 2), ("c", 3, 1)]
+    starts = spark.createDataFrame([("b", 5, 10)], "k string, c long, first long")
+    assert sorted(r.n for r in expand_counts(starts, "c", "first", "n").collect()) == list(range(10, 15))
 
 
 def test_running_count_on_heavy_copies(spark):
@@ -224,7 +226,7 @@ def test_running_count_on_heavy_copies(spark):
     # Made-up rows: one account repeats one payment many times in one hour.
     rows = [("A", 5, 10.0)] * 40 + [("A", 3, 1.0), ("A", 5, 2.0), (None, None, None), (None, None, None)]
     stg = spark.createDataFrame(rows, "origin_account string, step_hour long, amount double")
-    got = running_count(stg, buckets=4).collect()
+    got = running_count(stg, buckets=4, chunk=7).collect()
     a = sorted((r.step_hour, r.txn_number) for r in got if r.origin_account == "A")
     assert a[0] == (3, 1) and sorted(n for s, n in a if s == 5) == list(range(2, 43))
     assert sorted(r.txn_number for r in got if r.origin_account is None) == [1, 2]
