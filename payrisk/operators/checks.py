@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.operators.joins import join_checked
 from payrisk.operators.staging import STAGED_TRANSACTIONS_SQL
 from payrisk.operators.star import (
     DIM_ACCOUNTS_SQL,
@@ -100,18 +101,31 @@ def quarantine_staging_rows(stg: DataFrame) -> DataFrame:
     )
 
 
+def _orphan_keys(fact: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    # Fact rows per key first (partial aggregation), then the keys the parent
+    # lacks: the fact itself is never shuffled to find orphans.
+    per_key = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    keys = parent.select(key).where(F.col(key).isNotNull()).distinct()
+    return per_key.join(keys, key, "left_anti")
+
+
+def _dimensions(type_dim: DataFrame, account_dim: DataFrame, time_dim: DataFrame) -> dict[str, DataFrame]:
+    return {"transaction_type": type_dim, "origin_account": account_dim, "step_hour": time_dim}
+
+
 def check_relationships(fact: DataFrame, type_dim: DataFrame, account_dim: DataFrame, time_dim: DataFrame) -> DataFrame:
-    """Fact rows whose non-NULL type, account or hour is missing from its dimension."""
-    dims = {
-        "transaction_type": type_dim,
-        "origin_account": account_dim,
-        "step_hour": time_dim,
-    }
+    """Fact rows whose non-NULL type, account or hour is missing from its dimension.
+
+    Orphan keys are found on per-key counts; the fact rows are then fetched
+    with a semi-join that broadcasts the orphan keys when there are few, which
+    is the normal case of a healthy star.
+    """
+    dims = _dimensions(type_dim, account_dim, time_dim)
     parts = []
     for name, key in RELATIONSHIPS:
-        parent = dims[key].select(key).where(F.col(key).isNotNull()).distinct()
-        orphans = fact.where(F.col(key).isNotNull()).join(parent, key, "left_anti")
-        parts.append(orphans.select(F.lit(name).alias("check_name"), *FACT_COLUMNS))
+        orphans = _orphan_keys(fact, dims[key], key).select(key)
+        rows = join_checked(fact.where(F.col(key).isNotNull()), orphans, key, "left_semi")
+        parts.append(rows.select(F.lit(name).alias("check_name"), *FACT_COLUMNS))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
@@ -138,23 +152,23 @@ def staging_check_counts(stg: DataFrame) -> DataFrame:
 def relationship_check_counts(
     fact: DataFrame, type_dim: DataFrame, account_dim: DataFrame, time_dim: DataFrame
 ) -> DataFrame:
-    """Failing-row count per relationship check."""
-    orphans = check_relationships(fact, type_dim, account_dim, time_dim)
-    counted = orphans.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
-    names = F.array(
-        *[
-            F.struct(F.lit(n).alias("check_name"), F.lit(k).alias("column_name"))
-            for n, k in RELATIONSHIPS
-        ]
-    )
-    # Every check gets a row, zero when it found nothing; the name list is fixed.
-    all_checks = fact.sparkSession.range(1).select(F.inline(names))
-    return all_checks.join(counted, "check_name", "left").select(
-        F.lit("fct_transactions").alias("model"),
-        "check_name",
-        "column_name",
-        F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
-    )
+    """Failing-row count per relationship check, from per-key counts of the fact."""
+    dims = _dimensions(type_dim, account_dim, time_dim)
+    parts = []
+    for name, key in RELATIONSHIPS:
+        failures = _orphan_keys(fact, dims[key], key).agg(F.sum("rows").alias("failures"))
+        parts.append(
+            failures.select(
+                F.lit("fct_transactions").alias("model"),
+                F.lit(name).alias("check_name"),
+                F.lit(key).alias("column_name"),
+                F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
+            )
+        )
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
 
 
 def quality_report(
