@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.columns import flag, ratio
+from payrisk.functions.columns import day_number, flag, ratio
 from payrisk.operators.scoring import (
     SUSPICIOUS_ACTIVITY_SQL,
     RISK_SCORE_SQL,
@@ -210,6 +210,68 @@ def tune_large_amount_limit(
     return scored.orderBy(F.desc_nulls_last("f1"), F.desc("large_amount_minimum")).limit(1)
 
 
+def rule_drift_by_day(mart: DataFrame) -> DataFrame:
+    """Per synthetic day and rule: hits, hits on fraud, frauds, and the rule's precision and recall.
+
+    Shows whether a rule decays over the period. One aggregate per day, then
+    three rows per day from that small result.
+    """
+    names = (
+        ("zero_dest_balance", "flag_zero_dest_balance"),
+        ("origin_emptied", "flag_origin_emptied"),
+        ("large_amount", "flag_large_amount"),
+    )
+    fraud = F.col("is_fraud") == 1
+    aggs = [F.count_if(fraud).alias("frauds")]
+    for name, col in names:
+        aggs.append(F.count_if(F.col(col) == 1).alias(f"{name}__hits"))
+        aggs.append(F.count_if((F.col(col) == 1) & fraud).alias(f"{name}__fraud_hits"))
+    per_day = mart.groupBy(day_number("step_hour").alias("day_number")).agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("rule"),
+                F.col(f"{name}__hits").alias("hits"),
+                F.col(f"{name}__fraud_hits").alias("fraud_hits"),
+            )
+            for name, _ in names
+        ]
+    )
+    long = per_day.select("day_number", F.inline(rows), "frauds")
+    return long.select(
+        "day_number",
+        "rule",
+        "hits",
+        "fraud_hits",
+        "frauds",
+        ratio(F.col("fraud_hits"), F.col("hits")).alias("hit_precision"),
+        ratio(F.col("fraud_hits"), F.col("frauds")).alias("fraud_recall"),
+    )
+
+
+ERROR_CUTOFFS = (0.01, 1000.0, 10000.0, 100000.0)
+
+
+def balance_error_rule_candidate(features: DataFrame, cutoffs: Sequence[float] = ERROR_CUTOFFS) -> DataFrame:
+    """A candidate rule on its own: predict fraud when ``error_balance_dest >= cutoff``.
+
+    No scoring rule reads the destination balance error although it carries
+    the fraud signal; this sweeps cut-offs for such a rule. Rows are counted
+    per (how many cut-offs the error reaches, label) once, then fanned out.
+    """
+    ordered = sorted(float(c) for c in cutoffs)
+    reach = F.lit(0)
+    for c in ordered:
+        reach = reach + flag(F.col("error_balance_dest") >= F.lit(c))
+    counts = features.groupBy(reach.cast("long").alias("reach"), "is_fraud").agg(F.count(F.lit(1)).alias("txns"))
+    grid = F.array(*[F.struct(F.lit(c).alias("cutoff"), F.lit(i + 1).alias("rank")) for i, c in enumerate(ordered)])
+    fanned = counts.select("*", F.inline(grid))
+    swept = fanned.groupBy("cutoff").agg(
+        *confusion_cells(F.col("reach") >= F.col("rank"), F.col("is_fraud"), F.col("txns"))
+    )
+    return with_rates(swept).orderBy("cutoff")
+
+
 # Reference SQL (DuckDB) for the evaluation queries with default parameters.
 def _cells_sql(pred: str, label: str = "is_fraud", weight: str = "1") -> str:
     return (
@@ -307,3 +369,31 @@ from (
 order by f1 desc nulls last, large_amount_minimum desc
 limit 1
 """
+
+RULE_DRIFT_BY_DAY_SQL = f"""
+with m as (select *, cast(trunc((step_hour - 1) / 24) as bigint) + 1 as day_number from ({RISK_SCORE_SQL}) x),
+r as (
+  select day_number, 'zero_dest_balance' as rule, count_if(flag_zero_dest_balance = 1) as hits,
+         count_if(flag_zero_dest_balance = 1 and is_fraud = 1) as fraud_hits, count_if(is_fraud = 1) as frauds
+  from m group by day_number
+  union all
+  select day_number, 'origin_emptied', count_if(flag_origin_emptied = 1),
+         count_if(flag_origin_emptied = 1 and is_fraud = 1), count_if(is_fraud = 1) from m group by day_number
+  union all
+  select day_number, 'large_amount', count_if(flag_large_amount = 1),
+         count_if(flag_large_amount = 1 and is_fraud = 1), count_if(is_fraud = 1) from m group by day_number)
+select day_number, rule, hits, fraud_hits, frauds,
+       case when hits = 0 then null else fraud_hits / hits end as hit_precision,
+       case when frauds = 0 then null else fraud_hits / frauds end as fraud_recall
+from r
+"""
+
+BALANCE_ERROR_RULE_CANDIDATE_SQL = f"""
+select cutoff, tp, fp, fn, tn, {_RATES_SQL}
+from (
+  select g.c as cutoff, {_cells_sql("coalesce(f.error_balance_dest >= g.c, false)", "f.is_fraud")}
+  from ({TRANSACTION_FEATURES_SQL}) f, (select unnest([0.01, 1000.0, 10000.0, 100000.0])::double as c) g
+  group by g.c
+) c
+order by cutoff
+"""

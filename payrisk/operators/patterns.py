@@ -230,6 +230,35 @@ def structuring_by_day(
     )
 
 
+def mule_fan_in(features: DataFrame, min_origins: int = 3) -> DataFrame:
+    """Destinations that receive fraud-bearing payments from many distinct origins in one day.
+
+    A money mule collects from many victims and cashes out; one row per
+    (destination, synthetic day) with at least ``min_origins`` distinct origin
+    accounts. Counted in two aggregation steps, (destination, day, origin)
+    then (destination, day), so a busy merchant or mule never holds its raw
+    rows in one task.
+    """
+    day = day_number("step_hour").alias("day_number")
+    per_origin = features.where(F.col("dest_account").isNotNull() & F.col("origin_account").isNotNull()).groupBy(
+        "dest_account", day, "origin_account"
+    ).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.sum(F.col("amount").try_cast("decimal(26,2)")).alias("amount"),
+        F.count_if(F.col("is_fraud") == 1).alias("frauds"),
+    )
+    return (
+        per_origin.groupBy("dest_account", "day_number")
+        .agg(
+            F.count(F.lit(1)).alias("distinct_origins"),
+            F.sum("payments").alias("payments"),
+            F.sum("amount").cast("double").alias("amount_received"),
+            F.sum("frauds").alias("fraud_payments"),
+        )
+        .where(F.col("distinct_origins") >= min_origins)
+    )
+
+
 def approx_distinct_accounts_by_day(stg: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Estimated distinct non-NULL origin accounts per synthetic day (HyperLogLog++)."""
     return stg.groupBy(day_number("step_hour").alias("day_number")).agg(
@@ -315,3 +344,13 @@ select transaction_type, is_fraud, count(*) as txns,
          as dest_error_share
 from ({TRANSACTION_FEATURES_SQL}) f group by transaction_type, is_fraud
 """
+
+MULE_FAN_IN_SQL = f"""
+select dest_account, cast(trunc((step_hour - 1) / 24) as bigint) + 1 as day_number,
+       count(distinct origin_account) as distinct_origins, count(*) as payments,
+       cast(sum(cast(amount as decimal(26,2))) as double) as amount_received,
+       count_if(is_fraud = 1) as fraud_payments
+from ({TRANSACTION_FEATURES_SQL}) f
+where dest_account is not null and origin_account is not null
+group by all having count(distinct origin_account) >= 3
+"""

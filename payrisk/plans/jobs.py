@@ -368,6 +368,18 @@ def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.summary
 
 
+def rule_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.rule_drift_by_day(_mart(spark, data_dir))
+
+
+def balance_error_rule_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.balance_error_rule_candidate(_features(spark, data_dir))
+
+
+def mule_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    return patterns.mule_fan_in(_features(spark, data_dir))
+
+
 def balance_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.balance_error_quantiles(_features(spark, data_dir))
 

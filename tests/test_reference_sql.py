@@ -63,6 +63,9 @@ CASES = {
     "tune_large_amount_limit": (jobs.tune_large_amount_limit, evaluation.TUNE_LARGE_AMOUNT_LIMIT_SQL),
     "legacy_flag_evaluation": (jobs.legacy_flag_evaluation, evaluation.LEGACY_FLAG_EVALUATION_SQL),
     "balance_error_summary": (jobs.balance_error_summary, patterns.BALANCE_ERROR_SUMMARY_SQL),
+    "rule_drift_by_day": (jobs.rule_drift_by_day, evaluation.RULE_DRIFT_BY_DAY_SQL),
+    "balance_error_rule_candidate": (jobs.balance_error_rule_candidate, evaluation.BALANCE_ERROR_RULE_CANDIDATE_SQL),
+    "mule_fan_in": (jobs.mule_fan_in, patterns.MULE_FAN_IN_SQL),
     "structuring": (jobs.structuring, patterns.STRUCTURING_SQL),
     "structuring_by_day": (jobs.structuring_by_day, patterns.STRUCTURING_BY_DAY_SQL),
     "velocity_24h": (jobs.velocity_24h, patterns.VELOCITY_24H_SQL),
