@@ -42,9 +42,23 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+def by_delivery(lines: DataFrame) -> DataFrame:
+    """Lines hash-partitioned by delivery.
+
+    A delivery is one file, so no partition key is large; every later step
+    keyed by delivery (dedupe, per-delivery counts, joins with the current
+    deliveries) then runs without another shuffle of the lines.
+    """
+    return lines.repartition("delivery_id")
+
+
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (delivery_id, line_number); rows stored twice are exact copies."""
-    return lines.dropDuplicates(["delivery_id", "line_number"])
+    """One row per (delivery_id, line_number).
+
+    Rows stored twice are exact copies, so a plain ``distinct`` (a hash
+    aggregate on the partitioning by delivery) removes them.
+    """
+    return by_delivery(lines).distinct()
 
 
 def clean_text(line: Column) -> Column:
@@ -142,10 +156,8 @@ def current_deliveries(deliveries: DataFrame) -> DataFrame:
 
 
 def delivery_manifest(lines: DataFrame) -> DataFrame:
-    """One row per delivery: delivery_id, file_name, landed_at."""
-    return lines.groupBy("delivery_id").agg(
-        F.any_value("file_name").alias("file_name"), F.any_value("landed_at").alias("landed_at")
-    )
+    """One row per delivery: delivery_id, file_name, landed_at (shared by all its lines)."""
+    return lines.select("delivery_id", "file_name", "landed_at").distinct()
 
 
 def apply_redeliveries(lines: DataFrame) -> DataFrame:
@@ -168,18 +180,15 @@ def step_text_cast(lines: DataFrame) -> DataFrame:
 
 def delivery_audit(lines: DataFrame) -> DataFrame:
     """Per delivery: lines received, parsed and rejected, loader repeats, and supersession."""
-    per_line = lines.groupBy("delivery_id", "line_number").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.any_value("file_name").alias("file_name"),
-        F.any_value("landed_at").alias("landed_at"),
-        F.any_value("line").alias("line"),
+    # Copies are equal rows and a delivery's lines share file and landing time,
+    # so grouping on all of them keeps one row per line and stays a hash aggregate.
+    per_line = by_delivery(lines).groupBy("delivery_id", "file_name", "landed_at", "line_number", "line").agg(
+        F.count(F.lit(1)).alias("copies")
     )
     text = clean_text(F.col("line"))
     is_data = (F.col("line_number") != 1) & (text != F.lit(""))
     outcome = parse_lines(per_line.withColumn("text", text))
-    per_delivery = outcome.groupBy("delivery_id").agg(
-        F.any_value("file_name").alias("file_name"),
-        F.any_value("landed_at").alias("landed_at"),
+    per_delivery = outcome.groupBy("delivery_id", "file_name", "landed_at").agg(
         F.count_if(is_data).alias("data_lines"),
         F.count_if(is_data & F.col("reason").isNull()).alias("parsed_lines"),
         F.count_if(is_data & F.col("reason").isNotNull()).alias("rejected_lines"),
@@ -267,9 +276,8 @@ class LandingStore:
         lines = self._read("lines", self._LINES_SCHEMA)
         committed = lines.join(manifest.select("batch", "delivery_id"), ["batch", "delivery_id"], "left_semi")
         current = current_deliveries(manifest).select("delivery_id")
-        return committed.join(current, "delivery_id", "left_semi").dropDuplicates(
-            ["delivery_id", "line_number"]
-        )
+        # The same delivery landed in two batches parses to equal rows.
+        return committed.join(current, "delivery_id", "left_semi").drop("batch").distinct()
 
     def current_rows(self) -> DataFrame:
         """Parsed rows of each file's current delivery."""
