@@ -177,3 +177,44 @@ def test_streams_resume_without_repeats(spark, sf001):
 def test_scored_stream_appends_each_row_once(spark, sf001):
     first = jobs.stream_score_payments(spark, sf001).count()
     assert jobs.stream_score_payments(spark, sf001).count() == first == jobs.fct_transactions(spark, sf001).count()
+
+
+def test_shard_folders_read_as_one_table(spark, sf001):
+    from payrisk.sources.transactions import read_sessions, read_shard_folders
+
+    root = tempfile.mkdtemp(prefix="shards-")
+    sessions = read_sessions(spark, f"{sf001}/web_sessions.parquet")
+    for day in ("20260301", "20260302", "20260308"):
+        sessions.where(F.col("shard_day") == day).drop("shard_day").write.parquet(f"{root}/sessions_{day}")
+    got = read_shard_folders(spark, f"{root}/sessions_*", "20260301", "20260307")
+    counts = {r.day: r["count"] for r in got.groupBy("day").count().collect()}
+    exp = {r.shard_day: r["count"] for r in sessions.where(F.col("shard_day").isin("20260301", "20260302")).groupBy("shard_day").count().collect()}
+    assert counts == exp
+    # Only the files of the two folders in range are scanned.
+    got.collect()
+    assert _scan_metric(got._jdf.queryExecution().executedPlan(), "numFiles") == sum(
+        1 for day in ("20260301", "20260302") for f in os.listdir(f"{root}/sessions_{day}") if f.endswith(".parquet")
+    )
+
+
+def _scan_metric(node, name):
+    total = 0
+    if "Scan" in node.nodeName() and node.metrics().contains(name):
+        total += node.metrics().apply(name).value()
+    children = node.children()
+    for i in range(children.size()):
+        total += _scan_metric(children.apply(i), name)
+    return total
+
+
+def test_land_csv_quarantines_bad_lines(spark):
+    src = tempfile.mkdtemp(prefix="csv-")
+    # Made-up export file: two good lines and one with a non-numeric amount.
+    with open(os.path.join(src, "txn_001.csv"), "w") as f:
+        f.write(HEADER + "\n" + LINES[1] + "\n" + "3,PAYMENT,abc,C1,1,1,M2,0,0,0,0\n" + "4,DEBIT,5.0,C1,10,5,C3,0,5,0,0\n")
+    from payrisk.sources.transactions import land_csv
+
+    out = tempfile.mkdtemp(prefix="csv-out-")
+    raw = land_csv(spark, src, f"{out}/raw", f"{out}/quarantine")
+    assert sorted(r.step for r in raw.collect()) == [1, 4]
+    assert spark.read.parquet(f"{out}/quarantine").count() == 1
