@@ -18,6 +18,7 @@ from payrisk.operators.scoring import (
     SUSPICIOUS_ACTIVITY_SQL,
     RISK_SCORE_SQL,
     origin_emptied,
+    rules,
     zero_dest_balance,
 )
 from payrisk.operators.staging import TRANSACTION_FEATURES_SQL
@@ -86,11 +87,7 @@ def threshold_sweep(mart: DataFrame, thresholds: Sequence[int] = DEFAULT_THRESHO
 
 def rule_hit_rates(mart: DataFrame) -> DataFrame:
     """Per rule: hits, hits on fraud, all frauds, and the rule's own precision and recall."""
-    names = (
-        ("zero_dest_balance", "flag_zero_dest_balance"),
-        ("origin_emptied", "flag_origin_emptied"),
-        ("large_amount", "flag_large_amount"),
-    )
+    names = [(r.name, r.flag_column) for r in rules()]
     fraud = F.col("is_fraud") == 1
     aggs = [F.count_if(fraud).alias("frauds")]
     for name, col in names:
@@ -216,11 +213,7 @@ def rule_drift_by_day(mart: DataFrame) -> DataFrame:
     Shows whether a rule decays over the period. One aggregate per day, then
     three rows per day from that small result.
     """
-    names = (
-        ("zero_dest_balance", "flag_zero_dest_balance"),
-        ("origin_emptied", "flag_origin_emptied"),
-        ("large_amount", "flag_large_amount"),
-    )
+    names = [(r.name, r.flag_column) for r in rules()]
     fraud = F.col("is_fraud") == 1
     aggs = [F.count_if(fraud).alias("frauds")]
     for name, col in names:

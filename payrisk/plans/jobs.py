@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.operators import checks, evaluation, patterns, reports, sampling, scoring, star, web
-from payrisk.operators.classifier import train_and_compare
+from payrisk.operators import classifier
 from payrisk.operators.staging import keep_types, stage, transaction_features
 from payrisk.plans.refresh import refresh_dashboards, refresh_marts as build_marts
 from payrisk.schema import RAW_COLUMNS, STAGED_COLUMNS
@@ -360,12 +360,14 @@ def prevalence_corrected_metrics(spark: SparkSession, data_dir: str) -> DataFram
 
 def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, store the model and the test-row scores, and report both AUCs."""
-    run = train_and_compare(_mart(spark, data_dir))
-    run.model.write().overwrite().save(_store(spark, data_dir, "fraud_model"))
-    write_table(
-        run.scores.select(*STAGED_COLUMNS, "risk_score", "fraud_score"), _store(spark, data_dir, "fraud_scores")
+    mart = _mart(spark, data_dir)
+    model = classifier.train(mart)
+    model.write().overwrite().save(_store(spark, data_dir, "fraud_model"))
+    scores = write_table(
+        classifier.score_later_hours(model, mart).select(*STAGED_COLUMNS, "label", "risk_score", "fraud_score"),
+        _store(spark, data_dir, "fraud_scores"),
     )
-    return run.summary
+    return classifier.compare_with_rules(scores)
 
 
 def rule_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
