@@ -248,17 +248,29 @@ class LandingStore:
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
-    def manifest(self) -> DataFrame:
-        """Committed (batch, delivery) rows."""
-        return self._read("manifest", self._MANIFEST_SCHEMA)
+    _SNAPSHOT_SCHEMA = T.StructType([T.StructField("batch", T.LongType())])
+
+    def snapshot(self) -> int:
+        """Batch key of the latest committed snapshot, or -1 when the store has none."""
+        top = self._read("snapshots", self._SNAPSHOT_SCHEMA).agg(F.max("batch")).first()[0]
+        return -1 if top is None else int(top)
+
+    def _live(self, df: DataFrame, since: int) -> DataFrame:
+        # Batch keys are constant per file, so Parquet statistics skip older batches.
+        return df.where(F.col("batch") >= F.lit(since)) if since >= 0 else df
+
+    def manifest(self, since: int | None = None) -> DataFrame:
+        """Committed (batch, delivery) rows from the latest snapshot (or ``since``) on."""
+        start = self.snapshot() if since is None else since
+        return self._live(self._read("manifest", self._MANIFEST_SCHEMA), start)
 
     def committed_deliveries(self) -> DataFrame:
         return self.manifest().select("delivery_id").distinct()
 
     def next_batch(self) -> int:
-        """One more than the largest committed batch key (0 for an empty store)."""
+        """One more than the largest committed batch or snapshot key (0 for an empty store)."""
         top = self.manifest().agg(F.max("batch")).first()[0]
-        return 0 if top is None else int(top) + 1
+        return max(-1 if top is None else int(top), self.snapshot()) + 1
 
     def land(self, lines: DataFrame, batch: int) -> None:
         """Parse and store the deliveries in ``lines`` as batch ``batch``, then commit it."""
@@ -271,9 +283,31 @@ class LandingStore:
             f"{self.root}/manifest/{int(batch)}"
         )
 
-    def _current_lines(self) -> DataFrame:
-        manifest = self.manifest()
-        lines = self._read("lines", self._LINES_SCHEMA)
+    def compact(self) -> int:
+        """Rewrite the current lines of every committed batch as one snapshot batch.
+
+        Superseded deliveries and repeated landings are left out of the
+        snapshot; once its marker is written, readers start from it and no
+        longer read the earlier batches, which an operator may then archive.
+        A compaction stopped before its marker leaves the store as it was.
+        """
+        since = self.snapshot()
+        snap = self.next_batch()
+        current = self._current_lines(since).withColumn("batch", F.lit(snap).cast("long"))
+        current.select(*self._LINES_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/lines/{snap}")
+        kept = current.select("delivery_id").distinct()
+        self.manifest(since).join(kept, "delivery_id", "left_semi").select(
+            F.lit(snap).cast("long").alias("batch"), "delivery_id", "file_name", "landed_at"
+        ).distinct().write.mode("overwrite").parquet(f"{self.root}/manifest/{snap}")
+        self.spark.createDataFrame([(snap,)], self._SNAPSHOT_SCHEMA).write.mode("overwrite").parquet(
+            f"{self.root}/snapshots/{snap}"
+        )
+        return snap
+
+    def _current_lines(self, since: int | None = None) -> DataFrame:
+        start = self.snapshot() if since is None else since
+        manifest = self.manifest(start)
+        lines = self._live(self._read("lines", self._LINES_SCHEMA), start)
         committed = lines.join(manifest.select("batch", "delivery_id"), ["batch", "delivery_id"], "left_semi")
         current = current_deliveries(manifest).select("delivery_id")
         # The same delivery landed in two batches parses to equal rows.

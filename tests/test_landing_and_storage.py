@@ -85,6 +85,23 @@ def test_landing_store_is_idempotent_and_order_free(spark):
     assert sorted((r.delivery_id, r.line_number) for r in store.current_rows().collect()) == [(2, 2)]
 
 
+def test_compaction_drops_superseded_rows(spark):
+    root = tempfile.mkdtemp(prefix="compact-")
+    store = landing.LandingStore(spark, root)
+    first = (1, "f1", T0, [HEADER, LINES[1], LINES[2]])
+    again = (2, "f1", T0 + dt.timedelta(hours=1), [HEADER, LINES[1]])
+    store.land(lines_df(spark, [first]), store.next_batch())
+    store.land(lines_df(spark, [again]), store.next_batch())
+    before = sorted(map(tuple, store.current_rows().collect()))
+    snap = store.compact()
+    stored = spark.read.parquet(f"{root}/lines/{snap}")
+    assert sorted(r.delivery_id for r in stored.collect()) == [2]
+    assert sorted(map(tuple, store.current_rows().collect())) == before
+    # An older delivery landing after the compaction does not win.
+    store.land(lines_df(spark, [first]), store.next_batch())
+    assert sorted(map(tuple, store.current_rows().collect())) == before
+
+
 def test_incremental_landing_resumes_after_a_stop(spark):
     root = tempfile.mkdtemp(prefix="incremental-")
     store = landing.LandingStore(spark, root)
