@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from conftest import duck, rows_of, sql_rows
@@ -92,3 +94,14 @@ def con(sf001):
 def test_job_equals_reference_sql(spark, sf001, con, name):
     job, sql = CASES[name]
     assert rows_of(job(spark, sf001)) == sql_rows(con, sql)
+
+
+ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.mark.skipif(not os.path.isdir(ODD), reason="no odd-rows dataset next to the scale folders")
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_equals_reference_sql_on_odd_rows(spark, name):
+    # The odd dataset holds NULLs in every column, repeated rows and repeated keys.
+    job, sql = CASES[name]
+    assert rows_of(job(spark, ODD)) == sql_rows(duck(ODD), sql)
