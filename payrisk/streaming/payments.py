@@ -58,9 +58,13 @@ class UpsertLog:
     """A keyed table written by micro-batches: the latest batch's row per key wins.
 
     Batch ``n`` is written to its own folder with overwrite, so a replayed
-    batch replaces its earlier attempt instead of adding to it.
+    batch replaces its earlier attempt instead of adding to it. ``compact``
+    folds everything written so far into one snapshot folder; once its marker
+    is written, readers start from the snapshot and skip older batches.
     """
 
+    _MARKER = T.StructType([T.StructField("_batch", T.LongType())])
+
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -70,20 +74,47 @@ class UpsertLog:
     def write(self, batch: DataFrame, batch_id: int) -> None:
         batch.select(*self.schema.fieldNames()).withColumn("_batch", F.lit(int(batch_id)).cast("long")).write.mode(
             "overwrite"
-        ).parquet(f"{self.path}/{int(batch_id)}")
+        ).parquet(f"{self.path}/batches/{int(batch_id)}")
 
-    def read(self) -> DataFrame:
+    def _snapshot(self) -> int:
+        try:
+            top = self.spark.read.schema(self._MARKER).parquet(f"{self.path}/snapshots/*").agg(F.max("_batch")).first()[0]
+        except AnalysisException:
+            return -1
+        return -1 if top is None else int(top)
+
+    def _updates(self) -> DataFrame | None:
         full = T.StructType([*self.schema.fields, T.StructField("_batch", T.LongType())])
         try:
-            updates = self.spark.read.schema(full).parquet(f"{self.path}/*")
+            updates = self.spark.read.schema(full).parquet(f"{self.path}/batches/*")
         except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
+            return None
+        # Snapshot rows carry the batch key the snapshot was taken at, so rows
+        # of later batches still win over them.
+        since = self._snapshot()
+        return updates.where(F.col("_batch") >= F.lit(since)) if since >= 0 else updates
+
+    def _latest(self, updates: DataFrame) -> DataFrame:
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = updates.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("_batch")).alias("_latest")
-        )
-        return latest.select(*self.keys, *[F.col(f"_latest.{c}").alias(c) for c in values]).select(
-            *self.schema.fieldNames()
+        latest = updates.groupBy(*self.keys).agg(F.max_by(F.struct(*values, "_batch"), F.col("_batch")).alias("_l"))
+        return latest.select(*self.keys, *[F.col(f"_l.{c}").alias(c) for c in [*values, "_batch"]])
+
+    def read(self) -> DataFrame:
+        updates = self._updates()
+        if updates is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self._latest(updates).select(*self.schema.fieldNames())
+
+    def compact(self) -> None:
+        """Fold all batches so far into one snapshot carrying the newest batch key."""
+        updates = self._updates()
+        if updates is None:
+            return
+        top = updates.agg(F.max("_batch")).first()[0]
+        snapshot = self._latest(updates).withColumn("_batch", F.lit(int(top)).cast("long"))
+        snapshot.write.mode("overwrite").parquet(f"{self.path}/batches/snapshot-{int(top)}")
+        self.spark.createDataFrame([(int(top),)], self._MARKER).write.mode("overwrite").parquet(
+            f"{self.path}/snapshots/{int(top)}"
         )
 
 

@@ -235,3 +235,19 @@ def test_land_csv_quarantines_bad_lines(spark):
     raw = land_csv(spark, src, f"{out}/raw", f"{out}/quarantine")
     assert sorted(r.step for r in raw.collect()) == [1, 4]
     assert spark.read.parquet(f"{out}/quarantine").count() == 1
+
+
+def test_upsert_log_latest_row_wins_and_compacts(spark):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    log = payments.UpsertLog(spark, tempfile.mkdtemp(prefix="upsert-"), ["k"], schema)
+    log.write(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], schema), 0)
+    log.write(spark.createDataFrame([("a", 2)], schema), 1)
+    log.write(spark.createDataFrame([("a", 2)], schema), 1)  # a replayed batch
+    expected = [("a", 2), ("b", 1), (None, 1)]
+    assert sorted(map(tuple, log.read().collect()), key=str) == sorted(expected, key=str)
+    log.compact()
+    assert sorted(map(tuple, log.read().collect()), key=str) == sorted(expected, key=str)
+    log.write(spark.createDataFrame([("b", 5)], schema), 2)
+    assert sorted(map(tuple, log.read().collect()), key=str) == sorted([("a", 2), ("b", 5), (None, 1)], key=str)
