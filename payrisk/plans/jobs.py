@@ -217,10 +217,11 @@ def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    stg, mart = _stg(spark, data_dir), _mart(spark, data_dir)
-    return refresh_dashboards(
-        star.fact_transactions(mart), star.dim_time(stg), star.dim_accounts(mart), _store(spark, data_dir, "dashboards")
-    )
+    """Store the fact once, then build the five dashboard tables from the stored copy."""
+    store = _store(spark, data_dir, "dashboards")
+    fact = write_table(_fact(spark, data_dir), f"{store}/fct_transactions")
+    # The account dimension reads only account, amount, label and flag, all in the fact.
+    return refresh_dashboards(fact, star.dim_time(_stg(spark, data_dir)), star.dim_accounts(fact), store)
 
 
 # Checks --------------------------------------------------------------------------------------
