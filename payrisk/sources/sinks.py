@@ -87,13 +87,12 @@ def write_clustered(df: DataFrame, path: str, by: str = "type", partitions: int
     covers a narrow, sorted slice of ``by`` and its Parquet min/max statistics
     let a filter on ``by`` skip the rest. Every row is kept, NULLs included.
     """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
     spread = F.xxhash64(*[F.col(c) for c in df.columns])
-    ordered = (
-        df.withColumn("_spread", spread)
-        .repartitionByRange(n, F.col(by).asc_nulls_first(), F.col("_spread"))
-        .sortWithinPartitions(F.col(by).asc_nulls_first(), F.col("_spread"))
-        .drop("_spread")
-    )
+    keys = (F.col(by).asc_nulls_first(), F.col("_spread"))
+    spread_rows = df.withColumn("_spread", spread)
+    # Without an explicit count the shuffle-partition setting applies and adaptive
+    # execution may merge small ranges.
+    ranged = spread_rows.repartitionByRange(partitions, *keys) if partitions else spread_rows.repartitionByRange(*keys)
+    ordered = ranged.sortWithinPartitions(*keys).drop("_spread")
     ordered.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
