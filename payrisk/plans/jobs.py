@@ -74,22 +74,27 @@ def _store(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def scan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All raw payment rows with the declared 11-column schema."""
     return _raw(spark, data_dir)
 
 
 def scan_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type and amount of every raw payment; the scan reads only those two columns."""
     return scan_raw_columns(spark, table_path(data_dir, "raw_transactions"), ("type", "amount"))
 
 
 def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the scoring mart (replacing earlier contents) and return it read back."""
     return write_table(_mart(spark, data_dir), _store(spark, data_dir, "mart_suspicious_activity"))
 
 
 def clustered_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a copy of the raw payments ordered by type, so type filters skip files; return it read back."""
     return write_clustered(_raw(spark, data_dir), _store(spark, data_dir, "raw_transactions_by_type"), "type")
 
 
 def clustered_filter_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TRANSFER rows counted in the raw table and in its clustered copy; the two must agree."""
     clustered = clustered_table(spark, data_dir)
     plain = reports.count_of_type(_raw(spark, data_dir), "TRANSFER")
     copy = reports.count_of_type(clustered, "TRANSFER")
@@ -99,6 +104,7 @@ def clustered_filter_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_keep_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a repeatable sample keeping every fraud row and 4% of the others; return it read back."""
     sample = sampling.sample_keep_positives(_raw(spark, data_dir), SAMPLE_FRACTION, SAMPLE_SEED)
     return write_table(sample, _store(spark, data_dir, "sample/raw_transactions")).select(*RAW_COLUMNS)
 
@@ -131,10 +137,12 @@ def land_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed delivery: lines received, parsed and rejected, loader repeats, and whether it was superseded."""
     return landing_ops.delivery_audit(_lines(spark, data_dir))
 
 
 def safe_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed data line's step text and its value as a 64-bit integer, NULL when the text is not one."""
     return landing_ops.step_text_cast(_lines(spark, data_dir))
 
 
@@ -142,18 +150,22 @@ def safe_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw payments with clean column names; nothing cast, filtered or repaired."""
     return _stg(spark, data_dir)
 
 
 def fraud_bearing_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged payments of the two types fraud occurs in, TRANSFER and CASH_OUT."""
     return keep_types(_stg(spark, data_dir))
 
 
 def balance_error_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud-bearing payments with their origin and destination balance errors."""
     return _features(spark, data_dir)
 
 
 def int_transactions_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features model: fraud-bearing payments with both balance errors."""
     return _features(spark, data_dir)
 
 
@@ -162,50 +174,62 @@ def _with_one_rule(spark: SparkSession, data_dir: str, index: int) -> DataFrame:
 
 
 def rule_zero_dest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features plus the flag for a destination balance of zero before and after."""
     return _with_one_rule(spark, data_dir, 0)
 
 
 def rule_origin_emptied(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features plus the flag for an origin left at zero by a positive amount."""
     return _with_one_rule(spark, data_dir, 1)
 
 
 def rule_large_amount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features plus the flag for an amount of at least 200,000."""
     return _with_one_rule(spark, data_dir, 2)
 
 
 def risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features, the three rule flags and their sum, the risk score."""
     return scoring.score(_features(spark, data_dir))
 
 
 def mart_suspicious_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring mart: features, flags, risk score and the suspicious flag at score >= 2."""
     return _mart(spark, data_dir)
 
 
 def fct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table: one row per scored payment with its keys, measures, flags and label."""
     return _fact(spark, data_dir)
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time dimension: each observed elapsed hour with its day number and hour of day."""
     return star.dim_time(_stg(spark, data_dir))
 
 
 def dim_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account dimension: per origin account of the mart, volume, amount, frauds, flags and suspicious rate."""
     return star.dim_accounts(_mart(spark, data_dir))
 
 
 def dim_transaction_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type dimension: per staged type, rows, frauds and fraud rate."""
     return star.dim_transaction_types(_stg(spark, data_dir))
 
 
 def account_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct origin account classed as customer, merchant or unknown."""
     return star.account_types(_stg(spark, data_dir))
 
 
 def missing_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours of the documented range 1..743 in which no payment was loaded."""
     return star.missing_steps(spark, _stg(spark, data_dir))
 
 
 def fact_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact row with the attributes of its hour, account and type."""
     stg, mart = _stg(spark, data_dir), _mart(spark, data_dir)
     return star.fact_wide(
         star.fact_transactions(mart), star.dim_time(stg), star.dim_accounts(mart), star.dim_transaction_types(stg)
@@ -213,6 +237,7 @@ def fact_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, store and check the star schema; one status row per model and check."""
     return build_marts(_raw(spark, data_dir), dataset_store(spark, data_dir) + "/marts")
 
 
@@ -228,10 +253,12 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows with a NULL amount, type or origin account, once per failed check."""
     return checks.check_not_null(_stg(spark, data_dir))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows with an unknown type or a label other than 0 and 1, once per failed check."""
     return checks.check_accepted_values(_stg(spark, data_dir))
 
 
@@ -247,11 +274,13 @@ def _star(spark: SparkSession, data_dir: str):
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows whose type, account or hour is missing from its dimension."""
     _, fact, types, accounts, times = _star(spark, data_dir)
     return checks.check_relationships(fact, types, accounts, times)
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All eight data checks with their failure counts and outcome."""
     return checks.quality_report(*_star(spark, data_dir))
 
 
@@ -266,59 +295,73 @@ def quarantine_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and summed fraud labels of the raw payments, to verify a load."""
     return reports.load_summary(_raw(spark, data_dir))
 
 
 def fraud_pct_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud percentage of every raw payment type, highest first."""
     return reports.fraud_pct_by_type(_stg(spark, data_dir))
 
 
 def dashboard_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline totals of the fact: payments, frauds and flagged payments."""
     return reports.scorecards(_fact(spark, data_dir))
 
 
 def dashboard_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate per type in the fact, highest first."""
     return reports.fraud_rate_by_type(_fact(spark, data_dir))
 
 
 def dashboard_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and frauds per elapsed hour of the fact."""
     return reports.activity_by_step(_fact(spark, data_dir))
 
 
 def dashboard_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and frauds per hour of the day through the time dimension."""
     return reports.hour_of_day_activity(_fact(spark, data_dir), star.dim_time(_stg(spark, data_dir)))
 
 
 def dashboard_top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 most-flagged accounts, larger senders first among equals."""
     return reports.top_flagged_accounts(star.dim_accounts(_mart(spark, data_dir)))
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments, frauds and flagged payments per synthetic day."""
     return reports.daily_activity(_fact(spark, data_dir), star.dim_time(_stg(spark, data_dir)))
 
 
 def type_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments and frauds per type and hour of day, the cells of a heat map."""
     return reports.type_hour_activity(_fact(spark, data_dir), star.dim_time(_stg(spark, data_dir)))
 
 
 def fraud_rate_by_account_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments, frauds, flags and fraud rate of customers, merchants and unknown accounts."""
     mart = _mart(spark, data_dir)
     return reports.fraud_rate_by_account_type(star.fact_transactions(mart), star.dim_accounts(mart))
 
 
 def star_join_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows per type next to the type's fraud rate from the type dimension."""
     return reports.type_rate_summary(_fact(spark, data_dir), star.dim_transaction_types(_stg(spark, data_dir)))
 
 
 def first_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 30 hours of the time dimension."""
     return reports.first_steps(star.dim_time(_stg(spark, data_dir)))
 
 
 def types_by_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type dimension ordered by fraud rate, highest first."""
     return reports.types_by_fraud_rate(star.dim_transaction_types(_stg(spark, data_dir)))
 
 
 def riskiest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 accounts with the highest suspicious rate, busier ones first among equals."""
     return reports.riskiest_accounts(star.dim_accounts(_mart(spark, data_dir)))
 
 
@@ -326,38 +369,47 @@ def riskiest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments per (suspicious flag, fraud label) pair of the mart."""
     return evaluation.confusion_matrix(_mart(spark, data_dir))
 
 
 def precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TP, FP, FN, TN, recall and precision of the suspicious flag."""
     return evaluation.precision_recall(_mart(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, recall and precision of the risk score at thresholds 2 and 3."""
     return evaluation.threshold_sweep(_mart(spark, data_dir))
 
 
 def score_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments per (risk score, label) pair, from which any threshold's matrix follows."""
     return evaluation.score_label_counts(_mart(spark, data_dir))
 
 
 def rule_hit_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each rule fires, how often on fraud, and its own precision and recall."""
     return evaluation.rule_hit_rates(_mart(spark, data_dir))
 
 
 def rule_grid_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall and precision for every pair of large-amount minimum and score threshold."""
     return evaluation.rule_grid_sweep(_features(spark, data_dir))
 
 
 def tune_large_amount_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The large-amount minimum (10,000 to 1,000,000) with the best F1 at threshold 2."""
     return evaluation.tune_large_amount_limit(_features(spark, data_dir))
 
 
 def legacy_flag_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legacy system flag and the rule-based flag, scored against the label."""
     return evaluation.legacy_flag_evaluation(_mart(spark, data_dir))
 
 
 def prevalence_corrected_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision estimated from a fraud-keeping sample by reweighting, next to the exact value."""
     return sampling.prevalence_corrected_precision(_raw(spark, data_dir), SAMPLE_FRACTION, SAMPLE_SEED)
 
 
@@ -374,22 +426,27 @@ def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per synthetic day and rule: hits, hits on fraud, precision and recall."""
     return evaluation.rule_drift_by_day(_mart(spark, data_dir))
 
 
 def balance_error_rule_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recall and precision of a candidate rule on the destination balance error."""
     return evaluation.balance_error_rule_candidate(_features(spark, data_dir))
 
 
 def mule_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Destinations receiving from at least three distinct origins in a day (money-mule pattern)."""
     return patterns.mule_fan_in(_features(spark, data_dir))
 
 
 def balance_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated 10th, 50th and 90th percentile of the destination error for fraud and non-fraud."""
     return patterns.balance_error_quantiles(_features(spark, data_dir))
 
 
 def balance_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean balance errors and the share of destination errors above 0.01 per type and label."""
     return patterns.balance_error_summary(_features(spark, data_dir))
 
 
@@ -397,42 +454,52 @@ def balance_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def largest_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest of every origin account's single largest payment."""
     return patterns.largest_per_account(_stg(spark, data_dir))
 
 
 def largest_per_account_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every origin account's single largest payment with its type."""
     return patterns.largest_per_account_all(_stg(spark, data_dir))
 
 
 def account_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 50 rows, by account and hour, of the running payment count per account."""
     return patterns.account_velocity(_stg(spark, data_dir))
 
 
 def account_velocity_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment with its running position among its account's payments in time order."""
     return patterns.running_count(_stg(spark, data_dir))
 
 
 def velocity_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment with its account's payment count over the trailing 24 elapsed hours."""
     return patterns.velocity_24h(_stg(spark, data_dir))
 
 
 def repeat_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten origin accounts with the most payments among those with more than one."""
     return patterns.repeat_accounts(_stg(spark, data_dir))
 
 
 def structuring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with two or more transfers of 9,000 to 10,000 over all time."""
     return patterns.structuring(_stg(spark, data_dir))
 
 
 def structuring_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts with two or more transfers of 9,000 to 10,000 within one synthetic day."""
     return patterns.structuring_by_day(_stg(spark, data_dir))
 
 
 def approx_distinct_accounts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct origin accounts active per synthetic day."""
     return patterns.approx_distinct_accounts_by_day(_stg(spark, data_dir))
 
 
 def approx_amount_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of amounts per type."""
     return patterns.approx_amount_quantiles_by_type(_stg(spark, data_dir))
 
 
@@ -440,34 +507,42 @@ def approx_amount_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataF
 
 
 def read_session_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of the daily shards 20260301 to 20260307, with the shard's day."""
     return web.sessions_in_range(_sessions(spark, data_dir), SHARD_LO, SHARD_HI)
 
 
 def sharded_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions per daily shard from 20260301 to 20260307."""
     return web.sessions_per_shard(_sessions(spark, data_dir), SHARD_LO, SHARD_HI)
 
 
 def unnest_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per session hit with its position, number, type and page path."""
     return web.unnest_hits(_sessions(spark, data_dir))
 
 
 def top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most-viewed pages of the shard 20260301."""
     return web.top_pages_in_shard(_sessions(spark, data_dir), SHARD_LO)
 
 
 def top_pages_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most-viewed pages of the shards 20260301 to 20260307."""
     return web.top_pages_in_range(_sessions(spark, data_dir), SHARD_LO, SHARD_HI)
 
 
 def page_hits_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views per page and daily shard."""
     return web.page_hits_by_day(_sessions(spark, data_dir))
 
 
 def approx_distinct_visitors_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct visitors per daily shard."""
     return web.approx_distinct_visitors_by_day(_sessions(spark, data_dir))
 
 
 def approx_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages holding at least 1% of all page views, with their view counts."""
     return web.heavy_hitter_pages(_sessions(spark, data_dir))
 
 
@@ -485,31 +560,37 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_score_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream arriving payments through scoring into an append-only fact table."""
     table, ckpt = _stream_paths(spark, data_dir, "scored_fact")
     return payment_stream.append_scored_fact(_payments(spark, data_dir), table, ckpt)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live payment and fraud counts per elapsed hour, revised as late payments arrive."""
     table, ckpt = _stream_paths(spark, data_dir, "hourly_activity")
     return payment_stream.live_hourly_activity(_payments(spark, data_dir), table, ckpt)
 
 
 def stream_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live confusion matrix of the suspicious flag against the label."""
     table, ckpt = _stream_paths(spark, data_dir, "confusion_counts")
     return payment_stream.live_confusion_counts(_payments(spark, data_dir), table, ckpt)
 
 
 def stream_structuring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per account at the hour of its second transfer of 9,000 to 10,000."""
     table, ckpt = _stream_paths(spark, data_dir, "structuring_alerts")
     return payment_stream.structuring_alerts(_payments(spark, data_dir), table, ckpt)
 
 
 def stream_upsert_dim_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account dimension kept current by merging arriving payments into per-account totals."""
     table, ckpt = _stream_paths(spark, data_dir, "dim_accounts")
     return payment_stream.live_account_dimension(_payments(spark, data_dir), table, ckpt)
 
 
 def stream_land_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream landed CSV deliveries into the raw table, applying re-deliveries and quarantine."""
     root = _store(spark, data_dir, "streams/landed_files")
     store = landing_ops.LandingStore(spark, f"{root}/store")
     lines = landing_stream.file_line_stream(
