@@ -181,7 +181,7 @@ def quality_report(
     return report.withColumn("passed", F.col("failures") == 0)
 
 
-# Reference SQL (DuckDB) for the checks over the models built from the raw table.
+# DuckDB SQL stating the expected result for the checks over the models built from the raw table.
 _STAGED_LIST = ", ".join(STAGED_COLUMNS)
 _FACT_LIST = ", ".join(FACT_COLUMNS)
 

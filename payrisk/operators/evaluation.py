@@ -265,7 +265,7 @@ def balance_error_rule_candidate(features: DataFrame, cutoffs: Sequence[float] =
     return with_rates(swept).orderBy("cutoff")
 
 
-# Reference SQL (DuckDB) for the evaluation queries with default parameters.
+# DuckDB SQL stating the expected result for the evaluation queries with default parameters.
 def _cells_sql(pred: str, label: str = "is_fraud", weight: str = "1") -> str:
     return (
         f"cast(coalesce(sum(case when ({pred}) and {label} = 1 then {weight} end), 0) as bigint) as tp, "

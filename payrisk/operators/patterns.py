@@ -305,7 +305,7 @@ def balance_error_quantiles(features: DataFrame, accuracy: int = PERCENTILE_ACCU
     )
 
 
-# Reference SQL (DuckDB) for the exactly defined pattern queries.
+# DuckDB SQL stating the expected result for the exactly defined pattern queries.
 LARGEST_PER_ACCOUNT_ALL_SQL = f"""
 select origin_account, arg_max(transaction_type, amount) as transaction_type, max(amount) as amount
 from ({STAGED_TRANSACTIONS_SQL}) stg group by origin_account

@@ -184,7 +184,7 @@ def count_of_type(df: DataFrame, transaction_type: str = "TRANSFER", column: str
     return df.where(F.col(column) == F.lit(transaction_type)).agg(F.count(F.lit(1)).alias("rows"))
 
 
-# Reference SQL (DuckDB) for the reports above, with default parameters.
+# DuckDB SQL stating the expected result for the reports above, with default parameters.
 LOAD_SUMMARY_SQL = """
 select count(*) as row_count, cast(sum(isFraud) as bigint) as frauds from raw_transactions
 """

@@ -79,7 +79,7 @@ def suspicious_activity(
     return flag_suspicious(score(features, large_amount_minimum), threshold)
 
 
-# Reference SQL (DuckDB) for the scored rows and the mart with default parameters.
+# DuckDB SQL stating the expected result for the scored rows and the mart with default parameters.
 RISK_SCORE_SQL = f"""
 select *,
        cast(flag_zero_dest_balance + flag_origin_emptied + flag_large_amount as bigint) as risk_score

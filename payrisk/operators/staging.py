@@ -47,7 +47,7 @@ def transaction_features(stg: DataFrame, types: Sequence[str] = FRAUD_BEARING_TY
     return add_balance_errors(keep_types(stg, types))
 
 
-# Reference SQL (DuckDB) for the staged and feature models over the raw table.
+# DuckDB SQL stating the expected result for the staged and feature models over the raw table.
 STAGED_TRANSACTIONS_SQL = """
 select step as step_hour, type as transaction_type, amount,
        nameOrig as origin_account, oldbalanceOrg as origin_balance_before,

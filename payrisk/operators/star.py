@@ -119,7 +119,7 @@ def _half_up_sql(num: str, den: str, scale: int) -> str:
     return f"(((2 * ({num}) * {scale} + ({den})) // (2 * ({den}))) / {float(scale)})"
 
 
-# Reference SQL (DuckDB) for the fact and the dimensions.
+# DuckDB SQL stating the expected result for the fact and the dimensions.
 FACT_TRANSACTIONS_SQL = f"""
 select {", ".join(FACT_COLUMNS)} from ({SUSPICIOUS_ACTIVITY_SQL}) mart
 """

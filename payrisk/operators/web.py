@@ -109,7 +109,7 @@ def heavy_hitter_pages(sessions: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the exactly defined session queries.
+# DuckDB SQL stating the expected result for the exactly defined session queries.
 _PAGE_VIEWS_SQL = """
 select shard_day, h.page.pagePath as page
 from (select shard_day, unnest(hits) as h from web_sessions) x

@@ -349,7 +349,7 @@ def land_next(lines: DataFrame, store: LandingStore, window_hours: int | None =
     store.land(pending, store.next_batch())
     return True
 
-# Reference SQL (DuckDB) for landing, over the view payment_file_lines.
+# DuckDB SQL stating the expected result for landing, over the view payment_file_lines.
 def _typed_field_sql(i: int, name: str) -> str:
     f = f"fields[{i + 1}]"
     if name in INTEGER_FIELDS:

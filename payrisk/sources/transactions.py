@@ -91,6 +91,6 @@ def land_csv(spark: SparkSession, src: str, dest: str, quarantine: str) -> DataF
     return read_transactions(spark, dest)
 
 
-# Reference SQL (DuckDB) for the scans.
+# DuckDB SQL stating the expected result for the scans.
 SCAN_TRANSACTIONS_SQL = "select * from raw_transactions"
 SCAN_COLUMNS_SQL = "select type, amount from raw_transactions"

@@ -230,7 +230,7 @@ def structuring_alerts(
     return _upsert(alerts, log, checkpoint)
 
 
-# Reference SQL (DuckDB): the alert each account ends with once every payment has arrived.
+# DuckDB SQL stating the expected result: the alert each account ends with once every payment has arrived.
 STRUCTURING_ALERTS_SQL = """
 select origin_account, alert_step from (
   select nameOrig as origin_account, step as alert_step,

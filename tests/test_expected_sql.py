@@ -1,4 +1,4 @@
-"""Every exactly defined job equals its DuckDB reference SQL on the sf0.01 tables."""
+"""Every exactly defined job equals the DuckDB SQL that states its result, on sf0.01 and odd rows."""
 
 from __future__ import annotations
 
@@ -91,7 +91,7 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_reference_sql(spark, sf001, con, name):
+def test_job_equals_expected_sql(spark, sf001, con, name):
     job, sql = CASES[name]
     assert rows_of(job(spark, sf001)) == sql_rows(con, sql)
 
@@ -101,7 +101,7 @@ ODD = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
 @pytest.mark.skipif(not os.path.isdir(ODD), reason="no odd-rows dataset next to the scale folders")
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_reference_sql_on_odd_rows(spark, name):
+def test_job_equals_expected_sql_on_odd_rows(spark, name):
     # The odd dataset holds NULLs in every column, repeated rows and repeated keys.
     job, sql = CASES[name]
     assert rows_of(job(spark, ODD)) == sql_rows(duck(ODD), sql)
