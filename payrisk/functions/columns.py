@@ -75,8 +75,9 @@ def count_where(condition: Column) -> Column:
     return F.count_if(condition)
 
 
-STRICT_INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *$"
-STRICT_DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+# Whole-text patterns (\z: no trailing line terminator slips through).
+STRICT_INTEGER_PATTERN = r"^ *[+-]?[0-9]+ *\z"
+STRICT_DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def text_to_long(text: str | Column) -> Column:

@@ -250,3 +250,17 @@ def test_upsert_log_latest_row_wins_and_compacts(spark):
     assert sorted(map(tuple, log.read().collect()), key=str) == sorted(expected, key=str)
     log.write(spark.createDataFrame([("b", 5)], schema), 2)
     assert sorted(map(tuple, log.read().collect()), key=str) == sorted([("a", 2), ("b", 5), (None, 1)], key=str)
+
+
+def test_numeric_text_is_parsed_strictly(spark):
+    from payrisk.functions.columns import text_to_double, text_to_long
+
+    texts = [" 42 ", "-7", "4.7", "abc", "9223372036854775808", "12\r", "1e3", " .5 ", "1.", "NaN", "0x2A", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: (r.i, r.d) for r in df.select("t", text_to_long("t").alias("i"), text_to_double("t").alias("d")).collect()}
+    assert got[" 42 "] == (42, 42.0) and got["-7"] == (-7, -7.0)
+    assert got["4.7"] == (None, 4.7) and got["1e3"] == (None, 1000.0) and got[" .5 "] == (None, 0.5)
+    assert got["1."] == (None, 1.0)
+    for bad in ("abc", "12\r", "NaN", "0x2A", ""):
+        assert got[bad] == (None, None)
+    assert got["9223372036854775808"][0] is None
