@@ -264,3 +264,41 @@ def test_numeric_text_is_parsed_strictly(spark):
     for bad in ("abc", "12\r", "NaN", "0x2A", ""):
         assert got[bad] == (None, None)
     assert got["9223372036854775808"][0] is None
+
+
+def test_structuring_alert_moves_earlier_with_a_late_row(spark):
+    src, out = tempfile.mkdtemp(prefix="alerts-in-"), tempfile.mkdtemp(prefix="alerts-out-")
+
+    def payments_file(name, rows):
+        # Made-up transfers in the structuring band (and one outside it).
+        full = [(s, t, a, acct, 0.0, 0.0, "C9", 0.0, 0.0, 0, 0) for s, t, a, acct in rows]
+        spark.createDataFrame(full, RAW_SCHEMA).write.mode("overwrite").parquet(f"{src}/{name}")
+
+    def run():
+        stream = payments.payment_stream(spark, f"{src}/*", max_files_per_trigger=1)
+        return {r.origin_account: r.alert_step for r in payments.structuring_alerts(stream, f"{out}/t", f"{out}/c").collect()}
+
+    payments_file("a", [(10, "TRANSFER", 9500.0, "A"), (20, "TRANSFER", 9000.0, "A"), (3, "TRANSFER", 9999.0, "B")])
+    assert run() == {"A": 20}
+    payments_file("b", [(5, "TRANSFER", 10000.0, "A"), (4, "TRANSFER", 12000.0, "B"), (2, "TRANSFER", 9100.0, "B")])
+    assert run() == {"A": 10, "B": 3}
+
+
+def test_streamed_landing_resumes_and_applies_later_redeliveries(spark):
+    from payrisk.streaming.landing import file_line_stream, land_file_stream
+
+    src, out = tempfile.mkdtemp(prefix="lines-in-"), tempfile.mkdtemp(prefix="lines-out-")
+    store = landing.LandingStore(spark, f"{out}/store")
+    first = (1, "f1", T0, [HEADER, LINES[1], LINES[2]])
+    other = (2, "f2", T0, [HEADER, LINES[3], LINES[6]])
+    again = (3, "f1", T0 + dt.timedelta(hours=5), [HEADER, LINES[2]])
+
+    def run():
+        return land_file_stream(file_line_stream(spark, f"{src}/*", max_files_per_trigger=1), store, f"{out}/ckpt")
+
+    lines_df(spark, [first, other]).write.parquet(f"{src}/part1")
+    assert sorted((r.delivery_id, r.line_number) for r in run().collect()) == [(1, 2), (1, 3), (2, 2)]
+    lines_df(spark, [again]).write.parquet(f"{src}/part2")
+    assert sorted((r.delivery_id, r.line_number) for r in run().collect()) == [(2, 2), (3, 2)]
+    quarantined = {(r.delivery_id, r.line_number) for r in store.quarantine().collect()}
+    assert quarantined == {(2, 3)}
