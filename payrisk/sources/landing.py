@@ -216,7 +216,8 @@ class LandingStore:
     rewriting the same batch key replaces it. Current rows are resolved on
     read: each file's latest delivery across all batches wins and each
     (delivery_id, line_number) is kept once, so landing the same deliveries
-    again, in any order, changes nothing.
+    again, in any order, changes nothing. ``compact`` writes a snapshot batch
+    holding only current lines; reads then start from the latest snapshot.
     """
 
     _LINES_SCHEMA = T.StructType(
@@ -242,14 +243,14 @@ class LandingStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    _SNAPSHOT_SCHEMA = T.StructType([T.StructField("batch", T.LongType())])
+
     def _read(self, sub: str, schema: T.StructType) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(f"{self.root}/{sub}/*")
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
-    _SNAPSHOT_SCHEMA = T.StructType([T.StructField("batch", T.LongType())])
-
     def snapshot(self) -> int:
         """Batch key of the latest committed snapshot, or -1 when the store has none."""
         top = self._read("snapshots", self._SNAPSHOT_SCHEMA).agg(F.max("batch")).first()[0]
@@ -295,8 +296,9 @@ class LandingStore:
         snap = self.next_batch()
         current = self._current_lines(since).withColumn("batch", F.lit(snap).cast("long"))
         current.select(*self._LINES_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/lines/{snap}")
-        kept = current.select("delivery_id").distinct()
-        self.manifest(since).join(kept, "delivery_id", "left_semi").select(
+        # Every delivery seen so far stays in the manifest, superseded ones too, so
+        # later runs do not take them for new; only current ones keep lines.
+        self.manifest(since).select(
             F.lit(snap).cast("long").alias("batch"), "delivery_id", "file_name", "landed_at"
         ).distinct().write.mode("overwrite").parquet(f"{self.root}/manifest/{snap}")
         self.spark.createDataFrame([(snap,)], self._SNAPSHOT_SCHEMA).write.mode("overwrite").parquet(
@@ -349,6 +351,7 @@ def land_next(lines: DataFrame, store: LandingStore, window_hours: int | None =
     store.land(pending, store.next_batch())
     return True
 
+
 # DuckDB SQL stating the expected result for landing, over the view payment_file_lines.
 def _typed_field_sql(i: int, name: str) -> str:
     f = f"fields[{i + 1}]"

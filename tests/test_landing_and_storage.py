@@ -96,7 +96,9 @@ def test_compaction_drops_superseded_rows(spark):
     stored = spark.read.parquet(f"{root}/lines/{snap}")
     assert sorted(r.delivery_id for r in stored.collect()) == [2]
     assert sorted(map(tuple, store.current_rows().collect())) == before
-    # An older delivery landing after the compaction does not win.
+    # The superseded delivery is still known, so an incremental run has nothing to land.
+    assert not landing.land_next(lines_df(spark, [first, again]), store)
+    # An older delivery landing again after the compaction does not win.
     store.land(lines_df(spark, [first]), store.next_batch())
     assert sorted(map(tuple, store.current_rows().collect())) == before
 
