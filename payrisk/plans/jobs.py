@@ -122,10 +122,9 @@ def land_payment_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_file_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all deliveries into the stored raw table, then compact it without superseded rows."""
+    """Upsert all deliveries into the stored raw table by file; superseded rows are not kept."""
     store = landing_ops.LandingStore(spark, _store(spark, data_dir, "raw_payments_merged"))
-    store.land(_lines(spark, data_dir), store.next_batch())
-    store.compact()
+    store.merge(_lines(spark, data_dir))
     return store.current_rows()
 
 

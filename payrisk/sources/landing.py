@@ -284,6 +284,23 @@ class LandingStore:
             f"{self.root}/manifest/{int(batch)}"
         )
 
+    def merge(self, lines: DataFrame) -> int:
+        """Upsert deliveries by file: write one snapshot of the stored and new lines, current only.
+
+        A copy-on-write merge: each file keeps only its latest delivery, so
+        superseded rows are not carried into the new snapshot. Stopped before
+        its marker, the merge leaves the store as it was.
+        """
+        since = self.snapshot()
+        snap = self.next_batch()
+        incoming = parse_payment_lines(lines).withColumn("batch", F.lit(snap).cast("long"))
+        incoming_manifest = delivery_manifest(lines).withColumn("batch", F.lit(snap).cast("long"))
+        return self._write_snapshot(
+            snap,
+            self._committed_lines(since).unionByName(incoming.select(*self._LINES_SCHEMA.fieldNames())),
+            self.manifest(since).unionByName(incoming_manifest.select(*self._MANIFEST_SCHEMA.fieldNames())),
+        )
+
     def compact(self) -> int:
         """Rewrite the current lines of every committed batch as one snapshot batch.
 
@@ -293,12 +310,14 @@ class LandingStore:
         A compaction stopped before its marker leaves the store as it was.
         """
         since = self.snapshot()
-        snap = self.next_batch()
-        current = self._current_lines(since).withColumn("batch", F.lit(snap).cast("long"))
+        return self._write_snapshot(self.next_batch(), self._committed_lines(since), self.manifest(since))
+
+    def _write_snapshot(self, snap: int, lines: DataFrame, manifest: DataFrame) -> int:
+        current = self._resolve(lines, manifest).withColumn("batch", F.lit(snap).cast("long"))
         current.select(*self._LINES_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/lines/{snap}")
         # Every delivery seen so far stays in the manifest, superseded ones too, so
         # later runs do not take them for new; only current ones keep lines.
-        self.manifest(since).select(
+        manifest.select(
             F.lit(snap).cast("long").alias("batch"), "delivery_id", "file_name", "landed_at"
         ).distinct().write.mode("overwrite").parquet(f"{self.root}/manifest/{snap}")
         self.spark.createDataFrame([(snap,)], self._SNAPSHOT_SCHEMA).write.mode("overwrite").parquet(
@@ -306,14 +325,20 @@ class LandingStore:
         )
         return snap
 
+    def _committed_lines(self, since: int) -> DataFrame:
+        lines = self._live(self._read("lines", self._LINES_SCHEMA), since)
+        return lines.join(self.manifest(since).select("batch", "delivery_id"), ["batch", "delivery_id"], "left_semi")
+
+    @staticmethod
+    def _resolve(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+        # Lines of each file's current delivery; the same delivery landed in two
+        # batches parses to equal rows.
+        current = current_deliveries(manifest).select("delivery_id")
+        return lines.join(current, "delivery_id", "left_semi").drop("batch").distinct()
+
     def _current_lines(self, since: int | None = None) -> DataFrame:
         start = self.snapshot() if since is None else since
-        manifest = self.manifest(start)
-        lines = self._live(self._read("lines", self._LINES_SCHEMA), start)
-        committed = lines.join(manifest.select("batch", "delivery_id"), ["batch", "delivery_id"], "left_semi")
-        current = current_deliveries(manifest).select("delivery_id")
-        # The same delivery landed in two batches parses to equal rows.
-        return committed.join(current, "delivery_id", "left_semi").drop("batch").distinct()
+        return self._resolve(self._committed_lines(start), self.manifest(start))
 
     def current_rows(self) -> DataFrame:
         """Parsed rows of each file's current delivery."""

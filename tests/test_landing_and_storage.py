@@ -103,6 +103,22 @@ def test_compaction_drops_superseded_rows(spark):
     assert sorted(map(tuple, store.current_rows().collect())) == before
 
 
+def test_merge_upserts_by_file(spark):
+    root = tempfile.mkdtemp(prefix="merge-")
+    store = landing.LandingStore(spark, root)
+    first = (1, "f1", T0, [HEADER, LINES[1], LINES[2]])
+    other = (2, "f2", T0, [HEADER, LINES[3]])
+    again = (3, "f1", T0 + dt.timedelta(hours=1), [HEADER, LINES[1]])
+    snap = store.merge(lines_df(spark, [first, other]))
+    assert sorted((r.delivery_id, r.line_number) for r in store.current_rows().collect()) == [(1, 2), (1, 3), (2, 2)]
+    snap = store.merge(lines_df(spark, [again]))
+    assert sorted(r.delivery_id for r in spark.read.parquet(f"{root}/lines/{snap}").collect()) == [2, 3]
+    expected = sorted((r.delivery_id, r.line_number) for r in store.current_rows().collect())
+    assert expected == [(2, 2), (3, 2)]
+    store.merge(lines_df(spark, [first, again]))
+    assert sorted((r.delivery_id, r.line_number) for r in store.current_rows().collect()) == expected
+
+
 def test_incremental_landing_resumes_after_a_stop(spark):
     root = tempfile.mkdtemp(prefix="incremental-")
     store = landing.LandingStore(spark, root)
