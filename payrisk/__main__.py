@@ -1,7 +1,8 @@
 """Run one named job from the command line.
 
     python -m payrisk confusion_matrix /data/payments            # print the result
-    python -m payrisk refresh_marts /data/payments --output /out/refresh_status
+    python -m payrisk refresh_marts /data/payments --set large_amount_minimum=150000 --set threshold=3
+    python -m payrisk threshold_sweep /data/payments --set thresholds=1,2,3 --output /out/sweep
 
 The session comes from the usual Spark configuration (spark-submit, or
 SPARK_CONF_DIR); stored tables go under ``payrisk.store.dir`` or
@@ -11,6 +12,7 @@ SPARK_CONF_DIR); stored tables go under ``payrisk.store.dir`` or
 from __future__ import annotations
 
 import argparse
+import ast
 import inspect
 
 from pyspark.sql import SparkSession
@@ -26,16 +28,34 @@ def job_names() -> list[str]:
     )
 
 
+def parse_setting(text: str) -> tuple[str, object]:
+    """``name=value`` with the value read as a Python literal when it is one (1,2,3 is a tuple)."""
+    name, _, raw = text.partition("=")
+    try:
+        value = ast.literal_eval(raw)
+    except (ValueError, SyntaxError):
+        value = raw
+    return name.strip(), value
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m payrisk", description="Run a payrisk job on a dataset folder.")
     parser.add_argument("job", choices=job_names(), help="job name")
     parser.add_argument("data_dir", help="folder holding raw_transactions, payment_file_lines and web_sessions")
     parser.add_argument("--output", help="write the result as Parquet here instead of printing it")
     parser.add_argument("--rows", type=int, default=50, help="rows to print (default 50)")
+    parser.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="job parameter, e.g. threshold=3"
+    )
     args = parser.parse_args(argv)
+    job = getattr(jobs, args.job)
+    settings = dict(parse_setting(s) for s in args.set)
+    unknown = set(settings) - set(inspect.signature(job).parameters)
+    if unknown:
+        parser.error(f"{args.job} takes no parameter {', '.join(sorted(unknown))}")
 
     spark = SparkSession.builder.appName(f"payrisk-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    result = job(spark, args.data_dir, **settings)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

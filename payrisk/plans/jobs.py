@@ -16,7 +16,15 @@ from payrisk.operators import checks, evaluation, patterns, reports, sampling, s
 from payrisk.operators import classifier
 from payrisk.operators.staging import keep_types, stage, transaction_features
 from payrisk.plans.refresh import refresh_dashboards, refresh_marts as build_marts
-from payrisk.schema import RAW_COLUMNS, STAGED_COLUMNS
+from payrisk.schema import (
+    LARGE_AMOUNT_MINIMUM,
+    RAW_COLUMNS,
+    STAGED_COLUMNS,
+    STRUCTURING_HIGH,
+    STRUCTURING_LOW,
+    STRUCTURING_MIN_COUNT,
+    SUSPICIOUS_THRESHOLD,
+)
 from payrisk.sources import landing as landing_ops
 from payrisk.sources.sinks import dataset_store, write_clustered, write_table
 from payrisk.sources.transactions import (
@@ -50,8 +58,13 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return transaction_features(_stg(spark, data_dir))
 
 
-def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.suspicious_activity(_features(spark, data_dir))
+def _mart(
+    spark: SparkSession,
+    data_dir: str,
+    large_amount_minimum: float = LARGE_AMOUNT_MINIMUM,
+    threshold: int = SUSPICIOUS_THRESHOLD,
+) -> DataFrame:
+    return scoring.suspicious_activity(_features(spark, data_dir), large_amount_minimum, threshold)
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +116,11 @@ def clustered_filter_count(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sample_keep_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a repeatable sample keeping every fraud row and 4% of the others; return it read back."""
-    sample = sampling.sample_keep_positives(_raw(spark, data_dir), SAMPLE_FRACTION, SAMPLE_SEED)
+def sample_keep_fraud(
+    spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
+) -> DataFrame:
+    """Store a repeatable sample keeping every fraud row and a share of the others; return it read back."""
+    sample = sampling.sample_keep_positives(_raw(spark, data_dir), fraction, seed)
     return write_table(sample, _store(spark, data_dir, "sample/raw_transactions")).select(*RAW_COLUMNS)
 
 
@@ -192,9 +207,14 @@ def risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score(_features(spark, data_dir))
 
 
-def mart_suspicious_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scoring mart: features, flags, risk score and the suspicious flag at score >= 2."""
-    return _mart(spark, data_dir)
+def mart_suspicious_activity(
+    spark: SparkSession,
+    data_dir: str,
+    large_amount_minimum: float = LARGE_AMOUNT_MINIMUM,
+    threshold: int = SUSPICIOUS_THRESHOLD,
+) -> DataFrame:
+    """The scoring mart: features, flags, risk score and the suspicious flag (score >= 2 by default)."""
+    return _mart(spark, data_dir, large_amount_minimum, threshold)
 
 
 def fct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,9 +255,14 @@ def fact_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_marts(
+    spark: SparkSession,
+    data_dir: str,
+    large_amount_minimum: float = LARGE_AMOUNT_MINIMUM,
+    threshold: int = SUSPICIOUS_THRESHOLD,
+) -> DataFrame:
     """Build, store and check the star schema; one status row per model and check."""
-    return build_marts(_raw(spark, data_dir), dataset_store(spark, data_dir) + "/marts")
+    return build_marts(_raw(spark, data_dir), dataset_store(spark, data_dir) + "/marts", large_amount_minimum, threshold)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,9 +392,9 @@ def riskiest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Evaluation ----------------------------------------------------------------------------------
 
 
-def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def confusion_matrix(spark: SparkSession, data_dir: str, threshold: int = SUSPICIOUS_THRESHOLD) -> DataFrame:
     """Payments per (suspicious flag, fraud label) pair of the mart."""
-    return evaluation.confusion_matrix(_mart(spark, data_dir))
+    return evaluation.confusion_matrix(_mart(spark, data_dir, threshold=threshold))
 
 
 def precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,9 +402,11 @@ def precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.precision_recall(_mart(spark, data_dir))
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Confusion counts, recall and precision of the risk score at thresholds 2 and 3."""
-    return evaluation.threshold_sweep(_mart(spark, data_dir))
+def threshold_sweep(
+    spark: SparkSession, data_dir: str, thresholds: tuple[int, ...] = evaluation.DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Confusion counts, recall and precision of the risk score at each threshold (2 and 3 by default)."""
+    return evaluation.threshold_sweep(_mart(spark, data_dir), thresholds)
 
 
 def score_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -482,9 +509,15 @@ def repeat_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.repeat_accounts(_stg(spark, data_dir))
 
 
-def structuring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts with two or more transfers of 9,000 to 10,000 over all time."""
-    return patterns.structuring(_stg(spark, data_dir))
+def structuring(
+    spark: SparkSession,
+    data_dir: str,
+    lo: float = STRUCTURING_LOW,
+    hi: float = STRUCTURING_HIGH,
+    min_count: int = STRUCTURING_MIN_COUNT,
+) -> DataFrame:
+    """Accounts with at least two transfers of 9,000 to 10,000 (by default) over all time."""
+    return patterns.structuring(_stg(spark, data_dir), lo, hi, min_count)
 
 
 def structuring_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -505,9 +538,9 @@ def approx_amount_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataF
 # Sessions ------------------------------------------------------------------------------------
 
 
-def read_session_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sessions of the daily shards 20260301 to 20260307, with the shard's day."""
-    return web.sessions_in_range(_sessions(spark, data_dir), SHARD_LO, SHARD_HI)
+def read_session_shards(spark: SparkSession, data_dir: str, lo: str = SHARD_LO, hi: str = SHARD_HI) -> DataFrame:
+    """Sessions of the daily shards lo..hi (20260301 to 20260307 by default), with the shard's day."""
+    return web.sessions_in_range(_sessions(spark, data_dir), lo, hi)
 
 
 def sharded_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -520,9 +553,9 @@ def unnest_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return web.unnest_hits(_sessions(spark, data_dir))
 
 
-def top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 most-viewed pages of the shard 20260301."""
-    return web.top_pages_in_shard(_sessions(spark, data_dir), SHARD_LO)
+def top_pages(spark: SparkSession, data_dir: str, day: str = SHARD_LO) -> DataFrame:
+    """The 20 most-viewed pages of one daily shard (20260301 by default)."""
+    return web.top_pages_in_shard(_sessions(spark, data_dir), day)
 
 
 def top_pages_range(spark: SparkSession, data_dir: str) -> DataFrame:
