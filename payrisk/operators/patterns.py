@@ -169,17 +169,35 @@ def account_velocity(stg: DataFrame, k: int = 50) -> DataFrame:
     )
 
 
+def trailing_count(df: DataFrame, key: str, hours: int = 24, out: str = "payments_24h") -> DataFrame:
+    """Each row with the number of rows of its ``key`` in the trailing ``hours`` elapsed hours.
+
+    Rows with a NULL key or hour are left out. The window runs over per-(key,
+    hour) counts, at most one row per hour of a key, and the counts are
+    joined back to the rows on (key, hour).
+    """
+    rows = df.where(F.col(key).isNotNull() & F.col("step_hour").isNotNull())
+    hourly = rows.groupBy(key, "step_hour").agg(F.count(F.lit(1)).alias("_n"))
+    trailing = Window.partitionBy(key).orderBy("step_hour").rangeBetween(-(hours - 1), 0)
+    hourly = hourly.withColumn(out, F.sum("_n").over(trailing).cast("long")).drop("_n")
+    return rows.join(hourly, [key, "step_hour"])
+
+
 def velocity_24h(stg: DataFrame, hours: int = 24) -> DataFrame:
     """Each payment with its account's payment count over the trailing ``hours`` elapsed hours."""
-    rows = stg.where(F.col("origin_account").isNotNull() & F.col("step_hour").isNotNull()).select(
-        "origin_account", "step_hour", "amount"
-    )
-    hourly = rows.groupBy("origin_account", "step_hour").agg(F.count(F.lit(1)).alias("n"))
-    trailing = Window.partitionBy("origin_account").orderBy("step_hour").rangeBetween(-(hours - 1), 0)
-    hourly = hourly.withColumn("payments_24h", F.sum("n").over(trailing)).drop("n")
-    return rows.join(hourly, ["origin_account", "step_hour"]).select(
-        "origin_account", "step_hour", "amount", F.col("payments_24h").cast("long")
-    )
+    counted = trailing_count(stg.select("origin_account", "step_hour", "amount"), "origin_account", hours)
+    return counted.select("origin_account", "step_hour", "amount", "payments_24h")
+
+
+def destination_velocity_24h(features: DataFrame, hours: int = 24) -> DataFrame:
+    """Each fraud-bearing payment with the payments its destination received in the trailing hours.
+
+    The receiving side of velocity: a mule account collects many payments in a
+    short time.
+    """
+    cols = ("dest_account", "step_hour", "origin_account", "amount", "is_fraud")
+    counted = trailing_count(features.select(*cols), "dest_account", hours, "received_24h")
+    return counted.select(*cols, "received_24h")
 
 
 def repeat_accounts(stg: DataFrame, k: int = 10) -> DataFrame:
@@ -354,3 +372,12 @@ from ({TRANSACTION_FEATURES_SQL}) f
 where dest_account is not null and origin_account is not null
 group by all having count(distinct origin_account) >= 3
 """
+
+DESTINATION_VELOCITY_24H_SQL = f"""
+select a.dest_account, a.step_hour, a.origin_account, a.amount, a.is_fraud,
+       (select count(*) from ({TRANSACTION_FEATURES_SQL}) b
+        where b.dest_account = a.dest_account
+          and b.step_hour between a.step_hour - 23 and a.step_hour) as received_24h
+from ({TRANSACTION_FEATURES_SQL}) a
+where a.dest_account is not null and a.step_hour is not null
+"""

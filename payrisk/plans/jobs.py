@@ -150,6 +150,11 @@ def land_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.current_rows()
 
 
+def landed_vs_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per elapsed hour, rows landed from the export files (current deliveries) against loaded raw rows."""
+    return landing_ops.landed_vs_loaded(landing_ops.apply_redeliveries(_lines(spark, data_dir)), _raw(spark, data_dir))
+
+
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed delivery: lines received, parsed and rejected, loader repeats, and whether it was superseded."""
     return landing_ops.delivery_audit(_lines(spark, data_dir))
@@ -504,6 +509,11 @@ def velocity_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.velocity_24h(_stg(spark, data_dir))
 
 
+def destination_velocity_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fraud-bearing payment with the payments its destination received in the trailing 24 hours."""
+    return patterns.destination_velocity_24h(_features(spark, data_dir))
+
+
 def repeat_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten origin accounts with the most payments among those with more than one."""
     return patterns.repeat_accounts(_stg(spark, data_dir))

@@ -167,6 +167,26 @@ def apply_redeliveries(lines: DataFrame) -> DataFrame:
     return parsed_rows(parsed.join(current, "delivery_id", "left_semi"))
 
 
+def landed_vs_loaded(landed: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per elapsed hour: rows landed from export files against rows in the loaded raw table.
+
+    ``landed`` is the current landed rows (one per line of each file's latest
+    delivery); both sides are counted per hour first, so the full outer join
+    is between two small tables. A NULL hour is its own row.
+    """
+    per_landed = landed.groupBy("step").agg(F.count(F.lit(1)).alias("landed_rows"))
+    per_loaded = raw.groupBy("step").agg(F.count(F.lit(1)).alias("loaded_rows"))
+    joined = per_landed.join(per_loaded, per_landed["step"].eqNullSafe(per_loaded["step"]), "full")
+    landed_rows = F.coalesce(F.col("landed_rows"), F.lit(0))
+    loaded_rows = F.coalesce(F.col("loaded_rows"), F.lit(0))
+    return joined.select(
+        F.coalesce(per_landed["step"], per_loaded["step"]).alias("step"),
+        landed_rows.cast("long").alias("landed_rows"),
+        loaded_rows.cast("long").alias("loaded_rows"),
+        (landed_rows - loaded_rows).cast("long").alias("difference"),
+    )
+
+
 def step_text_cast(lines: DataFrame) -> DataFrame:
     """Each data line's text before the first comma, and that text as a 64-bit integer or NULL."""
     step_text = F.substring_index(F.col("text"), ",", 1)
@@ -466,3 +486,11 @@ select delivery_id, line_number, split_part(text, ',', 1) as step_text,
             then try_cast(trim(split_part(text, ',', 1)) as bigint) end as step
 from t where line_number <> 1 and text <> ''
 """
+
+LANDED_VS_LOADED_SQL = f"""
+with l as (select step, count(*) as n from ({APPLY_FILE_REDELIVERIES_SQL}) x group by step),
+r as (select step, count(*) as n from raw_transactions group by step)
+select coalesce(l.step, r.step) as step, coalesce(l.n, 0)::bigint as landed_rows,
+       coalesce(r.n, 0)::bigint as loaded_rows, (coalesce(l.n, 0) - coalesce(r.n, 0))::bigint as difference
+from l full outer join r on l.step is not distinct from r.step
+"""

@@ -68,6 +68,8 @@ CASES = {
     "rule_drift_by_day": (jobs.rule_drift_by_day, evaluation.RULE_DRIFT_BY_DAY_SQL),
     "balance_error_rule_candidate": (jobs.balance_error_rule_candidate, evaluation.BALANCE_ERROR_RULE_CANDIDATE_SQL),
     "mule_fan_in": (jobs.mule_fan_in, patterns.MULE_FAN_IN_SQL),
+    "destination_velocity_24h": (jobs.destination_velocity_24h, patterns.DESTINATION_VELOCITY_24H_SQL),
+    "landed_vs_loaded": (jobs.landed_vs_loaded, landing.LANDED_VS_LOADED_SQL),
     "structuring": (jobs.structuring, patterns.STRUCTURING_SQL),
     "structuring_by_day": (jobs.structuring_by_day, patterns.STRUCTURING_BY_DAY_SQL),
     "velocity_24h": (jobs.velocity_24h, patterns.VELOCITY_24H_SQL),
