@@ -90,14 +90,9 @@ def split_fields(text: Column) -> Column:
     return F.when(prefixed.rlike(_LINE), unquoted)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse data lines into the 11 typed raw columns plus ``reason`` (NULL when it parses).
-
-    Input needs ``delivery_id``, ``line_number`` and ``text``; other columns are kept.
-    """
-    fields = F.col("_fields")
-    with_fields = lines.withColumn("_fields", split_fields(F.col("text")))
-    values: dict[str, Column] = {}
+def _typed_fields(fields: Column) -> Column:
+    """The 11 typed raw values and ``reason`` (NULL when the line parses) from split fields."""
+    values: list[Column] = []
     problems: list[Column] = [
         F.when(fields.isNull(), F.lit("malformed quoting")),
         F.when(
@@ -115,13 +110,23 @@ def parse_lines(lines: DataFrame) -> DataFrame:
             converted = text_to_double(text)
         else:
             converted = text
-        values[field.name] = F.when(present, converted)
+        values.append(F.when(present, converted).alias(field.name))
         if field.name in INTEGER_FIELDS or field.name in MONEY_FIELDS:
-            problems.append(
-                F.when(present & converted.isNull(), F.lit(f"{field.name} is not a number"))
-            )
-    parsed = with_fields.withColumns(values)
-    return parsed.withColumn("reason", F.coalesce(*problems)).drop("_fields")
+            problems.append(F.when(present & converted.isNull(), F.lit(f"{field.name} is not a number")))
+    return F.struct(*values, F.coalesce(*problems).alias("reason"))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Parse data lines into the 11 typed raw columns plus ``reason`` (NULL when it parses).
+
+    Input needs ``delivery_id``, ``line_number`` and ``text``; other columns are kept.
+    The fields are split once and bound to a lambda variable, so every value
+    and the reason read the same split; a filter on ``reason`` pushed below
+    this projection repeats the parse once, not once per field.
+    """
+    split_once = F.transform(F.array(split_fields(F.col("text"))), _typed_fields)
+    parsed = lines.withColumn("_parsed", F.get(split_once, 0))
+    return parsed.select(*lines.columns, "_parsed.*")
 
 
 def parse_payment_lines(lines: DataFrame) -> DataFrame:
