@@ -9,11 +9,11 @@ folder, and return the rows read back from storage.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.operators import checks, evaluation, patterns, reports, sampling, scoring, star, web
-from payrisk.operators import classifier
+from payrisk.operators import checks, classifier, evaluation, patterns, reports, sampling, scoring, star, web
 from payrisk.operators.staging import keep_types, stage, transaction_features
 from payrisk.plans.refresh import refresh_dashboards, refresh_marts as build_marts
 from payrisk.schema import (
@@ -128,12 +128,14 @@ def sample_keep_fraud(
 
 
 def land_payment_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every landed line once; store parsed rows and quarantined lines side by side."""
-    parsed = landing_ops.parse_payment_lines(_lines(spark, data_dir)).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("parsed")).otherwise(F.lit("quarantined"))
-    )
-    stored = write_table(parsed, _store(spark, data_dir, "landed_lines"), partition_by=("outcome",))
-    return stored.where(F.col("outcome") == F.lit("parsed")).select(*landing_ops.LANDED_COLUMNS)
+    """Parse every landed line once; store parsed rows and quarantined lines as two tables."""
+    parsed = landing_ops.parse_payment_lines(_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stored = write_table(landing_ops.parsed_rows(parsed), _store(spark, data_dir, "landed/raw_payments"))
+        write_table(landing_ops.quarantined_rows(parsed), _store(spark, data_dir, "landed/quarantine"))
+    finally:
+        parsed.unpersist()
+    return stored
 
 
 def apply_file_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
