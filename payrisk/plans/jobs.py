@@ -316,10 +316,19 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store clean staged rows and rejected rows in separate partitions; return both with reasons."""
-    marked = checks.quarantine_staging_rows(_stg(spark, data_dir))
-    stored = write_table(marked, _store(spark, data_dir, "staging_split"), partition_by=("rejected",))
-    return stored.withColumn("rejected", F.col("rejected").cast("boolean"))
+    """Store clean staged rows and rejected rows (with reasons) as two tables; return both, marked."""
+    marked = checks.quarantine_staging_rows(_stg(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean = write_table(marked.where(~F.col("rejected")).select(*STAGED_COLUMNS), _store(spark, data_dir, "staged/clean"))
+        rejected = write_table(
+            marked.where(F.col("rejected")).select(*STAGED_COLUMNS, "reasons"), _store(spark, data_dir, "staged/quarantine")
+        )
+    finally:
+        marked.unpersist()
+    no_reasons = F.array().cast("array<string>")
+    return clean.select(*STAGED_COLUMNS, no_reasons.alias("reasons"), F.lit(False).alias("rejected")).unionByName(
+        rejected.withColumn("rejected", F.lit(True))
+    )
 
 
 # Reports -------------------------------------------------------------------------------------
