@@ -116,20 +116,19 @@ def _dimensions(type_dim: DataFrame, account_dim: DataFrame, time_dim: DataFrame
 def check_relationships(fact: DataFrame, type_dim: DataFrame, account_dim: DataFrame, time_dim: DataFrame) -> DataFrame:
     """Fact rows whose non-NULL type, account or hour is missing from its dimension.
 
-    Orphan keys are found on per-key counts; the fact rows are then fetched
-    with a semi-join that broadcasts the orphan keys when there are few, which
-    is the normal case of a healthy star.
+    Orphan keys are found on per-key counts. The fact is then read once: each
+    row is looked up in the three orphan-key sets (broadcast when small, which
+    is the normal case of a healthy star) and emitted once per check it fails.
     """
     dims = _dimensions(type_dim, account_dim, time_dim)
-    parts = []
-    for name, key in RELATIONSHIPS:
-        orphans = _orphan_keys(fact, dims[key], key).select(key)
-        rows = join_checked(fact.where(F.col(key).isNotNull()), orphans, key, "left_semi")
-        parts.append(rows.select(F.lit(name).alias("check_name"), *FACT_COLUMNS))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    marked = fact
+    failing = []
+    for i, (name, key) in enumerate(RELATIONSHIPS):
+        orphans = _orphan_keys(fact, dims[key], key).select(key, F.lit(True).alias(f"_orphan_{i}"))
+        marked = join_checked(marked, orphans, key, "left")
+        failing.append(F.when(F.col(f"_orphan_{i}"), F.lit(name)))
+    names = F.filter(F.array(*failing), lambda x: x.isNotNull())
+    return marked.select(F.explode(names).alias("check_name"), *FACT_COLUMNS)
 
 
 def staging_check_counts(stg: DataFrame) -> DataFrame:

@@ -151,3 +151,20 @@ def test_dirty_rows_fail_staging_checks(spark, raw):
     }
     rejected = checks.quarantine_staging_rows(stg).where("rejected").count()
     assert rejected == 5
+
+
+def test_relationship_rows_once_per_failed_check(stg, mart):
+    fact = star.fact_transactions(mart)
+    types, accounts, times = star.dim_transaction_types(stg), star.dim_accounts(mart), star.dim_time(stg)
+    rows = checks.check_relationships(
+        fact,
+        types.where(F.col("transaction_type") != "CASH_OUT"),
+        accounts.where(F.col("origin_account") != "C3"),
+        times.where(F.col("step_hour") != 25),
+    ).collect()
+    got = sorted((r.check_name, r.origin_account, r.step_hour) for r in rows)
+    # Rows 3 and 4 (C3 at step 25) fail two checks each and so appear twice.
+    assert sorted(c for c, _, _ in got).count("relationships_origin_account") == 3
+    assert [(a, s) for c, a, s in got if c == "relationships_step_hour"] == [("C3", 25), ("C3", 25)]
+    assert len([1 for c, _, _ in got if c == "relationships_transaction_type"]) == 4
+    assert len(got) == 9
