@@ -265,6 +265,40 @@ def balance_error_rule_candidate(features: DataFrame, cutoffs: Sequence[float] =
     return with_rates(swept).orderBy("cutoff")
 
 
+def rules_with_balance_error(
+    features: DataFrame,
+    cutoff: float = 0.01,
+    large_amount_minimum: float = 200000.0,
+    thresholds: Sequence[int] = (1, 2, 3, 4),
+) -> DataFrame:
+    """Threshold sweeps of the three-rule score and of the score with a fourth rule.
+
+    The fourth rule flags ``error_balance_dest >= cutoff``: money the
+    destination never shows. Rows are counted once per (four flags, label);
+    both scores and every threshold are read off that small table.
+    """
+    counts = features.groupBy(
+        flag(zero_dest_balance()).alias("z"),
+        flag(origin_emptied()).alias("o"),
+        flag(F.col("amount") >= F.lit(float(large_amount_minimum))).alias("l"),
+        flag(F.col("error_balance_dest") >= F.lit(float(cutoff))).alias("e"),
+        "is_fraud",
+    ).agg(F.count(F.lit(1)).alias("txns"))
+    grid = F.array(
+        *[
+            F.struct(F.lit(name).alias("scoring"), F.lit(weight).alias("w"), F.lit(int(t)).cast("long").alias("threshold"))
+            for name, weight in (("three_rules", 0), ("with_balance_error", 1))
+            for t in thresholds
+        ]
+    )
+    fanned = counts.select("*", F.inline(grid))
+    score = F.col("z") + F.col("o") + F.col("l") + F.col("w") * F.col("e")
+    swept = fanned.groupBy("scoring", "threshold").agg(
+        *confusion_cells(score >= F.col("threshold"), F.col("is_fraud"), F.col("txns"))
+    )
+    return with_rates(swept).orderBy("scoring", "threshold")
+
+
 # DuckDB SQL stating the expected result for the evaluation queries with default parameters.
 def _cells_sql(pred: str, label: str = "is_fraud", weight: str = "1") -> str:
     return (
@@ -390,3 +424,20 @@ from (
 ) c
 order by cutoff
 """
+
+RULES_WITH_BALANCE_ERROR_SQL = f"""
+select scoring, threshold, tp, fp, fn, tn, {_RATES_SQL}
+from (
+  select g.scoring, g.t as threshold,
+         {_cells_sql(
+             "(case when f.dest_balance_before = 0 and f.dest_balance_after = 0 then 1 else 0 end"
+             " + case when f.origin_balance_after = 0 and f.amount > 0 then 1 else 0 end"
+             " + case when f.amount >= 200000 then 1 else 0 end"
+             " + g.w * case when f.error_balance_dest >= 0.01 then 1 else 0 end) >= g.t", "f.is_fraud")}
+  from ({TRANSACTION_FEATURES_SQL}) f,
+       (select s.scoring, s.w, t::bigint as t
+        from (values ('three_rules', 0), ('with_balance_error', 1)) s(scoring, w), unnest([1, 2, 3, 4]) u(t)) g
+  group by g.scoring, g.t
+) c
+order by scoring, threshold
+"""

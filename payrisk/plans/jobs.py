@@ -477,6 +477,11 @@ def balance_error_rule_candidate(spark: SparkSession, data_dir: str) -> DataFram
     return evaluation.balance_error_rule_candidate(_features(spark, data_dir))
 
 
+def rules_with_balance_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Threshold sweeps of the three-rule score and of the score with a destination-error rule."""
+    return evaluation.rules_with_balance_error(_features(spark, data_dir))
+
+
 def mule_fan_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Destinations receiving from at least three distinct origins in a day (money-mule pattern)."""
     return patterns.mule_fan_in(_features(spark, data_dir))

@@ -67,6 +67,7 @@ CASES = {
     "balance_error_summary": (jobs.balance_error_summary, patterns.BALANCE_ERROR_SUMMARY_SQL),
     "rule_drift_by_day": (jobs.rule_drift_by_day, evaluation.RULE_DRIFT_BY_DAY_SQL),
     "balance_error_rule_candidate": (jobs.balance_error_rule_candidate, evaluation.BALANCE_ERROR_RULE_CANDIDATE_SQL),
+    "rules_with_balance_error": (jobs.rules_with_balance_error, evaluation.RULES_WITH_BALANCE_ERROR_SQL),
     "mule_fan_in": (jobs.mule_fan_in, patterns.MULE_FAN_IN_SQL),
     "destination_velocity_24h": (jobs.destination_velocity_24h, patterns.DESTINATION_VELOCITY_24H_SQL),
     "landed_vs_loaded": (jobs.landed_vs_loaded, landing.LANDED_VS_LOADED_SQL),
