@@ -233,6 +233,44 @@ def structuring(
     )
 
 
+def structuring_alert_steps(
+    stg: DataFrame,
+    lo: float = STRUCTURING_LOW,
+    hi: float = STRUCTURING_HIGH,
+    min_count: int = STRUCTURING_MIN_COUNT,
+) -> DataFrame:
+    """Per account, the first elapsed hour by which it has ``min_count`` transfers in [lo, hi].
+
+    The batch form of the streaming structuring alert. Counts per (account,
+    hour) first, then a running sum over the account's hours (one row per
+    hour), so no account's raw rows meet in one task.
+    """
+    rows = _structuring_rows(stg, lo, hi).where(F.col("origin_account").isNotNull() & F.col("step_hour").isNotNull())
+    hourly = rows.groupBy("origin_account", "step_hour").agg(F.count(F.lit(1)).alias("n"))
+    so_far = Window.partitionBy("origin_account").orderBy("step_hour").rowsBetween(Window.unboundedPreceding, 0)
+    reached = hourly.withColumn("total", F.sum("n").over(so_far)).where(F.col("total") >= min_count)
+    return reached.groupBy("origin_account").agg(F.min("step_hour").alias("alert_step"))
+
+
+def alert_to_fraud_lag(stg: DataFrame) -> DataFrame:
+    """Structuring alerts next to the account's first fraud-labelled payment and the lag in hours.
+
+    Shows whether the alert would have come before the fraud; a negative lag
+    means the fraud came first, NULL means no fraud on the account.
+    """
+    alerts = structuring_alert_steps(stg)
+    first_fraud = stg.where((F.col("is_fraud") == 1) & F.col("step_hour").isNotNull()).groupBy("origin_account").agg(
+        F.min("step_hour").alias("first_fraud_step")
+    )
+    joined = alerts.join(first_fraud, "origin_account", "left")
+    return joined.select(
+        "origin_account",
+        "alert_step",
+        "first_fraud_step",
+        (F.col("first_fraud_step") - F.col("alert_step")).alias("lag_hours"),
+    )
+
+
 def structuring_by_day(
     stg: DataFrame,
     lo: float = STRUCTURING_LOW,
@@ -381,3 +419,17 @@ select a.dest_account, a.step_hour, a.origin_account, a.amount, a.is_fraud,
 from ({TRANSACTION_FEATURES_SQL}) a
 where a.dest_account is not null and a.step_hour is not null
 """
+
+ALERT_TO_FRAUD_LAG_SQL = f"""
+with q as (
+  select origin_account, step_hour,
+         row_number() over (partition by origin_account order by step_hour) as rn
+  from ({STAGED_TRANSACTIONS_SQL}) s
+  where transaction_type = 'TRANSFER' and amount between 9000 and 10000
+    and origin_account is not null and step_hour is not null),
+a as (select origin_account, step_hour as alert_step from q where rn = 2),
+f as (select origin_account, min(step_hour) as first_fraud_step from ({STAGED_TRANSACTIONS_SQL}) s
+      where is_fraud = 1 and step_hour is not null group by origin_account)
+select a.origin_account, a.alert_step, f.first_fraud_step, f.first_fraud_step - a.alert_step as lag_hours
+from a left join f on a.origin_account = f.origin_account
+"""

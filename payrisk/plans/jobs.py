@@ -546,6 +546,11 @@ def structuring(
     return patterns.structuring(_stg(spark, data_dir), lo, hi, min_count)
 
 
+def alert_to_fraud_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per structuring alert, the account's first fraud-labelled hour and the lag from the alert."""
+    return patterns.alert_to_fraud_lag(_stg(spark, data_dir))
+
+
 def structuring_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts with two or more transfers of 9,000 to 10,000 within one synthetic day."""
     return patterns.structuring_by_day(_stg(spark, data_dir))

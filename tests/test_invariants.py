@@ -48,3 +48,11 @@ def test_structuring_by_day_never_exceeds_all_time(spark, sf001):
     total = {r.origin_account: r.sub_threshold_transfers for r in jobs.structuring(spark, sf001).collect()}
     for r in jobs.structuring_by_day(spark, sf001).collect():
         assert r.sub_threshold_transfers <= total[r.origin_account]
+
+
+def test_batch_and_streaming_structuring_alerts_agree(spark, sf001):
+    from payrisk.operators.patterns import structuring_alert_steps
+
+    batch = {r.origin_account: r.alert_step for r in structuring_alert_steps(jobs.stg_transactions(spark, sf001)).collect()}
+    streamed = {r.origin_account: r.alert_step for r in jobs.stream_structuring_alerts(spark, sf001).collect()}
+    assert batch == streamed and len(batch) > 0
