@@ -341,15 +341,15 @@ select rule, hits, fraud_hits, frauds,
        case when hits = 0 then null else fraud_hits / hits end as hit_precision,
        case when frauds = 0 then null else fraud_hits / frauds end as fraud_recall
 from (
-  select 'zero_dest_balance' as rule, count_if(flag_zero_dest_balance = 1) as hits,
-         count_if(flag_zero_dest_balance = 1 and is_fraud = 1) as fraud_hits,
-         count_if(is_fraud = 1) as frauds from ({RISK_SCORE_SQL}) m
+  select 'zero_dest_balance' as rule, count(*) filter (where flag_zero_dest_balance = 1) as hits,
+         count(*) filter (where flag_zero_dest_balance = 1 and is_fraud = 1) as fraud_hits,
+         count(*) filter (where is_fraud = 1) as frauds from ({RISK_SCORE_SQL}) m
   union all
-  select 'origin_emptied', count_if(flag_origin_emptied = 1),
-         count_if(flag_origin_emptied = 1 and is_fraud = 1), count_if(is_fraud = 1) from ({RISK_SCORE_SQL}) m
+  select 'origin_emptied', count(*) filter (where flag_origin_emptied = 1),
+         count(*) filter (where flag_origin_emptied = 1 and is_fraud = 1), count(*) filter (where is_fraud = 1) from ({RISK_SCORE_SQL}) m
   union all
-  select 'large_amount', count_if(flag_large_amount = 1),
-         count_if(flag_large_amount = 1 and is_fraud = 1), count_if(is_fraud = 1) from ({RISK_SCORE_SQL}) m
+  select 'large_amount', count(*) filter (where flag_large_amount = 1),
+         count(*) filter (where flag_large_amount = 1 and is_fraud = 1), count(*) filter (where is_fraud = 1) from ({RISK_SCORE_SQL}) m
 ) r
 """
 
@@ -400,15 +400,15 @@ limit 1
 RULE_DRIFT_BY_DAY_SQL = f"""
 with m as (select *, cast(trunc((step_hour - 1) / 24) as bigint) + 1 as day_number from ({RISK_SCORE_SQL}) x),
 r as (
-  select day_number, 'zero_dest_balance' as rule, count_if(flag_zero_dest_balance = 1) as hits,
-         count_if(flag_zero_dest_balance = 1 and is_fraud = 1) as fraud_hits, count_if(is_fraud = 1) as frauds
+  select day_number, 'zero_dest_balance' as rule, count(*) filter (where flag_zero_dest_balance = 1) as hits,
+         count(*) filter (where flag_zero_dest_balance = 1 and is_fraud = 1) as fraud_hits, count(*) filter (where is_fraud = 1) as frauds
   from m group by day_number
   union all
-  select day_number, 'origin_emptied', count_if(flag_origin_emptied = 1),
-         count_if(flag_origin_emptied = 1 and is_fraud = 1), count_if(is_fraud = 1) from m group by day_number
+  select day_number, 'origin_emptied', count(*) filter (where flag_origin_emptied = 1),
+         count(*) filter (where flag_origin_emptied = 1 and is_fraud = 1), count(*) filter (where is_fraud = 1) from m group by day_number
   union all
-  select day_number, 'large_amount', count_if(flag_large_amount = 1),
-         count_if(flag_large_amount = 1 and is_fraud = 1), count_if(is_fraud = 1) from m group by day_number)
+  select day_number, 'large_amount', count(*) filter (where flag_large_amount = 1),
+         count(*) filter (where flag_large_amount = 1 and is_fraud = 1), count(*) filter (where is_fraud = 1) from m group by day_number)
 select day_number, rule, hits, fraud_hits, frauds,
        case when hits = 0 then null else fraud_hits / hits end as hit_precision,
        case when frauds = 0 then null else fraud_hits / frauds end as fraud_recall

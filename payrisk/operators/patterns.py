@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from payrisk.functions.columns import count_where, day_number, ratio
 from payrisk.operators.staging import STAGED_TRANSACTIONS_SQL, TRANSACTION_FEATURES_SQL
-from payrisk.schema import STRUCTURING_HIGH, STRUCTURING_LOW, STRUCTURING_MIN_COUNT
+from payrisk.schema import STRUCTURING_HIGH, STRUCTURING_LOW, STRUCTURING_MIN_COUNT, TRANSACTION_TYPES
 from payrisk.sources.sinks import checkpoint_dir
 
 APPROX_RSD = 0.01
@@ -315,6 +315,22 @@ def mule_fan_in(features: DataFrame, min_origins: int = 3) -> DataFrame:
     )
 
 
+def destination_type_mix(stg: DataFrame) -> DataFrame:
+    """Per destination account: payments received by type, other types, and fraud-labelled ones.
+
+    One pass with conditional counts (partial-aggregated), so a merchant that
+    receives a large share of all payments costs no more than any other.
+    """
+    t = F.col("transaction_type")
+    counts = [F.count(F.lit(1)).alias("received")]
+    counts += [F.count_if(t == F.lit(name)).alias(name.lower()) for name in TRANSACTION_TYPES]
+    counts += [
+        F.count_if(t.isNull() | ~t.isin(*TRANSACTION_TYPES)).alias("other_types"),
+        F.count_if(F.col("is_fraud") == 1).alias("frauds"),
+    ]
+    return stg.where(F.col("dest_account").isNotNull()).groupBy("dest_account").agg(*counts)
+
+
 def approx_distinct_accounts_by_day(stg: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
     """Estimated distinct non-NULL origin accounts per synthetic day (HyperLogLog++)."""
     return stg.groupBy(day_number("step_hour").alias("day_number")).agg(
@@ -396,7 +412,7 @@ BALANCE_ERROR_SUMMARY_SQL = f"""
 select transaction_type, is_fraud, count(*) as txns,
        avg(error_balance_orig) as mean_error_orig, avg(error_balance_dest) as mean_error_dest,
        case when count(error_balance_dest) = 0 then null
-            else count_if(abs(error_balance_dest) > 0.01) / count(error_balance_dest) end
+            else count(*) filter (where abs(error_balance_dest) > 0.01) / count(error_balance_dest) end
          as dest_error_share
 from ({TRANSACTION_FEATURES_SQL}) f group by transaction_type, is_fraud
 """
@@ -405,7 +421,7 @@ MULE_FAN_IN_SQL = f"""
 select dest_account, cast(trunc((step_hour - 1) / 24) as bigint) + 1 as day_number,
        count(distinct origin_account) as distinct_origins, count(*) as payments,
        cast(sum(cast(amount as decimal(26,2))) as double) as amount_received,
-       count_if(is_fraud = 1) as fraud_payments
+       count(*) filter (where is_fraud = 1) as fraud_payments
 from ({TRANSACTION_FEATURES_SQL}) f
 where dest_account is not null and origin_account is not null
 group by all having count(distinct origin_account) >= 3
@@ -433,3 +449,18 @@ f as (select origin_account, min(step_hour) as first_fraud_step from ({STAGED_TR
 select a.origin_account, a.alert_step, f.first_fraud_step, f.first_fraud_step - a.alert_step as lag_hours
 from a left join f on a.origin_account = f.origin_account
 """
+
+DESTINATION_TYPE_MIX_SQL = f"""
+select dest_account, count(*) as received,
+       count(*) filter (where transaction_type = 'PAYMENT') as payment,
+       count(*) filter (where transaction_type = 'TRANSFER') as transfer,
+       count(*) filter (where transaction_type = 'CASH_OUT') as cash_out,
+       count(*) filter (where transaction_type = 'CASH_IN') as cash_in,
+       count(*) filter (where transaction_type = 'DEBIT') as debit,
+       count(*) filter (where transaction_type is null
+                or transaction_type not in ('PAYMENT', 'TRANSFER', 'CASH_OUT', 'CASH_IN', 'DEBIT')) as other_types,
+       count(*) filter (where is_fraud = 1) as frauds
+from ({STAGED_TRANSACTIONS_SQL}) s
+where dest_account is not null
+group by dest_account
+"""

@@ -199,7 +199,7 @@ order by fraud_pct desc nulls last
 
 SCORECARDS_SQL = f"""
 select count(*) as total_transactions, cast(sum(is_fraud) as bigint) as total_fraud,
-       cast(count_if(is_suspicious) as bigint) as total_flagged
+       cast(count(*) filter (where is_suspicious) as bigint) as total_flagged
 from ({FACT_TRANSACTIONS_SQL}) f
 """
 
@@ -222,7 +222,7 @@ group by t.hour_of_day order by t.hour_of_day nulls first
 
 DAILY_ACTIVITY_SQL = f"""
 select t.day_number, count(*) as txns, cast(sum(f.is_fraud) as bigint) as frauds,
-       cast(count_if(f.is_suspicious) as bigint) as flagged
+       cast(count(*) filter (where f.is_suspicious) as bigint) as flagged
 from ({FACT_TRANSACTIONS_SQL}) f join ({DIM_TIME_SQL}) t on f.step_hour = t.step_hour
 group by t.day_number order by t.day_number nulls first
 """
@@ -235,7 +235,7 @@ group by f.transaction_type, t.hour_of_day
 
 FRAUD_RATE_BY_ACCOUNT_TYPE_SQL = f"""
 select a.account_type, count(*) as txns, cast(sum(f.is_fraud) as bigint) as frauds,
-       cast(count_if(f.is_suspicious) as bigint) as flagged, avg(f.is_fraud) as fraud_rate
+       cast(count(*) filter (where f.is_suspicious) as bigint) as flagged, avg(f.is_fraud) as fraud_rate
 from ({FACT_TRANSACTIONS_SQL}) f join ({DIM_ACCOUNTS_SQL}) a on f.origin_account = a.origin_account
 group by a.account_type
 """

@@ -151,7 +151,7 @@ from (
          count(*) as total_transactions,
          cast(sum(cast(amount as decimal(26,2))) as double) as total_amount_sent,
          cast(sum(is_fraud) as bigint) as fraud_transactions,
-         cast(count_if(is_suspicious) as bigint) as flagged_transactions
+         cast(count(*) filter (where is_suspicious) as bigint) as flagged_transactions
   from ({SUSPICIOUS_ACTIVITY_SQL}) mart
   group by origin_account
 ) t

@@ -530,6 +530,11 @@ def destination_velocity_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.destination_velocity_24h(_features(spark, data_dir))
 
 
+def destination_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per destination account, payments received by type and fraud-labelled ones."""
+    return patterns.destination_type_mix(_stg(spark, data_dir))
+
+
 def repeat_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten origin accounts with the most payments among those with more than one."""
     return patterns.repeat_accounts(_stg(spark, data_dir))

@@ -473,8 +473,8 @@ with cur as (
 dl as (select delivery_id, any_value(file_name) as file_name, any_value(landed_at) as landed_at,
               count(*) > count(distinct line_number) as stored_twice
        from payment_file_lines group by delivery_id),
-pl as (select delivery_id, count(*) as data_lines, count_if(parses) as parsed_lines,
-              count_if(not parses) as rejected_lines
+pl as (select delivery_id, count(*) as data_lines, count(*) filter (where parses) as parsed_lines,
+              count(*) filter (where not parses) as rejected_lines
        from ({PARSED_LINES_SQL}) p group by delivery_id)
 select dl.delivery_id, dl.file_name, dl.landed_at,
        coalesce(pl.data_lines, 0)::bigint as data_lines, coalesce(pl.parsed_lines, 0)::bigint as parsed_lines,

@@ -74,6 +74,7 @@ CASES = {
     "structuring": (jobs.structuring, patterns.STRUCTURING_SQL),
     "structuring_by_day": (jobs.structuring_by_day, patterns.STRUCTURING_BY_DAY_SQL),
     "alert_to_fraud_lag": (jobs.alert_to_fraud_lag, patterns.ALERT_TO_FRAUD_LAG_SQL),
+    "destination_type_mix": (jobs.destination_type_mix, patterns.DESTINATION_TYPE_MIX_SQL),
     "velocity_24h": (jobs.velocity_24h, patterns.VELOCITY_24H_SQL),
     "read_session_shards": (jobs.read_session_shards, web.SESSIONS_IN_RANGE_SQL),
     "sharded_daily_counts": (jobs.sharded_daily_counts, web.SESSIONS_PER_SHARD_SQL),
