@@ -18,6 +18,7 @@ from payrisk.functions.columns import (
     hour_of_day,
     rounded_ratio,
 )
+from payrisk.operators.joins import join_checked
 from payrisk.operators.scoring import SUSPICIOUS_ACTIVITY_SQL
 from payrisk.operators.staging import STAGED_TRANSACTIONS_SQL
 from payrisk.schema import FIRST_STEP, LAST_STEP
@@ -101,15 +102,19 @@ def missing_steps(spark: SparkSession, stg: DataFrame, first: int = FIRST_STEP,
 
 
 def fact_wide(fact: DataFrame, time_dim: DataFrame, account_dim: DataFrame, type_dim: DataFrame) -> DataFrame:
-    """Every fact row with its dimension attributes; a NULL or unmatched key leaves them NULL."""
+    """Every fact row with its dimension attributes; a NULL or unmatched key leaves them NULL.
+
+    The time and type dimensions hold one row per hour or type seen; they are
+    broadcast after a row-count check, so the fact is shuffled only for the
+    account dimension, which grows with the data.
+    """
     times = time_dim.select("step_hour", "day_number", "hour_of_day")
     accounts = account_dim.select("origin_account", "account_type", "suspicious_rate")
     types = type_dim.select("transaction_type", F.col("fraud_rate").alias("type_fraud_rate"))
-    return (
-        fact.join(times, "step_hour", "left")
-        .join(accounts, "origin_account", "left")
-        .join(types, "transaction_type", "left")
-        .select(*FACT_COLUMNS, "day_number", "hour_of_day", "account_type", "suspicious_rate", "type_fraud_rate")
+    with_time = join_checked(fact, times, "step_hour", "left")
+    with_type = join_checked(with_time, types, "transaction_type", "left")
+    return with_type.join(accounts, "origin_account", "left").select(
+        *FACT_COLUMNS, "day_number", "hour_of_day", "account_type", "suspicious_rate", "type_fraud_rate"
     )
 
 
