@@ -286,7 +286,11 @@ def rules_with_balance_error(
     ).agg(F.count(F.lit(1)).alias("txns"))
     grid = F.array(
         *[
-            F.struct(F.lit(name).alias("scoring"), F.lit(weight).alias("w"), F.lit(int(t)).cast("long").alias("threshold"))
+            F.struct(
+                F.lit(name).alias("scoring"),
+                F.lit(weight).alias("w"),
+                F.lit(int(t)).cast("long").alias("threshold"),
+            )
             for name, weight in (("three_rules", 0), ("with_balance_error", 1))
             for t in thresholds
         ]

@@ -269,7 +269,8 @@ def refresh_marts(
     threshold: int = SUSPICIOUS_THRESHOLD,
 ) -> DataFrame:
     """Build, store and check the star schema; one status row per model and check."""
-    return build_marts(_raw(spark, data_dir), dataset_store(spark, data_dir) + "/marts", large_amount_minimum, threshold)
+    store = f"{dataset_store(spark, data_dir)}/marts"
+    return build_marts(_raw(spark, data_dir), store, large_amount_minimum, threshold)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,10 +320,10 @@ def quarantine_staging_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store clean staged rows and rejected rows (with reasons) as two tables; return both, marked."""
     marked = checks.quarantine_staging_rows(_stg(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        clean = write_table(marked.where(~F.col("rejected")).select(*STAGED_COLUMNS), _store(spark, data_dir, "staged/clean"))
-        rejected = write_table(
-            marked.where(F.col("rejected")).select(*STAGED_COLUMNS, "reasons"), _store(spark, data_dir, "staged/quarantine")
-        )
+        clean_rows = marked.where(~F.col("rejected")).select(*STAGED_COLUMNS)
+        rejected_rows = marked.where(F.col("rejected")).select(*STAGED_COLUMNS, "reasons")
+        clean = write_table(clean_rows, _store(spark, data_dir, "staged/clean"))
+        rejected = write_table(rejected_rows, _store(spark, data_dir, "staged/quarantine"))
     finally:
         marked.unpersist()
     no_reasons = F.array().cast("array<string>")

@@ -78,7 +78,8 @@ class UpsertLog:
 
     def _snapshot(self) -> int:
         try:
-            top = self.spark.read.schema(self._MARKER).parquet(f"{self.path}/snapshots/*").agg(F.max("_batch")).first()[0]
+            markers = self.spark.read.schema(self._MARKER).parquet(f"{self.path}/snapshots/*")
+            top = markers.agg(F.max("_batch")).first()[0]
         except AnalysisException:
             return -1
         return -1 if top is None else int(top)
