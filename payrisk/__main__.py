@@ -3,6 +3,7 @@
     python -m payrisk confusion_matrix /data/payments            # print the result
     python -m payrisk refresh_marts /data/payments --set large_amount_minimum=150000 --set threshold=3
     python -m payrisk threshold_sweep /data/payments --set thresholds=1,2,3 --output /out/sweep
+    python -m payrisk --list                                      # every job with its description
 
 The session comes from the usual Spark configuration (spark-submit, or
 SPARK_CONF_DIR); stored tables go under ``payrisk.store.dir`` or
@@ -14,6 +15,7 @@ from __future__ import annotations
 import argparse
 import ast
 import inspect
+import sys
 
 from pyspark.sql import SparkSession
 
@@ -38,7 +40,20 @@ def parse_setting(text: str) -> tuple[str, object]:
     return name.strip(), value
 
 
+def describe_jobs() -> str:
+    """One line per job: its name and the first line of its description."""
+    lines = []
+    for name in job_names():
+        doc = (inspect.getdoc(getattr(jobs, name)) or "").split("\n")[0]
+        lines.append(f"{name:34s} {doc}")
+    return "\n".join(lines)
+
+
 def main(argv: list[str] | None = None) -> None:
+    given = sys.argv[1:] if argv is None else list(argv)
+    if given[:1] == ["--list"]:
+        print(describe_jobs())
+        return
     parser = argparse.ArgumentParser(prog="python -m payrisk", description="Run a payrisk job on a dataset folder.")
     parser.add_argument("job", choices=job_names(), help="job name")
     parser.add_argument("data_dir", help="folder holding raw_transactions, payment_file_lines and web_sessions")
@@ -47,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument(
         "--set", action="append", default=[], metavar="NAME=VALUE", help="job parameter, e.g. threshold=3"
     )
-    args = parser.parse_args(argv)
+    args = parser.parse_args(given)
     job = getattr(jobs, args.job)
     settings = dict(parse_setting(s) for s in args.set)
     unknown = set(settings) - set(inspect.signature(job).parameters)

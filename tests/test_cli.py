@@ -31,3 +31,9 @@ def test_refresh_takes_minimum_and_threshold(spark, sf0001):
 
     strict = {r.item: r for r in jobs.refresh_marts(spark, sf0001, large_amount_minimum=150000.0, threshold=3).collect()}
     assert len(strict) == 15
+
+
+def test_list_describes_every_job(capsys):
+    main(["--list"])
+    out = capsys.readouterr().out.splitlines()
+    assert len(out) == len(job_names()) and all(len(line.split(None, 1)) == 2 for line in out)
