@@ -320,3 +320,14 @@ def test_streamed_landing_resumes_and_applies_later_redeliveries(spark):
     assert sorted((r.delivery_id, r.line_number) for r in run().collect()) == [(2, 2), (3, 2)]
     quarantined = {(r.delivery_id, r.line_number) for r in store.quarantine().collect()}
     assert quarantined == {(2, 3)}
+
+
+def test_incremental_landing_takes_a_late_delivery_of_an_old_hour(spark):
+    store = landing.LandingStore(spark, tempfile.mkdtemp(prefix="late-"))
+    on_time = [(i, f"exports/0001/txn_{i:03d}_a.csv", T0 + dt.timedelta(hours=i), [HEADER, LINES[1]]) for i in (1, 2)]
+    assert landing.land_next(lines_df(spark, on_time), store)
+    assert not landing.land_next(lines_df(spark, on_time), store)
+    # The file of hour 1 from a second node lands three days late.
+    late = on_time + [(9, "exports/0001/txn_001_b.csv", T0 + dt.timedelta(days=3), [HEADER, LINES[2]])]
+    assert landing.land_next(lines_df(spark, late), store)
+    assert sorted(r.delivery_id for r in store.current_rows().collect()) == [1, 2, 9]
