@@ -1,9 +1,11 @@
 """Nested session data: flattening hits, page views per shard, heavy hitters.
 
-Hits are filtered and projected inside the array (``filter`` / ``transform``)
-before ``explode``, so only the page paths of page hits become rows, and the
-counts are partial-aggregated before the shuffle; a page that holds a large
-share of all views costs no more than any other.
+Hits are read as separate nested field arrays (``hits.type``,
+``hits.page.pagePath``), so the Parquet scan prunes the fields nobody uses, and
+they are filtered and projected inside the array before ``explode``: only the
+page paths of page hits become rows. Counts are partial-aggregated before the
+shuffle, so a page that holds a large share of all views costs no more than
+any other.
 """
 
 from __future__ import annotations
@@ -35,26 +37,34 @@ def sessions_per_shard(sessions: DataFrame, lo: str, hi: str) -> DataFrame:
 def unnest_hits(sessions: DataFrame) -> DataFrame:
     """One row per hit: session, shard, 1-based position, hit number, type, page path.
 
-    An empty or NULL hits array yields no row.
+    An empty or NULL hits array yields no row. Each field is taken as its own
+    array (``hits.type`` and so on) and the arrays are combined by position, so
+    the scan reads only these nested fields and never the page titles.
     """
+    numbers, types, paths = F.col("hits.hitNumber"), F.col("hits.type"), F.col("hits.page.pagePath")
     flat = F.transform(
-        "hits",
-        lambda h, i: F.struct(
+        types,
+        lambda t, i: F.struct(
             (i + 1).cast("long").alias("hit_index"),
-            h["hitNumber"].alias("hit_number"),
-            h["type"].alias("hit_type"),
-            h["page"]["pagePath"].alias("page_path"),
+            F.get(numbers, i).alias("hit_number"),
+            t.alias("hit_type"),
+            F.get(paths, i).alias("page_path"),
         ),
     )
     return sessions.select("session_id", "shard_day", F.inline(flat))
 
 
 def page_views(sessions: DataFrame) -> DataFrame:
-    """One row per page hit: ``shard_day`` and ``page`` (the path as stored, NULL kept)."""
-    paths = F.transform(
-        F.filter("hits", lambda h: h["type"] == F.lit(PAGE_HIT_TYPE)), lambda h: h["page"]["pagePath"]
+    """One row per page hit: ``shard_day`` and ``page`` (the path as stored, NULL kept).
+
+    Only the hit types and page paths are read from storage.
+    """
+    types, paths = F.col("hits.type"), F.col("hits.page.pagePath")
+    marked = F.transform(
+        types, lambda t, i: F.struct((t == F.lit(PAGE_HIT_TYPE)).alias("is_page"), F.get(paths, i).alias("page"))
     )
-    return sessions.select("shard_day", F.explode(paths).alias("page"))
+    pages = F.transform(F.filter(marked, lambda h: h["is_page"]), lambda h: h["page"])
+    return sessions.select("shard_day", F.explode(pages).alias("page"))
 
 
 def page_hit_counts(sessions: DataFrame, *by: str) -> DataFrame:

@@ -46,3 +46,13 @@ def test_hour_of_day_joins_after_aggregating(spark, sf001):
     p = plan(jobs.dashboard_hour_of_day(spark, sf001))
     # The fact is aggregated to one row per hour before it meets the time dimension.
     assert p.count("HashAggregate") >= 4
+
+
+def test_page_views_read_only_type_and_path(spark, sf001):
+    p = plan(jobs.page_hits_by_day(spark, sf001))
+    assert "hits:array<struct<type:string,page:struct<pagePath:string>>>" in p
+
+
+def test_unnested_hits_skip_page_titles(spark, sf001):
+    p = plan(jobs.unnest_hits(spark, sf001))
+    assert "pageTitle" not in p
