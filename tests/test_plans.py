@@ -53,6 +53,25 @@ def test_page_views_read_only_type_and_path(spark, sf001):
     assert "hits:array<struct<type:string,page:struct<pagePath:string>>>" in p
 
 
+def read_schemas(df) -> list[str]:
+    """The full read schema of every file scan in the executed plan."""
+    found = []
+
+    def walk(node):
+        meta = node.metadata()
+        if "Scan" in node.nodeName() and meta.contains("ReadSchema"):
+            found.append(meta.get("ReadSchema").get())
+        children = node.children()
+        for i in range(children.size()):
+            walk(children.apply(i))
+
+    walk(df._jdf.queryExecution().executedPlan())
+    return found
+
+
 def test_unnested_hits_skip_page_titles(spark, sf001):
-    p = plan(jobs.unnest_hits(spark, sf001))
-    assert "pageTitle" not in p
+    schemas = read_schemas(jobs.unnest_hits(spark, sf001))
+    assert schemas == [
+        "struct<session_id:bigint,shard_day:string,"
+        "hits:array<struct<hitNumber:bigint,type:string,page:struct<pagePath:string>>>>"
+    ]
