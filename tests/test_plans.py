@@ -58,9 +58,8 @@ def read_schemas(df) -> list[str]:
     found = []
 
     def walk(node):
-        meta = node.metadata()
-        if "Scan" in node.nodeName() and meta.contains("ReadSchema"):
-            found.append(meta.get("ReadSchema").get())
+        if node.nodeName().startswith("Scan parquet"):
+            found.append(node.metadata().get("ReadSchema").get())
         children = node.children()
         for i in range(children.size()):
             walk(children.apply(i))
