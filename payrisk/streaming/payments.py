@@ -54,6 +54,10 @@ def scored_fact_stream(raw_stream: DataFrame) -> DataFrame:
     return fact_transactions(suspicious_activity(transaction_features(stage(raw_stream))))
 
 
+# Keyed sinks fold their per-batch folders into a snapshot beyond this many.
+MAX_BATCHES_BEFORE_COMPACTION = 50
+
+
 class UpsertLog:
     """A keyed table written by micro-batches: the latest batch's row per key wins.
 
@@ -106,6 +110,14 @@ class UpsertLog:
             return self.spark.createDataFrame([], self.schema)
         return self._latest(updates).select(*self.schema.fieldNames())
 
+    def compact_if_needed(self, max_batches: int = MAX_BATCHES_BEFORE_COMPACTION) -> bool:
+        """Compact when more than ``max_batches`` batches were written since the last snapshot."""
+        updates = self._updates()
+        if updates is None or updates.select("_batch").distinct().count() <= max_batches:
+            return False
+        self.compact()
+        return True
+
     def compact(self) -> None:
         """Fold all batches so far into one snapshot carrying the newest batch key."""
         updates = self._updates()
@@ -137,6 +149,7 @@ def append_scored_fact(raw_stream: DataFrame, table: str, checkpoint: str) -> Da
 
 def _upsert(agg_stream: DataFrame, log: UpsertLog, checkpoint: str) -> DataFrame:
     run_available(agg_stream.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
+    log.compact_if_needed()
     return log.read()
 
 

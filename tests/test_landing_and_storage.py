@@ -268,6 +268,13 @@ def test_upsert_log_latest_row_wins_and_compacts(spark):
     assert sorted(map(tuple, log.read().collect()), key=str) == sorted(expected, key=str)
     log.write(spark.createDataFrame([("b", 5)], schema), 2)
     assert sorted(map(tuple, log.read().collect()), key=str) == sorted([("a", 2), ("b", 5), (None, 1)], key=str)
+    # The snapshot and one batch since: nothing to fold until the bound is passed.
+    assert not log.compact_if_needed(max_batches=2)
+    log.write(spark.createDataFrame([("c", 7)], schema), 3)
+    assert log.compact_if_needed(max_batches=2)
+    assert sorted(map(tuple, log.read().collect()), key=str) == sorted(
+        [("a", 2), ("b", 5), ("c", 7), (None, 1)], key=str
+    )
 
 
 def test_numeric_text_is_parsed_strictly(spark):
