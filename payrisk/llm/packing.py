@@ -170,7 +170,10 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         F.col("_own_rank") < F.col("_rank") + F.col("_count")
     )
     # The plan's size is bounded by the capacity alone, so it may go to every task.
-    return ranked.join(F.broadcast(plan), taken).select(*pieces.columns, "sequence_id", F.col("_offset").alias("offset"))
+    sequence = F.col("sequence_id") + F.col("_own_rank") - F.col("_rank")
+    return ranked.join(F.broadcast(plan), taken).select(
+        *pieces.columns, sequence.alias("sequence_id"), F.col("_offset").alias("offset")
+    )
 
 
 def sequences(packed: DataFrame) -> DataFrame:

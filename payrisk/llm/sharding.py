@@ -106,7 +106,10 @@ def _medians(rows: DataFrame, cells: dict[int, tuple[int, float]]) -> dict[int,
                 if total > searching[c]:
                     break
                 searching[c] -= total
-            if total <= CLOSE * cells[c][0]:
+            if total <= CLOSE * cells[c][0] or not shift:
+                # The bin goes to the side that this leaves closer to its size.
+                if searching[c] > total / 2:
+                    found[c] += 1 << shift
                 del searching[c]
         if not searching:
             break
