@@ -149,7 +149,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(smallest.select("node", F.col("low").alias("near"))).distinct()
 
 
-#: Rows that one task numbers at a time, about.
+#: Rows of a group that one task numbers at a time, at most about.
 NUMBERED_AT_ONCE = 20_000
 
 
@@ -157,10 +157,11 @@ def numbered(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each group from 0 without gaps, in column ``name``.
 
     ``df`` must be stored (see ``settled``), so that its rows keep their places.
-    A group of any size is numbered in pieces of about ``NUMBERED_AT_ONCE`` rows:
-    pieces are counted first, and each piece starts where the ones before it end.
+    A group of any size is numbered in pieces, which spread over all tasks: pieces are
+    counted first, and each piece starts where the ones before it end.
     """
-    pieces = max(1, df.count() // NUMBERED_AT_ONCE)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = max(tasks, df.count() // NUMBERED_AT_ONCE)
     placed = df.withColumn("_place", F.monotonically_increasing_id()).withColumn(
         "_piece", F.pmod(F.xxhash64("_place"), F.lit(pieces))
     )
