@@ -92,8 +92,11 @@ def fit_profiles(documents: DataFrame, text: str = "text", language: str = "lang
     """
     rows = documents.select(F.col(text).alias("text"), F.col(language).cast("string").alias("language"))
     rows = rows.where("language IS NOT NULL")
-    counts = rows.groupBy("language").agg(F.count("*").alias("documents"))
-    drawn = rows.join(counts, "language").where(spread(3, "text") * F.col("documents") < documents_each)
+    counts = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
+    if not counts:
+        return Profiles([], np.zeros((0, DIMENSIONS), np.float32))
+    shares = F.create_map(*[F.lit(x) for name, count in counts.items() for x in (name, documents_each / count)])
+    drawn = rows.where(spread(3, "text") < shares[F.col("language")])
 
     def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
@@ -101,7 +104,8 @@ def fit_profiles(documents: DataFrame, text: str = "text", language: str = "lang
             for name, value in zip(frame["language"], frame["text"]):
                 if (vector := text_vector(value)) is not None:
                     sums[name] = sums.get(name, 0) + vector.astype(np.float64)
-        yield pd.DataFrame({"language": list(sums), "vector": [v.tolist() for v in sums.values()]})
+        if sums:
+            yield pd.DataFrame({"language": list(sums), "vector": [v.tolist() for v in sums.values()]})
 
     parts = drawn.select("language", "text").mapInPandas(add_up, "language string, vector array<double>")
     places = parts.select("language", F.posexplode("vector").alias("place", "value"))

@@ -47,7 +47,9 @@ def logistic_curve(margins: np.ndarray, labels: np.ndarray, steps: int = 100) ->
 
 
 def fit_on_sample(
-    labelled: DataFrame,
+    documents: DataFrame,
+    labels: DataFrame,
+    id_column: str,
     text: str,
     label: str,
     rows: int,
@@ -57,10 +59,11 @@ def fit_on_sample(
 ) -> M:
     """Fit a model in one Spark task, to features of at most about ``rows`` labelled texts.
 
-    Each class gives up to half of them, drawn by row content. If a class is missing,
-    the result is ``constant(share of label 1)``.
+    Each class gives up to half of them, drawn by id. Only the drawn labels go to the
+    tasks that read the texts, so no text is moved but theirs. If a class is missing, the
+    result is ``constant(share of label 1)``.
     """
-    known = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    known = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     if len(counts) < 2:
         return constant(counts.get(1, 0) / sum(counts.values()) if counts else 0.5)
@@ -71,13 +74,18 @@ def fit_on_sample(
         return texts.map(lambda t: features(t).tobytes())
 
     def fit_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        drawn = pd.concat(frames).sort_values("place")
+        parts = list(frames)
+        if sum(map(len, parts)) == 0:
+            return
+        drawn = pd.concat(parts).sort_values("place")
         model = fit([(np.frombuffer(f, np.uint32), y) for f, y in zip(drawn["features"], drawn["label"])])
         yield pd.DataFrame({"model": [pickle.dumps(model)]})
 
-    place = F.xxhash64(F.lit(4), "text", "label").alias("place")
-    drawn = known.where(spread(3, "text") < share).select(place, "label", numbers(F.coalesce("text", F.lit(""))).alias("features"))
-    return pickle.loads(drawn.repartition(1).mapInPandas(fit_all, "model binary").first()["model"])
+    texts = documents.select(F.col(id_column).alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+    drawn = texts.join(F.broadcast(known.where(spread(3, "id") < share)), "id")
+    sample = drawn.select(F.xxhash64(F.lit(4), "id").alias("place"), "label", numbers("text").alias("features"))
+    fitted = sample.repartition(1).mapInPandas(fit_all, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else constant(0.5)
 
 
 def with_score(documents: DataFrame, model: Scorer, text: str, name: str) -> DataFrame:

@@ -118,14 +118,16 @@ def _dual_coordinate_descent(
     return weights, bias
 
 
-def fit_quality(labelled: DataFrame, text: str = "text", label: str = "quality", rows: int = 12_000) -> QualityModel:
-    """Learn from a table of texts and labels 0 and 1, at most about ``rows`` of them, half from each class.
+def fit_quality(
+    documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "quality", rows: int = 12_000
+) -> QualityModel:
+    """Learn from the texts that ``labels`` marks 0 or 1, at most about ``rows`` of them, half from each class.
 
-    Rows without a label are passed over. With one class only, or none, every text
-    gets the same score: the share of label 1, or 0.5.
+    Rows without a label or a document are passed over. With one class only, or none,
+    every text gets the same score: the share of label 1, or 0.5.
     """
     return learning.fit_on_sample(
-        labelled, text, label, rows, features, fit, lambda share: QualityModel(np.zeros(BUCKETS, np.float32), 0.0, 1.0, learning.logit(share))
+        documents, labels, id_column, text, label, rows, features, fit, lambda share: QualityModel(np.zeros(BUCKETS, np.float32), 0.0, 1.0, learning.logit(share))
     )
 
 

@@ -18,10 +18,9 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def labelled(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """Texts and labels of the documents that may be learned from: all but one fold in five."""
-    known = labels.where(F.col(label).isNotNull() & (fold("doc_id", 5) != 0)).select("doc_id", label)
-    return documents.select("doc_id", "text").join(known, "doc_id").select("text", label)
+def labels_to_learn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels that may be learned from: all but one fold in five."""
+    return _table(spark, data_dir, "labels").where(fold("doc_id", 5) != 0)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,14 +32,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    model = quality.fit_quality(labelled(documents, _table(spark, data_dir, "labels"), "quality"), label="quality")
+    model = quality.fit_quality(documents, labels_to_learn(spark, data_dir))
     return _scored(quality.with_quality(documents, model), GOOD)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity score."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    model = toxicity.fit_toxicity(labelled(documents, _table(spark, data_dir, "labels"), "toxic"), label="toxic")
+    model = toxicity.fit_toxicity(documents, labels_to_learn(spark, data_dir))
     return _scored(toxicity.with_toxicity(documents, model), TOXIC)
 
 

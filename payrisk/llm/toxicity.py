@@ -82,14 +82,16 @@ def fit(
     return ToxicityModel(kept.astype(np.uint32), every[kept].astype(np.float32), float(bias))
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", rows: int = 12_000) -> ToxicityModel:
-    """Learn from a table of texts and labels 0 and 1, at most about ``rows`` of them, half from each class.
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text", label: str = "toxic", rows: int = 12_000
+) -> ToxicityModel:
+    """Learn from the texts that ``labels`` marks 0 or 1, at most about ``rows`` of them, half from each class.
 
-    Rows without a label are passed over. With one class only, or none, every text
-    gets the same score: the share of label 1, or 0.5.
+    Rows without a label or a document are passed over. With one class only, or none,
+    every text gets the same score: the share of label 1, or 0.5.
     """
     none = np.zeros(0, np.uint32), np.zeros(0, np.float32)
-    return learning.fit_on_sample(labelled, text, label, rows, features, fit, lambda share: ToxicityModel(*none, learning.logit(share)))
+    return learning.fit_on_sample(documents, labels, id_column, text, label, rows, features, fit, lambda share: ToxicityModel(*none, learning.logit(share)))
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text", name: str = "score") -> DataFrame:
