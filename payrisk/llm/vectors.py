@@ -83,10 +83,14 @@ def _first_graph(nodes: DataFrame, size: int, length: int, least: float) -> Data
 
     @F.arrow_udf("array<long>")
     def sides(vectors: pa.Array) -> pa.Array:
-        unit = _matrix(pa.chunked_array([vectors]))
-        normals = np.random.default_rng(unit.shape[1]).standard_normal((unit.shape[1], TREES * planes))
-        bits = (unit @ normals > 0).reshape(len(unit), TREES, planes)
-        numbers = bits @ (1 << np.arange(planes, dtype=np.int64))
+        widths = vectors.value_lengths().to_numpy()
+        numbers = np.zeros((len(vectors), TREES), dtype=np.int64)
+        for width in np.unique(widths):
+            rows = np.flatnonzero(widths == width)
+            unit = _matrix(pa.chunked_array([vectors.take(pa.array(rows))]))
+            normals = np.random.default_rng(width).standard_normal((width, TREES * planes))
+            bits = (unit @ normals > 0).reshape(len(rows), TREES, planes)
+            numbers[rows] = bits @ (1 << np.arange(planes, dtype=np.int64))
         return pa.ListArray.from_arrays(np.arange(0, numbers.size + 1, TREES, dtype=np.int32), pa.array(numbers.ravel()))
 
     placed = nodes.select("node", "vector", F.posexplode(sides("vector")).alias("tree", "side"), F.size("vector").alias("width"))
@@ -130,7 +134,7 @@ def _recall(nodes: DataFrame, graph: DataFrame, size: int, length: int, threshol
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            widths = np.diff(batch["vector"].offsets.to_numpy())
+            widths = batch["vector"].value_lengths().to_numpy()
             for width, (audited, vectors) in sent.value.items():
                 rows = pa.Table.from_batches([batch]).filter(pa.array(widths == width))
                 if rows.num_rows:
