@@ -22,21 +22,21 @@ def flag(condition: Column) -> Column:
 
 
 def day_number(step: str | Column) -> Column:
-    """Synthetic day of an elapsed hour: (step - 1) / 24 truncated toward zero, plus 1."""
-    c = F.col(step) if isinstance(step, str) else step
-    return _trunc_div(c - F.lit(1), HOURS_PER_DAY) + F.lit(1)
+    """Synthetic day of an elapsed hour: (step - 1) / 24 truncated toward zero, plus 1.
+
+    Exact for all 64-bit steps but the smallest, which has no hour before it and gives NULL.
+    """
+    return F.call_function("div", _hours_before(step), F.lit(HOURS_PER_DAY)) + F.lit(1)
 
 
 def hour_of_day(step: str | Column) -> Column:
     """Hour within the day: remainder of (step - 1) / 24 with the sign of the dividend."""
-    c = F.col(step) if isinstance(step, str) else step
-    return (c - F.lit(1)) % F.lit(HOURS_PER_DAY)
+    return _hours_before(step) % F.lit(HOURS_PER_DAY)
 
 
-def _trunc_div(c: Column, divisor: int) -> Column:
-    # Exact integer division that truncates toward zero: subtracting the
-    # (dividend-signed) remainder leaves an exact multiple of the divisor.
-    return ((c - c % F.lit(divisor)) / F.lit(divisor)).cast("long")
+def _hours_before(step: str | Column) -> Column:
+    c = F.col(step) if isinstance(step, str) else step
+    return F.try_subtract(c.cast("long"), F.lit(1).cast("long"))
 
 
 def account_type(account: str | Column) -> Column:
@@ -49,10 +49,27 @@ def account_type(account: str | Column) -> Column:
     )
 
 
-def exact_money_sum(amount: str | Column) -> Column:
-    """Sum of two-decimal money amounts, added exactly and returned as a double."""
+def money_parts(amount: str | Column) -> tuple[Column, Column]:
+    """The amount as an exact decimal, or else as a double when the decimal type cannot hold it."""
     c = F.col(amount) if isinstance(amount, str) else amount
-    return F.sum(c.try_cast(MONEY_SUM_TYPE)).cast("double")
+    exact = c.try_cast(MONEY_SUM_TYPE)
+    fits = F.coalesce(exact.cast("double") == c, F.lit(False))
+    return F.when(fits, exact), F.when(~fits, c)
+
+
+def money_total(exact: Column, rest: Column) -> Column:
+    """Total of the summed parts as a double; NULL only when both are."""
+    return F.coalesce(exact.cast("double") + rest, exact.cast("double"), rest)
+
+
+def exact_money_sum(amount: str | Column) -> Column:
+    """Sum of all non-NULL amounts as a double.
+
+    Two-decimal amounts are added exactly; amounts too large or too fine for that are
+    added as doubles, so none is left out or rounded away.
+    """
+    exact, rest = money_parts(amount)
+    return money_total(F.sum(exact), F.sum(rest))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -73,9 +73,15 @@ def score_label_counts(mart: DataFrame) -> DataFrame:
     return mart.groupBy("risk_score", "is_fraud").agg(F.count(F.lit(1)).alias("txns"))
 
 
+def _with_empty_count(counts: DataFrame) -> DataFrame:
+    """Add a row that counts nothing, so that a sweep has all its rows even without payments."""
+    nothing = [F.lit(0 if f.name == "txns" else None).cast(f.dataType).alias(f.name) for f in counts.schema]
+    return counts.union(counts.sparkSession.range(1).select(*nothing))
+
+
 def threshold_sweep(mart: DataFrame, thresholds: Sequence[int] = DEFAULT_THRESHOLDS) -> DataFrame:
     """tp, fp, fn, tn, recall and precision of ``risk_score >= t`` for each threshold."""
-    counts = score_label_counts(mart)
+    counts = _with_empty_count(score_label_counts(mart))
     fanned = counts.withColumn(
         "threshold", F.explode(F.array(*[F.lit(int(t)).cast("long") for t in thresholds]))
     )
@@ -163,7 +169,7 @@ def rule_grid_sweep(
 ) -> DataFrame:
     """Confusion counts, recall and precision for every (minimum, threshold) pair."""
     ordered = sorted(float(m) for m in minima)
-    counts = _rank_counts(features, ordered)
+    counts = _with_empty_count(_rank_counts(features, ordered))
     grid = F.array(
         *[
             F.struct(
@@ -190,7 +196,7 @@ def tune_large_amount_limit(
 ) -> DataFrame:
     """The candidate minimum with the best F1 at the threshold; ties go to the larger minimum."""
     ordered = sorted(float(m) for m in candidates)
-    counts = _rank_counts(features, ordered)
+    counts = _with_empty_count(_rank_counts(features, ordered))
     grid = F.array(
         *[
             F.struct(F.lit(m).alias("large_amount_minimum"), F.lit(i + 1).alias("minimum_rank"))
@@ -258,7 +264,7 @@ def balance_error_rule_candidate(features: DataFrame, cutoffs: Sequence[float] =
         reach = reach + flag(F.col("error_balance_dest") >= F.lit(c))
     counts = features.groupBy(reach.cast("long").alias("reach"), "is_fraud").agg(F.count(F.lit(1)).alias("txns"))
     grid = F.array(*[F.struct(F.lit(c).alias("cutoff"), F.lit(i + 1).alias("rank")) for i, c in enumerate(ordered)])
-    fanned = counts.select("*", F.inline(grid))
+    fanned = _with_empty_count(counts).select("*", F.inline(grid))
     swept = fanned.groupBy("cutoff").agg(
         *confusion_cells(F.col("reach") >= F.col("rank"), F.col("is_fraud"), F.col("txns"))
     )
@@ -295,7 +301,7 @@ def rules_with_balance_error(
             for t in thresholds
         ]
     )
-    fanned = counts.select("*", F.inline(grid))
+    fanned = _with_empty_count(counts).select("*", F.inline(grid))
     score = F.col("z") + F.col("o") + F.col("l") + F.col("w") * F.col("e")
     swept = fanned.groupBy("scoring", "threshold").agg(
         *confusion_cells(score >= F.col("threshold"), F.col("is_fraud"), F.col("txns"))

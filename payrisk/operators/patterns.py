@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payrisk.functions.columns import count_where, day_number, ratio
+from payrisk.functions.columns import count_where, day_number, money_parts, money_total, ratio
 from payrisk.operators.staging import STAGED_TRANSACTIONS_SQL, TRANSACTION_FEATURES_SQL
 from payrisk.schema import STRUCTURING_HIGH, STRUCTURING_LOW, STRUCTURING_MIN_COUNT, TRANSACTION_TYPES
 from payrisk.sources.sinks import checkpoint_dir
@@ -296,11 +296,13 @@ def mule_fan_in(features: DataFrame, min_origins: int = 3) -> DataFrame:
     rows in one task.
     """
     day = day_number("step_hour").alias("day_number")
+    exact, rest = money_parts("amount")
     per_origin = features.where(F.col("dest_account").isNotNull() & F.col("origin_account").isNotNull()).groupBy(
         "dest_account", day, "origin_account"
     ).agg(
         F.count(F.lit(1)).alias("payments"),
-        F.sum(F.col("amount").try_cast("decimal(26,2)")).alias("amount"),
+        F.sum(exact).alias("exact"),
+        F.sum(rest).alias("rest"),
         F.count_if(F.col("is_fraud") == 1).alias("frauds"),
     )
     return (
@@ -308,7 +310,7 @@ def mule_fan_in(features: DataFrame, min_origins: int = 3) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("distinct_origins"),
             F.sum("payments").alias("payments"),
-            F.sum("amount").cast("double").alias("amount_received"),
+            money_total(F.sum("exact"), F.sum("rest")).alias("amount_received"),
             F.sum("frauds").alias("fraud_payments"),
         )
         .where(F.col("distinct_origins") >= min_origins)

@@ -119,9 +119,12 @@ def clustered_filter_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_keep_fraud(
     spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """Store a repeatable sample keeping every fraud row and a share of the others; return it read back."""
+    """Store a repeatable sample keeping every fraud row and a share of the others; return it read back.
+
+    The sample's folder is laid out like a dataset folder, so every job can run on it.
+    """
     sample = sampling.sample_keep_positives(_raw(spark, data_dir), fraction, seed)
-    return write_table(sample, _store(spark, data_dir, "sample/raw_transactions")).select(*RAW_COLUMNS)
+    return write_table(sample, _store(spark, data_dir, "sample/raw_transactions.parquet")).select(*RAW_COLUMNS)
 
 
 # Landing -------------------------------------------------------------------------------------

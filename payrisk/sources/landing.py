@@ -1,8 +1,7 @@
 """Landing CSV export files: parsing, re-deliveries, audit and incremental loads.
 
 Each landed file arrives as rows of text lines. A line is parsed entirely with
-JVM-side expressions: a regular expression checks RFC 4180 quoting and splits
-the fields, and every numeric field must match a strict pattern before it is
+JVM-side expressions: the line is split by RFC 4180 quoting, and every numeric field must match a strict pattern before it is
 converted. Lines that do not parse go to quarantine with a reason.
 
 A file can be delivered again under the same name; the delivery with the
@@ -22,11 +21,9 @@ from pyspark.sql.utils import AnalysisException
 from payrisk.functions.columns import text_to_double, text_to_long
 from payrisk.schema import RAW_SCHEMA
 
-# One CSV field: quoted (with "" as an escaped quote) or unquoted without quotes or commas.
-_FIELD = r'"(?:[^"]|"")*"|[^,"]*'
-# A whole line, with a leading comma added so every field is preceded by one.
-_LINE = rf"^(?:,(?:{_FIELD}))+\z"
-_EACH_FIELD = rf",({_FIELD})"
+# Stands between fields while a line is split. Where a line holds one of these two
+# characters itself, it is written as the second with a letter after it.
+_BETWEEN, _ESCAPE = "\x01", "\x02"
 
 INTEGER_FIELDS = ("step", "isFraud", "isFlaggedFraud")
 MONEY_FIELDS = ("amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest")
@@ -77,17 +74,34 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 
 def split_fields(text: Column) -> Column:
-    """The unquoted fields of a well-formed line; NULL when the quoting is malformed."""
-    prefixed = F.concat(F.lit(","), text)
-    raw = F.regexp_extract_all(prefixed, F.lit(_EACH_FIELD), 1)
-    unquoted = F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"'),
-            F.regexp_replace(f.substr(F.lit(2), F.length(f) - F.lit(2)), '""', '"'),
-        ).otherwise(f),
+    """The unquoted fields of a well-formed line; NULL when the quoting is malformed.
+
+    Splits at quotes first: every second part is quoted, and only commas outside
+    quotes separate fields. No pattern repeats a group, so a line may have any
+    length and any number of fields.
+    """
+    escaped = F.replace(F.replace(text, F.lit(_ESCAPE), F.lit(_ESCAPE + "b")), F.lit(_BETWEEN), F.lit(_ESCAPE + "a"))
+    return F.get(F.transform(F.array(F.split(escaped, '"')), _fields_of_parts), 0)
+
+
+def _fields_of_parts(parts: Column) -> Column:
+    last = F.size(parts) - 1
+
+    def joins(part: Column, i: Column) -> Column:
+        # An unquoted part touches a quote only with a comma; an empty one between quotes is an escaped quote.
+        after_quote = (i == 0) | part.startswith(",") | (part == "")
+        before_quote = (i == last) | part.endswith(",") | (part == "")
+        return (i % 2 == 1) | (after_quote & before_quote)
+
+    def plain(part: Column, i: Column) -> Column:
+        escaped_quote = (part == "") & (i > 0) & (i < last)
+        return F.when(i % 2 == 1, part).when(escaped_quote, '"').otherwise(F.replace(part, F.lit(","), F.lit(_BETWEEN)))
+
+    fields = F.transform(
+        F.split(F.array_join(F.transform(parts, plain), ""), _BETWEEN),
+        lambda f: F.replace(F.replace(f, F.lit(_ESCAPE + "a"), F.lit(_BETWEEN)), F.lit(_ESCAPE + "b"), F.lit(_ESCAPE)),
     )
-    return F.when(prefixed.rlike(_LINE), unquoted)
+    return F.when((last % 2 == 0) & F.forall(F.transform(parts, joins), lambda ok: ok), fields)
 
 
 def _typed_fields(fields: Column) -> Column:
@@ -232,6 +246,10 @@ def delivery_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+# A batch's key holds the number of snapshots before it, then its own number.
+_GENERATION_BITS = 32
+
+
 class LandingStore:
     """Landed batches of parsed lines plus a manifest of the deliveries each batch holds.
 
@@ -293,13 +311,22 @@ class LandingStore:
     def committed_deliveries(self) -> DataFrame:
         return self.manifest().select("delivery_id").distinct()
 
+    def _generation(self) -> int:
+        """How many snapshots were written so far."""
+        return max(self.snapshot(), 0) >> _GENERATION_BITS
+
     def next_batch(self) -> int:
-        """One more than the largest committed batch or snapshot key (0 for an empty store)."""
+        """The first batch number not used since the latest snapshot (0 for an empty store)."""
         top = self.manifest().agg(F.max("batch")).first()[0]
-        return max(-1 if top is None else int(top), self.snapshot()) + 1
+        return 0 if top is None else int(top) % (1 << _GENERATION_BITS)
 
     def land(self, lines: DataFrame, batch: int) -> None:
-        """Parse and store the deliveries in ``lines`` as batch ``batch``, then commit it."""
+        """Parse and store the deliveries in ``lines`` as batch ``batch``, then commit it.
+
+        Keys count batches within the generation that the latest snapshot began, so a
+        stream's own batch numbers never meet a snapshot's key.
+        """
+        batch = (self._generation() << _GENERATION_BITS) + int(batch) + 1
         parsed = parse_payment_lines(lines).withColumn("batch", F.lit(int(batch)).cast("long"))
         parsed.select(*self._LINES_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
             f"{self.root}/lines/{int(batch)}"
@@ -317,7 +344,7 @@ class LandingStore:
         its marker, the merge leaves the store as it was.
         """
         since = self.snapshot()
-        snap = self.next_batch()
+        snap = self._next_snapshot()
         incoming = parse_payment_lines(lines).withColumn("batch", F.lit(snap).cast("long"))
         incoming_manifest = delivery_manifest(lines).withColumn("batch", F.lit(snap).cast("long"))
         return self._write_snapshot(
@@ -335,7 +362,10 @@ class LandingStore:
         A compaction stopped before its marker leaves the store as it was.
         """
         since = self.snapshot()
-        return self._write_snapshot(self.next_batch(), self._committed_lines(since), self.manifest(since))
+        return self._write_snapshot(self._next_snapshot(), self._committed_lines(since), self.manifest(since))
+
+    def _next_snapshot(self) -> int:
+        return (self._generation() + 1) << _GENERATION_BITS
 
     def _write_snapshot(self, snap: int, lines: DataFrame, manifest: DataFrame) -> int:
         current = self._resolve(lines, manifest).withColumn("batch", F.lit(snap).cast("long"))

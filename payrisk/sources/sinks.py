@@ -38,7 +38,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         )
     local = tempfile.mkdtemp(prefix="payrisk-checkpoints-")
     sc.setCheckpointDir(local)
-    spark.conf.set(CHECKPOINT_CONF, local)
     return local
 
 
