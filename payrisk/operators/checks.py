@@ -101,6 +101,12 @@ def quarantine_staging_rows(stg: DataFrame) -> DataFrame:
     )
 
 
+def split_staged(stg: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Staged rows that pass all staging checks, and the others with the checks they fail as ``reasons``."""
+    reasons = failed_checks(STAGING_CHECKS)
+    return stg.where(F.size(reasons) == 0), stg.where(F.size(reasons) > 0).withColumn("reasons", reasons)
+
+
 def _orphan_keys(fact: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     # Fact rows per key first (partial aggregation), then the keys the parent
     # lacks: the fact itself is never shuffled to find orphans.

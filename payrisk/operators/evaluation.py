@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.columns import day_number, flag, ratio
+from payrisk.functions.columns import day_number, flag, money_parts, money_total, ratio
 from payrisk.operators.scoring import (
     SUSPICIOUS_ACTIVITY_SQL,
     RISK_SCORE_SQL,
@@ -22,7 +22,7 @@ from payrisk.operators.scoring import (
     zero_dest_balance,
 )
 from payrisk.operators.staging import TRANSACTION_FEATURES_SQL
-from payrisk.schema import SUSPICIOUS_THRESHOLD
+from payrisk.schema import FRAUD_BEARING_TYPES, SUSPICIOUS_THRESHOLD
 
 DEFAULT_THRESHOLDS = (2, 3)
 GRID_MINIMA = (50000.0, 100000.0, 200000.0, 500000.0, 1000000.0)
@@ -121,6 +121,47 @@ def rule_hit_rates(mart: DataFrame) -> DataFrame:
     )
 
 
+def detector_scoreboard(mart: DataFrame) -> DataFrame:
+    """What every score threshold, rule and the legacy flag catch, miss and cost, per payment type.
+
+    All types and detectors have a row, with zeros where nothing counts. Payments
+    whose label is neither 0 nor 1 count only as alerts.
+    """
+    flags = [r.flag_column for r in rules()]
+    legacy = F.coalesce(F.col("is_flagged_fraud") == 1, F.lit(False)).alias("legacy")
+    exact, rest = money_parts("amount")
+    counts = mart.groupBy("transaction_type", "risk_score", *flags, legacy, "is_fraud").agg(
+        F.count(F.lit(1)).alias("txns"), F.sum(exact).alias("exact"), F.sum(rest).alias("rest")
+    )
+    no_payments = counts.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(t) for t in FRAUD_BEARING_TYPES])).alias("transaction_type")
+    )
+    detectors = [(f"score_{t}", F.col("risk_score") >= t) for t in GRID_THRESHOLDS]
+    detectors += [(r.name, F.col(r.flag_column) == 1) for r in rules()]
+    detectors += [("legacy_flag", F.col("legacy"))]
+    fired = F.array(*[F.struct(F.lit(n).alias("detector"), fires.alias("fires")) for n, fires in detectors])
+    fanned = counts.unionByName(no_payments, allowMissingColumns=True).select("*", F.inline(fired))
+    fires = F.col("fires")
+    caught, missed = fires & (F.col("is_fraud") == 1), ~fires & (F.col("is_fraud") == 1)
+
+    def txns(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("txns"))), F.lit(0))
+
+    def amount(condition: Column) -> Column:
+        total = money_total(F.sum(F.when(condition, F.col("exact"))), F.sum(F.when(condition, F.col("rest"))))
+        return F.coalesce(total, F.lit(0.0))
+
+    board = fanned.groupBy("transaction_type", "detector").agg(
+        txns(fires).alias("alerts"),
+        txns(fires & (F.col("is_fraud") == 0)).alias("false_alarms"),
+        txns(caught).alias("caught"),
+        txns(missed).alias("missed"),
+        amount(caught).alias("amount_caught"),
+        amount(missed).alias("amount_missed"),
+    )
+    return board.withColumn("alerts_per_caught", ratio(F.col("alerts"), F.col("caught")))
+
+
 def legacy_flag_evaluation(mart: DataFrame) -> DataFrame:
     """The legacy system flag and the rule-based flag, scored against the label."""
     label = F.col("is_fraud")
@@ -451,3 +492,28 @@ from (
 ) c
 order by scoring, threshold
 """
+
+_DETECTORS_SQL = ", ".join(
+    f"('{name}', {fires})"
+    for name, fires in (
+        ("score_1", "risk_score >= 1"),
+        ("score_2", "risk_score >= 2"),
+        ("score_3", "risk_score >= 3"),
+        ("zero_dest_balance", "flag_zero_dest_balance = 1"),
+        ("origin_emptied", "flag_origin_emptied = 1"),
+        ("large_amount", "flag_large_amount = 1"),
+        ("legacy_flag", "coalesce(is_flagged_fraud = 1, false)"),
+    )
+)
+
+DETECTOR_SCOREBOARD_SQL = f"""
+select transaction_type, detector, count(*) filter (where fires) as alerts,
+       count(*) filter (where fires and is_fraud = 0) as false_alarms,
+       count(*) filter (where fires and is_fraud = 1) as caught,
+       count(*) filter (where not fires and is_fraud = 1) as missed,
+       coalesce(sum(amount) filter (where fires and is_fraud = 1), 0) as amount_caught,
+       coalesce(sum(amount) filter (where not fires and is_fraud = 1), 0) as amount_missed,
+       count(*) filter (where fires) / nullif(count(*) filter (where fires and is_fraud = 1), 0) as alerts_per_caught
+from ({SUSPICIOUS_ACTIVITY_SQL}) mart, lateral (values {_DETECTORS_SQL}) d(detector, fires)
+group by transaction_type, detector
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.columns import count_where, ratio, rounded_ratio
+from payrisk.functions.columns import count_where, day_number, exact_money_sum, ratio, rounded_ratio
 from payrisk.operators.staging import STAGED_TRANSACTIONS_SQL
 from payrisk.operators.star import (
     DIM_ACCOUNTS_SQL,
@@ -184,6 +184,23 @@ def count_of_type(df: DataFrame, transaction_type: str = "TRANSFER", column: str
     return df.where(F.col(column) == F.lit(transaction_type)).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def restated_figures(fact: DataFrame) -> DataFrame:
+    """Payments, frauds and flags per day as first reported and as they stand now.
+
+    ``fact`` holds the payments of both states; ``is_first`` and ``is_current`` tell to
+    which of them each row belongs.
+    """
+    fraud = F.col("is_fraud") == 1
+    states = ("first", "current")
+    measures = [F.count_if(F.col(f"is_{s}")).alias(f"{s}_txns") for s in states]
+    measures += [F.count_if(F.col(f"is_{s}") & fraud).alias(f"{s}_frauds") for s in states]
+    measures += [F.count_if(F.col(f"is_{s}") & F.col("is_suspicious")).alias(f"{s}_flagged") for s in states]
+    for s in states:
+        total = exact_money_sum(F.when(F.col(f"is_{s}") & fraud, F.col("amount")))
+        measures.append(F.coalesce(total, F.lit(0.0)).alias(f"{s}_fraud_amount"))
+    return fact.groupBy(day_number("step_hour").alias("day_number")).agg(*measures)
+
+
 # DuckDB SQL stating the expected result for the reports above, with default parameters.
 LOAD_SUMMARY_SQL = """
 select count(*) as row_count, cast(sum(isFraud) as bigint) as frauds from raw_transactions

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from payrisk.schema import FRAUD_BEARING_TYPES, STAGED_NAMES
 
 
-def stage(raw: DataFrame) -> DataFrame:
-    """Rename the 11 raw columns to their staged names; no cast, no filter."""
-    return raw.select(*[F.col(src).alias(dst) for src, dst in STAGED_NAMES])
+def stage(raw: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Rename the 11 raw columns to their staged names; no cast, no filter. ``keys`` stay in front."""
+    return raw.select(*keys, *[F.col(src).alias(dst) for src, dst in STAGED_NAMES])
 
 
 def keep_types(stg: DataFrame, types: Sequence[str] = FRAUD_BEARING_TYPES) -> DataFrame:

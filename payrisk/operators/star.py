@@ -7,6 +7,8 @@ so a hot account or type never lands in one task as raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from payrisk.operators.joins import join_checked
 from payrisk.operators.scoring import SUSPICIOUS_ACTIVITY_SQL
 from payrisk.operators.staging import STAGED_TRANSACTIONS_SQL
 from payrisk.schema import FIRST_STEP, LAST_STEP
+from payrisk.sources.sinks import checkpointed
 
 FACT_COLUMNS = (
     "step_hour",
@@ -40,9 +43,9 @@ FACT_COLUMNS = (
 )
 
 
-def fact_transactions(mart: DataFrame) -> DataFrame:
-    """One row per scored payment: keys, measures, flags and the label."""
-    return mart.select(*FACT_COLUMNS)
+def fact_transactions(mart: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per scored payment: keys, measures, flags and the label, after any extra ``keys``."""
+    return mart.select(*keys, *FACT_COLUMNS)
 
 
 def with_time_parts(df: DataFrame, step: str = "step_hour") -> DataFrame:
@@ -106,10 +109,11 @@ def fact_wide(fact: DataFrame, time_dim: DataFrame, account_dim: DataFrame, type
 
     The time and type dimensions hold one row per hour or type seen; they are
     broadcast after a row-count check, so the fact is shuffled only for the
-    account dimension, which grows with the data.
+    account dimension, which grows with the data. That dimension is stored first: only
+    then does adaptive execution split an account with very many payments in the join.
     """
     times = time_dim.select("step_hour", "day_number", "hour_of_day")
-    accounts = account_dim.select("origin_account", "account_type", "suspicious_rate")
+    accounts = checkpointed(account_dim.select("origin_account", "account_type", "suspicious_rate"))
     types = type_dim.select("transaction_type", F.col("fraud_rate").alias("type_fraud_rate"))
     with_time = join_checked(fact, times, "step_hour", "left")
     with_type = join_checked(with_time, types, "transaction_type", "left")

@@ -13,7 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.functions.columns import ratio
+
 PAGE_HIT_TYPE = "PAGE"
+# Pages a customer passes when paying, in order.
+PAYMENT_STEPS = ("/payments/new", "/payments/confirm", "/payments/receipt")
 
 
 def sessions_in_range(sessions: DataFrame, lo: str, hi: str) -> DataFrame:
@@ -119,6 +123,33 @@ def heavy_hitter_pages(sessions: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
+def payment_funnel(sessions: DataFrame, steps: tuple[str, str, str] = PAYMENT_STEPS) -> DataFrame:
+    """Sessions that start, confirm and complete a payment, per shard day and channel.
+
+    A step counts when its page is viewed after a view that reached the step before.
+    Query strings and fragments of a page are ignored. A session exported twice counts
+    once, and a session without hits counts as a session.
+    """
+    types, paths = F.col("hits.type"), F.col("hits.page.pagePath")
+    views = F.transform(
+        types,
+        lambda t, i: F.when(
+            t == PAGE_HIT_TYPE, F.substring_index(F.substring_index(F.get(paths, i), "?", 1), "#", 1)
+        ),
+    )
+    pages = F.array(*[F.lit(s) for s in steps])
+    # Going through the views once, each one that shows the next step's page moves one step on.
+    reached = F.aggregate(views, F.lit(0), lambda n, page: F.when(page == F.get(pages, n), n + 1).otherwise(n))
+    counted = sessions.select(
+        "session_id", "shard_day", "channel", F.coalesce(reached, F.lit(0)).alias("reached")
+    ).distinct()
+    funnel = counted.groupBy("shard_day", "channel").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.count_if(F.col("reached") >= n).alias(c) for n, c in enumerate(("started", "confirmed", "completed"), 1)],
+    )
+    return funnel.withColumn("completion_rate", ratio(F.col("completed"), F.col("started")))
+
+
 # DuckDB SQL stating the expected result for the exactly defined session queries.
 _PAGE_VIEWS_SQL = """
 select shard_day, h.page.pagePath as page
@@ -152,3 +183,20 @@ select page, hits from (
   select page, count(*) as hits, sum(count(*)) over () as total from ({_PAGE_VIEWS_SQL}) v group by page) c
 where page is not null and hits >= 0.01 * total
 """
+
+PAYMENT_FUNNEL_SQL = """
+with s as (select distinct session_id, shard_day, channel, hits from web_sessions),
+v as (
+  select session_id, i, regexp_extract(hits[i].page.pagePath, '^[^?#]*') as page
+  from (select session_id, hits, unnest(range(1, len(hits) + 1)) as i from s) h
+  where hits[i].type = 'PAGE' and hits[i].page.pagePath is not null),
+a as (select session_id, min(i) as place from v where page = '/payments/new' group by session_id),
+b as (select session_id, min(i) as place from v join a using (session_id)
+      where page = '/payments/confirm' and i > place group by session_id),
+c as (select session_id, min(i) as place from v join b using (session_id)
+      where page = '/payments/receipt' and i > place group by session_id)
+select shard_day, channel, count(*) as sessions, count(a.place) as started, count(b.place) as confirmed,
+       count(c.place) as completed, count(c.place) / nullif(count(a.place), 0) as completion_rate
+from s left join a using (session_id) left join b using (session_id) left join c using (session_id)
+group by shard_day, channel
+"""

@@ -13,9 +13,20 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.operators import checks, classifier, evaluation, patterns, reports, sampling, scoring, star, web
+from payrisk.operators import (
+    checks,
+    classifier,
+    evaluation,
+    investigation,
+    patterns,
+    reports,
+    sampling,
+    scoring,
+    star,
+    web,
+)
 from payrisk.operators.staging import keep_types, stage, transaction_features
-from payrisk.plans.refresh import refresh_dashboards, refresh_marts as build_marts
+from payrisk.plans.refresh import build_from_clean_rows, refresh_dashboards, refresh_marts as build_marts
 from payrisk.schema import (
     LARGE_AMOUNT_MINIMUM,
     RAW_COLUMNS,
@@ -127,6 +138,14 @@ def sample_keep_fraud(
     return write_table(sample, _store(spark, data_dir, "sample/raw_transactions.parquet")).select(*RAW_COLUMNS)
 
 
+def marts_from_sample(
+    spark: SparkSession, data_dir: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
+) -> DataFrame:
+    """Build and store all marts from the stored fraud-keeping sample; returns the stored fact."""
+    sample = sample_keep_fraud(spark, data_dir, fraction, seed)
+    return build_from_clean_rows(sample, _store(spark, data_dir, "sample/marts"))
+
+
 # Landing -------------------------------------------------------------------------------------
 
 
@@ -155,6 +174,28 @@ def land_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.current_rows()
 
 
+def marts_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store all marts from the landed files; every fact row names its delivery and line."""
+    lines = _lines(spark, data_dir)
+    current = landing_ops.first_and_current(lines).where("is_current").select("delivery_id")
+    parsed = landing_ops.parse_payment_lines(lines).join(current, "delivery_id", "left_semi")
+    parsed = write_table(parsed, _store(spark, data_dir, "files/parsed_lines"))
+    write_table(landing_ops.quarantined_rows(parsed), _store(spark, data_dir, "files/quarantine"))
+    rows = landing_ops.parsed_rows(parsed)
+    return build_from_clean_rows(rows, _store(spark, data_dir, "files/marts"), keys=("delivery_id", "line_number"))
+
+
+def restated_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, payments, frauds and flags as first reported and after files were delivered again."""
+    lines = _lines(spark, data_dir)
+    versions = ("is_first", "is_current")
+    rows = landing_ops.parsed_rows(landing_ops.parse_payment_lines(lines)).join(
+        landing_ops.first_and_current(lines), "delivery_id"
+    )
+    clean, _ = checks.split_staged(stage(rows, versions))
+    return reports.restated_figures(scoring.suspicious_activity(transaction_features(clean)))
+
+
 def landed_vs_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per elapsed hour, rows landed from the export files (current deliveries) against loaded raw rows."""
     return landing_ops.landed_vs_loaded(landing_ops.apply_redeliveries(_lines(spark, data_dir)), _raw(spark, data_dir))
@@ -449,6 +490,12 @@ def tune_large_amount_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.tune_large_amount_limit(_features(spark, data_dir))
 
 
+def detector_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each rule, score threshold and the legacy flag catch, miss and cost in alerts, per type."""
+    board = evaluation.detector_scoreboard(materialize_table(spark, data_dir))
+    return write_table(board, _store(spark, data_dir, "detector_scoreboard"))
+
+
 def legacy_flag_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The legacy system flag and the rule-based flag, scored against the label."""
     return evaluation.legacy_flag_evaluation(_mart(spark, data_dir))
@@ -555,6 +602,23 @@ def structuring(
     return patterns.structuring(_stg(spark, data_dir), lo, hi, min_count)
 
 
+def investigation_cases(
+    spark: SparkSession, data_dir: str, quiet_hours: int = investigation.QUIET_HOURS
+) -> DataFrame:
+    """Each account's suspicious payments grouped into cases separated by quiet periods."""
+    return investigation.investigation_cases(_fact(spark, data_dir), quiet_hours)
+
+
+def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts connected through fraud-labelled payments, with the size of their ring."""
+    return investigation.fraud_rings(_fact(spark, data_dir))
+
+
+def account_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scored payment with its origin account's behaviour in earlier hours."""
+    return investigation.account_history_features(_fact(spark, data_dir), _stg(spark, data_dir))
+
+
 def alert_to_fraud_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per structuring alert, the account's first fraud-labelled hour and the lag from the alert."""
     return patterns.alert_to_fraud_lag(_stg(spark, data_dir))
@@ -603,6 +667,11 @@ def top_pages_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return web.top_pages_in_range(_sessions(spark, data_dir), SHARD_LO, SHARD_HI)
 
 
+def payment_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions that start, confirm and complete a payment, per daily shard and channel."""
+    return web.payment_funnel(_sessions(spark, data_dir))
+
+
 def page_hits_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views per page and daily shard."""
     return web.page_hits_by_day(_sessions(spark, data_dir))

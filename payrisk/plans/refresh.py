@@ -9,16 +9,23 @@ outcome is reported as one row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from payrisk.operators import reports
-from payrisk.operators.checks import RELATIONSHIPS, relationship_check_counts, staging_check_counts
+from payrisk.operators.checks import (
+    RELATIONSHIPS,
+    relationship_check_counts,
+    split_staged,
+    staging_check_counts,
+)
 from payrisk.operators.scoring import suspicious_activity
 from payrisk.operators.staging import stage, transaction_features
 from payrisk.operators.star import dim_accounts, dim_time, dim_transaction_types, fact_transactions
 from payrisk.schema import LARGE_AMOUNT_MINIMUM, SUSPICIOUS_THRESHOLD
-from payrisk.sources.sinks import publish_view, write_table
+from payrisk.sources.sinks import publish_view, read_table, write_table
 
 OUTCOME_SCHEMA = T.StructType(
     [
@@ -61,12 +68,44 @@ def refresh_marts(
         outcomes += [(m, "model", None, "skipped") for m in DOWNSTREAM_MODELS]
         outcomes += [(name, "check", None, "skipped") for name, _ in RELATIONSHIPS]
         return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
+    outcomes += _build_models(stg, store, large_amount_minimum, threshold)
+    return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
 
-    features = publish_view(transaction_features(stg), "int_transactions_features")
+
+def build_from_clean_rows(
+    raw: DataFrame,
+    store: str,
+    keys: Sequence[str] = (),
+    large_amount_minimum: float = LARGE_AMOUNT_MINIMUM,
+    threshold: int = SUSPICIOUS_THRESHOLD,
+) -> DataFrame:
+    """Build the star schema from the rows that pass the staging checks; returns the stored fact.
+
+    Rejected rows go to ``staging_rejects`` with their reasons, and the outcome of each
+    model and relationship check to ``build_report``. ``keys`` are extra columns of
+    ``raw`` that the stored mart and fact carry along, to trace a payment to its source.
+    """
+    clean, rejected = split_staged(stage(raw, keys))
+    write_table(rejected, f"{store}/staging_rejects")
+    stg = write_table(clean, f"{store}/stg_transactions")
+    publish_view(stg.drop(*keys), STAGED_MODEL)
+    outcomes = [(STAGED_MODEL, "model", stg.count(), "built")]
+    outcomes += _build_models(stg, store, large_amount_minimum, threshold, keys)
+    write_table(stg.sparkSession.createDataFrame(outcomes, OUTCOME_SCHEMA), f"{store}/build_report")
+    return read_table(stg.sparkSession, f"{store}/fct_transactions")
+
+
+def _build_models(
+    stg: DataFrame, store: str, large_amount_minimum: float, threshold: int, keys: Sequence[str] = ()
+) -> list[tuple]:
+    """Build all models on ``stg`` and run the relationship checks; one outcome each."""
+    outcomes: list[tuple] = []
+    features = transaction_features(stg)
+    publish_view(features.drop(*keys), "int_transactions_features")
     mart = write_table(
         suspicious_activity(features, large_amount_minimum, threshold), f"{store}/mart_suspicious_activity"
     )
-    fact = write_table(fact_transactions(mart), f"{store}/fct_transactions")
+    fact = write_table(fact_transactions(mart, keys), f"{store}/fct_transactions")
     times = publish_view(dim_time(stg), "dim_time")
     accounts = publish_view(dim_accounts(mart), "dim_accounts")
     types = publish_view(dim_transaction_types(stg), "dim_transaction_types")
@@ -82,7 +121,7 @@ def refresh_marts(
 
     for row in relationship_check_counts(fact, types, accounts, times).collect():
         outcomes.append((row.check_name, "check", row.failures, "pass" if row.failures == 0 else "fail"))
-    return spark.createDataFrame(outcomes, OUTCOME_SCHEMA)
+    return outcomes
 
 
 DASHBOARDS = (

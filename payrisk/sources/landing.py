@@ -63,14 +63,14 @@ def clean_text(line: Column) -> Column:
     return F.regexp_replace(line, r"\r\z", "")
 
 
+def holds_data() -> Column:
+    """True for lines other than the header (line 1) and empty ones."""
+    return (F.col("line_number") != 1) & (clean_text(F.col("line")) != F.lit(""))
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Distinct lines other than the header (line 1) and empty lines, with ``text``."""
-    text = clean_text(F.col("line"))
-    return (
-        distinct_lines(lines)
-        .withColumn("text", text)
-        .where((F.col("line_number") != 1) & (F.col("text") != F.lit("")))
-    )
+    return distinct_lines(lines).where(holds_data()).withColumn("text", clean_text(F.col("line")))
 
 
 def split_fields(text: Column) -> Column:
@@ -174,6 +174,20 @@ def current_deliveries(deliveries: DataFrame) -> DataFrame:
     return latest.select("file_name", F.col("latest.delivery_id").alias("delivery_id"))
 
 
+def first_and_current(lines: DataFrame) -> DataFrame:
+    """The first and the current delivery of each file, as ``delivery_id`` with ``is_first`` and ``is_current``."""
+    versions = delivery_manifest(lines).groupBy("file_name").agg(
+        F.min(F.struct("landed_at", "delivery_id"))["delivery_id"].alias("first"),
+        F.max(F.struct("landed_at", "delivery_id"))["delivery_id"].alias("current"),
+    )
+    each = versions.withColumn("delivery_id", F.explode(F.array_distinct(F.array("first", "current"))))
+    return each.select(
+        "delivery_id",
+        (F.col("delivery_id") == F.col("first")).alias("is_first"),
+        (F.col("delivery_id") == F.col("current")).alias("is_current"),
+    )
+
+
 def delivery_manifest(lines: DataFrame) -> DataFrame:
     """One row per delivery: delivery_id, file_name, landed_at (shared by all its lines)."""
     return lines.select("delivery_id", "file_name", "landed_at").distinct()
@@ -254,12 +268,11 @@ class LandingStore:
     """Landed batches of parsed lines plus a manifest of the deliveries each batch holds.
 
     A batch is written in two steps: its parsed and quarantined lines, then its
-    manifest rows. Readers only trust lines whose (batch, delivery) appears in
-    the manifest, so a batch stopped before its manifest is invisible, and
-    rewriting the same batch key replaces it. Current rows are resolved on
-    read: each file's latest delivery across all batches wins and each
-    (delivery_id, line_number) is kept once, so landing the same deliveries
-    again, in any order, changes nothing. ``compact`` writes a snapshot batch
+    manifest rows. Readers only see batches that the manifest names, so a
+    batch stopped before its manifest is invisible, and rewriting the same
+    batch key replaces it. A batch leaves out lines that others hold, so each (delivery_id, line_number) is stored once, and
+    readers only pick the lines of each file's latest delivery. Deliveries may
+    land in any order, in parts and repeatedly. ``compact`` writes a snapshot batch
     holding only current lines; reads then start from the latest snapshot.
     """
 
@@ -308,8 +321,18 @@ class LandingStore:
         start = self.snapshot() if since is None else since
         return self._live(self._read("manifest", self._MANIFEST_SCHEMA), start)
 
-    def committed_deliveries(self) -> DataFrame:
-        return self.manifest().select("delivery_id").distinct()
+    def line_keys(self, since: int) -> DataFrame:
+        """delivery_id and line_number of every committed line from snapshot ``since`` on."""
+        return self._committed_lines(since).select("delivery_id", "line_number")
+
+    def _without_stored(self, lines: DataFrame, batch: int) -> DataFrame:
+        """Lines that no committed batch other than ``batch`` holds."""
+        since = self.snapshot()
+        again = self.manifest(since).where(F.col("batch") != batch).join(lines, "delivery_id", "left_semi")
+        if again.isEmpty():
+            return lines
+        stored = self._committed_lines(since, but=batch)
+        return lines.join(stored, ["delivery_id", "line_number"], "left_anti")
 
     def _generation(self) -> int:
         """How many snapshots were written so far."""
@@ -326,8 +349,18 @@ class LandingStore:
         Keys count batches within the generation that the latest snapshot began, so a
         stream's own batch numbers never meet a snapshot's key.
         """
-        batch = (self._generation() << _GENERATION_BITS) + int(batch) + 1
-        parsed = parse_payment_lines(lines).withColumn("batch", F.lit(int(batch)).cast("long"))
+        key = self._key(batch)
+        self._store(self._without_stored(lines, key), key)
+
+    def land_pending(self, pending: DataFrame) -> None:
+        """Land lines known not to be stored yet (see ``pending_lines``) as the next batch."""
+        self._store(pending, self._key(self.next_batch()))
+
+    def _key(self, batch: int) -> int:
+        return (self._generation() << _GENERATION_BITS) + int(batch) + 1
+
+    def _store(self, lines: DataFrame, batch: int) -> None:
+        parsed = parse_payment_lines(lines).withColumn("batch", F.lit(batch).cast("long"))
         parsed.select(*self._LINES_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
             f"{self.root}/lines/{int(batch)}"
         )
@@ -345,7 +378,7 @@ class LandingStore:
         """
         since = self.snapshot()
         snap = self._next_snapshot()
-        incoming = parse_payment_lines(lines).withColumn("batch", F.lit(snap).cast("long"))
+        incoming = parse_payment_lines(self._without_stored(lines, snap)).withColumn("batch", F.lit(snap).cast("long"))
         incoming_manifest = delivery_manifest(lines).withColumn("batch", F.lit(snap).cast("long"))
         return self._write_snapshot(
             snap,
@@ -380,16 +413,21 @@ class LandingStore:
         )
         return snap
 
-    def _committed_lines(self, since: int) -> DataFrame:
-        lines = self._live(self._read("lines", self._LINES_SCHEMA), since)
-        return lines.join(self.manifest(since).select("batch", "delivery_id"), ["batch", "delivery_id"], "left_semi")
+    def _committed_lines(self, since: int, but: int | None = None) -> DataFrame:
+        """Lines of the committed batches, without batch ``but``.
+
+        Reads the folders of just these batches, so a batch can be replaced by a plan that
+        looks at all others.
+        """
+        batches = sorted(r.batch for r in self.manifest(since).select("batch").distinct().collect() if r.batch != but)
+        if not batches:
+            return self.spark.createDataFrame([], self._LINES_SCHEMA)
+        return self.spark.read.schema(self._LINES_SCHEMA).parquet(*[f"{self.root}/lines/{b}" for b in batches])
 
     @staticmethod
     def _resolve(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-        # Lines of each file's current delivery; the same delivery landed in two
-        # batches parses to equal rows.
         current = current_deliveries(manifest).select("delivery_id")
-        return lines.join(current, "delivery_id", "left_semi").drop("batch").distinct()
+        return lines.join(current, "delivery_id", "left_semi").drop("batch")
 
     def _current_lines(self, since: int | None = None) -> DataFrame:
         start = self.snapshot() if since is None else since
@@ -406,9 +444,13 @@ class LandingStore:
         )
 
 
-def pending_deliveries(lines: DataFrame, store: LandingStore) -> DataFrame:
-    """Lines of deliveries the store has not committed yet."""
-    return lines.join(store.committed_deliveries(), "delivery_id", "left_anti")
+def pending_lines(lines: DataFrame, store: LandingStore) -> DataFrame:
+    """Lines of deliveries that the store does not know, and late lines of its current ones."""
+    since = store.snapshot()
+    manifest = store.manifest(since)
+    new = lines.join(manifest, "delivery_id", "left_anti")
+    known = lines.where(holds_data()).join(current_deliveries(manifest), "delivery_id", "left_semi")
+    return new.unionByName(known.join(store.line_keys(since), ["delivery_id", "line_number"], "left_anti"))
 
 
 def land_next(lines: DataFrame, store: LandingStore, window_hours: int | None = None) -> bool:
@@ -420,7 +462,7 @@ def land_next(lines: DataFrame, store: LandingStore, window_hours: int | None =
     same deliveries pending, so the next run lands them under the same batch
     key, replacing the partial write.
     """
-    pending = pending_deliveries(lines, store)
+    pending = pending_lines(lines, store)
     if pending.select("delivery_id").limit(1).count() == 0:
         return False
     if window_hours is not None:
@@ -428,7 +470,7 @@ def land_next(lines: DataFrame, store: LandingStore, window_hours: int | None =
             (F.min("landed_at") + F.expr(f"INTERVAL {int(window_hours)} HOURS")).alias("cutoff")
         ).scalar()
         pending = pending.where(F.col("landed_at") < cutoff)
-    store.land(pending, store.next_batch())
+    store.land_pending(pending)
     return True
 
 
@@ -513,6 +555,49 @@ select dl.delivery_id, dl.file_name, dl.landed_at,
 from dl left join pl on dl.delivery_id = pl.delivery_id join cur on dl.file_name = cur.file_name
 """
 
+FACT_OF_FILES_SQL = f"""
+select *, risk_score >= 2 as is_suspicious from (
+  select *, flag_zero_dest_balance + flag_origin_emptied + flag_large_amount as risk_score from (
+    select delivery_id, line_number, file_name, landed_at, step as step_hour, nameOrig as origin_account,
+           type as transaction_type, nameDest as dest_account, amount,
+           newbalanceOrig + amount - oldbalanceOrg as error_balance_orig,
+           oldbalanceDest + amount - newbalanceDest as error_balance_dest,
+           coalesce(oldbalanceDest = 0 and newbalanceDest = 0, false)::bigint as flag_zero_dest_balance,
+           coalesce(newbalanceOrig = 0 and amount > 0, false)::bigint as flag_origin_emptied,
+           (amount >= 200000)::bigint as flag_large_amount, isFraud as is_fraud
+    from ({PARSED_LINES_SQL}) p
+    where parses and type in ('TRANSFER', 'CASH_OUT') and amount is not null and nameOrig is not null
+      and (isFraud is null or isFraud in (0, 1))) f) s
+"""
+
+_LATEST_SQL = "(landed_at, delivery_id) = max((landed_at, delivery_id)) over (partition by file_name)"
+_EARLIEST_SQL = "(landed_at, delivery_id) = min((landed_at, delivery_id)) over (partition by file_name)"
+_VERSIONS_SQL = f"""
+select delivery_id, {_EARLIEST_SQL} as is_first, {_LATEST_SQL} as is_current
+from (select distinct delivery_id, file_name, landed_at from payment_file_lines) d
+"""
+
+MARTS_FROM_FILES_SQL = f"""
+select delivery_id, line_number, step_hour, origin_account, transaction_type, dest_account, amount,
+       error_balance_orig, error_balance_dest, risk_score, flag_zero_dest_balance, flag_origin_emptied,
+       flag_large_amount, is_suspicious, is_fraud
+from ({FACT_OF_FILES_SQL}) f join ({_VERSIONS_SQL}) v using (delivery_id) where is_current
+"""
+
+RESTATED_FIGURES_SQL = f"""
+select cast(trunc((step_hour - 1) / 24) as bigint) + 1 as day_number,
+       count(*) filter (where is_first) as first_txns,
+       count(*) filter (where is_current) as current_txns,
+       count(*) filter (where is_first and is_fraud = 1) as first_frauds,
+       count(*) filter (where is_current and is_fraud = 1) as current_frauds,
+       count(*) filter (where is_first and is_suspicious) as first_flagged,
+       count(*) filter (where is_current and is_suspicious) as current_flagged,
+       coalesce(sum(amount) filter (where is_first and is_fraud = 1), 0) as first_fraud_amount,
+       coalesce(sum(amount) filter (where is_current and is_fraud = 1), 0) as current_fraud_amount
+from ({FACT_OF_FILES_SQL}) f join ({_VERSIONS_SQL}) v using (delivery_id) where is_first or is_current
+group by 1
+"""
+
 STEP_TEXT_CAST_SQL = """
 with d as (select distinct delivery_id, line_number, line from payment_file_lines),
 t as (select delivery_id, line_number, regexp_replace(line, '\\r$', '') as text from d)

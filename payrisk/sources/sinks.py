@@ -41,6 +41,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return local
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The same rows, stored in the session's checkpoint folder and read from there.
+
+    Later steps do not compute them again, and losing an executor costs only the tasks
+    it was running.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def store_root(spark: SparkSession) -> str:
     """Root folder of all stored tables for this session."""
     configured = spark.conf.get(STORE_CONF, None)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import duck, rows_of, sql_rows
-from payrisk.operators import checks, evaluation, patterns, reports, scoring, staging, star, web
+from payrisk.operators import checks, evaluation, investigation, patterns, reports, scoring, staging, star, web
 from payrisk.plans import jobs
 from payrisk.sources import landing, transactions
 from payrisk.streaming import payments
@@ -63,6 +63,7 @@ CASES = {
     "rule_hit_rates": (jobs.rule_hit_rates, evaluation.RULE_HIT_RATES_SQL),
     "rule_grid_sweep": (jobs.rule_grid_sweep, evaluation.RULE_GRID_SWEEP_SQL),
     "tune_large_amount_limit": (jobs.tune_large_amount_limit, evaluation.TUNE_LARGE_AMOUNT_LIMIT_SQL),
+    "detector_scoreboard": (jobs.detector_scoreboard, evaluation.DETECTOR_SCOREBOARD_SQL),
     "legacy_flag_evaluation": (jobs.legacy_flag_evaluation, evaluation.LEGACY_FLAG_EVALUATION_SQL),
     "balance_error_summary": (jobs.balance_error_summary, patterns.BALANCE_ERROR_SUMMARY_SQL),
     "rule_drift_by_day": (jobs.rule_drift_by_day, evaluation.RULE_DRIFT_BY_DAY_SQL),
@@ -70,15 +71,21 @@ CASES = {
     "rules_with_balance_error": (jobs.rules_with_balance_error, evaluation.RULES_WITH_BALANCE_ERROR_SQL),
     "mule_fan_in": (jobs.mule_fan_in, patterns.MULE_FAN_IN_SQL),
     "destination_velocity_24h": (jobs.destination_velocity_24h, patterns.DESTINATION_VELOCITY_24H_SQL),
+    "marts_from_files": (jobs.marts_from_files, landing.MARTS_FROM_FILES_SQL),
+    "restated_figures": (jobs.restated_figures, landing.RESTATED_FIGURES_SQL),
     "landed_vs_loaded": (jobs.landed_vs_loaded, landing.LANDED_VS_LOADED_SQL),
     "structuring": (jobs.structuring, patterns.STRUCTURING_SQL),
     "structuring_by_day": (jobs.structuring_by_day, patterns.STRUCTURING_BY_DAY_SQL),
+    "investigation_cases": (jobs.investigation_cases, investigation.INVESTIGATION_CASES_SQL),
+    "fraud_rings": (jobs.fraud_rings, investigation.FRAUD_RINGS_SQL),
+    "account_history_features": (jobs.account_history_features, investigation.ACCOUNT_HISTORY_FEATURES_SQL),
     "alert_to_fraud_lag": (jobs.alert_to_fraud_lag, patterns.ALERT_TO_FRAUD_LAG_SQL),
     "destination_type_mix": (jobs.destination_type_mix, patterns.DESTINATION_TYPE_MIX_SQL),
     "velocity_24h": (jobs.velocity_24h, patterns.VELOCITY_24H_SQL),
     "read_session_shards": (jobs.read_session_shards, web.SESSIONS_IN_RANGE_SQL),
     "sharded_daily_counts": (jobs.sharded_daily_counts, web.SESSIONS_PER_SHARD_SQL),
     "unnest_hits": (jobs.unnest_hits, web.UNNEST_HITS_SQL),
+    "payment_funnel": (jobs.payment_funnel, web.PAYMENT_FUNNEL_SQL),
     "page_hits_by_day": (jobs.page_hits_by_day, web.PAGE_HITS_BY_DAY_SQL),
     "approx_top_pages": (jobs.approx_top_pages, web.HEAVY_HITTER_PAGES_SQL),
     "stream_score_payments": (jobs.stream_score_payments, star.FACT_TRANSACTIONS_SQL),

@@ -126,10 +126,10 @@ def test_incremental_landing_resumes_after_a_stop(spark):
     lines = lines_df(spark, deliveries)
     assert landing.land_next(lines, store, window_hours=24)
     # A run stopped after writing its lines but before its commit.
-    pending = landing.pending_deliveries(lines, store).where("delivery_id = 2")
-    landing.parse_payment_lines(pending).withColumn("batch", F.lit(1).cast("long")).select(
+    pending = landing.pending_lines(lines, store).where("delivery_id = 2")
+    landing.parse_payment_lines(pending).withColumn("batch", F.lit(2).cast("long")).select(
         *store._LINES_SCHEMA.fieldNames()
-    ).write.mode("overwrite").parquet(f"{root}/lines/1")
+    ).write.mode("overwrite").parquet(f"{root}/lines/2")
     while landing.land_next(lines, store, window_hours=24):
         pass
     expected = sorted((r.delivery_id, r.line_number) for r in landing.apply_redeliveries(lines).collect())
@@ -338,3 +338,29 @@ def test_incremental_landing_takes_a_late_delivery_of_an_old_hour(spark):
     late = on_time + [(9, "exports/0001/txn_001_b.csv", T0 + dt.timedelta(days=3), [HEADER, LINES[2]])]
     assert landing.land_next(lines_df(spark, late), store)
     assert sorted(r.delivery_id for r in store.current_rows().collect()) == [1, 2, 9]
+
+
+def test_late_lines_of_a_landed_delivery_are_landed(spark):
+    store = landing.LandingStore(spark, tempfile.mkdtemp(prefix="parts-"))
+    whole = lines_df(spark, [(1, "f1", T0, [HEADER, LINES[1], LINES[2], LINES[3]])])
+    assert landing.land_next(whole.where("line_number <= 2"), store)
+    assert landing.land_next(whole, store)
+    assert not landing.land_next(whole, store)
+    assert sorted(r.line_number for r in store.current_rows().collect()) == [2, 3, 4]
+    # Landing the delivery once more, also after compaction, repeats no line.
+    store.land(whole, 7)
+    store.compact()
+    store.land(whole, 0)
+    store.land(whole, 0)
+    assert sorted(r.line_number for r in store.current_rows().collect()) == [2, 3, 4]
+
+
+def test_superseded_deliveries_do_not_become_pending_after_compaction(spark):
+    store = landing.LandingStore(spark, tempfile.mkdtemp(prefix="superseded-"))
+    first = (1, "f1", T0, [HEADER, LINES[1], LINES[2]])
+    again = (2, "f1", T0 + dt.timedelta(hours=1), [HEADER, LINES[1]])
+    lines = lines_df(spark, [first, again])
+    assert landing.land_next(lines, store)
+    store.compact()
+    assert not landing.land_next(lines, store)
+    assert [(r.delivery_id, r.line_number) for r in store.current_rows().collect()] == [(2, 2)]

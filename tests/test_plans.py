@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from payrisk.plans import jobs
+from payrisk.schema import RAW_SCHEMA
 
 
 def plan(df) -> str:
@@ -74,3 +76,26 @@ def test_unnested_hits_skip_page_titles(spark, sf001):
         "struct<session_id:bigint,shard_day:string,"
         "hits:array<struct<hitNumber:bigint,type:string,page:struct<pagePath:string>>>>"
     ]
+
+
+def test_wide_fact_splits_a_hot_account(spark, tmp_path):
+    # Made-up payments: one account sends half of them.
+    account = F.when(F.col("id") % 2 == 0, "C0").otherwise(F.concat(F.lit("C"), F.col("id")))
+    values = {"type": F.lit("TRANSFER"), "nameOrig": account, "nameDest": F.lit("C1")}
+    columns = [values.get(f.name, F.col("id") % 700 + 1).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields]
+    spark.range(40000).select(*columns).repartition(8).write.parquet(f"{tmp_path}/raw_transactions.parquet")
+    small = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20KB",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        wide = jobs.fact_wide(spark, str(tmp_path))
+        assert len(wide.collect()) == 40000
+        assert "skew=true" in plan(wide)
+    finally:
+        for name in small:
+            spark.conf.unset(name)
