@@ -1,7 +1,7 @@
 """Helpers that the training-data operators share.
 
-Nothing here gathers a table on Spark's driver: connected components, row numbers
-and groups are worked out by Spark in bounded pieces.
+Nothing here gathers a table on Spark's driver: row numbers and groups are worked out
+by Spark in bounded pieces.
 """
 
 from __future__ import annotations
@@ -105,50 +105,6 @@ def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(left), np.concatenate(right)
 
 
-def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """Component of every linked id, as (node, component); the component is its smallest id.
-
-    Alternates two star-forming steps. The first points all larger neighbours of
-    an id at its smallest neighbour, the second does so with its smaller ones. The
-    number of rounds grows with the logarithm of the longest chain, and each round
-    only joins and aggregates, whatever the size of a component. Links with a null
-    end are ignored.
-    """
-    a, b = F.col(left).cast("long"), F.col(right).cast("long")
-    edges = settled(
-        links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct()
-    )
-    before = None
-    while True:
-        edges = settled(_small_star(_large_star(edges)))
-        # A forest of stars is a fixed point of both steps.
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select("node", F.col("near").alias("component")).union(
-                edges.select(F.col("near"), F.col("near")).distinct()
-            )
-        before = now
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of an id to the smallest of the id and its neighbours."""
-    both = edges.union(edges.select(F.col("near").alias("node"), F.col("node").alias("near")))
-    smallest = both.groupBy("node").agg(F.min(F.least("node", "near")).alias("low"))
-    return (
-        both.where("near > node")
-        .join(smallest, "node")
-        .select(F.col("near").alias("node"), F.col("low").alias("near"))
-        .distinct()
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link an id and its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("node").agg(F.min("near").alias("low"))
-    moved = edges.join(smallest, "node").where("near <> low").select(F.col("near").alias("node"), F.col("low").alias("near"))
-    return moved.union(smallest.select("node", F.col("low").alias("near"))).distinct()
-
-
 #: Rows of a group that one task numbers at a time, at most about.
 NUMBERED_AT_ONCE = 20_000
 

@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.common import connected_components, group_starts, settled, spanning_links, whole_groups
+from payrisk.llm.common import group_starts, settled, spanning_links, whole_groups
+from payrisk.operators.components import connected_components
 
 #: Seed of the shingle hashes.
 SEED = 42

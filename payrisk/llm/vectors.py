@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.common import connected_components, group_starts, settled, spread, whole_groups
+from payrisk.llm.common import group_starts, settled, spread, whole_groups
+from payrisk.operators.components import connected_components
 
 #: Vectors compared in one piece; larger groups are cut into pieces.
 PIECE = 1000

@@ -8,7 +8,9 @@ import re
 import numpy as np
 import pytest
 import xxhash
+
 from payrisk.llm import common, simhash, vectors
+from payrisk.operators.components import connected_components
 
 WORDS = [f"{a}{b}" for a in "bdfgklmnprst" for b in ("a", "eno", "ivu", "o", "ulam")]
 
@@ -65,7 +67,7 @@ def test_a_crowded_group_of_fingerprints_loses_no_link(spark, monkeypatch):
 
 def test_components_of_chains_stars_and_odd_links(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(3, 3), (None, 4), (5, None), (260, 7), (260, 7)]
-    found = {r[0]: r[1] for r in common.connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
+    found = {r[0]: r[1] for r in connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()}
     assert found == {i: 100 for i in range(100, 161)} | {i: 7 for i in [7, 260, *range(200, 260)]}
 
 
