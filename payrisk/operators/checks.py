@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.operators.joins import join_checked
 from payrisk.operators.staging import STAGED_TRANSACTIONS_SQL
 from payrisk.operators.star import (
     DIM_ACCOUNTS_SQL,
@@ -122,19 +122,17 @@ def _dimensions(type_dim: DataFrame, account_dim: DataFrame, time_dim: DataFrame
 def check_relationships(fact: DataFrame, type_dim: DataFrame, account_dim: DataFrame, time_dim: DataFrame) -> DataFrame:
     """Fact rows whose non-NULL type, account or hour is missing from its dimension.
 
-    Orphan keys are found on per-key counts. The fact is then read once: each
-    row is looked up in the three orphan-key sets (broadcast when small, which
-    is the normal case of a healthy star) and emitted once per check it fails.
+    Orphan keys are found on per-key counts, then their rows are fetched. A healthy
+    star has no or few such keys, which adaptive execution finds out before it joins.
     """
     dims = _dimensions(type_dim, account_dim, time_dim)
-    marked = fact
-    failing = []
-    for i, (name, key) in enumerate(RELATIONSHIPS):
-        orphans = _orphan_keys(fact, dims[key], key).select(key, F.lit(True).alias(f"_orphan_{i}"))
-        marked = join_checked(marked, orphans, key, "left")
-        failing.append(F.when(F.col(f"_orphan_{i}"), F.lit(name)))
-    names = F.filter(F.array(*failing), lambda x: x.isNotNull())
-    return marked.select(F.explode(names).alias("check_name"), *FACT_COLUMNS)
+    failing = [
+        fact.join(_orphan_keys(fact, dims[key], key), key, "left_semi").select(
+            F.lit(name).alias("check_name"), *FACT_COLUMNS
+        )
+        for name, key in RELATIONSHIPS
+    ]
+    return reduce(DataFrame.unionByName, failing)
 
 
 def staging_check_counts(stg: DataFrame) -> DataFrame:
@@ -170,10 +168,7 @@ def relationship_check_counts(
                 F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
             )
         )
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return reduce(DataFrame.unionByName, parts)
 
 
 def quality_report(

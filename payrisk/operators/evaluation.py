@@ -186,12 +186,17 @@ def legacy_flag_evaluation(mart: DataFrame) -> DataFrame:
 
 def _amount_rank(minima: Sequence[float]) -> Column:
     # How many of the ascending minima the amount reaches; the large-amount
-    # flag for the i-th minimum (1-based) is then rank >= i. Exact, and NULL
-    # amounts reach none, as in the rule itself.
-    total = F.lit(0)
-    for m in minima:
-        total = total + flag(F.col("amount") >= F.lit(float(m)))
-    return total.cast("long")
+    # flag for the i-th minimum (1-based) is then rank >= i. Halving the minima
+    # takes few comparisons per row. NULL amounts reach none, as in the rule itself.
+    def reached(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low).cast("long")
+        middle = (low + high) // 2
+        return F.when(F.col("amount") >= F.lit(float(minima[middle])), reached(middle + 1, high)).otherwise(
+            reached(low, middle)
+        )
+
+    return reached(0, len(minima))
 
 
 def _rank_counts(features: DataFrame, minima: Sequence[float]) -> DataFrame:

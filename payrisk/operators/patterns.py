@@ -239,14 +239,21 @@ def structuring_alert_steps(
     hi: float = STRUCTURING_HIGH,
     min_count: int = STRUCTURING_MIN_COUNT,
 ) -> DataFrame:
-    """Per account, the first elapsed hour by which it has ``min_count`` transfers in [lo, hi].
+    """Per account, the first elapsed hour by which it has ``min_count`` transfers in [lo, hi]."""
+    return alert_steps(structuring_hours(stg, lo, hi), min_count)
 
-    The batch form of the streaming structuring alert. Counts per (account,
-    hour) first, then a running sum over the account's hours (one row per
-    hour), so no account's raw rows meet in one task.
-    """
+
+def structuring_hours(stg: DataFrame, lo: float = STRUCTURING_LOW, hi: float = STRUCTURING_HIGH) -> DataFrame:
+    """Transfers in [lo, hi] per account and elapsed hour, as ``n``; rows lacking either are left out."""
     rows = _structuring_rows(stg, lo, hi).where(F.col("origin_account").isNotNull() & F.col("step_hour").isNotNull())
-    hourly = rows.groupBy("origin_account", "step_hour").agg(F.count(F.lit(1)).alias("n"))
+    return rows.groupBy("origin_account", "step_hour").agg(F.count(F.lit(1)).alias("n"))
+
+
+def alert_steps(hourly: DataFrame, min_count: int = STRUCTURING_MIN_COUNT) -> DataFrame:
+    """Per account, the first hour by which the counts of ``structuring_hours`` add up to ``min_count``.
+
+    The running sum sees one row per account and hour, so no account's raw rows meet in one task.
+    """
     so_far = Window.partitionBy("origin_account").orderBy("step_hour").rowsBetween(Window.unboundedPreceding, 0)
     reached = hourly.withColumn("total", F.sum("n").over(so_far)).where(F.col("total") >= min_count)
     return reached.groupBy("origin_account").agg(F.min("step_hour").alias("alert_step"))

@@ -2,7 +2,8 @@
 
 Each job takes a ``SparkSession`` and the folder holding the three raw tables
 (``raw_transactions``, ``payment_file_lines`` and ``web_sessions`` as Parquet)
-and returns a ``DataFrame``. Jobs that store tables write them under the
+and returns a ``DataFrame``. Reports with a ``fact`` parameter read the fact stored
+at that path instead of scoring the raw payments again. Jobs that store tables write them under the
 session's store (see ``payrisk.sources.sinks``), one namespace per input
 folder, and return the rows read back from storage.
 """
@@ -78,7 +79,10 @@ def _mart(
     return scoring.suspicious_activity(_features(spark, data_dir), large_amount_minimum, threshold)
 
 
-def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
+def _fact(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    """The fact stored at ``stored`` if given, else scored from the raw payments."""
+    if stored:
+        return spark.read.parquet(stored).select(*star.FACT_COLUMNS)
     return star.fact_transactions(_mart(spark, data_dir))
 
 
@@ -389,24 +393,24 @@ def fraud_pct_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fraud_pct_by_type(_stg(spark, data_dir))
 
 
-def dashboard_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_scorecards(spark: SparkSession, data_dir: str, fact: str | None = None) -> DataFrame:
     """Headline totals of the fact: payments, frauds and flagged payments."""
-    return reports.scorecards(_fact(spark, data_dir))
+    return reports.scorecards(_fact(spark, data_dir, fact))
 
 
-def dashboard_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_fraud_rate(spark: SparkSession, data_dir: str, fact: str | None = None) -> DataFrame:
     """Fraud rate per type in the fact, highest first."""
-    return reports.fraud_rate_by_type(_fact(spark, data_dir))
+    return reports.fraud_rate_by_type(_fact(spark, data_dir, fact))
 
 
-def dashboard_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_time_series(spark: SparkSession, data_dir: str, fact: str | None = None) -> DataFrame:
     """Payments and frauds per elapsed hour of the fact."""
-    return reports.activity_by_step(_fact(spark, data_dir))
+    return reports.activity_by_step(_fact(spark, data_dir, fact))
 
 
-def dashboard_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_hour_of_day(spark: SparkSession, data_dir: str, fact: str | None = None) -> DataFrame:
     """Payments and frauds per hour of the day through the time dimension."""
-    return reports.hour_of_day_activity(_fact(spark, data_dir), star.dim_time(_stg(spark, data_dir)))
+    return reports.hour_of_day_activity(_fact(spark, data_dir, fact), star.dim_time(_stg(spark, data_dir)))
 
 
 def dashboard_top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -414,14 +418,14 @@ def dashboard_top_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_flagged_accounts(star.dim_accounts(_mart(spark, data_dir)))
 
 
-def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_activity(spark: SparkSession, data_dir: str, fact: str | None = None) -> DataFrame:
     """Payments, frauds and flagged payments per synthetic day."""
-    return reports.daily_activity(_fact(spark, data_dir), star.dim_time(_stg(spark, data_dir)))
+    return reports.daily_activity(_fact(spark, data_dir, fact), star.dim_time(_stg(spark, data_dir)))
 
 
-def type_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_hour_activity(spark: SparkSession, data_dir: str, fact: str | None = None) -> DataFrame:
     """Payments and frauds per type and hour of day, the cells of a heat map."""
-    return reports.type_hour_activity(_fact(spark, data_dir), star.dim_time(_stg(spark, data_dir)))
+    return reports.type_hour_activity(_fact(spark, data_dir, fact), star.dim_time(_stg(spark, data_dir)))
 
 
 def fraud_rate_by_account_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,9 +434,9 @@ def fraud_rate_by_account_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fraud_rate_by_account_type(star.fact_transactions(mart), star.dim_accounts(mart))
 
 
-def star_join_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def star_join_types(spark: SparkSession, data_dir: str, fact: str | None = None) -> DataFrame:
     """Fact rows per type next to the type's fraud rate from the type dimension."""
-    return reports.type_rate_summary(_fact(spark, data_dir), star.dim_transaction_types(_stg(spark, data_dir)))
+    return reports.type_rate_summary(_fact(spark, data_dir, fact), star.dim_transaction_types(_stg(spark, data_dir)))
 
 
 def first_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -603,20 +607,20 @@ def structuring(
 
 
 def investigation_cases(
-    spark: SparkSession, data_dir: str, quiet_hours: int = investigation.QUIET_HOURS
+    spark: SparkSession, data_dir: str, quiet_hours: int = investigation.QUIET_HOURS, fact: str | None = None
 ) -> DataFrame:
     """Each account's suspicious payments grouped into cases separated by quiet periods."""
-    return investigation.investigation_cases(_fact(spark, data_dir), quiet_hours)
+    return investigation.investigation_cases(_fact(spark, data_dir, fact), quiet_hours)
 
 
-def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_rings(spark: SparkSession, data_dir: str, fact: str | None = None) -> DataFrame:
     """Accounts connected through fraud-labelled payments, with the size of their ring."""
-    return investigation.fraud_rings(_fact(spark, data_dir))
+    return investigation.fraud_rings(_fact(spark, data_dir, fact))
 
 
-def account_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_history_features(spark: SparkSession, data_dir: str, fact: str | None = None) -> DataFrame:
     """Each scored payment with its origin account's behaviour in earlier hours."""
-    return investigation.account_history_features(_fact(spark, data_dir), _stg(spark, data_dir))
+    return investigation.account_history_features(_fact(spark, data_dir, fact), _stg(spark, data_dir))
 
 
 def alert_to_fraud_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -695,9 +699,13 @@ def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, s
     return f"{root}/table", f"{root}/checkpoint"
 
 
+def _streamed(data_dir: str, name: str) -> str:
+    # The table that batch jobs read, as a pattern: the file stream takes a single file only so.
+    return table_path(data_dir, name).removesuffix("t") + "[t]"
+
+
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    # A glob, so files that arrive later under the same prefix join the stream.
-    return payment_stream.payment_stream(spark, f"{data_dir.rstrip('/')}/raw_transactions*.parquet", base_path=data_dir)
+    return payment_stream.payment_stream(spark, _streamed(data_dir, "raw_transactions"), base_path=data_dir)
 
 
 def stream_score_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -734,7 +742,5 @@ def stream_land_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed CSV deliveries into the raw table, applying re-deliveries and quarantine."""
     root = _store(spark, data_dir, "streams/landed_files")
     store = landing_ops.LandingStore(spark, f"{root}/store")
-    lines = landing_stream.file_line_stream(
-        spark, f"{data_dir.rstrip('/')}/payment_file_lines*.parquet", base_path=data_dir
-    )
+    lines = landing_stream.file_line_stream(spark, _streamed(data_dir, "payment_file_lines"), base_path=data_dir)
     return landing_stream.land_file_stream(lines, store, f"{root}/checkpoint")

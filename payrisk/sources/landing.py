@@ -1,8 +1,9 @@
 """Landing CSV export files: parsing, re-deliveries, audit and incremental loads.
 
 Each landed file arrives as rows of text lines. A line is parsed entirely with
-JVM-side expressions: the line is split by RFC 4180 quoting, and every numeric field must match a strict pattern before it is
-converted. Lines that do not parse go to quarantine with a reason.
+JVM-side expressions: the line is split by RFC 4180 quoting, and every numeric
+field must match a strict pattern before it is converted. Lines that do not parse
+go to quarantine with a reason.
 
 A file can be delivered again under the same name; the delivery with the
 latest ``landed_at`` (ties: larger ``delivery_id``) is current and replaces
@@ -16,10 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from payrisk.functions.columns import text_to_double, text_to_long
-from payrisk.schema import RAW_SCHEMA
+from payrisk.schema import RAW_COLUMNS, RAW_SCHEMA
+from payrisk.sources.sinks import checkpointed, read_stored, write_table
 
 # Stands between fields while a line is split. Where a line holds one of these two
 # characters itself, it is written as the second with a letter after it.
@@ -162,6 +163,29 @@ def quarantined_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*QUARANTINE_SCHEMA.fieldNames())
 
 
+def read_payment_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of CSV export files, parsed like landed ones, without header and empty lines.
+
+    Columns: file_name, line, the 11 raw columns, and ``reason`` (NULL for a line that
+    parses). A header other than the raw column names in order does not parse.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")
+    )
+    text = clean_text(F.regexp_replace("line", "^\ufeff", ""))
+    return parse_lines(lines.withColumn("text", text).where(~text.isin("", ",".join(RAW_COLUMNS)))).drop("text")
+
+
+def land_csv(spark: SparkSession, src: str, dest: str, quarantine: str) -> DataFrame:
+    """Load CSV export files as the raw table at ``dest``; lines that do not parse go to ``quarantine``.
+
+    Both tables are replaced. Returns the stored raw table.
+    """
+    parsed = checkpointed(read_payment_csv(spark, src))
+    write_table(parsed.where(F.col("reason").isNotNull()).select("file_name", "line", "reason"), quarantine)
+    return write_table(parsed.where(F.col("reason").isNull()).select(*RAW_COLUMNS), dest)
+
+
 def current_deliveries(deliveries: DataFrame) -> DataFrame:
     """The current delivery of each file: latest ``landed_at``, ties to the larger id.
 
@@ -270,9 +294,9 @@ class LandingStore:
     A batch is written in two steps: its parsed and quarantined lines, then its
     manifest rows. Readers only see batches that the manifest names, so a
     batch stopped before its manifest is invisible, and rewriting the same
-    batch key replaces it. A batch leaves out lines that others hold, so each (delivery_id, line_number) is stored once, and
-    readers only pick the lines of each file's latest delivery. Deliveries may
-    land in any order, in parts and repeatedly. ``compact`` writes a snapshot batch
+    batch key replaces it. A batch leaves out lines that others hold, so each
+    (delivery_id, line_number) is stored once, and readers only pick the lines of
+    each file's latest delivery. Deliveries may land in any order, in parts and repeatedly. ``compact`` writes a snapshot batch
     holding only current lines; reads then start from the latest snapshot.
     """
 
@@ -302,10 +326,7 @@ class LandingStore:
     _SNAPSHOT_SCHEMA = T.StructType([T.StructField("batch", T.LongType())])
 
     def _read(self, sub: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{sub}/*")
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+        return read_stored(self.spark, f"{self.root}/{sub}/*", schema)
 
     def snapshot(self) -> int:
         """Batch key of the latest committed snapshot, or -1 when the store has none."""

@@ -18,6 +18,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 STORE_CONF = "payrisk.store.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -75,6 +77,16 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return stored.select(*df.columns)
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows stored at a path or glob; none when nothing has been stored there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from payrisk.schema import FILE_LINE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, SESSION_SCHEMA
-from payrisk.sources.sinks import checkpoint_dir
+from payrisk.schema import FILE_LINE_SCHEMA, RAW_SCHEMA, SESSION_SCHEMA
 
 # A day-folder shard holds the session columns; its day comes from the folder name.
 SESSION_SCHEMA_WITHOUT_DAY = T.StructType([f for f in SESSION_SCHEMA.fields if f.name != "shard_day"])
@@ -57,40 +56,6 @@ def read_shard_folders(spark: SparkSession, pattern: str, lo: str, hi: str, sche
     return df.withColumn("day", day).where(day.between(F.lit(lo), F.lit(hi)))
 
 
-def read_payment_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV export files with a header, parsed with the declared raw schema.
-
-    Malformed lines are kept, with every column NULL and the line text in
-    ``_corrupt_record``, so the caller can quarantine them instead of failing
-    the load or silently dropping rows.
-    """
-    schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("_corrupt_record", T.StringType())])
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .option("enforceSchema", False)
-        .csv(path)
-    )
-
-
-def land_csv(spark: SparkSession, src: str, dest: str, quarantine: str) -> DataFrame:
-    """Load CSV export files as the raw table at ``dest``; bad lines go to ``quarantine``.
-
-    Both tables are replaced. Returns the stored raw table.
-    """
-    parsed = read_payment_csv(spark, src).withColumn(
-        "_ok", F.col("_corrupt_record").isNull()
-    )
-    # Parse once: checkpointing cuts lineage so the two writes share one read.
-    checkpoint_dir(spark)
-    parsed = parsed.checkpoint(eager=True)
-    parsed.where("_ok").select(*RAW_COLUMNS).write.mode("overwrite").parquet(dest)
-    parsed.where("NOT _ok").select(F.col("_corrupt_record").alias("line")).write.mode("overwrite").parquet(quarantine)
-    return read_transactions(spark, dest)
-
-
 # DuckDB SQL stating the expected result for the scans.
 SCAN_TRANSACTIONS_SQL = "select * from raw_transactions"
 SCAN_COLUMNS_SQL = "select type, amount from raw_transactions"

@@ -7,7 +7,7 @@ the query's checkpoint, so a stopped run resumes where it left off.
 
 No watermark is set, on purpose: late payments (hours or days late) must still
 count in their own hour, so no state is ever dropped for lateness. The state
-is one row per hour, per confusion cell, or per account.
+is one row per hour, per confusion cell, per account, or per account and hour.
 
 Sinks are exactly-once: the scored fact uses the file sink (its commit log
 hides partial output), and keyed aggregates go to an ``UpsertLog`` through
@@ -16,21 +16,20 @@ hides partial output), and keyed aggregates go to an ``UpsertLog`` through
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.utils import AnalysisException
 
 from payrisk.functions.columns import account_type, count_where, exact_money_sum, rounded_ratio
+from payrisk.operators.patterns import alert_steps, structuring_hours
 from payrisk.operators.scoring import suspicious_activity
 from payrisk.operators.staging import stage, transaction_features
 from payrisk.operators.star import FACT_COLUMNS, fact_transactions
 from payrisk.schema import RAW_SCHEMA, STRUCTURING_HIGH, STRUCTURING_LOW
+from payrisk.sources.sinks import read_stored, write_table
 
 
 def payment_stream(
@@ -81,19 +80,12 @@ class UpsertLog:
         ).parquet(f"{self.path}/batches/{int(batch_id)}")
 
     def _snapshot(self) -> int:
-        try:
-            markers = self.spark.read.schema(self._MARKER).parquet(f"{self.path}/snapshots/*")
-            top = markers.agg(F.max("_batch")).first()[0]
-        except AnalysisException:
-            return -1
+        top = read_stored(self.spark, f"{self.path}/snapshots/*", self._MARKER).agg(F.max("_batch")).first()[0]
         return -1 if top is None else int(top)
 
-    def _updates(self) -> DataFrame | None:
+    def _updates(self) -> DataFrame:
         full = T.StructType([*self.schema.fields, T.StructField("_batch", T.LongType())])
-        try:
-            updates = self.spark.read.schema(full).parquet(f"{self.path}/batches/*")
-        except AnalysisException:
-            return None
+        updates = read_stored(self.spark, f"{self.path}/batches/*", full)
         # Snapshot rows carry the batch key the snapshot was taken at, so rows
         # of later batches still win over them.
         since = self._snapshot()
@@ -105,15 +97,11 @@ class UpsertLog:
         return latest.select(*self.keys, *[F.col(f"_l.{c}").alias(c) for c in [*values, "_batch"]])
 
     def read(self) -> DataFrame:
-        updates = self._updates()
-        if updates is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self._latest(updates).select(*self.schema.fieldNames())
+        return self._latest(self._updates()).select(*self.schema.fieldNames())
 
     def compact_if_needed(self, max_batches: int = MAX_BATCHES_BEFORE_COMPACTION) -> bool:
         """Compact when more than ``max_batches`` batches were written since the last snapshot."""
-        updates = self._updates()
-        if updates is None or updates.select("_batch").distinct().count() <= max_batches:
+        if self._updates().select("_batch").distinct().count() <= max_batches:
             return False
         self.compact()
         return True
@@ -121,9 +109,9 @@ class UpsertLog:
     def compact(self) -> None:
         """Fold all batches so far into one snapshot carrying the newest batch key."""
         updates = self._updates()
-        if updates is None:
-            return
         top = updates.agg(F.max("_batch")).first()[0]
+        if top is None:
+            return
         snapshot = self._latest(updates).withColumn("_batch", F.lit(int(top)).cast("long"))
         snapshot.write.mode("overwrite").parquet(f"{self.path}/batches/snapshot-{int(top)}")
         self.spark.createDataFrame([(int(top),)], self._MARKER).write.mode("overwrite").parquet(
@@ -192,15 +180,7 @@ def live_account_dimension(raw_stream: DataFrame, table: str, checkpoint: str) -
         rounded_ratio(F.col("flagged_transactions"), F.col("total_transactions"), 3).alias("suspicious_rate"),
     )
     log = UpsertLog(raw_stream.sparkSession, table, ["origin_account"], dim.schema)
-    return _upsert(dim, log, checkpoint)
-
-
-ALERT_SCHEMA = T.StructType(
-    [T.StructField("origin_account", T.StringType()), T.StructField("alert_step", T.LongType())]
-)
-_ALERT_STATE = T.StructType(
-    [T.StructField("first", T.LongType()), T.StructField("second", T.LongType())]
-)
+    return write_table(_upsert(dim, log, checkpoint), f"{table}/current")
 
 
 def structuring_alerts(
@@ -210,38 +190,14 @@ def structuring_alerts(
     lo: float = STRUCTURING_LOW,
     hi: float = STRUCTURING_HIGH,
 ) -> DataFrame:
-    """One alert per account at the step of its second transfer in [lo, hi], by step order."""
-
-    def two_smallest(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # State per account: the two smallest qualifying steps seen so far (with
-        # repeats). The alert step is the second one; a late, earlier row can
-        # only move it earlier, and an update is emitted only when it changes.
-        # Defined inside so it is shipped to Python workers by value.
-        kept: list[int] = []
-        before = None
-        if state.exists:
-            first, second = state.get
-            before = second
-            kept = [v for v in (first, second) if v is not None]
-        for chunk in chunks:
-            kept = sorted(kept + chunk["step_hour"].nsmallest(2).astype("int64").tolist())[:2]
-        first = kept[0] if kept else None
-        second = kept[1] if len(kept) > 1 else None
-        state.update((first, second))
-        if second is not None and second != before:
-            yield pd.DataFrame({"origin_account": [key[0]], "alert_step": [int(second)]})
-
-    qualifying = stage(raw_stream).where(
-        (F.col("transaction_type") == F.lit("TRANSFER"))
-        & F.col("amount").between(float(lo), float(hi))
-        & F.col("step_hour").isNotNull()
-        & F.col("origin_account").isNotNull()
-    ).select("origin_account", "step_hour")
-    alerts = qualifying.groupBy("origin_account").applyInPandasWithState(
-        two_smallest, ALERT_SCHEMA, _ALERT_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    log = UpsertLog(raw_stream.sparkSession, table, ["origin_account"], ALERT_SCHEMA)
-    return _upsert(alerts, log, checkpoint)
+    """One stored alert per account at the step of its second transfer in [lo, hi], by step order.
+
+    The stream keeps counts per account and hour, so a late transfer only raises its own
+    hour's count; the alerts follow from the counts and may move to an earlier hour.
+    """
+    hourly = structuring_hours(stage(raw_stream), lo, hi)
+    log = UpsertLog(raw_stream.sparkSession, f"{table}/hours", ["origin_account", "step_hour"], hourly.schema)
+    return write_table(alert_steps(_upsert(hourly, log, checkpoint)), f"{table}/current")
 
 
 # DuckDB SQL stating the expected result: the alert each account ends with once every payment has arrived.

@@ -14,6 +14,7 @@ from payrisk.schema import FILE_LINE_SCHEMA, RAW_SCHEMA
 from payrisk.sources import landing
 from payrisk.sources.sinks import write_clustered, write_table
 from payrisk.streaming import payments
+from conftest import rows_of
 
 HEADER = "step,type,amount,nameOrig,oldbalanceOrg,newbalanceOrig,nameDest,oldbalanceDest,newbalanceDest,isFraud,isFlaggedFraud"
 T0 = dt.datetime(2026, 3, 1, 1, 30)
@@ -241,17 +242,19 @@ def _scan_metric(node, name):
     return total
 
 
-def test_land_csv_quarantines_bad_lines(spark):
+def test_land_csv_parses_like_landed_lines(spark):
     src = tempfile.mkdtemp(prefix="csv-")
-    # Made-up export file: two good lines and one with a non-numeric amount.
-    with open(os.path.join(src, "txn_001.csv"), "w") as f:
-        f.write(HEADER + "\n" + LINES[1] + "\n" + "3,PAYMENT,abc,C1,1,1,M2,0,0,0,0\n" + "4,DEBIT,5.0,C1,10,5,C3,0,5,0,0\n")
-    from payrisk.sources.transactions import land_csv
-
+    # Made-up export files: the lines of the parsing test, one file with a byte-order mark and carriage returns.
+    with open(os.path.join(src, "txn_001.csv"), "w", newline="") as f:
+        f.write("\ufeff" + "\r\n".join(line.rstrip("\r") for line in [HEADER, *LINES[1:5]]) + "\r\n")
+    with open(os.path.join(src, "txn_002.csv"), "w", newline="") as f:
+        f.write("\n".join([HEADER, *LINES[5:], ""]))
     out = tempfile.mkdtemp(prefix="csv-out-")
-    raw = land_csv(spark, src, f"{out}/raw", f"{out}/quarantine")
-    assert sorted(r.step for r in raw.collect()) == [1, 4]
-    assert spark.read.parquet(f"{out}/quarantine").count() == 1
+    got = landing.land_csv(spark, src, f"{out}/raw", f"{out}/quarantine")
+    parsed = landing.parse_payment_lines(lines_df(spark, [(1, "f", T0, LINES)]))
+    assert sorted(got.collect()) == sorted(parsed.where("reason is null").select(got.columns).collect())
+    bad = spark.read.parquet(f"{out}/quarantine")
+    assert sorted(r.reason for r in bad.collect()) == sorted(r.reason for r in parsed.where("reason is not null").collect())
 
 
 def test_upsert_log_latest_row_wins_and_compacts(spark):
@@ -364,3 +367,13 @@ def test_superseded_deliveries_do_not_become_pending_after_compaction(spark):
     store.compact()
     assert not landing.land_next(lines, store)
     assert [(r.delivery_id, r.line_number) for r in store.current_rows().collect()] == [(2, 2)]
+
+
+def test_reports_read_a_stored_fact_when_given(spark, sf0001, tmp_path):
+    stored = str(tmp_path / "fact")
+    jobs.fct_transactions(spark, sf0001).write.parquet(stored)
+    for report in (jobs.dashboard_scorecards, jobs.type_hour_activity, jobs.star_join_types):
+        assert rows_of(report(spark, sf0001, fact=stored)) == rows_of(report(spark, sf0001))
+    empty = str(tmp_path / "no-payments")
+    spark.read.parquet(stored).limit(0).write.parquet(empty)
+    assert jobs.dashboard_scorecards(spark, sf0001, fact=empty).first()[0] == 0
