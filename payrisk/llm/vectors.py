@@ -5,8 +5,9 @@ round then compares every vector's neighbours with one another, because a neighb
 neighbour is likely a neighbour too. Lists in which every entry is a near duplicate
 are too short, and grow. An audit against all vectors decides whether to go on.
 
-The graph only has to connect near duplicates. How many each vector has is counted
-exactly afterwards, inside each connected group.
+The graph only has to connect near duplicates. Lists may be full of a vector's own crowd,
+so crowded groups are held against one another exactly. How many near duplicates each
+vector has is counted exactly afterwards, inside each connected group.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def _by_task(rows: DataFrame, compare: Callable[[pa.Table], dict[str, np.ndarray
         for table in whole_groups(batches, ["task"]):
             starts = [*group_starts(table, ["task"]).tolist(), table.num_rows]
             for a, b in zip(starts, starts[1:]):
-                if b - a > 1 and (out := compare(table.slice(a, b - a))):
+                if out := compare(table.slice(a, b - a)):
                     yield pa.RecordBatch.from_pydict(out)
 
     return rows.repartition("task").sortWithinPartitions("task").mapInArrow(run, schema)
@@ -150,21 +151,76 @@ def _recall(nodes: DataFrame, graph: DataFrame, size: int, length: int, threshol
     return sums[1] / sums[0] if sums[0] else 1.0
 
 
-def _count_links(grouped: DataFrame, threshold: float) -> DataFrame:
-    """Near duplicates of every vector within its group, piece against piece. Only counts leave a task."""
-    pieces = grouped.groupBy("component").agg(F.ceil(F.count("*") / PIECE).alias("pieces"))
-    cut = grouped.join(pieces, "component").withColumn("piece", F.pmod(F.xxhash64("node"), F.col("pieces")))
+def _pairwise(rows: DataFrame, group: str, item: str) -> DataFrame:
+    """Tasks in which every two rows of a group meet, piece against piece; ``alone`` marks a piece by itself."""
+    pieces = rows.groupBy(group).agg(F.ceil(F.count("*") / PIECE).alias("pieces"))
+    cut = rows.join(pieces, group).withColumn("piece", F.pmod(F.xxhash64(item), F.col("pieces")))
     met = cut.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("other"))
     low, high = F.least("piece", "other"), F.greatest("piece", "other")
-    tasks = met.select(F.xxhash64("component", low, high).alias("task"), "node", "copies", "vector", "piece", (low == high).alias("alone"))
+    return met.select(F.xxhash64(group, low, high).alias("task"), *rows.columns, "piece", (low == high).alias("alone"))
+
+
+def _new_here(table: pa.Table) -> np.ndarray:
+    """Which pairs of a task of ``_pairwise`` no other task has."""
+    piece = table["piece"].to_numpy()
+    return ~np.eye(len(piece), dtype=bool) if table["alone"][0].as_py() else piece[:, None] != piece[None, :]
+
+
+def _bridged(grouped: DataFrame, length: int, threshold: float) -> DataFrame:
+    """Join groups of more than ``length`` vectors that hold near duplicates of one another.
+
+    Smaller groups cannot fill a list, so the graph has their links. Pieces of crowded
+    groups are compared unless the cones around them are too far apart for any link.
+    """
+    sizes = grouped.groupBy("component").agg(F.count("*").alias("rows")).where(F.col("rows") > length)
+    piece = F.pmod(F.xxhash64("node"), F.ceil(F.col("rows") / PIECE))
+    crowds = settled(grouped.join(sizes, "component").select(F.xxhash64("component", piece).alias("task"), "component", "vector"))
+
+    def cone(table: pa.Table) -> dict[str, object]:
+        vectors = _matrix(table["vector"])
+        centre = vectors.sum(axis=0)
+        centre = centre / np.linalg.norm(centre) if np.linalg.norm(centre) > 1e-9 else vectors[0]
+        angle = np.arccos(np.clip((vectors @ centre).min(), -1, 1))
+        return {"cone": table["task"].to_numpy()[:1], "component": table["component"].to_numpy()[:1], "centre": [centre.tolist()], "angle": [angle]}
+
+    reach = np.arccos(np.clip(threshold, -1, 1)) + 1e-6
+
+    def close(table: pa.Table) -> dict[str, np.ndarray]:
+        cones, component, angle = (table[c].to_numpy() for c in ("cone", "component", "angle"))
+        centres = _matrix(table["centre"])
+        apart = np.arccos(np.clip(centres @ centres.T, -1, 1))
+        near = (apart <= angle[:, None] + angle[None, :] + reach) & (component[:, None] < component[None, :]) & _new_here(table)
+        left, right = np.nonzero(near)
+        return {"left": cones[left], "right": cones[right]}
+
+    cones = _by_task(crowds, cone, "cone long, component long, centre array<double>, angle double")
+    cones = settled(cones.withColumn("width", F.size("centre")))
+    pairs = settled(_by_task(_pairwise(cones, "width", "cone"), close, "left long, right long"))
+    sides = pairs.select(F.xxhash64("left", "right").alias("pair"), F.explode(F.array("left", "right")).alias("task"))
+
+    def linked(table: pa.Table) -> dict[str, np.ndarray] | None:
+        component, vectors = table["component"].to_numpy(), _matrix(table["vector"])
+        first = component == component[0]
+        if (vectors[first] @ vectors[~first].T >= threshold).any():
+            return {"left": component[first][:1], "right": component[~first][:1]}
+        return None
+
+    met = crowds.join(sides, "task").select(F.col("pair").alias("task"), "component", "vector")
+    links = settled(_by_task(met, linked, "left long, right long"))
+    if links.isEmpty():
+        return grouped
+    joined = connected_components(links, "left", "right").toDF("component", "joined")
+    return settled(grouped.join(joined, "component", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined"))
+
+
+def _count_links(grouped: DataFrame, threshold: float) -> DataFrame:
+    """Near duplicates of every vector within its group, piece against piece. Only counts leave a task."""
+    tasks = _pairwise(grouped.select("component", "node", "copies", "vector"), "component", "node")
 
     def compare(table: pa.Table) -> dict[str, np.ndarray]:
-        nodes, copies, piece = (table[c].to_numpy() for c in ("node", "copies", "piece"))
+        nodes, copies = (table[c].to_numpy() for c in ("node", "copies"))
         vectors = _matrix(table["vector"])
-        near = vectors @ vectors.T >= threshold
-        np.fill_diagonal(near, False)
-        if not table["alone"][0].as_py():
-            near &= piece[:, None] != piece[None, :]
+        near = (vectors @ vectors.T >= threshold) & _new_here(table)
         return {"node": nodes, "links": (near @ copies.astype(np.float64)).astype(np.int64)}
 
     return _by_task(tasks, compare, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
@@ -203,7 +259,7 @@ def near_duplicate_vectors(
         if _recall(nodes, graph, size, length, threshold) >= recall:
             break
     components = connected_components(graph.where(F.col("cosine") >= threshold), "node", "near")
-    grouped = settled(nodes.join(components, "node"))
+    grouped = _bridged(settled(nodes.join(components, "node")), length, threshold)
     links = _count_links(grouped, threshold)
     named = settled(
         nodes.join(grouped.select("node", "component"), "node", "left")

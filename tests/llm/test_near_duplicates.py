@@ -89,6 +89,16 @@ def test_vectors_match_brute_force(spark):
     assert {i: r[2] for i, r in found.items()} == groups(range(len(rows)), links)
 
 
+def test_crowded_groups_linked_only_with_each_other(spark):
+    # Every list is full of its vector's own group, although all vectors of both groups are linked.
+    draw = np.random.default_rng(4)
+    a, b, far = np.linalg.qr(draw.standard_normal((32, 3)))[0].T
+    centres = [a, 0.97 * a + np.sqrt(1 - 0.97**2) * b, far]
+    rows = [(i, (centres[i % 3] + 0.001 * draw.standard_normal(32)).tolist()) for i in range(450)]
+    found = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r[0]: (r[1], r[2]) for r in found} == {i: (149, 2) if i % 3 == 2 else (299, 0) for i in range(450)}
+
+
 @pytest.mark.parametrize("of", ["documents", "vectors"])
 def test_empty_tables(spark, of):
     if of == "documents":
