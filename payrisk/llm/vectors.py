@@ -1,9 +1,10 @@
 """Near-duplicate vectors by NN-descent.
 
-A first neighbour graph links vectors that fall on the same side of random planes. Each
-round then compares every vector's neighbours with one another, because a neighbour's
-neighbour is likely a neighbour too. Lists in which every entry is a near duplicate
-are too short, and grow. An audit against all vectors decides whether to go on.
+Each round links vectors that fall on the same side of new random planes, so that even a
+pair far from all others is met in the end. It then compares every vector's neighbours
+with one another, because a neighbour's neighbour is likely a neighbour too. Lists in
+which every entry is a near duplicate are too short, and grow. An audit against all
+vectors decides whether to go on.
 
 The graph only has to connect near duplicates. Lists may be full of a vector's own crowd,
 so crowded groups are held against one another exactly. How many near duplicates each
@@ -24,7 +25,7 @@ from payrisk.operators.components import connected_components
 
 #: Vectors compared in one piece; larger groups are cut into pieces.
 PIECE = 1000
-#: Sets of random planes for the first graph.
+#: Sets of random planes that each round draws.
 TREES = 8
 #: Neighbours whose cosine is this far below the threshold still lead to near duplicates.
 MARGIN = 0.2
@@ -79,9 +80,20 @@ def _best_of_group(length: int, least: float) -> Callable[[pa.Table], dict[str,
 _EDGES = "node long, near long, cosine double"
 
 
-def _first_graph(nodes: DataFrame, size: int, length: int, least: float) -> DataFrame:
-    """Compare vectors that lie on the same side of some random planes, for several sets of planes."""
-    planes = max(1, int(np.ceil(np.log2(max(2, size) / (PIECE / 3)))))
+def _planes(size: int) -> int:
+    """Planes in a set, so that they part ``size`` vectors into groups of a third of a piece."""
+    return max(1, int(np.ceil(np.log2(max(2, size) / (PIECE / 3)))))
+
+
+def _chance(size: int, threshold: float, rounds: int) -> float:
+    """Chance that two vectors with a cosine of ``threshold`` share a side of some set of planes within so many rounds."""
+    angle = np.arccos(np.clip(threshold, -1, 1))
+    return 1 - (1 - (1 - angle / np.pi) ** _planes(size)) ** (TREES * rounds)
+
+
+def _same_sides(nodes: DataFrame, size: int, length: int, least: float, number: int) -> DataFrame:
+    """Compare vectors that lie on the same side of some random planes, for several sets of planes; each ``number`` draws others."""
+    planes = _planes(size)
 
     @F.arrow_udf("array<long>")
     def sides(vectors: pa.Array) -> pa.Array:
@@ -90,7 +102,7 @@ def _first_graph(nodes: DataFrame, size: int, length: int, least: float) -> Data
         for width in np.unique(widths):
             rows = np.flatnonzero(widths == width)
             unit = _matrix(pa.chunked_array([vectors.take(pa.array(rows))]))
-            normals = np.random.default_rng(width).standard_normal((width, TREES * planes))
+            normals = np.random.default_rng([width, number]).standard_normal((width, TREES * planes))
             bits = (unit @ normals > 0).reshape(len(rows), TREES, planes)
             numbers[rows] = bits @ (1 << np.arange(planes, dtype=np.int64))
         return pa.ListArray.from_arrays(np.arange(0, numbers.size + 1, TREES, dtype=np.int32), pa.array(numbers.ravel()))
@@ -122,9 +134,10 @@ def _descend(graph: DataFrame, nodes: DataFrame, length: int, least: float) -> D
 
 
 def _recall(nodes: DataFrame, graph: DataFrame, size: int, length: int, threshold: float) -> float:
-    """Share of near duplicates that the graph has, for a sample of vectors compared with all others.
+    """Share of its near duplicates that the graph has for a vector on average, from a sample compared with all others.
 
     A list cannot show more entries than it is long, so longer ones count up to that.
+    Vectors with few and with many near duplicates are averaged apart; the lower share counts.
     """
     sample = nodes.where(spread(9, "node") < AUDITED / max(1, size)).select("node", "vector").collect()
     by_width: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -147,8 +160,9 @@ def _recall(nodes: DataFrame, graph: DataFrame, size: int, length: int, threshol
     true = nodes.select("node", "vector").mapInArrow(compare, "node long, partners long").groupBy("node").agg(F.sum("partners").alias("partners"))
     found = graph.where(F.col("cosine") >= threshold).groupBy("node").agg(F.count("*").alias("found"))
     shown = F.least("partners", F.lit(length))
-    sums = true.where("partners > 0").join(found, "node", "left").agg(F.sum(shown), F.sum(F.least(shown, F.coalesce("found", F.lit(0))))).first()
-    return sums[1] / sums[0] if sums[0] else 1.0
+    share = F.least(shown, F.coalesce("found", F.lit(0))) / shown
+    shares = true.where("partners > 0").join(found, "node", "left").groupBy(F.col("partners") > length).agg(F.avg(share).alias("share"))
+    return min((r["share"] for r in shares.collect()), default=1.0)
 
 
 def _pairwise(rows: DataFrame, group: str, item: str) -> DataFrame:
@@ -244,8 +258,9 @@ def near_duplicate_vectors(
     different length. Extra columns are ignored; an empty table gives an empty result.
 
     Neighbour lists hold ``length`` entries, and up to four times as many while all of
-    them are near duplicates. Rounds go on until the audit finds ``recall`` of the near
-    duplicates or the limit is reached.
+    them are near duplicates. Rounds go on until any pair was met with a chance of
+    ``recall`` and the audit finds that share of the near duplicates. If ``most_rounds``
+    are not enough, a RuntimeError says so.
     """
     given = rows.select(F.col(id_column).alias("id"), F.col(vector).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -253,11 +268,14 @@ def near_duplicate_vectors(
     linkable = given.where(usable & F.col("id").isNotNull())
     nodes = settled(linkable.groupBy("vector").agg(F.min("id").cast("long").alias("node"), F.count("*").alias("copies")))
     size, least = nodes.count(), threshold - MARGIN
-    graph = settled(_lists(_first_graph(nodes, size, length, least), length, threshold))
-    for _ in range(most_rounds):
+    graph = rows.sparkSession.createDataFrame([], _EDGES)
+    for number in range(most_rounds):
+        graph = settled(_lists(graph.union(_same_sides(nodes, size, length, least, number)), length, threshold))
         graph = settled(_lists(graph.union(_descend(graph, nodes, length, least)), length, threshold))
-        if _recall(nodes, graph, size, length, threshold) >= recall:
+        if _chance(size, threshold, number + 1) >= recall and _recall(nodes, graph, size, length, threshold) >= recall:
             break
+    else:
+        raise RuntimeError(f"{most_rounds} rounds do not find {recall} of the near duplicates; allow more")
     components = connected_components(graph.where(F.col("cosine") >= threshold), "node", "near")
     grouped = _bridged(settled(nodes.join(components, "node")), length, threshold)
     links = _count_links(grouped, threshold)

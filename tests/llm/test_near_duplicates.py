@@ -99,6 +99,20 @@ def test_crowded_groups_linked_only_with_each_other(spark):
     assert {r[0]: (r[1], r[2]) for r in found} == {i: (149, 2) if i % 3 == 2 else (299, 0) for i in range(450)}
 
 
+def test_lone_pairs_are_found_beside_a_crowd(spark, monkeypatch):
+    # Small pieces need as many planes as a table of millions of vectors does.
+    monkeypatch.setattr(vectors, "PIECE", 12)
+    draw = np.random.default_rng(5)
+    first, other = (np.linalg.qr(draw.standard_normal((1500, 64, 2)))[0]).transpose(2, 0, 1)
+    second = 0.951 * first + np.sqrt(1 - 0.951**2) * other
+    crowd = first[0] + 0.01 * draw.standard_normal((300, 64))
+    table = spark.createDataFrame(list(enumerate(np.vstack([first, second, crowd]).tolist())), "vec_id long, embedding array<double>")
+    found = {r[0]: r[2] for r in vectors.near_duplicate_vectors(table).collect()}
+    assert sum(found[i + 1500] == i for i in range(1, 1500)) >= 0.98 * 1499
+    with pytest.raises(RuntimeError, match="allow more"):
+        vectors.near_duplicate_vectors(table, most_rounds=1)
+
+
 @pytest.mark.parametrize("of", ["documents", "vectors"])
 def test_empty_tables(spark, of):
     if of == "documents":
