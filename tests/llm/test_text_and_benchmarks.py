@@ -79,6 +79,22 @@ def test_leaks_are_found_and_clean_documents_left(spark):
     assert benchmark_leaks(rows, benchmark.limit(0)).collect() == []
 
 
+def test_reworded_leaks_of_common_words_are_found(spark):
+    # Benchmark words are in most documents, as those of a large corpus are; the words put in are rare.
+    draw = random.Random(4)
+    words = ["".join(draw.choices("bdfglmnprstaeiou", k=6)) for _ in range(80)]
+    items = [(i, " ".join(draw.choices(words, k=25))) for i in range(10)]
+    documents = [(i, " ".join(draw.choices(words, k=150))) for i in range(10, 600)]
+    for i, text in items:
+        reworded = text.split()
+        for place in range(2, 25, 5):
+            reworded[place] = f"other{i}x{place}"
+        documents.append((i, " ".join([*draw.choices(words, k=60), *reworded, *draw.choices(words, k=60)])))
+    rows = spark.createDataFrame(documents, "doc_id long, text string")
+    found = benchmark_leaks(rows, spark.createDataFrame([(i, f"{t}.") for i, t in items], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(10)]
+
+
 def test_preferences_share_their_prompt(spark):
     # Conversations made up for the test.
     turns = [
