@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.llm import decontamination, language, packing, quality, sharding, simhash, toxicity, vectors
+from payrisk.llm import byte_pairs, decontamination, language, packing, quality, sharding, simhash, toxicity, vectors, whitening
 from payrisk.llm.common import fold, settled
 from payrisk.llm.main_text import with_main_text
 from payrisk.sources.transactions import table_path
@@ -76,6 +76,12 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("*", (F.col("vec_id") == F.col("component_id")).alias("kept"))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on the first four whitened components."""
+    rows = _table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return whitening.with_whitened(rows, whitening.fit_whitening(rows))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 16 shards of near-equal bytes. Documents of one language and like length lie together."""
     data = F.coalesce("text", F.lit("")).cast("binary")
@@ -98,3 +104,15 @@ def packed_documents(documents: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packed_documents(_table(spark, data_dir, "documents"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids and the text decoded from them, as digests."""
+    encoded = byte_pairs.with_token_ids(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    decoded = byte_pairs.with_text(encoded.select("doc_id", "ids"))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
