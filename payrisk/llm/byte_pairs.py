@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: How a text is split before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: States and pieces of text that a worker remembers. Beyond that, it starts anew.
-REMEMBERED_STATES, REMEMBERED_PIECES = 200_000, 400_000
-#: Longer texts are split bit by bit, so that their pieces never exist all at once.
+#: States, pairs of tokens and words that a worker remembers, each; it works out the rest again.
+REMEMBERED = 100_000
+#: Longer texts are read piece by piece, so that their words never exist all at once.
 LONG_TEXT = 1 << 20
 
 #: White space as the vocabulary's own library has it: without the four separators U+001C to U+001F.
@@ -63,16 +63,16 @@ Cut = tuple[bytes, bytes, bytes]
 class State(dict):
     """All cuts that may still turn out right. Maps the next byte to the next state and the ids that leave."""
 
-    __slots__ = ("transducer", "cuts", "rest")
+    __slots__ = ("transducer", "cuts")
 
     def __init__(self, transducer: Transducer, cuts: tuple[Cut, ...]):
         super().__init__()
         self.transducer, self.cuts = transducer, cuts
-        #: What leaves if the word ends here.
-        self.rest = next((ids for _, ids, begun in cuts if not begun), b"")
 
     def __missing__(self, byte: int) -> tuple[State, bytes]:
-        self[byte] = move = self.transducer.move(self.cuts, byte)
+        move = self.transducer.move(self.cuts, byte)
+        if len(self.transducer.states) < REMEMBERED:
+            self[byte] = move
         return move
 
 
@@ -88,6 +88,7 @@ class Transducer:
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
         self.beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
         self.edges: tuple[dict, dict] = {}, {}
+        self.pairs: dict[tuple[bytes, bytes], bool] = {}
         self.states: dict[tuple[Cut, ...], State] = {}
         self.start = self.state(((b"", b"", b""),))
 
@@ -103,6 +104,17 @@ class Transducer:
         return known[token]
 
     def follows(self, token: bytes, then: bytes) -> bool:
+        """Whether one token may come after another; any may come first."""
+        if not token or token + then in self.ranks:
+            return not token
+        known = self.pairs.get((token, then))
+        if known is None:
+            known = self.stay_apart(token, then)
+            if len(self.pairs) < REMEMBERED:
+                self.pairs[token, then] = known
+        return known
+
+    def stay_apart(self, token: bytes, then: bytes) -> bool:
         """Whether merging the bytes of two tokens never joins a part of one with a part of the other."""
         left, right = iter(self.edge(token, 1)), iter(self.edge(then, 0))
         (a, a_ends), (b, b_ends) = next(left), next(right)
@@ -120,22 +132,24 @@ class Transducer:
                 b, b_ends = next(right)
 
     def state(self, cuts: tuple[Cut, ...]) -> State:
-        if cuts not in self.states:
-            if len(self.states) >= REMEMBERED_STATES:
-                self.states.clear()
-                self.start.clear()
-            self.states[cuts] = State(self, cuts)
-        return self.states[cuts]
+        state = self.states.get(cuts)
+        if state is None:
+            state = State(self, cuts)
+            if len(self.states) < REMEMBERED:
+                self.states[cuts] = state
+        return state
 
     def move(self, cuts: tuple[Cut, ...], byte: int) -> tuple[State, bytes]:
         """Lengthen all cuts by a byte, drop those that no token fits, and give out what the others agree on."""
-        longer, last = [], bytes((byte,))
+        longer, whole, last = [], None, bytes((byte,))
         for token, ids, begun in cuts:
             begun += last
             if begun in self.beginnings:
                 longer.append((token, ids, begun))
-            if begun in self.packed and (not token or self.follows(token, begun)):
-                longer.append((begun, ids + self.packed[begun], b""))
+            # Only one cut can end here.
+            if whole is None and begun in self.packed and self.follows(token, begun):
+                whole = begun, ids + self.packed[begun], b""
+        longer.append(whole)
         agreed = longer[0][1]
         for _, ids, _ in longer:
             while not ids.startswith(agreed):
@@ -144,36 +158,60 @@ class Transducer:
             longer = [(token, ids[len(agreed) :], begun) for token, ids, begun in longer]
         return self.state(tuple(longer)), agreed
 
+    def finish(self, cuts: tuple[Cut, ...], byte: int) -> bytes:
+        """Ids that leave when a word ends with this byte: those of the one cut that ends in a whole token."""
+        for token, ids, begun in cuts:
+            begun += bytes((byte,))
+            if begun in self.packed and self.follows(token, begun):
+                return ids + self.packed[begun]
+        raise ValueError("the vocabulary lacks a token for some byte")
+
     def ids(self, word: bytes) -> bytes:
         """Ids of a word. A word that is a token itself is that token."""
         if word in self.packed:
             return self.packed[word]
-        state, out = self.start, []
-        for byte in word:
+        state, out = self.start, b""
+        for byte in word[:-1]:
             state, ids = state[byte]
-            out.append(ids)
-        return b"".join(out) + state.rest
+            if ids:
+                out += ids
+        return out + self.finish(state.cuts, word[-1])
+
 
+class WordIds(dict):
+    """Ids of a space and the word after it, with its punctuation; common ones are remembered."""
 
-class PieceIds(dict):
-    """Ids of pieces of text; common pieces are remembered."""
+    #: A space beside other white space belongs to a run that must stay whole.
+    joined_space = regex.compile(r" \s")
+    single_space = regex.compile(r"(?<=\S) (?=\S)")
 
     def __init__(self, ranks: Mapping[bytes, int]):
         super().__init__()
         self.transducer = Transducer(ranks)
+        self.pieces: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.split(" " + word)
+        if len(self) < REMEMBERED and len(word) < 40:
+            self[word] = ids
+        return ids
+
+    def split(self, text: str) -> bytes:
+        """Ids of a text, piece by piece."""
+        return b"".join([self.pieces.get(piece[0]) or self.piece(piece[0]) for piece in _SPLITTER.finditer(text)])
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.transducer.ids(piece.encode())
-        if len(piece) < 40:
-            if len(self) >= REMEMBERED_PIECES:
-                self.clear()
-            self[piece] = ids
+    def piece(self, text: str) -> bytes:
+        ids = self.transducer.ids(text.encode())
+        if len(self.pieces) < REMEMBERED and len(text) < 40:
+            self.pieces[text] = ids
         return ids
 
     def of(self, text: str) -> np.ndarray:
-        """Ids of a whole text."""
-        pieces = _SPLITTER.findall(text) if len(text) < LONG_TEXT else (m[0] for m in _SPLITTER.finditer(text))
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), dtype="<i4")
+        """Ids of a whole text. A single space always begins a piece, so words are looked up alone."""
+        if len(text) > LONG_TEXT:
+            return np.frombuffer(self.split(text), dtype="<i4")
+        first, *words = self.single_space.split(text) if self.joined_space.search(text) else text.split(" ")
+        return np.frombuffer(self.split(first) + b"".join(map(self.__getitem__, words)), dtype="<i4")
 
 
 class Unfinished(dict):
@@ -203,8 +241,8 @@ def decoded(ids: Iterable[int | None], start: Unfinished) -> str:
 
 
 @lru_cache(1)
-def _encoder(file: bytes) -> PieceIds:
-    return PieceIds(ranks_of(file))
+def _encoder(file: bytes) -> WordIds:
+    return WordIds(ranks_of(file))
 
 
 @lru_cache(1)
@@ -222,8 +260,8 @@ def token_ids(spark: SparkSession, ranks: bytes) -> Callable[[Column], Column]:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        pieces = _encoder(sent.value)
-        ids = [pieces.of(text.as_py().decode("utf-8", "replace")) for text in texts]
+        words = _encoder(sent.value)
+        ids = [words.of(text.as_py().decode("utf-8", "replace")) for text in texts]
         bounds = np.concatenate([[0], np.cumsum([len(i) for i in ids], dtype=np.int64)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 
@@ -240,7 +278,7 @@ def text_of(spark: SparkSession, ranks: bytes) -> Callable[[Column], Column]:
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         start = _decoder(sent.value)
-        return pa.array([decoded(numbers.as_py(), start) for numbers in ids], pa.string())
+        return pa.array([decoded(numbers.values.to_pylist(), start) for numbers in ids], pa.string())
 
     return lambda ids: decode(F.coalesce(ids, F.array().cast("array<int>")))
 

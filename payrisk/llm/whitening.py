@@ -8,7 +8,7 @@ exact. The covariance matrix is then small enough to find its eigenvectors on th
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,14 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Sums travel in parts of this many bits, so that many of them add up without overflow.
-PART_BITS, PARTS = 40, 4
-#: Vectors that one step of a task squares at a time, at most about, for 64 dimensions.
+#: Numbers that a task squares at a time, at most about.
 VALUES_AT_ONCE = 1 << 17
+#: Tasks that add up the sums of all other tasks.
+ADDERS = 8
 #: Whole numbers below this can be squared and added up in 64 bits.
 _SMALL = 1 << 22
 
-_SUMS = "width int, place int, " + ", ".join(f"part{n} long" for n in range(PARTS))
+#: Sums are written out as text, because they may exceed any number type.
+_SUMS = "width int, sums string"
 
 
 @dataclass
@@ -68,11 +69,11 @@ def fit_whitening(rows: DataFrame, vector: str = "embedding", steps: int = 256,
 def _added_up(vectors: DataFrame, centres: Mapping[int, np.ndarray] | None) -> dict[int, list[int]]:
     """For each length: the number of vectors and the sum of every dimension, and around ``centres`` also all squares.
 
-    Squares are those of every dimension and then of every sum of two dimensions. Tasks
-    add up their own rows, and Spark adds up the tasks' sums place by place.
+    Squares are those of every dimension and then of every sum of two dimensions. Each task
+    adds up its own rows, and a few tasks add up what all others found.
     """
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, np.ndarray] = {}
         for batch in batches:
             for width, _, values in by_width(batch["x"]):
@@ -80,27 +81,27 @@ def _added_up(vectors: DataFrame, centres: Mapping[int, np.ndarray] | None) -> d
                 for at in range(0, len(part), max(1, VALUES_AT_ONCE // width)):
                     sums = _sums_of(part[at : at + max(1, VALUES_AT_ONCE // width)], squares=centres is not None)
                     found[width] = found[width] + sums if width in found else sums
-        for width, sums in found.items():
-            parts = zip(*map(_parted, sums))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(sums), width, np.int32)), pa.array(np.arange(len(sums), dtype=np.int32)), *[pa.array(p, pa.int64()) for p in parts]],
-                ["width", "place", *[f"part{n}" for n in range(PARTS)]],
-            )
-
-    parts = vectors.mapInArrow(add, _SUMS).groupBy("width", "place").agg(*[F.sum(f"part{n}").alias(f"part{n}") for n in range(PARTS)])
-    sums: dict[int, dict[int, int]] = {}
-    for row in parts.collect():
-        sums.setdefault(row["width"], {})[row["place"]] = sum(row[f"part{n}"] << PART_BITS * n for n in range(PARTS))
-    return {width: [places[n] for n in range(len(places))] for width, places in sums.items()}
-
-
-def _parted(number: int) -> list[int]:
-    """A whole number as parts of ``PART_BITS`` bits, lowest first; the last part has the sign."""
-    parts = []
-    for _ in range(PARTS - 1):
-        parts.append(number % (1 << PART_BITS))
-        number >>= PART_BITS
-    return [*parts, number]
+        yield _written(found)
+
+    def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _written(_read(row for batch in batches for row in batch.to_pylist()))
+
+    parts = vectors.mapInArrow(add_rows, _SUMS).repartition(ADDERS).mapInArrow(add_sums, _SUMS)
+    return {width: sums.tolist() for width, sums in _read(parts.collect()).items()}
+
+
+def _written(sums: Mapping[int, np.ndarray]) -> pa.RecordBatch:
+    texts = [" ".join(map(str, numbers)) for numbers in sums.values()]
+    return pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(texts, pa.string())], ["width", "sums"])
+
+
+def _read(rows: Iterable[Mapping]) -> dict[int, np.ndarray]:
+    """Sums of all rows, by length."""
+    found: dict[int, np.ndarray] = {}
+    for row in rows:
+        sums = np.array([int(s) for s in row["sums"].split()], dtype=object)
+        found[row["width"]] = found[row["width"]] + sums if row["width"] in found else sums
+    return found
 
 
 def by_width(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -13,7 +13,7 @@ from payrisk.llm import byte_pairs, queries
 
 RANKS = byte_pairs.ranks_of(byte_pairs.read_ranks())
 EXPECTED = tiktoken.Encoding("expected", pat_str=byte_pairs.SPLIT, mergeable_ranks=RANKS, special_tokens={})
-PIECES = byte_pairs.PieceIds(RANKS)
+PIECES = byte_pairs.WordIds(RANKS)
 ODD = [None, "", " ", "  a\n\n b\t", "don't  STOP", "日本語のテキスト", "a" * 3000, "\x1c\x1d x", "é́👩‍👩‍👧", "<|endoftext|>", "\x00\x01", "x" + " " * 500 + "y"]
 
 
@@ -23,11 +23,10 @@ def test_same_ids_as_the_library(text):
     assert PIECES.of(text).tolist() == EXPECTED.encode_ordinary(text)
 
 
-def test_forgetting_states_changes_nothing(monkeypatch):
-    monkeypatch.setattr(byte_pairs, "REMEMBERED_STATES", 5)
-    monkeypatch.setattr(byte_pairs, "REMEMBERED_PIECES", 3)
+def test_full_memory_changes_nothing(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", 3)
     monkeypatch.setattr(byte_pairs, "LONG_TEXT", 10)
-    pieces, text = byte_pairs.PieceIds(RANKS), "Zuverlässige Übersetzungen entstehen schrittweise, nicht plötzlich. " * 3
+    pieces, text = byte_pairs.WordIds(RANKS), "Zuverlässige Übersetzungen entstehen schrittweise, nicht plötzlich. " * 3
     assert pieces.of(text).tolist() == EXPECTED.encode_ordinary(text)
 
 
