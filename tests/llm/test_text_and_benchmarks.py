@@ -79,6 +79,23 @@ def test_leaks_are_found_and_clean_documents_left(spark):
     assert benchmark_leaks(rows, benchmark.limit(0)).collect() == []
 
 
+def test_short_items_and_unspaced_scripts_are_found_word_for_word(spark):
+    items = [(1, "What is the capital of Peru?"), (2, "図書館はどこにありますか"), (3, "Lima"), (4, "...")]
+    texts = ["He asked: what is the capital of peru? Nobody knew.", "昨日、図書館はどこにありますか、と聞いた。", "the capital of Peru is what", "library in Lima", "図書館", "", None]
+    documents = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "doc_id long, text string")
+    found = benchmark_leaks(documents, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 1), (1, 2), (3, 3)}
+
+
+def test_leak_deep_in_a_very_long_text(spark):
+    words = [f"w{n * 7919 % 1009}" for n in range(40_000)]
+    item = " ".join(f"leak{n} w{n}" for n in range(20))
+    texts = [" ".join([*words[:at], item, *words[at:]]) for at in (0, 16_370, 16_384, 39_999)] + [" ".join(words)]
+    documents = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "doc_id long, text string")
+    found = benchmark_leaks(documents, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert sorted(r.doc_id for r in found.collect()) == [0, 1, 2, 3]
+
+
 def test_reworded_leaks_of_common_words_are_found(spark):
     # Benchmark words are in most documents, as those of a large corpus are; the words put in are rare.
     draw = random.Random(4)
