@@ -84,19 +84,20 @@ class Profiles:
         return self.languages[best], float(min(1.0, max(0.0, cosines[best])))
 
 
-def fit_profiles(documents: DataFrame, text: str = "text", language: str = "lang", documents_each: int = 3000) -> Profiles:
+def fit_profiles(documents: DataFrame, text: str = "text", language: str = "lang", documents_each: int = 3000, id_column: str = "doc_id") -> Profiles:
     """Learn a profile for each language from rows that have one.
 
-    At most about ``documents_each`` documents of a language are used, drawn by the
-    content of their rows. Rows without a text or a language are passed over.
+    At most about ``documents_each`` documents of a language are used, drawn by
+    their ids, so that a language counts however alike its texts are. Rows without a text
+    or a language are passed over.
     """
-    rows = documents.select(F.col(text).alias("text"), F.col(language).cast("string").alias("language"))
+    rows = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"), F.col(language).cast("string").alias("language"))
     rows = rows.where("language IS NOT NULL")
     counts = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
     if not counts:
         return Profiles([], np.zeros((0, DIMENSIONS), np.float32))
     shares = F.create_map(*[F.lit(x) for name, count in counts.items() for x in (name, documents_each / count)])
-    drawn = rows.where(spread(3, "text") < shares[F.col("language")])
+    drawn = rows.where(spread(3, "id") < shares[F.col("language")])
 
     def add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
@@ -121,7 +122,8 @@ def with_language(documents: DataFrame, profiles: Profiles, text: str = "text",
     """Add column ``name``: a struct of ``language`` and ``score``, the cosine with its profile.
 
     A text that is null or has no letter gets ``und`` and score 0, as does every text
-    if no language was learned. Whole texts are read, and every row is kept.
+    if no language was learned. Whole texts are read, and every row is kept. A given column
+    of that name is replaced.
     """
     sent = documents.sparkSession.sparkContext.broadcast(profiles)
 

@@ -10,7 +10,7 @@ with the article around it and a wordy notice stays with the menu around it.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -46,19 +46,43 @@ AROUND_NAMES = frozenset(
     newsletter notice notices notification overlay pager pagination popup promo promotion recommended related replies reply
     respond search share sharing shoutbox sidebar signup skip social sponsor sponsored subscribe teaser toolbar widget""".split()
 )
+#: Those of them that mark what readers wrote, which can be more than the article.
+_READERS_NAMES = frozenset("comment comments discussion disqus replies reply respond".split())
 #: Tags that hold one block; what they stand in is the container.
 _TEXT_HOLDERS = frozenset("p li h1 h2 h3 h4 h5 h6 pre blockquote dt dd td th figcaption".split())
 #: Tags that end an open tag of the same kind.
 _SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
 
+@dataclass
+class Mark:
+    """An element that its name tells to be boilerplate, as far as its content agrees.
+
+    Names also say what a page has besides: an article may be ``has-sidebar``, and a form
+    may stand around a whole page. So a mark does not count on an element that holds the
+    page's heading and a good part of its prose, or most of its prose and an article's name.
+    """
+
+    above: Mark | None
+    weight: int
+    article: bool
+    prose: int = 0
+    heading: bool = False
+    around: int = 0
+
+    def settle(self, all_prose: int) -> None:
+        """Work out how many marks count, those above included."""
+        holds_page = (self.heading and 5 * self.prose >= all_prose) or (self.article and 2 * self.prose > all_prose)
+        self.around = (self.above.around if self.above else 0) + (0 if holds_page else self.weight)
+
+
 @dataclass
 class Block:
     """A run of text without a block tag inside, and what its place in the page says about it."""
 
     container: int
     inside_article: bool
-    around: int
+    mark: Mark
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -71,30 +95,33 @@ class _Open:
     tag: str
     number: int
     inside_article: bool
-    around: int
+    mark: Mark
     unseen: bool
 
 
-def _judge(tag: str, attributes: str, above: _Open) -> tuple[bool, int, bool]:
-    """What an element adds: article or not, marks of boilerplate, hidden or not."""
-    article, around, unseen = above.inside_article, above.around, above.unseen or tag in UNSEEN
+def _judge(tag: str, attributes: str, above: _Open) -> tuple[bool, Mark, bool]:
+    """What an element is: inside an article or not, its mark of boilerplate or the one above, hidden or not."""
+    article, unseen = above.inside_article, above.unseen or tag in UNSEEN
     article |= tag in ARTICLE
-    around += tag in AROUND or (tag == "header" and not article)
+    around = int(tag in AROUND or (tag == "header" and not article))
+    names: set[str] = set()
     if "=" in attributes or "hidden" in attributes:
         found = {m[0].lower(): m[1] or m[2] or m[3] for m in _ATTRIBUTE.findall(attributes)}
-        names = {p.lower() for k in ("class", "id", "role") for p in _NAME_PARTS.findall(found.get(k, ""))}
+        names |= {p.lower() for k in ("class", "id", "role") for p in _NAME_PARTS.findall(found.get(k, ""))}
         if tag not in ("html", "body"):
             around += bool(names & AROUND_NAMES) or ("header" in names and not names & ARTICLE_NAMES and not article)
             article |= bool(names & ARTICLE_NAMES)
         bare = _ATTRIBUTE.sub("", attributes).lower().rstrip("/>").split()
         unseen |= "hidden" in bare or "hidden" in found or "display:none" in found.get("style", "").replace(" ", "").lower()
-    return article, around, unseen
+    own = (tag in ARTICLE or tag == "form" or bool(names & ARTICLE_NAMES)) and not names & _READERS_NAMES
+    return article, Mark(above.mark, around, own) if around else above.mark, unseen
 
 
 def blocks_of(html: str) -> list[Block]:
     """Blocks of text in page order. Unclosed and stray tags are taken as browsers mostly take them."""
-    root = _Open("", 0, False, 0, False)
-    stack, blocks, count = [root], [], 0
+    top = Mark(None, 0, False)
+    stack, blocks, marks, count = [_Open("", 0, False, top, False)], [], [top], 0
+    unclosed: Counter[str] = Counter()
     current: Block | None = None
     links = at = 0
     while at < len(html):
@@ -104,10 +131,12 @@ def blocks_of(html: str) -> list[Block]:
             text = html[at:end]
             if current is None:
                 holder = stack[-2] if stack[-1].tag in _TEXT_HOLDERS else stack[-1]
-                current = Block(holder.number, stack[-1].inside_article, stack[-1].around)
+                current = Block(holder.number, stack[-1].inside_article, stack[-1].mark)
                 blocks.append(current)
             current.parts.append(text)
-            current.linked += len(text.strip()) if links else 0
+            letters = len(text.strip())
+            current.linked += letters if links else 0
+            current.mark.prose += 0 if links else letters
         if not match:
             break
         at = match.end()
@@ -121,9 +150,10 @@ def blocks_of(html: str) -> list[Block]:
         if match[1]:
             if tag == "a":
                 links = max(0, links - 1)
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
+            while unclosed[tag]:
+                ended = stack.pop().tag
+                unclosed[ended] -= 1
+                if ended == tag:
                     break
             continue
         if tag in RAW:
@@ -136,9 +166,18 @@ def blocks_of(html: str) -> list[Block]:
         if tag in INLINE and "=" not in match[3] and "hidden" not in match[3]:
             continue
         if tag in _SELF_CLOSING and stack[-1].tag == tag:
-            stack.pop()
+            unclosed[stack.pop().tag] -= 1
         count += 1
         stack.append(_Open(tag, count, *_judge(tag, match[3], stack[-1])))
+        unclosed[tag] += 1
+        if stack[-1].mark is not stack[-2].mark:
+            marks.append(stack[-1].mark)
+        stack[-1].mark.heading |= tag == "h1"
+    for mark in reversed(marks[1:]):
+        mark.above.prose += mark.prose
+        mark.above.heading |= mark.heading
+    for mark in marks:
+        mark.settle(top.prose)
     return blocks
 
 
@@ -148,7 +187,7 @@ def leaning(block: Block, text: str) -> float:
     ends = text[-1] in ".!?:;\"'”»"
     return (
         3.0 * block.inside_article
-        - 9.0 * min(block.around, 2)
+        - 9.0 * min(block.mark.around, 2)
         + min(words, 40) / 8
         + 0.4 * ends
         - 4.0 * min(1.0, block.linked / len(text))

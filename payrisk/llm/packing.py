@@ -158,21 +158,22 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Give every piece its ``sequence_id`` and ``offset`` in a sequence of at most ``capacity`` tokens.
 
     ``pieces`` needs a column ``length`` and must be stored (see ``common.settled``).
-    All its columns are kept. An empty table gives an empty result.
+    All its columns are kept, but for given ones of these two names. An empty table gives
+    an empty result.
     """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = plan_best_fit(counts, capacity) or [Places(0, 0, 0, 0, 0)]
     plan = pieces.sparkSession.createDataFrame(
         places, "_length long, _rank long, _count long, sequence_id long, _offset long"
     )
-    ranked = numbered(pieces, ["length"], "_own_rank")
+    ranked = numbered(pieces.drop("sequence_id", "offset"), ["length"], "_own_rank")
     taken = (F.col("length") == F.col("_length")) & (F.col("_own_rank") >= F.col("_rank")) & (
         F.col("_own_rank") < F.col("_rank") + F.col("_count")
     )
     # The plan's size is bounded by the capacity alone, so it may go to every task.
     sequence = F.col("sequence_id") + F.col("_own_rank") - F.col("_rank")
     return ranked.join(F.broadcast(plan), taken).select(
-        *pieces.columns, sequence.alias("sequence_id"), F.col("_offset").alias("offset")
+        *ranked.drop("_own_rank").columns, sequence.alias("sequence_id"), F.col("_offset").alias("offset")
     )
 
 

@@ -24,7 +24,7 @@ def preference_examples(
     ``rejected``: arrays of ``text`` and ``trained``. Joined to the prompt, the texts of
     either array give that whole conversation.
 
-    Turns go by their number, then role and text; a repeated row counts once. A null
+    Turns go by their number, then role and text; a repeated row is a turn of its own. A null
     text is empty, a null role is ``user``, and a turn without a number comes first.
     A pair that lacks one side has no common turns and an empty array for that side;
     alike conversations leave two empty arrays. Rows with another side or without a
@@ -38,7 +38,7 @@ def preference_examples(
         ).alias("said"),
     ).where("pair IS NOT NULL AND side IN ('chosen', 'rejected')")
     sides = said.groupBy("pair").agg(
-        *[F.array_sort(F.collect_set(F.when(F.col("side") == s, F.col("said")))).alias(s) for s in ("chosen", "rejected")]
+        *[F.array_sort(F.collect_list(F.when(F.col("side") == s, F.col("said")))).alias(s) for s in ("chosen", "rejected")]
     )
     alike = F.zip_with("chosen", "rejected", lambda a, b: a.eqNullSafe(b))
     differs = F.array_position(alike, F.lit(False)).cast("int")

@@ -132,5 +132,5 @@ def fit_quality(
 
 
 def with_quality(documents: DataFrame, model: QualityModel, text: str = "text", name: str = "score") -> DataFrame:
-    """Add each whole text's score; a null text scores like an empty one."""
+    """Add each whole text's score, or replace the column of that name; a null text scores like an empty one."""
     return learning.with_score(documents, model, text, name)

@@ -83,12 +83,13 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in 16 shards of near-equal bytes. Documents of one language and like length lie together."""
+    """All documents in 16 shards of near-equal bytes. Documents of like length and like script lie together."""
     data = F.coalesce("text", F.lit("")).cast("binary")
     documents = _table(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(data) + 1).cast("long").alias("size"), F.crc32(data).alias("text_crc32"), "lang"
+        "doc_id", (F.octet_length(data) + 1).cast("long").alias("size"), F.crc32(data).alias("text_crc32"), F.length("text").alias("letters")
     )
-    dimensions = {"length": F.log2("size"), "language": F.crc32(F.col("lang").cast("binary"))}
+    # Both follow from the text alone, so that copies agree on them.
+    dimensions = {"length": F.log2("size"), "script": F.try_divide("size", "letters")}
     placed = sharding.assign_shards(documents, "size", dimensions, F.col("text_crc32"), "doc_id", shards=16)
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"), "slot", F.lit(None).cast("int").alias("grown_shard")

@@ -18,8 +18,12 @@ from payrisk.llm.common import numbered, settled
 
 #: Bits of a position on one dimension, and bits that one histogram tells apart.
 POSITION_BITS, HISTOGRAM_BITS = 60, 12
+#: Lowest bits of a position, which part the rows of a group.
+KEY_BITS = 12
 #: A median is close enough once its bin holds this share of a cell's bytes.
 CLOSE = 5e-4
+#: A boundary runs beside a group of equal rows unless that puts a shard off by this share of its size.
+GROUP_CLOSE = 0.05
 
 
 @dataclass(frozen=True)
@@ -39,11 +43,12 @@ def assign_shards(documents: DataFrame, size: str, dimensions: Mapping[str, Colu
 
     ``size`` is the column whose sums are to be near equal. ``dimensions`` are numeric
     metadata; nulls count as the smallest value. Rows with the same value are ordered
-    by ``group`` and then ``key``: rows of one group stay together unless a boundary
-    between shards has to run through it, so a group of any size does not unbalance
-    them. All columns are kept. With fewer rows than shards, some shards are empty.
+    by ``group`` and then ``key``: rows of one group stay together if they agree on all
+    dimensions, unless the group is so large that a boundary has to run through it. All
+    columns are kept, but for given ones named ``shard`` or ``slot``. With fewer rows than shards, some shards are empty.
     """
     names = list(dimensions)
+    documents = documents.drop("shard", "slot")
     rows = documents.select(
         "*",
         *[c.cast("double").alias(f"_value_{n}") for n, c in dimensions.items()],
@@ -79,6 +84,7 @@ def _split(rows: DataFrame, size: str, axes: list[str], cells: list[Cell]) -> Da
     boundary = _medians(
         rows.select("_cell", at.alias("at"), F.col(size).alias("size")),
         {c.first: (known[c.first]["total"], known[c.first]["total"] * (c.shards // 2) / c.shards) for c in cells},
+        {c.first: GROUP_CLOSE * known[c.first]["total"] / c.shards for c in cells},
     )
     moved = F.col("_cell")
     for c in cells:
@@ -87,9 +93,11 @@ def _split(rows: DataFrame, size: str, axes: list[str], cells: list[Cell]) -> Da
     return rows.withColumn("_cell", moved)
 
 
-def _medians(rows: DataFrame, cells: dict[int, tuple[int, float]]) -> dict[int, int]:
+def _medians(rows: DataFrame, cells: dict[int, tuple[int, float]], group_close: dict[int, float]) -> dict[int, int]:
     """For each cell, given as its total and the size wanted below: the position that parts them.
 
+    A group is cut only if either side would else be off by more than ``group_close``.
+
     Each round sums a histogram of the bin in which the median lies, so a round brings
     at most 4096 sums for each cell to the driver.
     """
@@ -106,7 +114,8 @@ def _medians(rows: DataFrame, cells: dict[int, tuple[int, float]]) -> dict[int,
                 if total > searching[c]:
                     break
                 searching[c] -= total
-            if total <= CLOSE * cells[c][0] or not shift:
+            whole_group = shift == KEY_BITS and min(searching[c], total - searching[c]) <= group_close[c]
+            if total <= CLOSE * cells[c][0] or whole_group or not shift:
                 # The bin goes to the side that this leaves closer to its size.
                 if searching[c] > total / 2:
                     found[c] += 1 << shift

@@ -25,6 +25,8 @@ from payrisk.operators.components import connected_components
 
 #: Vectors compared in one piece; larger groups are cut into pieces.
 PIECE = 1000
+#: The same where only counts leave a task. Vectors travel once for each piece of their group.
+LARGE_PIECE = 10_000
 #: Sets of random planes that each round draws.
 TREES = 8
 #: Neighbours whose cosine is this far below the threshold still lead to near duplicates.
@@ -55,7 +57,13 @@ def _by_task(rows: DataFrame, compare: Callable[[pa.Table], dict[str, np.ndarray
     return rows.repartition("task").sortWithinPartitions("task").mapInArrow(run, schema)
 
 
-def _best_of_group(length: int, least: float) -> Callable[[pa.Table], dict[str, np.ndarray] | None]:
+def _rounded(cosines: np.ndarray, threshold: float) -> np.ndarray:
+    """Cosines that are alike wherever a pair is met; none changes to the other side of the threshold."""
+    rounded = cosines.round(9)
+    return np.where((cosines >= threshold) == (rounded >= threshold), rounded, np.where(cosines >= threshold, threshold, threshold - 1e-9))
+
+
+def _best_of_group(length: int, least: float, threshold: float) -> Callable[[pa.Table], dict[str, np.ndarray] | None]:
     """For each vector of a group, its ``length`` closest others with a cosine of at least ``least``."""
 
     def compare(table: pa.Table) -> dict[str, np.ndarray] | None:
@@ -71,7 +79,7 @@ def _best_of_group(length: int, least: float) -> Callable[[pa.Table], dict[str,
         else:
             row, column = np.nonzero(cosines >= least)
         if len(row):
-            return {"node": nodes[row], "near": nodes[column], "cosine": cosines[row, column].round(9)}
+            return {"node": nodes[row], "near": nodes[column], "cosine": _rounded(cosines[row, column], threshold)}
         return None
 
     return compare
@@ -91,7 +99,7 @@ def _chance(size: int, threshold: float, rounds: int) -> float:
     return 1 - (1 - (1 - angle / np.pi) ** _planes(size)) ** (TREES * rounds)
 
 
-def _same_sides(nodes: DataFrame, size: int, length: int, least: float, number: int) -> DataFrame:
+def _same_sides(nodes: DataFrame, size: int, length: int, least: float, threshold: float, number: int) -> DataFrame:
     """Compare vectors that lie on the same side of some random planes, for several sets of planes; each ``number`` draws others."""
     planes = _planes(size)
 
@@ -111,7 +119,7 @@ def _same_sides(nodes: DataFrame, size: int, length: int, least: float, number:
     counts = placed.groupBy("width", "tree", "side").agg(F.ceil(F.count("*") / PIECE).alias("pieces"))
     piece = F.pmod(F.xxhash64("tree", "node"), F.col("pieces"))
     tasks = placed.join(counts, ["width", "tree", "side"]).select(F.xxhash64("width", "tree", "side", piece).alias("task"), "node", "vector")
-    return _by_task(tasks, _best_of_group(length, least), _EDGES)
+    return _by_task(tasks, _best_of_group(length, least, threshold), _EDGES)
 
 
 def _lists(edges: DataFrame, length: int, threshold: float) -> DataFrame:
@@ -123,14 +131,14 @@ def _lists(edges: DataFrame, length: int, threshold: float) -> DataFrame:
     return lists.select("node", F.explode(F.slice("found", F.lit(1), kept)).alias("e")).select("node", "e.near", "e.cosine")
 
 
-def _descend(graph: DataFrame, nodes: DataFrame, length: int, least: float) -> DataFrame:
+def _descend(graph: DataFrame, nodes: DataFrame, length: int, least: float, threshold: float) -> DataFrame:
     """Compare the neighbours of every vector with one another, in both directions of the graph."""
     pairs = graph.select("node", "near").union(graph.select("near", "node"))
     around = pairs.union(graph.select("node", F.col("node").alias("near"))).distinct().toDF("centre", "member")
     counts = around.groupBy("centre").agg(F.ceil(F.count("*") / PIECE).alias("pieces"))
     piece = F.pmod(F.xxhash64("member"), F.col("pieces"))
     tasks = around.join(counts, "centre").select(F.xxhash64("centre", piece).alias("task"), F.col("member").alias("node"))
-    return _by_task(tasks.join(nodes.select("node", "vector"), "node"), _best_of_group(length, least), _EDGES)
+    return _by_task(tasks.join(nodes.select("node", "vector"), "node"), _best_of_group(length, least, threshold), _EDGES)
 
 
 def _recall(nodes: DataFrame, graph: DataFrame, size: int, length: int, threshold: float) -> float:
@@ -165,9 +173,9 @@ def _recall(nodes: DataFrame, graph: DataFrame, size: int, length: int, threshol
     return min((r["share"] for r in shares.collect()), default=1.0)
 
 
-def _pairwise(rows: DataFrame, group: str, item: str) -> DataFrame:
+def _pairwise(rows: DataFrame, group: str, item: str, size: int = PIECE) -> DataFrame:
     """Tasks in which every two rows of a group meet, piece against piece; ``alone`` marks a piece by itself."""
-    pieces = rows.groupBy(group).agg(F.ceil(F.count("*") / PIECE).alias("pieces"))
+    pieces = rows.groupBy(group).agg(F.ceil(F.count("*") / size).alias("pieces"))
     cut = rows.join(pieces, group).withColumn("piece", F.pmod(F.xxhash64(item), F.col("pieces")))
     met = cut.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("other"))
     low, high = F.least("piece", "other"), F.greatest("piece", "other")
@@ -229,13 +237,18 @@ def _bridged(grouped: DataFrame, length: int, threshold: float) -> DataFrame:
 
 def _count_links(grouped: DataFrame, threshold: float) -> DataFrame:
     """Near duplicates of every vector within its group, piece against piece. Only counts leave a task."""
-    tasks = _pairwise(grouped.select("component", "node", "copies", "vector"), "component", "node")
+    tasks = _pairwise(grouped.select("component", "node", "copies", "vector"), "component", "node", LARGE_PIECE)
 
     def compare(table: pa.Table) -> dict[str, np.ndarray]:
-        nodes, copies = (table[c].to_numpy() for c in ("node", "copies"))
-        vectors = _matrix(table["vector"])
-        near = (vectors @ vectors.T >= threshold) & _new_here(table)
-        return {"node": nodes, "links": (near @ copies.astype(np.float64)).astype(np.int64)}
+        nodes, copies, piece = (table[c].to_numpy() for c in ("node", "copies", "piece"))
+        vectors, alone = _matrix(table["vector"]), table["alone"][0].as_py()
+        links = np.zeros(len(nodes), dtype=np.int64)
+        for at in range(0, len(nodes), PIECE):
+            tile = slice(at, at + PIECE)
+            near = vectors[tile] @ vectors.T >= threshold
+            near &= nodes[tile, None] != nodes if alone else piece[tile, None] != piece
+            links[tile] = near @ copies.astype(np.float64)
+        return {"node": nodes, "links": links}
 
     return _by_task(tasks, compare, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
 
@@ -270,8 +283,8 @@ def near_duplicate_vectors(
     size, least = nodes.count(), threshold - MARGIN
     graph = rows.sparkSession.createDataFrame([], _EDGES)
     for number in range(most_rounds):
-        graph = settled(_lists(graph.union(_same_sides(nodes, size, length, least, number)), length, threshold))
-        graph = settled(_lists(graph.union(_descend(graph, nodes, length, least)), length, threshold))
+        graph = settled(_lists(graph.union(_same_sides(nodes, size, length, least, threshold, number)), length, threshold))
+        graph = settled(_lists(graph.union(_descend(graph, nodes, length, least, threshold)), length, threshold))
         if _chance(size, threshold, number + 1) >= recall and _recall(nodes, graph, size, length, threshold) >= recall:
             break
     else:

@@ -66,3 +66,9 @@ def test_languages_are_told_apart(spark):
 def test_without_known_languages_all_texts_are_undetermined(spark):
     table = spark.createDataFrame([(1, "a text", None)], "doc_id long, text string, lang string")
     assert language.with_language(table, language.fit_profiles(table)).first().language.language == "und"
+
+
+def test_a_language_of_copies_is_learned(spark):
+    rows = [(i, "zuñal ñezo cazuñ", "zz") for i in range(4000)] + [(5000 + i, "thorn whith yeth", "aa") for i in range(40)]
+    profiles = language.fit_profiles(spark.createDataFrame(rows, "doc_id long, text string, lang string"), documents_each=60)
+    assert profiles.languages == ["aa", "zz"]

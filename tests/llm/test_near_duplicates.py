@@ -120,3 +120,9 @@ def test_empty_tables(spark, of):
     else:
         result = vectors.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))
     assert result.collect() == []
+
+
+def test_vectors_just_below_the_threshold_are_not_linked(spark):
+    rows = [(n, [c, float(np.sqrt(1 - c * c))]) for n, c in enumerate([1.0, 0.9499999997, -1.0, -0.9500000003])]
+    found = vectors.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), threshold=0.95)
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 0, 0), (1, 0, 1), (2, 1, 2), (3, 1, 2)]

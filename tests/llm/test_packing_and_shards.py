@@ -7,7 +7,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
-from payrisk.llm import packing, sharding
+from payrisk.llm import packing, queries, sharding
 from payrisk.llm.common import settled
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -40,6 +40,8 @@ def test_packed_ids_are_the_tokenizers(spark):
     whole = packing.sequences(packed).collect()
     assert sum(len(r.ids) for r in whole) == 4 * sum(r.length for r in rows) and all(len(r.ids) == 4 * r.length for r in whole)
     assert packing.pack(settled(packing.token_pieces(table.limit(0)))).collect() == []
+    again = packing.pack(settled(packed.select("length", "offset", "sequence_id")), capacity=200)
+    assert again.columns == ["length", "sequence_id", "offset"] and again.count() == len(rows)
 
 
 def test_plan_fills_as_well_as_single_best_fit():
@@ -65,7 +67,7 @@ def test_plan_fills_as_well_as_single_best_fit():
 def test_shards_are_even_and_keep_copies_together(spark):
     draw = random.Random(3)
     rows = [(i, draw.randint(1, 100), draw.choice(["a", "b", None]), i % 400) for i in range(3000)] + [(5000 + i, 50, "a", -1) for i in range(1500)]
-    table = spark.createDataFrame(rows, "doc_id long, size long, lang string, copy long")
+    table = spark.createDataFrame(rows, "doc_id long, size long, lang string, copy long").withColumn("shard", F.lit("given"))
     dimensions = {"size": F.col("size"), "lang": F.crc32(F.col("lang").cast("binary"))}
     placed = sharding.assign_shards(table, "size", dimensions, F.col("copy"), "doc_id", shards=6).collect()
     assert sorted(r.doc_id for r in placed) == sorted(r[0] for r in rows)
@@ -76,5 +78,15 @@ def test_shards_are_even_and_keep_copies_together(spark):
         copies[r.size, r.lang, r.copy].add(r.shard)
     assert set(sizes) == set(range(6)) and max(sizes.values()) < 1.02 * min(sizes.values())
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert sum(len(s) > 1 for s in copies.values()) <= 5
+    assert {copy for (_, _, copy), s in copies.items() if len(s) > 1} <= {-1}
     assert sharding.assign_shards(table.limit(0), "size", dimensions, F.col("copy"), "doc_id", shards=6).collect() == []
+
+
+def test_query_keeps_copies_in_one_shard(spark, sf001):
+    placed = queries.balanced_shards(spark, sf001).collect()
+    shards, sizes = defaultdict(set), defaultdict(int)
+    for r in placed:
+        shards[r.text_crc32].add(r.shard)
+        sizes[r.shard] += r.size
+    assert all(len(s) == 1 for s in shards.values())
+    assert set(sizes) == set(range(16)) and max(sizes.values()) < 1.2 * min(sizes.values())

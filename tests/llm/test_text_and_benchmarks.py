@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import product
 
 import pytest
@@ -24,6 +25,12 @@ TOLD = PARAGRAPH.replace("&amp;", "&")
         (f"<script>if (a < b) '<p>'</script><main><p>{PARAGRAPH}</p><!-- <p>no</p> --><aside>{PARAGRAPH}</aside></main>", TOLD),
         (f"<div class='sidebar'><p>{PARAGRAPH}</p></div><div><h2>Title</h2><p>{PARAGRAPH}</p><p>Short.</p><p>{PARAGRAPH}</p></div>", f"Title\n{TOLD}\nShort.\n{TOLD}"),
         (f"<article><p>{PARAGRAPH}</p></article><section id='comments'><article><p>{PARAGRAPH}</p></article></section>", TOLD),
+        *[
+            (f"<div class='menu'><a href='/'>Home</a></div>{begin}<h1>Title</h1><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p>{end}<div class='cookie-notice'>We use cookies.</div>", f"Title\n{TOLD}\n{TOLD}")
+            for begin, end in [("<div id='content' class='site-content has-sidebar'>", "</div>"), ("<article class='post share-enabled'>", "</article>"), ("<main class='search-friendly'>", "</main>")]
+        ],
+        (f"<form><div class='menu'><a href='/'>Home</a></div><h1>Title</h1><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></form>", f"Title\n{TOLD}\n{TOLD}"),
+        (f"<header><h1>Site</h1></header><article><p>{PARAGRAPH}</p></article><div class='comments'><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p><p>{PARAGRAPH}</p></div>", TOLD),
         (f"<article><p title='a > b'>{PARAGRAPH}</p><div class='cookie-notice'>We use cookies.</div><form>Name <input></form></article>", TOLD),
     ],
 )
@@ -31,6 +38,12 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+def test_deeply_nested_page_takes_no_time():
+    start = time.perf_counter()
+    assert main_text("<div class='menu'>" * 20_000 + "<div>" * 20_000 + "</b></p>" * 20_000) == ""
+    assert time.perf_counter() - start < 2
+
+
 def test_main_text_keeps_every_row(spark):
     pages = spark.createDataFrame([(1, None, "t"), (1, None, "t"), (2, "<p", "t")], "page_id long, html string, text string")
     assert [r.text for r in with_main_text(pages).collect()] == ["", "", ""]
@@ -124,7 +137,7 @@ def test_preferences_share_their_prompt(spark):
     assert set(found) == {1, 2, 3}
     assert (found[1].prompt, found[1].prompt_turns) == ("<|user|>\nHi<|end|>\n", 1)
     assert [tuple(s) for s in found[1].chosen] == [("<|assistant|>\n", False), ("Hello!<|end|>\n", True), ("<|user|>\n", False), ("Bye<|end|>\n", False)]
-    assert [tuple(s) for s in found[1].rejected] == [("<|assistant|>\n", False), ("What?<|end|>\n", True)]
+    assert [tuple(s) for s in found[1].rejected] == [("<|assistant|>\n", False), ("What?<|end|>\n", True)] * 2
     assert (found[2].prompt_turns, found[2].chosen, found[2].rejected) == (1, [], [])
     assert (found[3].prompt_turns, len(found[3].chosen), found[3].rejected) == (0, 2, [])
     assert preference_examples(table.limit(0)).collect() == []
