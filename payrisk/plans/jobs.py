@@ -18,9 +18,12 @@ from payrisk.operators import (
     checks,
     classifier,
     evaluation,
+    history,
     investigation,
     patterns,
+    propagation,
     reports,
+    round_trips as trips,
     sampling,
     scoring,
     star,
@@ -623,6 +626,25 @@ def account_history_features(spark: SparkSession, data_dir: str, fact: str | Non
     return investigation.account_history_features(_fact(spark, data_dir, fact), _stg(spark, data_dir))
 
 
+def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk that spreads from accounts in fraud-labelled payments to the accounts they deal with."""
+    return propagation.risk_propagation(_stg(spark, data_dir))
+
+
+def round_trips(spark: SparkSession, data_dir: str, fact: str | None = None) -> DataFrame:
+    """Money that returns to its sender within 72 hours, through any number of other accounts."""
+    return trips.round_trips(_fact(spark, data_dir, fact))
+
+
+def account_risk_history(spark: SparkSession, data_dir: str, fact: str | None = None) -> DataFrame:
+    """Store each account's risk classes over time and every payment with the class valid at its hour; return the history."""
+    store = _store(spark, data_dir, "risk_history")
+    payments = _fact(spark, data_dir, fact)
+    classes = write_table(history.class_hours(payments), f"{store}/class_hours")
+    write_table(history.payments_with_class(payments, classes), f"{store}/payments")
+    return write_table(history.account_risk_history(classes), f"{store}/classes")
+
+
 def alert_to_fraud_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per structuring alert, the account's first fraud-labelled hour and the lag from the alert."""
     return patterns.alert_to_fraud_lag(_stg(spark, data_dir))
