@@ -6,7 +6,7 @@ joined, so an account with a large share of all payments is spread over many tas
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions.columns import money_parts, money_total
@@ -24,15 +24,29 @@ def investigation_cases(fact: DataFrame, quiet_hours: int = QUIET_HOURS) -> Data
     Payments without an account or an hour belong to no case. Amounts are summed without
     NULLs, and the sum is NULL when a case has no other amounts.
     """
-    known = F.col("is_suspicious") & F.col("origin_account").isNotNull() & F.col("step_hour").isNotNull()
+    payments = fact.where(suspicious_in_time()).groupBy("origin_account", "step_hour", "dest_account").agg(*case_sums())
+    return cases_of(payments, quiet_hours)
+
+
+def suspicious_in_time() -> Column:
+    """Payments that belong to a case."""
+    return F.col("is_suspicious") & F.col("origin_account").isNotNull() & F.col("step_hour").isNotNull()
+
+
+def case_sums() -> list[Column]:
+    """What cases need to know of the payments of one account, hour and destination."""
     exact, rest = money_parts("amount")
-    payments = fact.where(known).groupBy("origin_account", "step_hour", "dest_account").agg(
+    return [
         F.count(F.lit(1)).alias("payments"),
         F.sum(exact).alias("exact"),
         F.sum(rest).alias("rest"),
         F.max("risk_score").alias("risk_score"),
         F.count_if(F.col("is_fraud") == 1).alias("frauds"),
-    )
+    ]
+
+
+def cases_of(payments: DataFrame, quiet_hours: int = QUIET_HOURS) -> DataFrame:
+    """Cases from the sums of ``case_sums`` per account, hour and destination."""
     in_time = Window.partitionBy("origin_account").orderBy("step_hour")
     # The distance is NULL for an account's first hour, and where it exceeds 64 bits.
     quiet = F.try_subtract(F.col("step_hour"), F.lag("step_hour").over(in_time))

@@ -178,7 +178,8 @@ def trailing_count(df: DataFrame, key: str, hours: int = 24, out: str = "payment
     """
     rows = df.where(F.col(key).isNotNull() & F.col("step_hour").isNotNull())
     hourly = rows.groupBy(key, "step_hour").agg(F.count(F.lit(1)).alias("_n"))
-    trailing = Window.partitionBy(key).orderBy("step_hour").rangeBetween(-(hours - 1), 0)
+    # Decimals have room for the hours before the smallest 64-bit one.
+    trailing = Window.partitionBy(key).orderBy(F.col("step_hour").cast("decimal(20,0)")).rangeBetween(-(hours - 1), 0)
     hourly = hourly.withColumn(out, F.sum("_n").over(trailing).cast("long")).drop("_n")
     return rows.join(hourly, [key, "step_hour"])
 
@@ -263,7 +264,7 @@ def alert_to_fraud_lag(stg: DataFrame) -> DataFrame:
     """Structuring alerts next to the account's first fraud-labelled payment and the lag in hours.
 
     Shows whether the alert would have come before the fraud; a negative lag
-    means the fraud came first, NULL means no fraud on the account.
+    means the fraud came first, NULL means no fraud on the account (or a lag beyond 64 bits).
     """
     alerts = structuring_alert_steps(stg)
     first_fraud = stg.where((F.col("is_fraud") == 1) & F.col("step_hour").isNotNull()).groupBy("origin_account").agg(
@@ -274,7 +275,7 @@ def alert_to_fraud_lag(stg: DataFrame) -> DataFrame:
         "origin_account",
         "alert_step",
         "first_fraud_step",
-        (F.col("first_fraud_step") - F.col("alert_step")).alias("lag_hours"),
+        F.try_subtract("first_fraud_step", "alert_step").alias("lag_hours"),
     )
 
 

@@ -34,6 +34,7 @@ from payrisk.plans.refresh import build_from_clean_rows, refresh_dashboards, ref
 from payrisk.schema import (
     LARGE_AMOUNT_MINIMUM,
     RAW_COLUMNS,
+    RAW_SCHEMA,
     STAGED_COLUMNS,
     STRUCTURING_HIGH,
     STRUCTURING_LOW,
@@ -41,7 +42,7 @@ from payrisk.schema import (
     SUSPICIOUS_THRESHOLD,
 )
 from payrisk.sources import landing as landing_ops
-from payrisk.sources.sinks import dataset_store, write_clustered, write_table
+from payrisk.sources.sinks import dataset_store, read_stored, write_clustered, write_table
 from payrisk.sources.transactions import (
     read_file_lines,
     read_sessions,
@@ -125,8 +126,10 @@ def clustered_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustered_filter_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """TRANSFER rows counted in the raw table and in its clustered copy; the two must agree."""
-    clustered = clustered_table(spark, data_dir)
+    """TRANSFER rows counted in the raw table and in its stored clustered copy, which is made if there is none."""
+    clustered = read_stored(spark, _store(spark, data_dir, "raw_transactions_by_type"), RAW_SCHEMA)
+    if clustered.isEmpty():
+        clustered = clustered_table(spark, data_dir)
     plain = reports.count_of_type(_raw(spark, data_dir), "TRANSFER")
     copy = reports.count_of_type(clustered, "TRANSFER")
     return plain.select(F.lit("plain").alias("source"), "rows").unionByName(
@@ -156,6 +159,11 @@ def marts_from_sample(
 # Landing -------------------------------------------------------------------------------------
 
 
+def land_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Load a folder of CSV export files as the raw payments table; lines that do not parse go to quarantine."""
+    return landing_ops.land_csv(spark, folder, _store(spark, folder, "csv/raw_payments"), _store(spark, folder, "csv/quarantine"))
+
+
 def land_payment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every landed line once; store parsed rows and quarantined lines as two tables."""
     parsed = landing_ops.parse_payment_lines(_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -169,16 +177,16 @@ def land_payment_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_file_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all deliveries into the stored raw table by file; superseded rows are not kept."""
-    store = landing_ops.LandingStore(spark, _store(spark, data_dir, "raw_payments_merged"))
-    store.merge(_lines(spark, data_dir))
-    return store.current_rows()
+    table = _store(spark, data_dir, "raw_payments_merged")
+    landing_ops.land_deliveries(_lines(spark, data_dir), table)
+    return landing_ops.landed_rows(spark, table)
 
 
 def land_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One incremental run: land every delivery not committed yet, then read the stored table."""
-    store = landing_ops.LandingStore(spark, _store(spark, data_dir, "raw_payments_incremental"))
-    landing_ops.land_next(_lines(spark, data_dir), store)
-    return store.current_rows()
+    table = _store(spark, data_dir, "raw_payments_incremental")
+    landing_ops.land_next(_lines(spark, data_dir), table)
+    return landing_ops.landed_rows(spark, table)
 
 
 def marts_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,9 +204,9 @@ def restated_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, payments, frauds and flags as first reported and after files were delivered again."""
     lines = _lines(spark, data_dir)
     versions = ("is_first", "is_current")
-    rows = landing_ops.parsed_rows(landing_ops.parse_payment_lines(lines)).join(
-        landing_ops.first_and_current(lines), "delivery_id"
-    )
+    # Stored first, so that each line is parsed once and not again for every check and sum.
+    parsed = write_table(landing_ops.parsed_rows(landing_ops.parse_payment_lines(lines)), _store(spark, data_dir, "restated/parsed_lines"))
+    rows = parsed.join(landing_ops.first_and_current(lines), "delivery_id")
     clean, _ = checks.split_staged(stage(rows, versions))
     return reports.restated_figures(scoring.suspicious_activity(transaction_features(clean)))
 
@@ -760,9 +768,14 @@ def stream_upsert_dim_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return payment_stream.live_account_dimension(_payments(spark, data_dir), table, ckpt)
 
 
+def live_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Investigation cases kept current as payments arrive; quiet ones are closed."""
+    table, ckpt = _stream_paths(spark, data_dir, "cases")
+    return payment_stream.live_cases(_payments(spark, data_dir), table, ckpt)
+
+
 def stream_land_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed CSV deliveries into the raw table, applying re-deliveries and quarantine."""
     root = _store(spark, data_dir, "streams/landed_files")
-    store = landing_ops.LandingStore(spark, f"{root}/store")
     lines = landing_stream.file_line_stream(spark, _streamed(data_dir, "payment_file_lines"), base_path=data_dir)
-    return landing_stream.land_file_stream(lines, store, f"{root}/checkpoint")
+    return landing_stream.land_file_stream(lines, f"{root}/table", f"{root}/checkpoint")

@@ -7,13 +7,15 @@ go to quarantine with a reason.
 
 A file can be delivered again under the same name; the delivery with the
 latest ``landed_at`` (ties: larger ``delivery_id``) is current and replaces
-the rows of earlier ones. ``LandingStore`` keeps landed batches so that
-incremental runs and streams can land deliveries in any order, any number of
-times, and always read the same current rows.
+the rows of earlier ones. ``land_deliveries`` upserts deliveries by file into a stored
+table, so that incremental runs and streams can land them in any order, any number of
+times, and always end with the same rows.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,23 +42,17 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
-def by_delivery(lines: DataFrame) -> DataFrame:
-    """Lines hash-partitioned by delivery.
-
-    A delivery is one file, so no partition key is large; every later step
-    keyed by delivery (dedupe, per-delivery counts, joins with the current
-    deliveries) then runs without another shuffle of the lines.
-    """
-    return lines.repartition("delivery_id")
+def by_line(lines: DataFrame) -> DataFrame:
+    """Lines dealt out by delivery and number: copies of a line meet, and a large delivery spreads over all tasks."""
+    return lines.repartition("delivery_id", "line_number")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per (delivery_id, line_number).
 
-    Rows stored twice are exact copies, so a plain ``distinct`` (a hash
-    aggregate on the partitioning by delivery) removes them.
+    Rows stored twice are exact copies, so a plain ``distinct`` removes them where they are.
     """
-    return by_delivery(lines).distinct()
+    return by_line(lines).distinct()
 
 
 def clean_text(line: Column) -> Column:
@@ -259,7 +255,7 @@ def delivery_audit(lines: DataFrame) -> DataFrame:
     """Per delivery: lines received, parsed and rejected, loader repeats, and supersession."""
     # Copies are equal rows and a delivery's lines share file and landing time,
     # so grouping on all of them keeps one row per line and stays a hash aggregate.
-    per_line = by_delivery(lines).groupBy("delivery_id", "file_name", "landed_at", "line_number", "line").agg(
+    per_line = by_line(lines).groupBy("delivery_id", "file_name", "landed_at", "line_number", "line").agg(
         F.count(F.lit(1)).alias("copies")
     )
     text = clean_text(F.col("line"))
@@ -284,214 +280,84 @@ def delivery_audit(lines: DataFrame) -> DataFrame:
     )
 
 
-# A batch's key holds the number of snapshots before it, then its own number.
-_GENERATION_BITS = 32
+#: Lines of one file that a task writes; larger files are spread over several.
+LINES_AT_ONCE = 1_000_000
 
+STORED_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
+        T.StructField("line_number", T.LongType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("is_data", T.BooleanType()),
+        *[T.StructField(f.name, f.dataType) for f in RAW_SCHEMA.fields],
+        T.StructField("reason", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+    ]
+)
 
-class LandingStore:
-    """Landed batches of parsed lines plus a manifest of the deliveries each batch holds.
-
-    A batch is written in two steps: its parsed and quarantined lines, then its
-    manifest rows. Readers only see batches that the manifest names, so a
-    batch stopped before its manifest is invisible, and rewriting the same
-    batch key replaces it. A batch leaves out lines that others hold, so each
-    (delivery_id, line_number) is stored once, and readers only pick the lines of
-    each file's latest delivery. Deliveries may land in any order, in parts and repeatedly. ``compact`` writes a snapshot batch
-    holding only current lines; reads then start from the latest snapshot.
-    """
-
-    _LINES_SCHEMA = T.StructType(
-        [
-            T.StructField("batch", T.LongType()),
-            T.StructField("delivery_id", T.LongType()),
-            T.StructField("line_number", T.LongType()),
-            *[T.StructField(f.name, f.dataType) for f in RAW_SCHEMA.fields],
-            T.StructField("line", T.StringType()),
-            T.StructField("reason", T.StringType()),
-        ]
-    )
-    _MANIFEST_SCHEMA = T.StructType(
-        [
-            T.StructField("batch", T.LongType()),
-            T.StructField("delivery_id", T.LongType()),
-            T.StructField("file_name", T.StringType()),
-            T.StructField("landed_at", T.TimestampNTZType()),
-        ]
-    )
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    _SNAPSHOT_SCHEMA = T.StructType([T.StructField("batch", T.LongType())])
-
-    def _read(self, sub: str, schema: T.StructType) -> DataFrame:
-        return read_stored(self.spark, f"{self.root}/{sub}/*", schema)
-
-    def snapshot(self) -> int:
-        """Batch key of the latest committed snapshot, or -1 when the store has none."""
-        top = self._read("snapshots", self._SNAPSHOT_SCHEMA).agg(F.max("batch")).first()[0]
-        return -1 if top is None else int(top)
-
-    def _live(self, df: DataFrame, since: int) -> DataFrame:
-        # Batch keys are constant per file, so Parquet statistics skip older batches.
-        return df.where(F.col("batch") >= F.lit(since)) if since >= 0 else df
-
-    def manifest(self, since: int | None = None) -> DataFrame:
-        """Committed (batch, delivery) rows from the latest snapshot (or ``since``) on."""
-        start = self.snapshot() if since is None else since
-        return self._live(self._read("manifest", self._MANIFEST_SCHEMA), start)
-
-    def line_keys(self, since: int) -> DataFrame:
-        """delivery_id and line_number of every committed line from snapshot ``since`` on."""
-        return self._committed_lines(since).select("delivery_id", "line_number")
-
-    def _without_stored(self, lines: DataFrame, batch: int) -> DataFrame:
-        """Lines that no committed batch other than ``batch`` holds."""
-        since = self.snapshot()
-        again = self.manifest(since).where(F.col("batch") != batch).join(lines, "delivery_id", "left_semi")
-        if again.isEmpty():
-            return lines
-        stored = self._committed_lines(since, but=batch)
-        return lines.join(stored, ["delivery_id", "line_number"], "left_anti")
-
-    def _generation(self) -> int:
-        """How many snapshots were written so far."""
-        return max(self.snapshot(), 0) >> _GENERATION_BITS
-
-    def next_batch(self) -> int:
-        """The first batch number not used since the latest snapshot (0 for an empty store)."""
-        top = self.manifest().agg(F.max("batch")).first()[0]
-        return 0 if top is None else int(top) % (1 << _GENERATION_BITS)
-
-    def land(self, lines: DataFrame, batch: int) -> None:
-        """Parse and store the deliveries in ``lines`` as batch ``batch``, then commit it.
-
-        Keys count batches within the generation that the latest snapshot began, so a
-        stream's own batch numbers never meet a snapshot's key.
-        """
-        key = self._key(batch)
-        self._store(self._without_stored(lines, key), key)
-
-    def land_pending(self, pending: DataFrame) -> None:
-        """Land lines known not to be stored yet (see ``pending_lines``) as the next batch."""
-        self._store(pending, self._key(self.next_batch()))
-
-    def _key(self, batch: int) -> int:
-        return (self._generation() << _GENERATION_BITS) + int(batch) + 1
-
-    def _store(self, lines: DataFrame, batch: int) -> None:
-        parsed = parse_payment_lines(lines).withColumn("batch", F.lit(batch).cast("long"))
-        parsed.select(*self._LINES_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.root}/lines/{int(batch)}"
-        )
-        manifest = delivery_manifest(lines).withColumn("batch", F.lit(int(batch)).cast("long"))
-        manifest.select(*self._MANIFEST_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.root}/manifest/{int(batch)}"
-        )
+def stored_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Parsed lines of the landed table at ``path``, which holds the current delivery of each file."""
+    return read_stored(spark, path, STORED_LINES_SCHEMA)
 
-    def merge(self, lines: DataFrame) -> int:
-        """Upsert deliveries by file: write one snapshot of the stored and new lines, current only.
-
-        A copy-on-write merge: each file keeps only its latest delivery, so
-        superseded rows are not carried into the new snapshot. Stopped before
-        its marker, the merge leaves the store as it was.
-        """
-        since = self.snapshot()
-        snap = self._next_snapshot()
-        incoming = parse_payment_lines(self._without_stored(lines, snap)).withColumn("batch", F.lit(snap).cast("long"))
-        incoming_manifest = delivery_manifest(lines).withColumn("batch", F.lit(snap).cast("long"))
-        return self._write_snapshot(
-            snap,
-            self._committed_lines(since).unionByName(incoming.select(*self._LINES_SCHEMA.fieldNames())),
-            self.manifest(since).unionByName(incoming_manifest.select(*self._MANIFEST_SCHEMA.fieldNames())),
-        )
 
-    def compact(self) -> int:
-        """Rewrite the current lines of every committed batch as one snapshot batch.
-
-        Superseded deliveries and repeated landings are left out of the
-        snapshot; once its marker is written, readers start from it and no
-        longer read the earlier batches, which an operator may then archive.
-        A compaction stopped before its marker leaves the store as it was.
-        """
-        since = self.snapshot()
-        return self._write_snapshot(self._next_snapshot(), self._committed_lines(since), self.manifest(since))
-
-    def _next_snapshot(self) -> int:
-        return (self._generation() + 1) << _GENERATION_BITS
-
-    def _write_snapshot(self, snap: int, lines: DataFrame, manifest: DataFrame) -> int:
-        current = self._resolve(lines, manifest).withColumn("batch", F.lit(snap).cast("long"))
-        current.select(*self._LINES_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/lines/{snap}")
-        # Every delivery seen so far stays in the manifest, superseded ones too, so
-        # later runs do not take them for new; only current ones keep lines.
-        manifest.select(
-            F.lit(snap).cast("long").alias("batch"), "delivery_id", "file_name", "landed_at"
-        ).distinct().write.mode("overwrite").parquet(f"{self.root}/manifest/{snap}")
-        self.spark.createDataFrame([(snap,)], self._SNAPSHOT_SCHEMA).write.mode("overwrite").parquet(
-            f"{self.root}/snapshots/{snap}"
-        )
-        return snap
-
-    def _committed_lines(self, since: int, but: int | None = None) -> DataFrame:
-        """Lines of the committed batches, without batch ``but``.
-
-        Reads the folders of just these batches, so a batch can be replaced by a plan that
-        looks at all others.
-        """
-        batches = sorted(r.batch for r in self.manifest(since).select("batch").distinct().collect() if r.batch != but)
-        if not batches:
-            return self.spark.createDataFrame([], self._LINES_SCHEMA)
-        return self.spark.read.schema(self._LINES_SCHEMA).parquet(*[f"{self.root}/lines/{b}" for b in batches])
-
-    @staticmethod
-    def _resolve(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-        current = current_deliveries(manifest).select("delivery_id")
-        return lines.join(current, "delivery_id", "left_semi").drop("batch")
-
-    def _current_lines(self, since: int | None = None) -> DataFrame:
-        start = self.snapshot() if since is None else since
-        return self._resolve(self._committed_lines(start), self.manifest(start))
-
-    def current_rows(self) -> DataFrame:
-        """Parsed rows of each file's current delivery."""
-        return self._current_lines().where(F.col("reason").isNull()).select(*LANDED_COLUMNS)
-
-    def quarantine(self) -> DataFrame:
-        """Unparseable lines of current deliveries, with reasons."""
-        return self._current_lines().where(F.col("reason").isNotNull()).select(
-            *QUARANTINE_SCHEMA.fieldNames()
-        )
+def landed_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Payment rows of the landed table at ``path``."""
+    return stored_lines(spark, path).where("is_data AND reason IS NULL").select(*LANDED_COLUMNS)
 
 
-def pending_lines(lines: DataFrame, store: LandingStore) -> DataFrame:
-    """Lines of deliveries that the store does not know, and late lines of its current ones."""
-    since = store.snapshot()
-    manifest = store.manifest(since)
-    new = lines.join(manifest, "delivery_id", "left_anti")
-    known = lines.where(holds_data()).join(current_deliveries(manifest), "delivery_id", "left_semi")
-    return new.unionByName(known.join(store.line_keys(since), ["delivery_id", "line_number"], "left_anti"))
+def landed_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """Data lines of the landed table at ``path`` that do not parse, with reasons."""
+    return stored_lines(spark, path).where("is_data AND reason IS NOT NULL").select(*QUARANTINE_SCHEMA.fieldNames())
 
 
-def land_next(lines: DataFrame, store: LandingStore, window_hours: int | None = None) -> bool:
-    """Land pending deliveries in ``landed_at`` order as one batch; False when none is pending.
+def land_deliveries(lines: DataFrame, path: str) -> None:
+    """Upsert deliveries by file into the landed table at ``path``.
 
-    With ``window_hours`` the batch holds only the deliveries that landed
-    within that many hours of the earliest pending one, so a backlog is worked
-    off in several bounded runs. A run stopped before its commit leaves the
-    same deliveries pending, so the next run lands them under the same batch
-    key, replacing the partial write.
+    The table has one partition for each file. Files that ``lines`` names are written anew
+    with their latest delivery, stored or arriving, so rows of superseded deliveries are
+    gone; all other files are left alone. A delivery may land in parts, late or repeatedly:
+    each of its lines is stored once.
+    """
+    spark = lines.sparkSession
+    arrived = lines.select("file_name").distinct()
+    stored = stored_lines(spark, path).join(arrived, "file_name", "left_semi")
+    versions = stored.select("file_name", "landed_at", "delivery_id").unionByName(lines.select("file_name", "landed_at", "delivery_id"))
+    current = current_deliveries(versions)
+    fresh = distinct_lines(lines.join(current, ["file_name", "delivery_id"], "left_semi"))
+    fresh = parse_lines(fresh.withColumn("is_data", holds_data()).withColumn("text", clean_text(F.col("line"))))
+    key = ["file_name", "delivery_id", "line_number"]
+    kept = stored.join(current, ["file_name", "delivery_id"], "left_semi").join(fresh.select(*key), key, "left_anti")
+    rows = kept.select(*STORED_LINES_SCHEMA.fieldNames()).unionByName(fresh.select(*STORED_LINES_SCHEMA.fieldNames()))
+    part = F.call_function("div", F.col("line_number"), F.lit(LINES_AT_ONCE))
+    rows.repartition("file_name", part).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(path)
+
+
+def pending_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Lines of deliveries newer than their file's stored one, and late lines of the stored ones."""
+    stored = stored_lines(lines.sparkSession, path)
+    latest = stored.groupBy("file_name").agg(F.max(F.struct("landed_at", "delivery_id")).alias("latest"))
+    compared = lines.join(latest, "file_name", "left").withColumn("own", F.struct("landed_at", "delivery_id"))
+    new = compared.where("latest IS NULL OR own > latest")
+    late = compared.where("own = latest").join(stored.select("delivery_id", "line_number"), ["delivery_id", "line_number"], "left_anti")
+    return new.select(*lines.columns).unionByName(late.select(*lines.columns))
+
+
+def land_next(lines: DataFrame, path: str, window_hours: int | None = None) -> bool:
+    """Land pending deliveries in ``landed_at`` order; False when none is pending.
+
+    With ``window_hours`` a run takes only the deliveries that landed within that many hours
+    of the earliest pending one, so a backlog is worked off in several bounded runs. The
+    landed table itself says what has landed: after a stop, the next run goes on from there.
     """
-    pending = pending_lines(lines, store)
-    if pending.select("delivery_id").limit(1).count() == 0:
+    pending = pending_lines(lines, path)
+    earliest = pending.agg(F.min("landed_at")).first()[0]
+    if earliest is None:
         return False
     if window_hours is not None:
-        cutoff = pending.agg(
-            (F.min("landed_at") + F.expr(f"INTERVAL {int(window_hours)} HOURS")).alias("cutoff")
-        ).scalar()
-        pending = pending.where(F.col("landed_at") < cutoff)
-    store.land_pending(pending)
+        pending = pending.where(F.col("landed_at") < F.lit(earliest + timedelta(hours=window_hours)))
+    land_deliveries(pending, path)
     return True
 
 

@@ -1,10 +1,8 @@
-"""Streaming landing of CSV file deliveries into the raw payments store.
+"""Streaming landing of CSV file deliveries into the raw payments table.
 
-Each micro-batch of landed lines is parsed and committed to a
-``LandingStore`` under its batch id; a replayed batch rewrites the same
-batch. Re-deliveries are resolved when the store is read, so the stored raw
-table always equals the current delivery of every file, whatever the order in
-which deliveries arrived.
+Each micro-batch of landed lines is upserted by file, so the stored table always equals the
+current delivery of every file that has arrived, whatever the order. A replayed batch
+changes nothing.
 """
 
 from __future__ import annotations
@@ -12,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.schema import FILE_LINE_SCHEMA
-from payrisk.sources.landing import LandingStore
+from payrisk.sources.landing import land_deliveries, landed_rows
 from payrisk.streaming.payments import run_available
 
 
@@ -28,7 +26,7 @@ def file_line_stream(
     return reader.parquet(path)
 
 
-def land_file_stream(line_stream: DataFrame, store: LandingStore, checkpoint: str) -> DataFrame:
-    """Land everything that has arrived, then return the store's current raw rows."""
-    run_available(line_stream.writeStream.foreachBatch(lambda df, batch_id: store.land(df, batch_id)), checkpoint)
-    return store.current_rows()
+def land_file_stream(line_stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Land everything that has arrived, then return the payment rows of the table."""
+    run_available(line_stream.writeStream.foreachBatch(lambda lines, _: land_deliveries(lines, table)), checkpoint)
+    return landed_rows(line_stream.sparkSession, table)

@@ -9,26 +9,25 @@ No watermark is set, on purpose: late payments (hours or days late) must still
 count in their own hour, so no state is ever dropped for lateness. The state
 is one row per hour, per confusion cell, per account, or per account and hour.
 
-Sinks are exactly-once: the scored fact uses the file sink (its commit log
-hides partial output), and keyed aggregates go to an ``UpsertLog`` through
-``foreachBatch``, which rewrites the same folder when a batch is replayed.
+Sinks are exactly-once: the scored fact uses the file sink (its commit log hides partial
+output), and each live aggregate has one result table, which every micro-batch replaces.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from payrisk.functions.columns import account_type, count_where, exact_money_sum, rounded_ratio
+from payrisk.operators.investigation import QUIET_HOURS, case_sums, cases_of, suspicious_in_time
 from payrisk.operators.patterns import alert_steps, structuring_hours
 from payrisk.operators.scoring import suspicious_activity
-from payrisk.operators.staging import stage, transaction_features
+from payrisk.operators.staging import add_balance_errors, stage, transaction_features
 from payrisk.operators.star import FACT_COLUMNS, fact_transactions
-from payrisk.schema import RAW_SCHEMA, STRUCTURING_HIGH, STRUCTURING_LOW
+from payrisk.schema import FRAUD_BEARING_TYPES, RAW_SCHEMA, STRUCTURING_HIGH, STRUCTURING_LOW
 from payrisk.sources.sinks import read_stored, write_table
 
 
@@ -53,72 +52,6 @@ def scored_fact_stream(raw_stream: DataFrame) -> DataFrame:
     return fact_transactions(suspicious_activity(transaction_features(stage(raw_stream))))
 
 
-# Keyed sinks fold their per-batch folders into a snapshot beyond this many.
-MAX_BATCHES_BEFORE_COMPACTION = 50
-
-
-class UpsertLog:
-    """A keyed table written by micro-batches: the latest batch's row per key wins.
-
-    Batch ``n`` is written to its own folder with overwrite, so a replayed
-    batch replaces its earlier attempt instead of adding to it. ``compact``
-    folds everything written so far into one snapshot folder; once its marker
-    is written, readers start from the snapshot and skip older batches.
-    """
-
-    _MARKER = T.StructType([T.StructField("_batch", T.LongType())])
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        self.schema = schema
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.select(*self.schema.fieldNames()).withColumn("_batch", F.lit(int(batch_id)).cast("long")).write.mode(
-            "overwrite"
-        ).parquet(f"{self.path}/batches/{int(batch_id)}")
-
-    def _snapshot(self) -> int:
-        top = read_stored(self.spark, f"{self.path}/snapshots/*", self._MARKER).agg(F.max("_batch")).first()[0]
-        return -1 if top is None else int(top)
-
-    def _updates(self) -> DataFrame:
-        full = T.StructType([*self.schema.fields, T.StructField("_batch", T.LongType())])
-        updates = read_stored(self.spark, f"{self.path}/batches/*", full)
-        # Snapshot rows carry the batch key the snapshot was taken at, so rows
-        # of later batches still win over them.
-        since = self._snapshot()
-        return updates.where(F.col("_batch") >= F.lit(since)) if since >= 0 else updates
-
-    def _latest(self, updates: DataFrame) -> DataFrame:
-        values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = updates.groupBy(*self.keys).agg(F.max_by(F.struct(*values, "_batch"), F.col("_batch")).alias("_l"))
-        return latest.select(*self.keys, *[F.col(f"_l.{c}").alias(c) for c in [*values, "_batch"]])
-
-    def read(self) -> DataFrame:
-        return self._latest(self._updates()).select(*self.schema.fieldNames())
-
-    def compact_if_needed(self, max_batches: int = MAX_BATCHES_BEFORE_COMPACTION) -> bool:
-        """Compact when more than ``max_batches`` batches were written since the last snapshot."""
-        if self._updates().select("_batch").distinct().count() <= max_batches:
-            return False
-        self.compact()
-        return True
-
-    def compact(self) -> None:
-        """Fold all batches so far into one snapshot carrying the newest batch key."""
-        updates = self._updates()
-        top = updates.agg(F.max("_batch")).first()[0]
-        if top is None:
-            return
-        snapshot = self._latest(updates).withColumn("_batch", F.lit(int(top)).cast("long"))
-        snapshot.write.mode("overwrite").parquet(f"{self.path}/batches/snapshot-{int(top)}")
-        self.spark.createDataFrame([(int(top),)], self._MARKER).write.mode("overwrite").parquet(
-            f"{self.path}/snapshots/{int(top)}"
-        )
-
-
 def run_available(query_builder, checkpoint: str) -> StreamingQuery:
     """Start a stream on everything that has arrived, wait until it is processed, and stop."""
     query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -135,10 +68,24 @@ def append_scored_fact(raw_stream: DataFrame, table: str, checkpoint: str) -> Da
     return raw_stream.sparkSession.read.schema(scored.schema).parquet(table).select(*FACT_COLUMNS)
 
 
-def _upsert(agg_stream: DataFrame, log: UpsertLog, checkpoint: str) -> DataFrame:
-    run_available(agg_stream.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
-    log.compact_if_needed()
-    return log.read()
+def keep_table(counts: DataFrame, table: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Keep a stored table equal to a streaming aggregate over all payments so far, and return it.
+
+    Every micro-batch replaces the table, so a replayed one changes nothing. With ``finish``
+    the aggregate is stored as it is under ``table``/counts, and what ``finish`` makes of it
+    under ``table``/current.
+    """
+    spark = counts.sparkSession
+
+    def replace(rows: DataFrame, _: int) -> None:
+        if finish:
+            write_table(finish(write_table(rows, f"{table}/counts")), f"{table}/current")
+        else:
+            write_table(rows, f"{table}/current")
+
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(replace), checkpoint)
+    none_yet = spark.createDataFrame([], counts.schema)
+    return read_stored(spark, f"{table}/current", (finish(none_yet) if finish else none_yet).schema)
 
 
 def live_hourly_activity(raw_stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
@@ -146,8 +93,7 @@ def live_hourly_activity(raw_stream: DataFrame, table: str, checkpoint: str) ->
     counts = scored_fact_stream(raw_stream).groupBy("step_hour").agg(
         F.count(F.lit(1)).alias("txns"), F.sum("is_fraud").alias("frauds")
     )
-    log = UpsertLog(raw_stream.sparkSession, table, ["step_hour"], counts.schema)
-    return _upsert(counts, log, checkpoint).orderBy(F.asc_nulls_first("step_hour"))
+    return keep_table(counts, table, checkpoint).orderBy(F.asc_nulls_first("step_hour"))
 
 
 def live_confusion_counts(raw_stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
@@ -155,10 +101,7 @@ def live_confusion_counts(raw_stream: DataFrame, table: str, checkpoint: str) ->
     counts = scored_fact_stream(raw_stream).groupBy("is_suspicious", "is_fraud").agg(
         F.count(F.lit(1)).alias("txns")
     )
-    log = UpsertLog(raw_stream.sparkSession, table, ["is_suspicious", "is_fraud"], counts.schema)
-    return _upsert(counts, log, checkpoint).orderBy(
-        F.asc_nulls_first("is_suspicious"), F.asc_nulls_first("is_fraud")
-    )
+    return keep_table(counts, table, checkpoint).orderBy(F.asc_nulls_first("is_suspicious"), F.asc_nulls_first("is_fraud"))
 
 
 def live_account_dimension(raw_stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
@@ -179,8 +122,7 @@ def live_account_dimension(raw_stream: DataFrame, table: str, checkpoint: str) -
         "flagged_transactions",
         rounded_ratio(F.col("flagged_transactions"), F.col("total_transactions"), 3).alias("suspicious_rate"),
     )
-    log = UpsertLog(raw_stream.sparkSession, table, ["origin_account"], dim.schema)
-    return write_table(_upsert(dim, log, checkpoint), f"{table}/current")
+    return keep_table(dim, table, checkpoint)
 
 
 def structuring_alerts(
@@ -195,9 +137,30 @@ def structuring_alerts(
     The stream keeps counts per account and hour, so a late transfer only raises its own
     hour's count; the alerts follow from the counts and may move to an earlier hour.
     """
-    hourly = structuring_hours(stage(raw_stream), lo, hi)
-    log = UpsertLog(raw_stream.sparkSession, f"{table}/hours", ["origin_account", "step_hour"], hourly.schema)
-    return write_table(alert_steps(_upsert(hourly, log, checkpoint)), f"{table}/current")
+    return keep_table(structuring_hours(stage(raw_stream), lo, hi), table, checkpoint, alert_steps)
+
+
+def live_cases(raw_stream: DataFrame, table: str, checkpoint: str, quiet_hours: int = QUIET_HOURS) -> DataFrame:
+    """Investigation cases of all payments so far, each ``open`` or ``closed``.
+
+    A case is closed once the latest hour of any payment lies more than ``quiet_hours``
+    after its last one. The stream keeps sums per account, hour and destination of
+    suspicious payments, and one row for all other payments, which only tell the time. So a
+    late payment may start, extend, reopen or join cases.
+    """
+    staged = suspicious_activity(add_balance_errors(stage(raw_stream)))
+    in_case = F.coalesce(F.col("transaction_type").isin(*FRAUD_BEARING_TYPES) & suspicious_in_time(), F.lit(False))
+    keys = ("origin_account", "step_hour", "dest_account")
+    rows = staged.withColumn("hour", F.col("step_hour")).withColumns({k: F.when(in_case, F.col(k)) for k in keys})
+    counts = rows.groupBy(*keys).agg(*case_sums(), F.max("hour").alias("latest"))
+
+    def cases(sums: DataFrame) -> DataFrame:
+        now = sums.agg(F.max("latest")).first()[0]
+        quiet = F.coalesce(F.try_subtract(F.lit(now).cast("long"), F.col("last_step")) > quiet_hours, F.col("last_step") < 0)
+        found = cases_of(sums.where("origin_account IS NOT NULL").drop("latest"), quiet_hours)
+        return found.withColumn("status", F.when(quiet, "closed").otherwise("open"))
+
+    return keep_table(counts, table, checkpoint, cases)
 
 
 # DuckDB SQL stating the expected result: the alert each account ends with once every payment has arrived.

@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 import pytest
 from payrisk.functions.columns import day_number, exact_money_sum, hour_of_day
-from payrisk.operators import evaluation
+from payrisk.operators import evaluation, patterns
 from payrisk.plans import jobs
-from payrisk.schema import FILE_LINE_SCHEMA
 from payrisk.sources import landing
 from pyspark.sql import functions as F
 
-GOOD = "1,PAYMENT,5.0,C1,1.0,2.0,M1,3.0,4.0,0,0"
-
 
 def fields_of(spark, line):
     return spark.createDataFrame([(line,)], "text string").select(landing.split_fields(F.col("text"))).first()[0]
@@ -44,27 +38,15 @@ def test_lines_split_at_any_length(spark, line, fields):
     assert fields_of(spark, line) == fields
 
 
-def lines(spark, *deliveries):
-    """Made-up deliveries: (id, file, lines)."""
-    rows = []
-    for number, name, texts in deliveries:
-        landed = dt.datetime(2026, 3, 1) + dt.timedelta(hours=number)
-        rows += [(number, name, landed, i, t) for i, t in enumerate(["header", *texts], 1)]
-    return spark.createDataFrame(rows, FILE_LINE_SCHEMA)
-
-
-def test_a_stream_goes_on_after_compaction(spark, tmp_path):
-    store = landing.LandingStore(spark, str(tmp_path / uuid.uuid4().hex))
-    for n in range(3):
-        store.land(lines(spark, (n, f"f{n}", [GOOD])), n)
-    store.compact()
-    store.land(lines(spark, (3, "f3", [GOOD])), 3)
-    store.land(lines(spark, (3, "f3", [GOOD])), 3)
-    assert store.current_rows().count() == 4
-    store.compact()
-    store.compact()
-    store.land(lines(spark, (4, "f0", [GOOD, GOOD])), 4)
-    assert store.current_rows().count() == 5
+def test_velocity_and_lag_at_the_ends_of_the_hour_counter(spark):
+    smallest, largest = -(1 << 63), (1 << 63) - 1
+    steps = [smallest, smallest, smallest + 23, smallest + 24, 0, largest - 23, largest]
+    rows = [("A", "B", s, "TRANSFER", 9500.0, int(s == largest)) for s in steps]
+    stg = spark.createDataFrame(rows, "origin_account string, dest_account string, step_hour long, transaction_type string, amount double, is_fraud long")
+    expected = sorted([(smallest, 2), (smallest, 2), (smallest + 23, 3), (smallest + 24, 2), (0, 1), (largest - 23, 1), (largest, 2)])
+    assert sorted((r.step_hour, r.payments_24h) for r in patterns.velocity_24h(stg).collect()) == expected
+    assert sorted((r.step_hour, r.received_24h) for r in patterns.destination_velocity_24h(stg).collect()) == expected
+    assert [tuple(r) for r in patterns.alert_to_fraud_lag(stg).collect()] == [("A", smallest, largest, None)]
 
 
 @pytest.mark.parametrize(

@@ -73,68 +73,49 @@ def test_redeliveries_replace_earlier_rows(spark):
     assert (audit[1].data_lines, audit[1].parsed_lines, audit[1].rejected_lines) == (2, 2, 0)
 
 
-def test_landing_store_is_idempotent_and_order_free(spark):
-    root = tempfile.mkdtemp(prefix="landing-")
-    store = landing.LandingStore(spark, root)
-    first = (1, "f1", T0, [HEADER, LINES[1], LINES[2]])
-    again = (2, "f1", T0 + dt.timedelta(hours=1), [HEADER, LINES[1]])
-    # The newer delivery lands first, then the older one twice: the newer still wins.
-    store.land(lines_df(spark, [again]), 0)
-    store.land(lines_df(spark, [first]), 1)
-    store.land(lines_df(spark, [first]), 2)
-    assert sorted((r.delivery_id, r.line_number) for r in store.current_rows().collect()) == [(2, 2)]
+def landed(spark, table):
+    return sorted((r.delivery_id, r.line_number) for r in landing.landed_rows(spark, table).collect())
 
 
-def test_compaction_drops_superseded_rows(spark):
-    root = tempfile.mkdtemp(prefix="compact-")
-    store = landing.LandingStore(spark, root)
-    first = (1, "f1", T0, [HEADER, LINES[1], LINES[2]])
-    again = (2, "f1", T0 + dt.timedelta(hours=1), [HEADER, LINES[1]])
-    store.land(lines_df(spark, [first]), store.next_batch())
-    store.land(lines_df(spark, [again]), store.next_batch())
-    before = sorted(map(tuple, store.current_rows().collect()))
-    snap = store.compact()
-    stored = spark.read.parquet(f"{root}/lines/{snap}")
-    assert sorted(r.delivery_id for r in stored.collect()) == [2]
-    assert sorted(map(tuple, store.current_rows().collect())) == before
-    # The superseded delivery is still known, so an incremental run has nothing to land.
-    assert not landing.land_next(lines_df(spark, [first, again]), store)
-    # An older delivery landing again after the compaction does not win.
-    store.land(lines_df(spark, [first]), store.next_batch())
-    assert sorted(map(tuple, store.current_rows().collect())) == before
-
-
-def test_merge_upserts_by_file(spark):
-    root = tempfile.mkdtemp(prefix="merge-")
-    store = landing.LandingStore(spark, root)
-    first = (1, "f1", T0, [HEADER, LINES[1], LINES[2]])
-    other = (2, "f2", T0, [HEADER, LINES[3]])
-    again = (3, "f1", T0 + dt.timedelta(hours=1), [HEADER, LINES[1]])
-    snap = store.merge(lines_df(spark, [first, other]))
-    assert sorted((r.delivery_id, r.line_number) for r in store.current_rows().collect()) == [(1, 2), (1, 3), (2, 2)]
-    snap = store.merge(lines_df(spark, [again]))
-    assert sorted(r.delivery_id for r in spark.read.parquet(f"{root}/lines/{snap}").collect()) == [2, 3]
-    expected = sorted((r.delivery_id, r.line_number) for r in store.current_rows().collect())
-    assert expected == [(2, 2), (3, 2)]
-    store.merge(lines_df(spark, [first, again]))
-    assert sorted((r.delivery_id, r.line_number) for r in store.current_rows().collect()) == expected
-
-
-def test_incremental_landing_resumes_after_a_stop(spark):
-    root = tempfile.mkdtemp(prefix="incremental-")
-    store = landing.LandingStore(spark, root)
+def test_deliveries_land_in_any_order_and_superseded_rows_go(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="landing-"), "t")
+    first = (1, "exports/f 1=a.csv", T0, [HEADER, LINES[1], LINES[2]])
+    other = (2, "f2", T0, [HEADER, LINES[3], LINES[6]])
+    again = (3, "exports/f 1=a.csv", T0 + dt.timedelta(hours=1), [HEADER, LINES[1]])
+    landing.land_deliveries(lines_df(spark, [first, other]), table)
+    assert landed(spark, table) == [(1, 2), (1, 3), (2, 2)]
+    for deliveries in ([again], [first], [first, again], [other, other]):
+        landing.land_deliveries(lines_df(spark, deliveries), table)
+        assert landed(spark, table) == [(2, 2), (3, 2)]
+        assert {r.delivery_id for r in spark.read.parquet(table).collect()} == {2, 3}
+    assert [(r.delivery_id, r.line_number) for r in landing.landed_quarantine(spark, table).collect()] == [(2, 3)]
+    # A new delivery without any payment leaves none of its file.
+    landing.land_deliveries(lines_df(spark, [(4, "f2", T0 + dt.timedelta(hours=1), [HEADER])]), table)
+    assert landed(spark, table) == [(3, 2)]
+
+
+def test_incremental_runs_take_a_backlog_in_turn(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="incremental-"), "t")
     deliveries = [(i, f"f{i % 3}", T0 + dt.timedelta(days=i), [HEADER, LINES[1], LINES[2]]) for i in range(1, 6)]
-    lines = lines_df(spark, deliveries)
-    assert landing.land_next(lines, store, window_hours=24)
-    # A run stopped after writing its lines but before its commit.
-    pending = landing.pending_lines(lines, store).where("delivery_id = 2")
-    landing.parse_payment_lines(pending).withColumn("batch", F.lit(2).cast("long")).select(
-        *store._LINES_SCHEMA.fieldNames()
-    ).write.mode("overwrite").parquet(f"{root}/lines/2")
-    while landing.land_next(lines, store, window_hours=24):
-        pass
-    expected = sorted((r.delivery_id, r.line_number) for r in landing.apply_redeliveries(lines).collect())
-    assert sorted((r.delivery_id, r.line_number) for r in store.current_rows().collect()) == expected
+    lines, runs = lines_df(spark, deliveries), 0
+    while landing.land_next(lines, table, window_hours=24):
+        runs += 1
+        assert runs <= 5
+    assert runs == 5
+    assert landed(spark, table) == sorted((r.delivery_id, r.line_number) for r in landing.apply_redeliveries(lines).collect())
+    # An old hour's file from a second node lands late.
+    late = lines_df(spark, [*deliveries, (9, "f9", T0, [HEADER, LINES[2]])])
+    assert landing.land_next(late, table) and not landing.land_next(late, table)
+    assert (9, 2) in landed(spark, table)
+
+
+def test_late_lines_of_a_landed_delivery_are_landed(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="parts-"), "t")
+    whole = lines_df(spark, [(1, "f1", T0, [HEADER, LINES[1], LINES[2], LINES[3]])])
+    assert landing.land_next(whole.where("line_number <= 2"), table)
+    assert landing.land_next(whole, table) and not landing.land_next(whole, table)
+    landing.land_deliveries(whole.where("line_number = 3"), table)
+    assert landed(spark, table) == [(1, 2), (1, 3), (1, 4)]
 
 
 def test_write_table_replaces_contents(spark):
@@ -257,29 +238,6 @@ def test_land_csv_parses_like_landed_lines(spark):
     assert sorted(r.reason for r in bad.collect()) == sorted(r.reason for r in parsed.where("reason is not null").collect())
 
 
-def test_upsert_log_latest_row_wins_and_compacts(spark):
-    from pyspark.sql import types as T
-
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
-    log = payments.UpsertLog(spark, tempfile.mkdtemp(prefix="upsert-"), ["k"], schema)
-    log.write(spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], schema), 0)
-    log.write(spark.createDataFrame([("a", 2)], schema), 1)
-    log.write(spark.createDataFrame([("a", 2)], schema), 1)  # a replayed batch
-    expected = [("a", 2), ("b", 1), (None, 1)]
-    assert sorted(map(tuple, log.read().collect()), key=str) == sorted(expected, key=str)
-    log.compact()
-    assert sorted(map(tuple, log.read().collect()), key=str) == sorted(expected, key=str)
-    log.write(spark.createDataFrame([("b", 5)], schema), 2)
-    assert sorted(map(tuple, log.read().collect()), key=str) == sorted([("a", 2), ("b", 5), (None, 1)], key=str)
-    # The snapshot and one batch since: nothing to fold until the bound is passed.
-    assert not log.compact_if_needed(max_batches=2)
-    log.write(spark.createDataFrame([("c", 7)], schema), 3)
-    assert log.compact_if_needed(max_batches=2)
-    assert sorted(map(tuple, log.read().collect()), key=str) == sorted(
-        [("a", 2), ("b", 5), ("c", 7), (None, 1)], key=str
-    )
-
-
 def test_numeric_text_is_parsed_strictly(spark):
     from payrisk.functions.columns import text_to_double, text_to_long
 
@@ -316,59 +274,21 @@ def test_streamed_landing_resumes_and_applies_later_redeliveries(spark):
     from payrisk.streaming.landing import file_line_stream, land_file_stream
 
     src, out = tempfile.mkdtemp(prefix="lines-in-"), tempfile.mkdtemp(prefix="lines-out-")
-    store = landing.LandingStore(spark, f"{out}/store")
     first = (1, "f1", T0, [HEADER, LINES[1], LINES[2]])
     other = (2, "f2", T0, [HEADER, LINES[3], LINES[6]])
     again = (3, "f1", T0 + dt.timedelta(hours=5), [HEADER, LINES[2]])
 
     def run():
-        return land_file_stream(file_line_stream(spark, f"{src}/*", max_files_per_trigger=1), store, f"{out}/ckpt")
+        return land_file_stream(file_line_stream(spark, f"{src}/*", max_files_per_trigger=1), f"{out}/table", f"{out}/ckpt")
 
     lines_df(spark, [first, other]).write.parquet(f"{src}/part1")
     assert sorted((r.delivery_id, r.line_number) for r in run().collect()) == [(1, 2), (1, 3), (2, 2)]
     lines_df(spark, [again]).write.parquet(f"{src}/part2")
     assert sorted((r.delivery_id, r.line_number) for r in run().collect()) == [(2, 2), (3, 2)]
-    quarantined = {(r.delivery_id, r.line_number) for r in store.quarantine().collect()}
+    quarantined = {(r.delivery_id, r.line_number) for r in landing.landed_quarantine(spark, f"{out}/table").collect()}
     assert quarantined == {(2, 3)}
 
 
-def test_incremental_landing_takes_a_late_delivery_of_an_old_hour(spark):
-    store = landing.LandingStore(spark, tempfile.mkdtemp(prefix="late-"))
-    on_time = [(i, f"exports/0001/txn_{i:03d}_a.csv", T0 + dt.timedelta(hours=i), [HEADER, LINES[1]]) for i in (1, 2)]
-    assert landing.land_next(lines_df(spark, on_time), store)
-    assert not landing.land_next(lines_df(spark, on_time), store)
-    # The file of hour 1 from a second node lands three days late.
-    late = on_time + [(9, "exports/0001/txn_001_b.csv", T0 + dt.timedelta(days=3), [HEADER, LINES[2]])]
-    assert landing.land_next(lines_df(spark, late), store)
-    assert sorted(r.delivery_id for r in store.current_rows().collect()) == [1, 2, 9]
-
-
-def test_late_lines_of_a_landed_delivery_are_landed(spark):
-    store = landing.LandingStore(spark, tempfile.mkdtemp(prefix="parts-"))
-    whole = lines_df(spark, [(1, "f1", T0, [HEADER, LINES[1], LINES[2], LINES[3]])])
-    assert landing.land_next(whole.where("line_number <= 2"), store)
-    assert landing.land_next(whole, store)
-    assert not landing.land_next(whole, store)
-    assert sorted(r.line_number for r in store.current_rows().collect()) == [2, 3, 4]
-    # Landing the delivery once more, also after compaction, repeats no line.
-    store.land(whole, 7)
-    store.compact()
-    store.land(whole, 0)
-    store.land(whole, 0)
-    assert sorted(r.line_number for r in store.current_rows().collect()) == [2, 3, 4]
-
-
-def test_superseded_deliveries_do_not_become_pending_after_compaction(spark):
-    store = landing.LandingStore(spark, tempfile.mkdtemp(prefix="superseded-"))
-    first = (1, "f1", T0, [HEADER, LINES[1], LINES[2]])
-    again = (2, "f1", T0 + dt.timedelta(hours=1), [HEADER, LINES[1]])
-    lines = lines_df(spark, [first, again])
-    assert landing.land_next(lines, store)
-    store.compact()
-    assert not landing.land_next(lines, store)
-    assert [(r.delivery_id, r.line_number) for r in store.current_rows().collect()] == [(2, 2)]
-
-
 def test_reports_read_a_stored_fact_when_given(spark, sf0001, tmp_path):
     stored = str(tmp_path / "fact")
     jobs.fct_transactions(spark, sf0001).write.parquet(stored)
@@ -377,3 +297,28 @@ def test_reports_read_a_stored_fact_when_given(spark, sf0001, tmp_path):
     empty = str(tmp_path / "no-payments")
     spark.read.parquet(stored).limit(0).write.parquet(empty)
     assert jobs.dashboard_scorecards(spark, sf0001, fact=empty).first()[0] == 0
+
+
+def test_live_cases_equal_cases_of_all_payments(spark, sf0001):
+    src, out = tempfile.mkdtemp(prefix="cases-in-"), tempfile.mkdtemp(prefix="cases-out-")
+    raw = spark.read.schema(RAW_SCHEMA).parquet(f"{sf0001}/raw_transactions.parquet")
+
+    def run():
+        stream = payments.payment_stream(spark, f"{src}/*", max_files_per_trigger=1)
+        return payments.live_cases(stream, f"{out}/t", f"{out}/c")
+
+    assert run_is_empty(run, src, raw)
+    # Parts arrive out of order, with a restart before each.
+    for n, part in enumerate(raw.randomSplit([0.4, 0.3, 0.3], seed=5)):
+        part.write.parquet(f"{src}/{n}")
+        found = run()
+    expected = jobs.investigation_cases(spark, sf0001)
+    assert rows_of(found.drop("status")) == rows_of(expected) == rows_of(run().drop("status"))
+    now = raw.agg(F.max("step")).first()[0]
+    assert {(r.last_step, r.status) for r in found.collect()} == {(r.last_step, "closed" if now - r.last_step > 24 else "open") for r in expected.collect()}
+    assert found.columns == [*expected.columns, "status"]
+
+
+def run_is_empty(run, src, raw):
+    raw.limit(0).write.parquet(f"{src}/none")
+    return run().isEmpty()
