@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: How a text is split before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: States, pairs of tokens and words that a worker remembers, each; it works out the rest again.
-REMEMBERED = 100_000
+#: Words that a worker remembers, and states and pairs of tokens, each; it works out the rest again.
+REMEMBERED_WORDS, REMEMBERED = 250_000, 60_000
 #: Longer texts are read piece by piece, so that their words never exist all at once.
 LONG_TEXT = 1 << 20
 
@@ -56,8 +56,8 @@ def halves(token: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
     return parts
 
 
-#: One way to cut the bytes read so far: the last whole token, ids not given out yet, and the start of a token.
-Cut = tuple[bytes, bytes, bytes]
+#: One way to cut the bytes read so far: the last whole token, ids not given out yet, and how far the next token has come.
+Cut = tuple[bytes, bytes, int]
 
 
 class State(dict):
@@ -70,9 +70,7 @@ class State(dict):
         self.transducer, self.cuts = transducer, cuts
 
     def __missing__(self, byte: int) -> tuple[State, bytes]:
-        move = self.transducer.move(self.cuts, byte)
-        if len(self.transducer.states) < REMEMBERED:
-            self[byte] = move
+        self[byte] = move = self.transducer.move(self.cuts, byte)
         return move
 
 
@@ -86,11 +84,23 @@ class Transducer:
     def __init__(self, ranks: Mapping[bytes, int]):
         self.ranks = ranks
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
-        self.beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
+        # All tokens as a tree: node and next byte lead to a node, which may be a token and may lead on.
+        self.onward: dict[int, int] = {}
+        self.whole: list[bytes | None] = [None]
+        self.leads_on = [True]
+        for token in ranks:
+            node = 0
+            for byte in token:
+                self.leads_on[node] = True
+                node = self.onward.setdefault(node << 8 | byte, len(self.whole))
+                if node == len(self.whole):
+                    self.whole.append(None)
+                    self.leads_on.append(False)
+            self.whole[node] = token
         self.edges: tuple[dict, dict] = {}, {}
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
         self.states: dict[tuple[Cut, ...], State] = {}
-        self.start = self.state(((b"", b"", b""),))
+        self.start = self.state(((b"", b"", 0),))
 
     def edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
         """Parts at the left (0) or right (1) edge of a token while it is merged, each with the rank that ends it."""
@@ -132,49 +142,62 @@ class Transducer:
                 b, b_ends = next(right)
 
     def state(self, cuts: tuple[Cut, ...]) -> State:
-        state = self.states.get(cuts)
-        if state is None:
-            state = State(self, cuts)
-            if len(self.states) < REMEMBERED:
-                self.states[cuts] = state
-        return state
+        if cuts not in self.states:
+            self.states[cuts] = State(self, cuts)
+        return self.states[cuts]
+
+    def lengthen(self, cuts: Iterable[Cut], byte: int) -> list[Cut]:
+        """All cuts with one more byte, without those that no token fits."""
+        longer, last = [], None
+        for token, ids, node in cuts:
+            node = self.onward.get(node << 8 | byte)
+            if node is None:
+                continue
+            if self.leads_on[node]:
+                longer.append((token, ids, node))
+            # Only one cut can end here.
+            if last is None and (then := self.whole[node]) and self.follows(token, then):
+                last = then, ids + self.packed[then], 0
+        longer.append(last)
+        return longer
 
     def move(self, cuts: tuple[Cut, ...], byte: int) -> tuple[State, bytes]:
-        """Lengthen all cuts by a byte, drop those that no token fits, and give out what the others agree on."""
-        longer, whole, last = [], None, bytes((byte,))
-        for token, ids, begun in cuts:
-            begun += last
-            if begun in self.beginnings:
-                longer.append((token, ids, begun))
-            # Only one cut can end here.
-            if whole is None and begun in self.packed and self.follows(token, begun):
-                whole = begun, ids + self.packed[begun], b""
-        longer.append(whole)
+        """The next state, and the ids that all its cuts agree on."""
+        longer = self.lengthen(cuts, byte)
         agreed = longer[0][1]
         for _, ids, _ in longer:
             while not ids.startswith(agreed):
                 agreed = agreed[:-4]
         if agreed:
-            longer = [(token, ids[len(agreed) :], begun) for token, ids, begun in longer]
+            longer = [(token, ids[len(agreed) :], node) for token, ids, node in longer]
         return self.state(tuple(longer)), agreed
 
-    def finish(self, cuts: tuple[Cut, ...], byte: int) -> bytes:
+    def finish(self, cuts: Iterable[Cut], byte: int) -> bytes:
         """Ids that leave when a word ends with this byte: those of the one cut that ends in a whole token."""
-        for token, ids, begun in cuts:
-            begun += bytes((byte,))
-            if begun in self.packed and self.follows(token, begun):
-                return ids + self.packed[begun]
+        for token, ids, node in cuts:
+            node = self.onward.get(node << 8 | byte, 0)
+            if (then := self.whole[node]) and self.follows(token, then):
+                return ids + self.packed[then]
         raise ValueError("the vocabulary lacks a token for some byte")
 
     def ids(self, word: bytes) -> bytes:
         """Ids of a word. A word that is a token itself is that token."""
         if word in self.packed:
             return self.packed[word]
-        state, out = self.start, b""
-        for byte in word[:-1]:
-            state, ids = state[byte]
-            if ids:
-                out += ids
+        state, out, full = self.start, b"", len(self.states) >= REMEMBERED
+        for at, byte in enumerate(word[:-1]):
+            move = state.get(byte)
+            if move is None:
+                if full:
+                    # No state is made for the rest of a rare word: its cuts are lengthened as they are.
+                    cuts = state.cuts
+                    for later in word[at:-1]:
+                        cuts = self.lengthen(cuts, later)
+                    return out + self.finish(cuts, word[-1])
+                move = state[byte]
+            state = move[0]
+            if move[1]:
+                out += move[1]
         return out + self.finish(state.cuts, word[-1])
 
 
@@ -191,8 +214,9 @@ class WordIds(dict):
         self.pieces: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.split(" " + word)
-        if len(self) < REMEMBERED and len(word) < 40:
+        # A space and letters are one piece, whatever the letters.
+        ids = self.transducer.ids(b" " + word.encode()) if word.isalpha() else self.split(" " + word)
+        if len(self) < REMEMBERED_WORDS and len(word) < 40:
             self[word] = ids
         return ids
 
@@ -278,7 +302,7 @@ def text_of(spark: SparkSession, ranks: bytes) -> Callable[[Column], Column]:
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         start = _decoder(sent.value)
-        return pa.array([decoded(numbers.values.to_pylist(), start) for numbers in ids], pa.string())
+        return pa.array([decoded(numbers.values.to_numpy(zero_copy_only=False).tolist(), start) for numbers in ids], pa.string())
 
     return lambda ids: decode(F.coalesce(ids, F.array().cast("array<int>")))
 

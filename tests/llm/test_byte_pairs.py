@@ -24,6 +24,7 @@ def test_same_ids_as_the_library(text):
 
 
 def test_full_memory_changes_nothing(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "REMEMBERED_WORDS", 3)
     monkeypatch.setattr(byte_pairs, "REMEMBERED", 3)
     monkeypatch.setattr(byte_pairs, "LONG_TEXT", 10)
     pieces, text = byte_pairs.WordIds(RANKS), "Zuverlässige Übersetzungen entstehen schrittweise, nicht plötzlich. " * 3
