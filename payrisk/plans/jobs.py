@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.operators import (
+    activity,
     checks,
     classifier,
     evaluation,
@@ -26,6 +27,7 @@ from payrisk.operators import (
     round_trips as trips,
     sampling,
     scoring,
+    similar_names,
     star,
     web,
 )
@@ -653,6 +655,22 @@ def account_risk_history(spark: SparkSession, data_dir: str, fact: str | None =
     return write_table(history.account_risk_history(classes), f"{store}/classes")
 
 
+def similar_account_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senders who paid two accounts whose names differ by one character, as after a typing error."""
+    return similar_names.similar_account_names(_stg(spark, data_dir))
+
+
+def distinct_accounts_any_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a small summary of each day's accounts; estimate from these the distinct accounts of 1, 7 and 31 days."""
+    summaries = write_table(activity.daily_account_summaries(_stg(spark, data_dir)), _store(spark, data_dir, "daily_accounts"))
+    return activity.distinct_accounts(summaries)
+
+
+def rate_change_points(spark: SparkSession, data_dir: str, fact: str | None = None) -> DataFrame:
+    """Per transaction type, periods of days with one fraud rate; the rate changed lastingly where a period begins."""
+    return activity.rate_change_points(_fact(spark, data_dir, fact))
+
+
 def alert_to_fraud_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per structuring alert, the account's first fraud-labelled hour and the lag from the alert."""
     return patterns.alert_to_fraud_lag(_stg(spark, data_dir))
