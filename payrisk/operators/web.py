@@ -150,6 +150,16 @@ def payment_funnel(sessions: DataFrame, steps: tuple[str, str, str] = PAYMENT_ST
     return funnel.withColumn("completion_rate", ratio(F.col("completed"), F.col("started")))
 
 
+def daily_sessions(sessions: DataFrame) -> DataFrame:
+    """Sessions, distinct visitors and page views per shard day; a session without hits counts as one."""
+    views = F.array_size(F.filter("hits.type", lambda t: t == PAGE_HIT_TYPE))
+    return sessions.groupBy(F.col("shard_day").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_distinct("visitor_id").alias("visitors"),
+        F.coalesce(F.sum(views), F.lit(0)).cast("long").alias("page_views"),
+    )
+
+
 # DuckDB SQL stating the expected result for the exactly defined session queries.
 _PAGE_VIEWS_SQL = """
 select shard_day, h.page.pagePath as page
@@ -200,3 +210,9 @@ select shard_day, channel, count(*) as sessions, count(a.place) as started, coun
 from s left join a using (session_id) left join b using (session_id) left join c using (session_id)
 group by shard_day, channel
 """
+
+DAILY_SESSIONS_SQL = """
+select shard_day as day, count(*) as sessions, count(distinct visitor_id) as visitors,
+       cast(coalesce(sum(len(list_filter(hits, lambda h: h.type = 'PAGE'))), 0) as bigint) as page_views
+from (select distinct on (session_id) * from web_sessions) s group by shard_day
+"""

@@ -18,9 +18,11 @@ from payrisk.operators import (
     activity,
     checks,
     classifier,
+    drift,
     evaluation,
     history,
     investigation,
+    page_sequences as sequences,
     patterns,
     propagation,
     reports,
@@ -29,10 +31,12 @@ from payrisk.operators import (
     scoring,
     similar_names,
     star,
+    unusual_accounts as unusual,
     web,
 )
 from payrisk.operators.staging import keep_types, stage, transaction_features
-from payrisk.plans.refresh import build_from_clean_rows, refresh_dashboards, refresh_marts as build_marts
+from payrisk.plans.refresh import build_from_clean_rows, refresh_dashboards, refresh_marts as build_marts, trace_reports as store_and_trace
+from payrisk.plans.releases import weekly_model_release as release_weekly
 from payrisk.schema import (
     LARGE_AMOUNT_MINIMUM,
     RAW_COLUMNS,
@@ -46,11 +50,13 @@ from payrisk.schema import (
 from payrisk.sources import landing as landing_ops
 from payrisk.sources.sinks import dataset_store, read_stored, write_clustered, write_table
 from payrisk.sources.transactions import (
+    read_daily_tables,
     read_file_lines,
     read_sessions,
     read_transactions,
     scan_columns as scan_raw_columns,
     table_path,
+    write_daily_tables,
 )
 from payrisk.streaming import landing as landing_stream
 from payrisk.streaming import payments as payment_stream
@@ -342,6 +348,11 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboards(fact, star.dim_time(_stg(spark, data_dir)), star.dim_accounts(fact), store)
 
 
+def trace_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the marts and six reports made from them; compare each report's totals with the raw payments."""
+    return store_and_trace(_raw(spark, data_dir), _store(spark, data_dir, "traced"))
+
+
 # Checks --------------------------------------------------------------------------------------
 
 
@@ -535,6 +546,16 @@ def fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.compare_with_rules(scores)
 
 
+def weekly_model_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the fraud model every week; release it if it ranks that week's frauds better than the one in use."""
+    return release_weekly(_mart(spark, data_dir), _store(spark, data_dir, "weekly_models"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model feature and recent day, how far its distribution has moved from the hours the model learned from."""
+    return drift.feature_drift(_mart(spark, data_dir))
+
+
 def rule_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per synthetic day and rule: hits, hits on fraud, precision and recall."""
     return evaluation.rule_drift_by_day(_mart(spark, data_dir))
@@ -671,6 +692,14 @@ def rate_change_points(spark: SparkSession, data_dir: str, fact: str | None = No
     return activity.rate_change_points(_fact(spark, data_dir, fact))
 
 
+def unusual_accounts(spark: SparkSession, data_dir: str, seed: int = 5, fact: str | None = None) -> DataFrame:
+    """Store a forest of random cuts grown without labels; score how unlike all others each account behaves."""
+    store = _store(spark, data_dir, "unusual_accounts")
+    behaviour = write_table(unusual.account_behaviour(_fact(spark, data_dir, fact)), f"{store}/behaviour")
+    forest = write_table(unusual.grow_forest(behaviour, seed), f"{store}/forest")
+    return unusual.score_accounts(behaviour, forest)
+
+
 def alert_to_fraud_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per structuring alert, the account's first fraud-labelled hour and the lag from the alert."""
     return patterns.alert_to_fraud_lag(_stg(spark, data_dir))
@@ -704,6 +733,18 @@ def sharded_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return web.sessions_per_shard(_sessions(spark, data_dir), SHARD_LO, SHARD_HI)
 
 
+def daily_session_tables(spark: SparkSession, data_dir: str, lo: str | None = None, hi: str | None = None) -> DataFrame:
+    """Store each day's sessions in a table named by the day; report on the tables from ``lo`` to ``hi``, or on all."""
+    tables = _store(spark, data_dir, "sessions_by_day")
+    write_daily_tables(_sessions(spark, data_dir), tables)
+    return web.daily_sessions(read_daily_tables(spark, tables, lo, hi))
+
+
+def page_sequences(spark: SparkSession, data_dir: str, least_share: float = 0.05) -> DataFrame:
+    """Sequences of pages that at least a twentieth of all sessions visit in that order."""
+    return sequences.page_sequences(_sessions(spark, data_dir), least_share)
+
+
 def unnest_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per session hit with its position, number, type and page path."""
     return web.unnest_hits(_sessions(spark, data_dir))

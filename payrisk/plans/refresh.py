@@ -10,8 +10,10 @@ outcome is reported as one row.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payrisk.operators import reports
@@ -21,10 +23,11 @@ from payrisk.operators.checks import (
     split_staged,
     staging_check_counts,
 )
+from payrisk.operators.evaluation import confusion_matrix
 from payrisk.operators.scoring import suspicious_activity
 from payrisk.operators.staging import stage, transaction_features
 from payrisk.operators.star import dim_accounts, dim_time, dim_transaction_types, fact_transactions
-from payrisk.schema import LARGE_AMOUNT_MINIMUM, SUSPICIOUS_THRESHOLD
+from payrisk.schema import FRAUD_BEARING_TYPES, LARGE_AMOUNT_MINIMUM, SUSPICIOUS_THRESHOLD
 from payrisk.sources.sinks import publish_view, read_table, write_table
 
 OUTCOME_SCHEMA = T.StructType(
@@ -152,3 +155,41 @@ def refresh_dashboards(fact: DataFrame, time_dim: DataFrame, account_dim: DataFr
         stored = write_table(df, f"{store}/{name}")
         counts.append((name, stored.count()))
     return spark.createDataFrame(counts, "dashboard string, rows bigint")
+
+
+def trace_reports(raw: DataFrame, store: str) -> DataFrame:
+    """Store the marts and the reports made from them, and compare each report's totals with the raw payments.
+
+    Payments are scored once; all reports read the stored marts. Only payments without a
+    step may be missing, and only from the report by hour of the day.
+    """
+    stg = stage(raw)
+    mart = write_table(suspicious_activity(transaction_features(stg)), f"{store}/mart_suspicious_activity")
+    fact = write_table(fact_transactions(mart), f"{store}/fct_transactions")
+    # Each report with its columns of payments and frauds.
+    made = {
+        "dashboard_scorecards": (reports.scorecards(fact), "total_transactions", "total_fraud"),
+        "dashboard_fraud_rate": (reports.fraud_rate_by_type(fact), "txns", "frauds"),
+        "dashboard_time_series": (reports.activity_by_step(fact), "txns", "frauds"),
+        "dashboard_hour_of_day": (reports.hour_of_day_activity(fact, dim_time(stg)), "txns", "frauds"),
+        "dim_accounts": (dim_accounts(mart), "total_transactions", "fraud_transactions"),
+        "confusion_matrix": (confusion_matrix(mart), "txns", "txns * is_fraud"),
+    }
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(F.expr(column)), F.lit(0)).cast("long")
+
+    totals = [
+        write_table(report, f"{store}/{name}").agg(total(payments).alias("payments"), total(frauds).alias("frauds")).select(F.lit(name).alias("report"), "*")
+        for name, (report, payments, frauds) in made.items()
+    ]
+    loaded = raw.where(F.col("type").isin(*FRAUD_BEARING_TYPES)).agg(F.struct(F.count(F.lit(1)).alias("payments"), total("isFraud").alias("frauds")))
+    traced = reduce(DataFrame.unionByName, totals).withColumn("raw", loaded.scalar())
+    return traced.select(
+        "report",
+        "payments",
+        "frauds",
+        F.col("raw.payments").alias("raw_payments"),
+        F.col("raw.frauds").alias("raw_frauds"),
+        (F.col("raw.payments") - F.col("payments")).alias("missing_payments"),
+    )

@@ -56,6 +56,28 @@ def read_shard_folders(spark: SparkSession, pattern: str, lo: str, hi: str, sche
     return df.withColumn("day", day).where(day.between(F.lit(lo), F.lit(hi)))
 
 
+def write_daily_tables(sessions: DataFrame, root: str) -> None:
+    """Store each day's sessions as a table of its own under ``root``, in a folder named by the day.
+
+    Days that are stored already are replaced; tables of other days are not touched. A session
+    exported twice is stored once. ``read_daily_tables`` reads a range of days.
+    """
+    once = sessions.dropDuplicates(["session_id"])
+    # Brings a day's rows together in files of a good size, and spreads a busy day over several.
+    by_day = once.hint("rebalance", "shard_day").write.partitionBy("shard_day")
+    by_day.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
+
+
+def read_daily_tables(spark: SparkSession, root: str, lo: str | None = None, hi: str | None = None) -> DataFrame:
+    """Sessions of the tables named ``lo`` to ``hi``, both included; folders of other days are not read."""
+    tables = read_sessions(spark, root)
+    if lo is not None:
+        tables = tables.where(F.col("shard_day") >= lo)
+    if hi is not None:
+        tables = tables.where(F.col("shard_day") <= hi)
+    return tables
+
+
 # DuckDB SQL stating the expected result for the scans.
 SCAN_TRANSACTIONS_SQL = "select * from raw_transactions"
 SCAN_COLUMNS_SQL = "select type, amount from raw_transactions"

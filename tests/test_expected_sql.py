@@ -86,6 +86,7 @@ CASES = {
     "sharded_daily_counts": (jobs.sharded_daily_counts, web.SESSIONS_PER_SHARD_SQL),
     "unnest_hits": (jobs.unnest_hits, web.UNNEST_HITS_SQL),
     "payment_funnel": (jobs.payment_funnel, web.PAYMENT_FUNNEL_SQL),
+    "daily_session_tables": (jobs.daily_session_tables, web.DAILY_SESSIONS_SQL),
     "page_hits_by_day": (jobs.page_hits_by_day, web.PAGE_HITS_BY_DAY_SQL),
     "approx_top_pages": (jobs.approx_top_pages, web.HEAVY_HITTER_PAGES_SQL),
     "stream_score_payments": (jobs.stream_score_payments, star.FACT_TRANSACTIONS_SQL),
