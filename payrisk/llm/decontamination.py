@@ -1,7 +1,7 @@
 """Finding benchmark passages in documents, reworded ones included.
 
 Passages are compared in a latent space: a randomised singular value decomposition
-of TF-IDF passages, computed by Spark in sums over partitions. Every window of every
+of the TF-IDF passages of all documents, computed by Spark in sums over partitions. Every window of every
 document is held against every benchmark item by cosine. What comes close is then
 checked word by word: a long enough common subsequence, and the item's answer.
 
@@ -11,8 +11,8 @@ Only words that occur in the benchmark can show a leak, so they are the vocabula
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import repeat
 
@@ -21,14 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.common import settled, spread
-
 #: Everything that separates words, as a table for bytes.translate: ASCII signs become spaces.
 _APART = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 #: Letters of scripts that do not part words by spaces. Each counts as a word.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 #: Words of a text that are searched at a time.
 _STRETCH = 1 << 14
+#: Words of a passage when the latent space is learned.
+_PASSAGE = 50
+#: Tasks that add up the sums of all other tasks.
+_ADDERS = 8
 #: Benchmark items that are searched for in one go; more are taken in turn.
 ITEMS_AT_ONCE = 5_000
 #: Each window length is so many times the one before.
@@ -174,65 +176,77 @@ def _has_answer(answer: Sequence[bytes], there: set[bytes]) -> bool:
     return 2 * sum(w in there for w in answer) >= len(answer)
 
 
-def _document_frequency(documents: DataFrame, word_ids: dict[bytes, int]) -> np.ndarray:
-    """In how many documents each word of the vocabulary occurs, over all documents."""
-    known = documents.sparkSession.sparkContext.broadcast(word_ids)
+def _together(texts: Iterable[str | None], word_ids: dict[bytes, int], test: np.ndarray) -> np.ndarray:
+    """What some texts say about the words of the vocabulary, one row for each word.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, seen = known.value, Counter()
-        vocabulary = ids.keys()
-        for batch in batches:
-            for text in batch["text"]:
-                seen.update(vocabulary & set(words_of(text.as_py())))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([ids[w] for w in seen], pa.int64()), pa.array(list(seen.values()), pa.int64())], ["word", "seen"]
-        )
+    The first column counts the texts that have the word. The others are the product of
+    ``test`` and the matrix that says how often two words occur in the same passage, each
+    passage weighing as much as any other. That matrix itself is never formed.
+    """
+    out = np.zeros((len(word_ids), test.shape[1] + 1))
+    for text in texts:
+        words = words_of(text)
+        there = [np.empty(0, np.int64)]
+        for start in range(0, len(words), _STRETCH):
+            ids = np.fromiter(map(word_ids.get, words[start : start + _STRETCH], repeat(-1)), np.int64)
+            at = np.flatnonzero(ids >= 0)
+            own, places = np.unique(ids[at], return_inverse=True)
+            passages = -(-len(ids) // _PASSAGE)
+            # How often each passage has each word.
+            counts = np.bincount(at // _PASSAGE * len(own) + places, minlength=passages * len(own)).reshape(passages, len(own)).astype(np.float32)
+            sums = counts @ test[own] / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+            out[own, 1:] += counts.T @ sums
+            there.append(own)
+        out[there[1] if len(there) == 2 else np.unique(np.concatenate(there)), 0] += 1
+    return out
+
+
+def _corpus_sums(documents: DataFrame, word_ids: dict[bytes, int], test: np.ndarray) -> tuple[int, np.ndarray]:
+    """Number of documents, and ``_together`` of all of them. Each task adds up its own, and a few tasks add up those sums."""
+    sent = documents.sparkSession.sparkContext.broadcast((word_ids, test))
+    shape = len(word_ids), test.shape[1] + 1
+
+    def written(rows: int, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([rows], pa.int64()), pa.array([sums.astype(np.float32).tobytes()], pa.binary())], ["rows", "sums"])
+
+    def add_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = 0
+
+        def texts() -> Iterator[str | None]:
+            nonlocal rows
+            for batch in batches:
+                rows += batch.num_rows
+                yield from (text.as_py() for text in batch["text"])
 
-    counts = np.zeros(len(word_ids))
-    for row in documents.select("text").mapInArrow(count, "word long, seen long").groupBy("word").agg(F.sum("seen").alias("seen")).collect():
-        counts[row["word"]] = row["seen"]
-    return counts
+        sums = _together(texts(), *sent.value)
+        if rows:
+            yield written(rows, sums)
 
+    def read(parts: Iterable[tuple[int, bytes]]) -> tuple[int, np.ndarray]:
+        rows, total = 0, np.zeros(shape)
+        for some, sums in parts:
+            rows += some
+            total += np.frombuffer(sums, np.float32).reshape(shape)
+        return rows, total
 
-def _latent_basis(passages: DataFrame, items: list[Item], word_ids: dict[bytes, int], idf: np.ndarray, rank: int) -> np.ndarray:
-    """Leading right singular vectors of the TF-IDF matrix of sampled passages and all items.
+    def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield written(*read((rows.as_py(), sums.as_py()) for batch in batches for rows, sums in zip(batch["rows"], batch["sums"])))
 
-    Randomised subspace iteration: each round multiplies a thin matrix by the passages'
-    matrix and its transpose, as sums that Spark forms by partition. ``passages`` is a
-    bounded sample in few partitions, so only a few thin matrices reach the driver.
-    """
-    width = min(len(idf), rank + 10)
-    sent = passages.sparkSession.sparkContext.broadcast((word_ids, idf))
-    own = [[word_ids[w] for w in item.words] for item in items]
-
-    def product(rows: list[list[int]], weights: np.ndarray, thin: np.ndarray) -> np.ndarray:
-        out = np.zeros_like(thin)
-        for ids in rows:
-            vector = weights[ids]
-            length = np.linalg.norm(vector)
-            if length:
-                np.add.at(out, ids, np.outer(vector / length, (vector / length) @ thin[ids]))
-        return out
-
-    def times(thin: np.ndarray) -> np.ndarray:
-        matrix = passages.sparkSession.sparkContext.broadcast(thin)
-
-        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, weights = sent.value
-            total = np.zeros_like(matrix.value)
-            for batch in batches:
-                rows = [[known[w] for w in words_of(text.as_py()) if w in known] for text in batch["passage"]]
-                total += product(rows, weights, matrix.value)
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+    kind = "rows long, sums binary"
+    return read(documents.select("text").mapInArrow(add_texts, kind).repartition(_ADDERS).mapInArrow(add_sums, kind).collect())
 
-        parts = passages.mapInArrow(multiply, "total binary").collect()
-        return sum((np.frombuffer(p["total"]).reshape(thin.shape) for p in parts), product(own, idf, thin))
 
-    basis = np.random.default_rng(7).standard_normal((len(idf), width))
-    for _ in range(3):
-        basis, _ = np.linalg.qr(times(basis))
-    values, rotation = np.linalg.eigh(basis.T @ times(basis))
-    return basis @ rotation[:, np.argsort(-values)[:rank]]
+def _latent_basis(test: np.ndarray, product: np.ndarray, idf: np.ndarray, rank: int) -> np.ndarray:
+    """Leading right singular vectors of the passages' TF-IDF matrix.
+
+    ``product`` is that of ``test`` and the words' common occurrences. Nystrom's method
+    finds the leading eigenvectors of a symmetric matrix from one such product.
+    """
+    core = test.T @ product
+    values, rotation = np.linalg.eigh((core + core.T) / 2)
+    sound = values > 1e-6 * max(values.max(), 1e-300)
+    roots = (product * idf[:, None]) @ (rotation[:, sound] / np.sqrt(values[sound]))
+    return np.linalg.svd(roots, full_matrices=False)[0][:, :rank]
 
 
 def benchmark_leaks(
@@ -246,7 +260,6 @@ def benchmark_leaks(
     cosine: float = 0.45,
     overlap: float = 0.6,
     rank: int = 96,
-    fit_passages: int = 20_000,
     least_words: int = 8,
 ) -> DataFrame:
     """Benchmark items that occur in documents, word for word or reworded.
@@ -257,10 +270,9 @@ def benchmark_leaks(
     its answer's words are there as well; the answer is column ``answer`` or else the
     last sentence.
 
-    Document frequencies cover all documents and the search covers every window of
-    them. Only the latent space is fitted on a sample: about ``fit_passages`` passages
-    drawn from all documents, besides all items. Items of under ``least_words`` words
-    are found word for word only. Scripts without spaces count each letter as a word. Null and empty texts hold no items. Rows that repeat
+    Document frequencies and the latent space are learned from all documents and items,
+    and the search covers every window of every document. Items of under ``least_words``
+    words are found word for word only. Scripts without spaces count each letter as a word. Null and empty texts hold no items. Rows that repeat
     an id are searched one by one, and an item that repeats is reported for each of
     its ids. Empty tables give an empty result; extra columns are ignored.
     """
@@ -279,25 +291,26 @@ def benchmark_leaks(
         wanted = [item for item in wanted if item.words]
         if not wanted:
             continue
-        part = _search(spark, rows, wanted, schema, cosine, overlap, rank, fit_passages, least_words)
+        part = _search(spark, rows, wanted, schema, cosine, overlap, rank, least_words)
         found = part if found is None else found.union(part)
     if found is None:
         found = spark.createDataFrame([], schema)
     return found.withColumnsRenamed({"id": id_column, "item": item_column})
 
 
-def _search(spark, rows: DataFrame, items: list[Item], schema: str, cosine: float, overlap: float, rank: int, fit_passages: int, least_words: int) -> DataFrame:
+def _search(spark, rows: DataFrame, items: list[Item], schema: str, cosine: float, overlap: float, rank: int, least_words: int) -> DataFrame:
     word_ids = {w: n for n, w in enumerate(sorted({w for item in items for w in item.words}))}
-    seen = _document_frequency(rows, word_ids)
-    total = rows.count()
+    # Any matrix will do as a test; one that favours rare words, as the weights do, brings out more of what counts.
+    common = np.bincount([word_ids[w] for item in items for w in set(item.words)], minlength=len(word_ids))
+    test = np.random.default_rng(7).standard_normal((len(word_ids), min(len(word_ids), rank + 16)))
+    test = (test * (np.log((len(items) + 1) / (common + 1)) + 0.1)[:, None]).astype(np.float32)
+    total, sums = _corpus_sums(rows, word_ids, test)
+    seen = sums[:, 0]
     idf = np.log((total + 1) / (seen + 1)) + 0.1
-    # One passage from each sampled document: a stretch of it, at a place drawn by its text.
-    sample = rows.where(spread(11, "text") < fit_passages / max(1, total)).where("text IS NOT NULL")
-    place = (spread(12, "text") * F.greatest(F.length("text") - 300, F.lit(0))).cast("int") + 1
-    passages = settled(sample.select(F.substring("text", place, F.lit(300)).alias("passage")).repartition(8))
+    product = (sums + _together([b" ".join(item.words).decode("utf-8", "surrogatepass") for item in items], word_ids, test))[:, 1:]
     # Other words weigh as much as the mean benchmark word, or else ever more windows would fail as the corpus grows.
     foreign = float(idf[seen > 0].mean()) if seen.any() else float(idf.mean())
-    space = Space(word_ids, idf, _latent_basis(passages, items, word_ids, idf, rank), items, foreign, least_words)
+    space = Space(word_ids, idf, _latent_basis(test, product, idf, rank), items, foreign, least_words)
     space.place()
     sent = spark.sparkContext.broadcast(space)
 

@@ -6,7 +6,9 @@ import random
 import time
 from itertools import product
 
+import numpy as np
 import pytest
+from payrisk.llm import decontamination
 from payrisk.llm.decontamination import benchmark_leaks, common_subsequence
 from payrisk.llm.main_text import main_text, minimum_cut, with_main_text
 from payrisk.llm.preferences import preference_examples
@@ -109,6 +111,26 @@ def test_leak_deep_in_a_very_long_text(spark):
     assert sorted(r.doc_id for r in found.collect()) == [0, 1, 2, 3]
 
 
+def test_every_passage_of_every_document_is_learned_from(spark):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("abcdefgh", k=size)) for size in (1, 49, 50, 51, 700, 40_000)] + ["x y", "", None]
+    word_ids = {w.encode(): n for n, w in enumerate("abcdef")}
+    together, documents = np.zeros((6, 6)), np.zeros(6)
+    for text in texts:
+        words = (text or "").split()
+        documents += [w.decode() in words for w in word_ids]
+        for at in range(0, len(words) + 1, 16_384):
+            stretch = words[at : at + 16_384]
+            for start in range(0, len(stretch), 50):
+                counts = np.array([stretch[start : start + 50].count(w.decode()) for w in word_ids])
+                together += np.outer(counts, counts) / max(1, counts.sum())
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    total, sums = decontamination._corpus_sums(rows, word_ids, np.eye(6, dtype=np.float32))
+    assert total == len(texts)
+    assert sums[:, 0].tolist() == documents.tolist()
+    assert np.allclose(sums[:, 1:], together, rtol=1e-4)
+
+
 def test_reworded_leaks_of_common_words_are_found(spark):
     # Benchmark words are in most documents, as those of a large corpus are; the words put in are rare.
     draw = random.Random(4)
