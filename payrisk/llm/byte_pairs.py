@@ -29,6 +29,8 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words that a worker remembers, and states and pairs of tokens, each; it works out the rest again.
 REMEMBERED_WORDS, REMEMBERED = 250_000, 60_000
+#: Texts of a batch that exist as Python objects at the same time, at most.
+TEXTS_AT_ONCE = 200
 #: Longer texts are read piece by piece, so that their words never exist all at once.
 LONG_TEXT = 1 << 20
 
@@ -264,6 +266,29 @@ def decoded(ids: Iterable[int | None], start: Unfinished) -> str:
     return "".join(out) + ("�" if state.held else "")
 
 
+def _in_slices(batch: pa.Array, convert: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """A batch converted a few rows at a time, so that only its Arrow values exist as a whole."""
+    return pa.concat_arrays([convert(batch.slice(at, TEXTS_AT_ONCE)) for at in range(0, max(1, len(batch)), TEXTS_AT_ONCE)])
+
+
+def encoded_batch(texts: pa.Array, words: WordIds) -> pa.Array:
+    """Token ids of each text of a binary column. Bytes that are no UTF-8 count as replacement characters."""
+
+    def convert(some: pa.Array) -> pa.Array:
+        ids = [words.of(text.as_py().decode("utf-8", "replace")) for text in some]
+        bounds = np.concatenate([[0], np.cumsum([len(i) for i in ids], dtype=np.int64)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+
+    return _in_slices(texts, convert)
+
+
+def decoded_batch(ids: pa.Array, start: Unfinished) -> pa.Array:
+    """Text of each row of token ids."""
+    return _in_slices(
+        ids, lambda some: pa.array([decoded(numbers.values.to_numpy(zero_copy_only=False).tolist(), start) for numbers in some], pa.string())
+    )
+
+
 @lru_cache(1)
 def _encoder(file: bytes) -> WordIds:
     return WordIds(ranks_of(file))
@@ -284,10 +309,7 @@ def token_ids(spark: SparkSession, ranks: bytes) -> Callable[[Column], Column]:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        words = _encoder(sent.value)
-        ids = [words.of(text.as_py().decode("utf-8", "replace")) for text in texts]
-        bounds = np.concatenate([[0], np.cumsum([len(i) for i in ids], dtype=np.int64)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+        return encoded_batch(texts, _encoder(sent.value))
 
     return lambda text: encode(F.coalesce(text.cast("string"), F.lit("")).cast("binary"))
 
@@ -301,8 +323,7 @@ def text_of(spark: SparkSession, ranks: bytes) -> Callable[[Column], Column]:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        start = _decoder(sent.value)
-        return pa.array([decoded(numbers.values.to_numpy(zero_copy_only=False).tolist(), start) for numbers in ids], pa.string())
+        return decoded_batch(ids, _decoder(sent.value))
 
     return lambda ids: decode(F.coalesce(ids, F.array().cast("array<int>")))
 

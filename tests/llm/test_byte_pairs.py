@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -39,6 +41,19 @@ def test_columns(spark):
     assert byte_pairs.with_token_ids(rows.limit(0)).collect() == []
 
 
+def test_a_batch_is_never_whole_in_python():
+    text = "日本語のテキスト" * 30
+    ids = pa.array([EXPECTED.encode_ordinary(text)] * 2000, pa.list_(pa.int32()))
+    decoder = byte_pairs._decoder(byte_pairs.read_ranks())
+    byte_pairs.decoded_batch(ids[:1], decoder)
+    tracemalloc.start()
+    back = byte_pairs.decoded_batch(ids, decoder)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert back.to_pylist() == [text] * 2000
+    assert peak < back.nbytes / 2
+
+
 def test_bytes_that_are_no_text(spark):
     euro = EXPECTED.encode_ordinary("€")
     split = [RANKS[b"\xe2"], RANKS[b"\x82"], RANKS[b"\xac"]]
