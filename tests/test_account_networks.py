@@ -10,6 +10,7 @@ from conftest import duck, rows_of, sql_rows
 
 from payrisk.operators import history, propagation, round_trips
 from payrisk.operators.history import account_risk_history, class_hours, payments_with_class
+from payrisk.operators.similar_names import similar_account_names
 from payrisk.plans import jobs
 
 PAID = "origin_account string, dest_account string, step_hour long, is_fraud long"
@@ -108,3 +109,11 @@ def test_history_by_hand(spark):
 def test_history_equals_its_sql(spark, sf001, scale):
     folder = sf001.replace("sf0.01", scale)
     assert rows_of(jobs.account_risk_history(spark, folder)) == sql_rows(duck(folder), history.ACCOUNT_RISK_HISTORY_SQL)
+
+
+def test_shortened_names_are_spread_over_more_tasks_the_more_there_are(spark):
+    paid = [("C1", name) for name in ("C12", "C13", "C123", "D1", "C12")]
+    found = similar_account_names(spark.createDataFrame(paid, "origin_account string, dest_account string"), names_at_once=1)
+    assert sorted(tuple(r) for r in found.collect()) == [("C1", "C12", "C123", 2, 1), ("C1", "C12", "C13", 2, 1), ("C1", "C123", "C13", 1, 1)]
+    # Both joins have a task for each of the 16 places at which a name can be shortened or end.
+    assert found.rdd.getNumPartitions() == 2 * 16
