@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,8 +37,7 @@ def feature_drift(mart: DataFrame, features: Sequence[str] = WATCHED_FEATURES, l
     difference between the shares of values up to it. NULL and NaN count as ``missing``
     and are left out. Without values on one side the distance is NULL.
 
-    Equal values are counted first. Slices of neighbouring values are then added up apart
-    from each other, so that no task sees all values of a feature.
+    Features are taken one after another, so that a task never holds the values of several.
     """
     timed = mart.where(F.col("step_hour").isNotNull())
     # Payments the model learned from have no day.
@@ -49,19 +49,27 @@ def feature_drift(mart: DataFrame, features: Sequence[str] = WATCHED_FEATURES, l
         .agg(F.count(F.lit(1)).alias("payments"), *[F.count_if(F.col(f).isNull()).alias(f) for f in features])
         .unpivot(["day_number", "payments"], list(features), "feature", "missing")
     )
-    counted = numbers.unpivot("day_number", list(features), "feature", "value").where("value is not null")
-    counted = counted.groupBy("feature", "value", "day_number").agg(F.count(F.lit(1)).alias("n"))
+    distances = reduce(DataFrame.unionByName, [_distances(numbers, f) for f in features])
+    return totals.join(distances, ["feature", "day_number"], "left").select("feature", "day_number", "payments", "missing", "distance")
+
+
+def _distances(numbers: DataFrame, feature: str) -> DataFrame:
+    """The largest gap of one feature on each day; payments without a day are the earlier ones.
+
+    Equal values are counted first. Slices of neighbouring values are then added up apart
+    from each other, so that no task sees all values of the feature.
+    """
+    counted = numbers.select("day_number", F.col(feature).alias("value")).where("value is not null")
+    counted = counted.groupBy("value", "day_number").agg(F.count(F.lit(1)).alias("n"))
     # Stored, so that every later step sees the same slices.
-    cells = checkpointed(counted.repartitionByRange("feature", "value").withColumn("slice", F.spark_partition_id()))
+    cells = checkpointed(counted.repartitionByRange("value").withColumn("slice", F.spark_partition_id()))
 
     early = F.when(F.col("day_number").isNull(), F.col("n")).otherwise(0)
-    in_slice = Window.partitionBy("feature", "slice")
-    same_value = Window.partitionBy("feature", "slice", "value")
     within = cells.select(
         "*",
-        F.sum(early).over(in_slice.orderBy("value")).alias("early_to"),
-        F.sum(early).over(same_value).alias("early_at"),
-        F.sum("n").over(Window.partitionBy("feature", "slice", "day_number").orderBy("value")).alias("day_to"),
+        F.sum(early).over(Window.partitionBy("slice").orderBy("value")).alias("early_to"),
+        F.sum(early).over(Window.partitionBy("slice", "value")).alias("early_at"),
+        F.sum("n").over(Window.partitionBy("slice", "day_number").orderBy("value")).alias("day_to"),
     ).where("day_number is not null")
 
     def before(keys: list[str], count: Column, name: str) -> DataFrame:
@@ -71,12 +79,9 @@ def feature_drift(mart: DataFrame, features: Sequence[str] = WATCHED_FEATURES, l
         earlier = F.sum("n").over(whole.orderBy("slice")) - F.col("n")
         return sums.select(*keys, "slice", earlier.alias(f"{name}_before"), F.sum("n").over(whole).alias(f"{name}_all"))
 
-    placed = within.join(before(["feature"], early, "early"), ["feature", "slice"]).join(
-        before(["feature", "day_number"], F.col("n"), "day"), ["feature", "day_number", "slice"]
-    )
+    placed = within.join(before([], early, "early"), "slice").join(before(["day_number"], F.col("n"), "day"), ["day_number", "slice"])
     early_to, day_to = F.col("early_before") + F.col("early_to"), F.col("day_before") + F.col("day_to")
     # The gap is largest at one of the day's values or just below it.
     at = F.abs(ratio(early_to, F.col("early_all")) - ratio(day_to, F.col("day_all")))
     below = F.abs(ratio(early_to - F.col("early_at"), F.col("early_all")) - ratio(day_to - F.col("n"), F.col("day_all")))
-    distances = placed.groupBy("feature", "day_number").agg(F.max(F.greatest(at, below)).alias("distance"))
-    return totals.join(distances, ["feature", "day_number"], "left").select("feature", "day_number", "payments", "missing", "distance")
+    return placed.groupBy(F.lit(feature).alias("feature"), "day_number").agg(F.max(F.greatest(at, below)).alias("distance"))

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from payrisk.operators import drift
 from payrisk.operators.drift import feature_drift
 from payrisk.operators.scoring import suspicious_activity
 from payrisk.operators.staging import stage, transaction_features
@@ -48,6 +49,15 @@ def test_drift_is_the_largest_gap_between_distributions(spark, times):
         assert found[key] == (payments, missing, distance if distance is None else pytest.approx(distance, abs=1e-12))
 
 
+def test_drift_takes_one_feature_at_a_time(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(drift, "checkpointed", lambda rows: stored.append(rows.count()) or rows.localCheckpoint())
+    mart = spark.createDataFrame([(step, float(n), -float(n)) for n in range(20) for step in (1, 700)], "step_hour long, amount double, risk_score double")
+    assert [r.distance for r in feature_drift(mart, ("amount", "risk_score")).collect()] == [0.0, 0.0]
+    # Twenty values on either side.
+    assert stored == [40, 40]
+
+
 def scores(fact, seed=5):
     behaviour = account_behaviour(fact)
     return {r.origin_account: (r.payments, r.score) for r in score_accounts(behaviour, grow_forest(behaviour, seed)).collect()}
