@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 from conftest import duck, rows_of, sql_rows
+from pyspark.sql import functions as F
 
 from payrisk.operators import history, propagation, round_trips
 from payrisk.operators.history import account_risk_history, class_hours, payments_with_class
@@ -52,6 +53,30 @@ def test_without_fraud_or_payments_there_is_no_risk(spark):
     assert propagation.risk_propagation(spark.createDataFrame([], PAID)).collect() == []
 
 
+def test_risks_are_the_same_in_any_number_of_blocks(spark, monkeypatch):
+    draw = random.Random(9)
+    payments = [(f"C{draw.randrange(50)}", draw.choice(["hub", "hub2", f"C{draw.randrange(50)}"]), 1, int(n < 3)) for n in range(120)]
+    monkeypatch.setattr(propagation, "PAYMENTS_A_BLOCK", 25)
+    found = {r.account: r.risk for r in propagation.risk_propagation(spark.createDataFrame(payments, PAID), links_at_once=10).collect()}
+    assert found == {account: pytest.approx(risk, rel=2e-3, abs=2e-5) for account, risk in plain_risks(payments)[0].items()}
+
+
+def test_names_that_share_a_number_stay_apart(spark, monkeypatch):
+    plain = propagation.account_key
+    monkeypatch.setattr(propagation, "account_key", lambda account, salt: plain(account, salt) if salt else F.length(account).cast("long"))
+    rows = spark.createDataFrame([("a", "b", 1, 1), ("c", "d", 1, 0)], PAID)
+    assert {r.account: round(r.risk, 2) for r in propagation.risk_propagation(rows).collect()} == {"a": 1, "b": 1, "c": 0, "d": 0}
+
+
+def test_rounds_store_no_accounts(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(propagation, "checkpointed", lambda rows: stored.append(rows.columns) or rows.localCheckpoint())
+    rows = spark.createDataFrame([(f"C{n}", f"C{n * 7 % 40}", 1, int(n == 3)) for n in range(40)], PAID)
+    assert propagation.risk_propagation(rows).count() == 40
+    # Only the result is written, however many rounds there are.
+    assert stored == [["account", "is_seed", "risk"]]
+
+
 def plain_round_trips(payments, within=72):
     sent = defaultdict(set)
     for a, b, hour, _ in payments:
