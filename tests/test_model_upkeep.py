@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from payrisk.operators import drift
+from payrisk.operators.classifier import train
 from payrisk.operators.drift import feature_drift
 from payrisk.operators.scoring import suspicious_activity
 from payrisk.operators.staging import stage, transaction_features
 from payrisk.operators.unusual_accounts import account_behaviour, grow_forest, score_accounts
+from payrisk.plans import releases
 from payrisk.plans.refresh import trace_reports
 from payrisk.plans.releases import weekly_model_release
 from payrisk.schema import RAW_SCHEMA
@@ -98,6 +100,19 @@ def test_reports_lose_only_payments_without_a_step(spark, tmp_path):
     assert len(empty) == 6 and {tuple(r)[1:] for r in empty} == {(0, 0, 0, 0, 0)}
 
 
+def test_models_learn_from_equal_parts(spark, sf001, tmp_path, monkeypatch):
+    sizes = []
+
+    def measure(payments, last_step):
+        sizes.extend(r["count"] for r in payments.groupBy(F.spark_partition_id()).count().collect())
+        return train(payments, last_step, max_iter=1, max_depth=1)
+
+    monkeypatch.setattr(releases, "train", measure)
+    raw = read_transactions(spark, table_path(sf001, "raw_transactions"))
+    weekly_model_release(suspicious_activity(transaction_features(stage(raw))).where("step_hour <= 336"), str(tmp_path))
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) <= 1.2 * min(sizes)
+
+
 def test_later_weeks_change_no_release(spark, sf001, tmp_path):
     raw = read_transactions(spark, table_path(sf001, "raw_transactions"))
     mart = suspicious_activity(transaction_features(stage(raw))).where("step_hour <= 504")
